@@ -1,0 +1,82 @@
+"""Telling kinds of hosts apart by their CPU profile, without labels."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadlens.functions.numbers import row_sum
+from loadlens.operators.lookups import for_each
+from loadlens.settings import CPU_SYSTEM, CPU_USER, CPU_WAIT
+from loadlens.sinks.tables import write_table
+from loadlens.sources.tables import read_samples
+from loadlens.storage import materialize, output_folder
+
+MODEL_FOLDER = "host_group_model"
+PROFILE = {"mean_usr": CPU_USER, "mean_sys": CPU_SYSTEM, "mean_wait": CPU_WAIT}
+
+_FEWEST_POINTS = 30
+_SEEDS = (1, 2, 3)
+_ROUNDING = 1e-12
+
+
+def learn_host_groups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, groups: int = 4
+) -> DataFrame:
+    """Group the hosts by k-means on their standardised mean user, system and wait CPU.
+
+    A host needs 30 samples of each. The scaling and the centres of the best of a few starts
+    are saved as the one-row table ``host_group_model`` for ``assign_groups``.
+    """
+    profiles = materialize(host_profiles(read_samples(spark, data_dir, *PROFILE.values())))
+    if profiles.isEmpty():
+        return profiles.withColumn("group_no", F.lit(1))
+    scaling = materialize(
+        profiles.agg(
+            F.array(*map(F.avg, PROFILE)).alias("means"),
+            F.array(*map(F.stddev_pop, PROFILE)).alias("deviations"),
+        )
+    )
+    features = for_each(profiles, scaling).select(_standardised().alias("features"))
+    fits = (KMeans(k=groups, seed=seed).fit(features) for seed in _SEEDS)
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    centres = F.lit(sorted(centre.tolist() for centre in best.clusterCenters()))
+    out = output_folder(spark, out_dir, "learn_host_groups")
+    write_table(scaling.withColumn("centres", centres), f"{out}/{MODEL_FOLDER}")
+    return assign_groups(profiles, out)
+
+
+def host_profiles(samples: DataFrame) -> DataFrame:
+    """The three mean CPU shares of every host that has enough samples of each."""
+    shares = {
+        name: F.when(F.col("measurement") == measurement, F.col("value"))
+        for name, measurement in PROFILE.items()
+    }
+    hosts = (
+        samples.dropna(subset="host")
+        .groupBy("db", "host")
+        .agg(
+            *(F.avg(share).alias(name) for name, share in shares.items()),
+            F.least(*map(F.count, shares.values())).alias("fewest"),
+        )
+    )
+    return hosts.where(F.col("fewest") >= _FEWEST_POINTS).drop("fewest")
+
+
+def assign_groups(profiles: DataFrame, out_dir: str) -> DataFrame:
+    """Add the ``group_no`` of the nearest centre of the model saved in ``out_dir``."""
+    model = profiles.sparkSession.read.parquet(f"{out_dir}/{MODEL_FOLDER}")
+
+    def distance(centre: Column) -> Column:
+        return row_sum(F.zip_with(_standardised(), centre, lambda x, c: (x - c) * (x - c)))
+
+    measured = for_each(profiles, model).withColumn("distances", F.transform("centres", distance))
+    nearest = F.array_position("distances", F.array_min("distances"))
+    return measured.select(*profiles.columns, nearest.cast("int").alias("group_no"))
+
+
+def _standardised() -> Column:
+    def score(value: Column, place: Column) -> Column:
+        mean, deviation = F.get("means", place), F.get("deviations", place)
+        return F.when(deviation > _ROUNDING * F.abs(mean), (value - mean) / deviation).otherwise(0.0)
+
+    return F.transform(F.array(*PROFILE), score)
