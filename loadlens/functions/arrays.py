@@ -1,6 +1,6 @@
-"""Small helpers for array columns."""
+"""Small helpers for array columns, and for choosing among columns."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def chosen(name: Column, options: Mapping[str, Column]) -> Column:
+    """The option that ``name`` names, or null. The others are not evaluated."""
+    return F.coalesce(*(F.when(name == key, option) for key, option in options.items()))
+
+
 def index_of(array: Column, item: Column | str) -> Column:
     """The place of the first ``item`` from 0, or -1, for which ``F.get`` returns null."""
     return (F.array_position(array, item) - 1).cast("int")

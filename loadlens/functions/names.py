@@ -14,7 +14,10 @@ _COLLECTOR_PREFIX = r"\Anetdata\."
 _ATTRIBUTE_KEY = "(?<=#)[^:]*(?=:)"
 _ATTRIBUTE_VALUE = "(?<=:)[^#]*(?=#)"
 
-_LONGEST_FILE_NAME = 255
+
+def exactly(name: str) -> Column:
+    """The column of exactly this name, in which a dot does not mean a nested field."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def host_alias(alias: Column, host_pattern: Column) -> Column:
@@ -49,7 +52,7 @@ def chart_path(
 
 
 def has_attributes(folder: Column) -> Column:
-    """Whether ``folder_attributes`` finds any, without running its regular expressions."""
+    """Whether ``folder_attributes`` finds any, without extracting them."""
     return folder.rlike("#[^:]*+:") & folder.rlike(":[^#]*+#")
 
 
@@ -79,21 +82,6 @@ def path_segment(name: Column) -> Column:
     return F.replace(name, F.lit("/"), F.lit("%2F"))
 
 
-def writable_path(path: Column) -> Column:
-    """A relative path that cannot leave its folder and whose segments fit any file system."""
-
-    def repair(name: Column) -> Column:
-        shortened = F.concat_ws("~", F.left(name, F.lit(40)), F.md5(name), F.right(name, F.lit(14)))
-        return (
-            F.when(name.isin("", ".", ".."), F.concat(F.lit("%"), name))
-            .when(F.octet_length(name) > _LONGEST_FILE_NAME, shortened)
-            .otherwise(name)
-        )
-
-    printable = F.replace(path, F.lit("\0"), F.lit("%00"))
-    return F.array_join(F.transform(F.split(printable, "/"), repair), "/")
-
-
 def path_of(*parts: Column | str) -> Column:
     """Join path parts with ``/``. Strings are literal text."""
     return F.concat_ws("/", *(F.lit(part) if isinstance(part, str) else part for part in parts))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadlens.functions.arrays import once
+
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -28,3 +30,18 @@ def row_sum(values: Column) -> Column:
 def row_avg(values: Column) -> Column:
     """The mean of an array's non-null numbers, null if there are none."""
     return F.try_divide(row_sum(values), F.size(F.array_compact(values)))
+
+
+def midway(lower: Column, upper: Column) -> Column:
+    """The mean of two finite numbers, which cannot overflow."""
+    return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
+
+
+def row_median(values: Column) -> Column:
+    """The median of an array without nulls; of an even count, midway between the middle two."""
+
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return midway(*(F.get(ordered, F.shiftright(count, 1)) for count in (size - 1, size)))
+
+    return once(F.sort_array(values), middle)

@@ -1,84 +1,118 @@
-"""The aggregates that a metric list can name, per target, window and measurement."""
+"""The aggregates that a metric list can name. A *figure* is a column named after one of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.operators.lookups import Lookup, keep_listed
-from loadlens.operators.matching import match_hosts
+from loadlens.operators.lookups import keep_listed
+from loadlens.operators.matching import per_target, selected_hosts
 from loadlens.operators.quantiles import histogram, median_ranks, quantile
-from loadlens.operators.summaries import SUMMARY_AGGS, merge_summaries, summarize
+from loadlens.operators.summaries import SUMMARY_AGGS, merge_summaries, summarize, summary_figures
 from loadlens.settings import SERIES
-from loadlens.storage import materialize
 
 FURTHER_AGGS = ("min", "count", "median", "stddev", "spread", "first", "last", "mode")
 KNOWN_AGGS = (*SUMMARY_AGGS, *FURTHER_AGGS)
 
-_NEED_ALL_VALUES = ("median", "mode")
 
+def figures(
+    samples_for: Callable[[Sequence[str]], DataFrame], keys: Sequence[str], aggs: Sequence[str]
+) -> DataFrame:
+    """One row per group, with a figure for each of ``aggs``.
 
-def target_summaries(
+    Some aggregates cost far more than others, so each kind runs only on the samples that
+    ``samples_for`` gives for its names. A figure that was not asked of a group may be null.
+    """
+    if not aggs or not set(aggs) <= set(KNOWN_AGGS):
+        raise ValueError(f"aggregates must be among {', '.join(KNOWN_AGGS)}, not {list(aggs)}")
+    parts = [
+        compute(samples_for(asked), keys)
+        for names, compute in _KINDS.items()
+        if (asked := [name for name in names if name in aggs])
+    ]
+    if len(parts) == 1:
+        return parts[0].select(*keys, *aggs)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in aggs))
+
+
+def figure_names(frame: DataFrame) -> list[str]:
+    return [name for name in frame.columns if name in KNOWN_AGGS]
+
+
+def target_figures(
     windowed: DataFrame,
     targets: DataFrame,
+    metrics: DataFrame,
     window_keys: Sequence[str],
+    *,
     target_keys: Sequence[str] = ("target_id",),
+    aggs: Sequence[str] = SUMMARY_AGGS,
 ) -> DataFrame:
-    """Summarise samples, which already carry ``window_keys``, per target and measurement.
+    """The figures that ``metrics`` ask for, per target, window and measurement with samples.
 
-    The samples are read once and reduced to a row per series and window before anything is
-    shuffled. Targets, which grow with the fleet, meet only those rows.
+    ``windowed`` holds the samples with their ``window_keys``.
     """
-    by_series = materialize(summarize(windowed, *SERIES, *window_keys))
-    selected = match_hosts(by_series, _identified(targets, target_keys))
-    matched = by_series.join(selected, ["db", "host"])
-    return merge_summaries(matched, *target_keys, *window_keys, "measurement")
 
+    def listed(names: Sequence[str]) -> DataFrame:
+        return keep_listed(windowed, metrics.where(F.col("agg").isin(*names)))
+
+    if set(aggs) <= set(SUMMARY_AGGS):
+        summaries = target_summaries(listed(aggs), targets, window_keys, target_keys)
+        named = (figure.alias(name) for name, figure in summary_figures().items())
+        return summaries.select(*target_keys, *window_keys, "measurement", *named)
 
-def target_statistics(
+    hosts = selected_hosts(listed(aggs), targets, target_keys)
+    keys = [*target_keys, *window_keys, "measurement"]
+    return figures(lambda names: hosts.attach(listed(names), ["db", "host"]), keys, aggs)
+
+
+def target_summaries(
     windowed: DataFrame,
     targets: DataFrame,
-    metrics: DataFrame,
     window_keys: Sequence[str],
     target_keys: Sequence[str] = ("target_id",),
 ) -> DataFrame:
-    """Like ``target_summaries``, with one column per known aggregate.
+    """Summarise samples, which already carry ``window_keys``, per target and measurement.
 
-    Median and mode need every distinct value, so they are worked out only for the
-    measurements for which ``metrics`` asks for one of them.
+    The samples are read once and reduced to a row per series and window before anything is
+    shuffled. Targets, which grow with the fleet, meet only those rows.
     """
-    keys = [*target_keys, *window_keys, "measurement"]
-    selected = Lookup.computed(match_hosts(windowed, _identified(targets, target_keys)))
-    matched = selected.attach(windowed, ["db", "host"])
-    running = matched.groupBy(*keys).agg(*(agg.alias(name) for name, agg in _one_pass().items()))
+    matched = per_target(summarize(windowed, *SERIES, *window_keys), targets, target_keys)
+    return merge_summaries(matched, *target_keys, *window_keys, "measurement")
 
-    counts = histogram(keep_listed(matched, metrics.where(F.col("agg").isin(*_NEED_ALL_VALUES))), keys)
-    commonest = F.min_by("value", F.struct(-F.col("weight"), "value"))
-    modes = counts.groupBy(*keys).agg(commonest.alias("mode"))
-    medians = quantile(counts, keys, median_ranks, "median")
-    return running.join(medians, keys, "left").join(modes, keys, "left")
+
+def _moments(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    count, spread = F.count("*"), F.max("value") - F.min("value")
+    return samples.groupBy(*keys).agg(
+        (F.sum("value") / count).alias("mean"),
+        F.sum("value").alias("sum"),
+        F.max("value").alias("max"),
+        F.min("value").alias("min"),
+        count.cast("double").alias("count"),
+        F.when((count > 1) & (spread == 0), 0.0).otherwise(F.stddev_samp("value")).alias("stddev"),
+        spread.alias("spread"),
+    )
 
 
-def statistic_value(agg: Column) -> Column:
-    """The column of ``target_statistics`` that ``agg`` names."""
-    return F.coalesce(*(F.when(agg == name, F.col(name)) for name in KNOWN_AGGS))
+def _ends(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    micros = F.unix_micros("ts")
+    return samples.groupBy(*keys).agg(
+        F.max(F.struct(-micros, "value"))["value"].alias("first"),
+        F.max(F.struct(micros, "value"))["value"].alias("last"),
+    )
 
 
-def _identified(targets: DataFrame, target_keys: Sequence[str]) -> DataFrame:
-    return targets.select(*dict.fromkeys([*target_keys, "db", "host_pattern"]))
+def _middles(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = histogram(samples, keys)
+    commonest = F.min(F.struct(-F.col("weight"), "value"))["value"]
+    modes = counts.groupBy(*keys).agg(commonest.alias("mode"))
+    return quantile(counts, keys, median_ranks, "median").join(modes, list(keys))
 
 
-def _one_pass() -> dict[str, Column]:
-    value, micros = F.col("value"), F.unix_micros("ts")
-    count, spread = F.count("*"), F.max(value) - F.min(value)
-    return {
-        "mean": F.avg(value),
-        "sum": F.sum(value),
-        "max": F.max(value),
-        "min": F.min(value),
-        "count": count.cast("double"),
-        "stddev": F.when((count > 1) & (spread == 0), 0.0).otherwise(F.stddev_samp(value)),
-        "spread": spread,
-        "first": F.max_by(value, F.struct(-micros, value)),
-        "last": F.max_by(value, F.struct(micros, value)),
-    }
+_KINDS = {
+    ("mean", "sum", "max", "min", "count", "stddev", "spread"): _moments,
+    ("first", "last"): _ends,
+    ("median", "mode"): _middles,
+}

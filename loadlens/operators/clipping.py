@@ -1,49 +1,96 @@
 """Sigma clipping: a mean that outliers do not distort."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.operators.lookups import Lookup
-from loadlens.storage import materialize
+from loadlens.functions.arrays import once
+from loadlens.functions.numbers import row_sum
+from loadlens.operators.lookups import Lookup, row_bytes
+from loadlens.operators.skew import by_group_size
+from loadlens.storage import materialize, materialize_with
 
 
 def clipped_means(
-    samples: DataFrame, keys: Sequence[str], deviations: float, max_rounds: int
+    samples: DataFrame, keys: Sequence[str], deviations: float, max_passes: int
 ) -> DataFrame:
     """Repeatedly drop each group's values that lie too many sample deviations from its mean.
 
-    What a group keeps is always an interval, so its state is one row, and each pass is a
-    filtered aggregation over the groups that still lose values. No task ever holds a group.
+    Gives ``point_count``, ``kept_count``, ``clipped_mean`` and, as ``rounds``, the number of
+    passes that dropped something.
     """
-    values = materialize(samples.select(*keys, "value"))
-    whole = values.groupBy(*keys).agg(F.count("*").alias("point_count"), *_kept_figures())
-    state = materialize(whole.withColumn("rounds", F.lit(0)))
+    terms = {"keys": keys, "deviations": deviations, "max_passes": max_passes}
+    values = samples.select(*keys, "value")
+    return by_group_size(values, keys, partial(_in_row, **terms), partial(_by_passes, **terms))
 
+
+def _in_row(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:
+    """One shuffle gathers each small group into an array, and all passes run on that."""
+
+    def survivors(kept: Column, mean: Column) -> Column:
+        squares = F.aggregate(kept, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
+        reach = deviations * F.sqrt(squares / (F.size(kept) - 1))
+        return once(reach, lambda limit: F.filter(kept, lambda x: F.abs(x - mean) <= limit))
+
+    def clip(state: Column, done: Column) -> Column:
+        kept, drops = state["kept"], state["drops"]
+
+        def advanced(left: Column) -> Column:
+            return _state(left, drops + (F.size(left) < F.size(kept)).cast("int"))
+
+        unsettled = (drops == done) & (F.array_min(kept) < F.array_max(kept))
+        left = once(_mean(kept), lambda mean: survivors(kept, mean))
+        return F.when(unsettled, once(left, advanced)).otherwise(state)
+
+    passes = F.lit(list(range(max_passes))).cast("array<int>")
+    final = F.aggregate(passes, _state(F.col("values"), F.lit(0)), clip)
+    groups = values.groupBy(*keys).agg(F.collect_list("value").alias("values"))
+    return groups.select("*", F.inline(F.array(final))).select(
+        *keys,
+        F.size("values").cast("long").alias("point_count"),
+        F.size("kept").cast("long").alias("kept_count"),
+        _mean(F.col("kept")).alias("clipped_mean"),
+        F.col("drops").alias("rounds"),
+    )
+
+
+def _by_passes(
+    values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int
+) -> DataFrame:
+    """What a group keeps is an interval, so each pass is a filtered aggregation by all tasks."""
     mean, reach = F.col("clipped_mean"), deviations * F.col("deviation")
     least, most, value = F.col("least"), F.col("most"), F.col("value")
-    unsettled = (least < most) & ((most - mean > reach) | (mean - least > reach))
-    for done in range(1, max_rounds + 1):
-        active = Lookup.of(state.where(unsettled))
+    unsettled = F.when(least < most, F.greatest(most - mean, mean - least) > reach).otherwise(False)
+    kept = F.when(value.between(least, most) & (F.abs(value - mean) <= reach), value)
+
+    values = materialize(values)
+    state = values.groupBy(*keys).agg(F.count("*").alias("point_count"), *_figures(value, 0))
+    for done in range(1, max_passes + 1):
+        state, measured = materialize_with(state, size=F.sum(F.when(unsettled, row_bytes(state))))
+        active = Lookup(state.where(unsettled), measured["size"])
         if active.is_empty:
             break
-        kept = value.between(least, most) & (F.abs(value - mean) <= reach)
-        clipped = (
-            active.attach(values, keys)
-            .where(kept)
-            .groupBy(*keys, "point_count")
-            .agg(*_kept_figures(), F.lit(done).alias("rounds"))
-        )
-        state = materialize(clipped.unionByName(state.where(~unsettled)))
+        groups = active.attach(values, keys).groupBy(*keys, "point_count")
+        state = groups.agg(*_figures(kept, done)).unionByName(state.where(~unsettled))
     return state.select(*keys, "point_count", "kept_count", "clipped_mean", "rounds")
 
 
-def _kept_figures() -> list[Column]:
+def _state(kept: Column, drops: Column) -> Column:
+    return F.struct(kept.alias("kept"), drops.alias("drops"))
+
+
+def _mean(values: Column) -> Column:
+    return F.try_divide(row_sum(values), F.size(values))
+
+
+def _figures(kept: Column, passes: int) -> list[Column]:
     return [
-        F.count("*").alias("kept_count"),
-        F.avg("value").alias("clipped_mean"),
-        F.stddev_samp("value").alias("deviation"),
-        F.min("value").alias("least"),
-        F.max("value").alias("most"),
+        F.count(kept).alias("kept_count"),
+        F.avg(kept).alias("clipped_mean"),
+        F.stddev_samp(kept).alias("deviation"),
+        F.min(kept).alias("least"),
+        F.max(kept).alias("most"),
+        F.lit(passes).alias("rounds"),
     ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.components import smallest_members
 from loadlens.operators.lookups import Lookup
-from loadlens.settings import GROUP_ROWS
+from loadlens.settings import GROUP_ROWS, shuffle_tasks
 from loadlens.storage import materialize
 from loadlens.tasks.correlation import link_tile
 
@@ -19,25 +19,27 @@ def correlated_groups(levels: DataFrame, min_shared: int, min_correlation: float
     matrix products. It returns only a count and one connecting edge per host, so the pairs are
     never shuffled. Most dbs are a single block; a large one spreads over many tasks.
     """
+    spark, tile = levels.sparkSession, ["db", "first_block", "second_block"]
     pairs = F.sort_array(F.collect_list(F.struct("bucket", "level")))
     curves = materialize(
         levels.groupBy("db", "host")
         .agg(pairs["bucket"].alias("buckets"), pairs["level"].alias("levels"))
         .where(F.size("buckets") >= min_shared)
     )
-    by_rows = F.sum(F.size("buckets")) / GROUP_ROWS.of(levels.sparkSession)
+    by_rows = F.sum(F.size("buckets")) / GROUP_ROWS.of(spark)
     needed = F.least(F.ceil(F.greatest(by_rows, F.count("*") / _HOSTS_PER_BLOCK)), F.count("*"))
-    sizes = Lookup.computed(curves.groupBy("db").agg(needed.cast("int").alias("blocks")))
+    sizes = Lookup.of(curves.groupBy("db").agg(needed.cast("int").alias("blocks")))
     tiles = (
         sizes.attach(curves, ["db"])
         .withColumn("block", F.pmod(F.hash("host"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first_block", F.least("block", "other"))
         .withColumn("second_block", F.greatest("block", "other"))
+        .repartition(shuffle_tasks(spark), *tile)
     )
     found = materialize(
-        tiles.groupBy("db", "first_block", "second_block").applyInPandas(
-            lambda tile: link_tile(min_shared, min_correlation, tile),
+        tiles.groupBy(*tile).applyInArrow(
+            lambda hosts: link_tile(min_shared, min_correlation, hosts),
             "db string, host string, links bigint, first string",
         )
     )

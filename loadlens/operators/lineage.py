@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.operators.ordered import sliced_evenly, with_running_max
-from loadlens.storage import materialize
+from loadlens.operators.ordered import along, running_max
+from loadlens.storage import materialize, materialize_with
 
 
 def base_weights(rules: DataFrame) -> DataFrame:
@@ -13,9 +13,11 @@ def base_weights(rules: DataFrame) -> DataFrame:
     Rules of a ``spec_dir`` apply in ``path`` order. Every pass replaces all references to rules
     by what is known of those, which doubles the reach: a chain of n rules takes log n passes.
     """
-    terms = materialize(_direct_terms(rules))
-    resolved = F.col("source").isNull()
-    while not terms.where(~resolved).isEmpty():
+    terms, resolved = _direct_terms(materialize(rules)), F.col("source").isNull()
+    while True:
+        terms, counted = materialize_with(terms, references=F.count("source"))
+        if not counted["references"]:
+            return terms.drop("source")
         references = terms.where(~resolved).select(
             F.col("path").alias("user"),
             F.col("source").alias("path"),
@@ -29,12 +31,11 @@ def base_weights(rules: DataFrame) -> DataFrame:
             (F.col("factor") * F.col("weight")).alias("weight"),
             (F.col("steps") + F.col("depth")).alias("depth"),
         )
-        terms = materialize(
+        terms = (
             substituted.unionByName(terms.where(resolved))
             .groupBy("path", "source", "base_column")
             .agg(F.sum("weight").alias("weight"), F.max("depth").alias("depth"))
         )
-    return terms.drop("source")
 
 
 def _direct_terms(rules: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def _direct_terms(rules: DataFrame) -> DataFrame:
     outputs = rules.select(
         "spec_dir", F.col("new_column").alias("name"), "path", F.lit(True).alias("makes")
     )
-    keys, order = ["spec_dir", "name"], ["path", "makes"]
-    events = sliced_evenly(uses.unionByName(outputs, allowMissingColumns=True), keys, order)
-    traced = with_running_max(events, keys, order, "source", F.when(makes, F.col("path")))
+    events = uses.unionByName(outputs, allowMissingColumns=True)
+    last_maker = {"source": running_max(F.when(makes, F.col("path")))}
+    traced = along(events, ["spec_dir", "name"], ["path", "makes"], last_maker).where(~makes)
     base_column = F.when(F.col("source").isNull(), F.col("name")).alias("base_column")
-    return traced.where(~makes).select("path", "source", base_column, "weight", F.lit(1).alias("depth"))
+    return traced.select("path", "source", base_column, "weight", F.lit(1).alias("depth"))

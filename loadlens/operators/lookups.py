@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loadlens.settings import BROADCAST_BYTES, INLINE_ROWS, SALT_LANES
-from loadlens.storage import materialize
+from loadlens.operators.skew import Step, hot_keys
+from loadlens.settings import BROADCAST_BYTES, INLINE_ROWS, shuffle_tasks
+from loadlens.storage import materialize_with
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -20,24 +21,20 @@ def row_bytes(frame: DataFrame) -> Column:
 class Lookup:
     """The smaller side of a join whose other side may have hot keys.
 
-    It is broadcast if it is small enough. Otherwise the join is salted: each of its rows is
-    copied to several lanes, and the other side's rows are spread evenly over those lanes.
+    It is broadcast if it is small enough. Otherwise both sides are shuffled and the hot keys
+    are salted: their rows are dealt to one lane per task, and the lookup's copied to each lane.
     """
 
-    def __init__(self, frame: DataFrame, size_bytes: int):
+    def __init__(self, frame: DataFrame, size_bytes: int | None):
         self.frame = frame
-        self.is_empty = size_bytes == 0
-        self.is_small = size_bytes <= BROADCAST_BYTES.of(frame.sparkSession)
+        self.is_empty = not size_bytes
+        self._is_small = self.is_empty or size_bytes <= BROADCAST_BYTES.of(frame.sparkSession)
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
-        """Measure a frame that is cheap to read twice, such as a stored table."""
-        return cls(frame, frame.agg(F.sum(row_bytes(frame))).first()[0] or 0)
-
-    @classmethod
-    def computed(cls, frame: DataFrame) -> "Lookup":
-        """Compute a costly frame once, then measure it."""
-        return cls.of(materialize(frame))
+        """Compute ``frame`` once, measuring it on the way."""
+        stored, measured = materialize_with(frame, size=F.sum(row_bytes(frame)))
+        return cls(stored, measured["size"])
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup on equal ``keys``; ``how`` is ``inner`` or ``left``."""
@@ -54,50 +51,58 @@ class Lookup:
     def _sides(
         self, rows: DataFrame, keys: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, list[str]]:
-        if self.is_small:
+        if self._is_small:
             return rows, F.broadcast(self.frame), list(keys)
-        lanes = SALT_LANES.of(rows.sparkSession)
+        is_hot = hot_keys(rows, keys)
+        if is_hot is None:
+            return rows, self.frame.hint("merge"), list(keys)
+        lanes = F.when(is_hot, shuffle_tasks(rows.sparkSession)).otherwise(1)
         return _in_one_lane(rows, lanes), _in_every_lane(self.frame, lanes), [*keys, "_lane"]
 
 
-def for_each(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Repeat every row for each line of a settings table that applies to all of them.
+def repeater(settings: DataFrame) -> Step:
+    """A step that repeats every row for each line of a settings table that applies to all rows.
 
     A short table becomes a literal that is unnested in place, with no join and no shuffle.
     A long one is joined lane by lane, so that the repeating is spread over all tasks.
     """
     lines = _all_if_few(settings.select(F.to_json(F.struct(*settings.columns), _EXACT_TIMES)))
     if lines is None:
-        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        copies = _in_every_lane(settings, lanes).hint("merge")
-        return _in_one_lane(rows, lanes).join(copies, "_lane").drop("_lane")
-    literal = F.lit(f"[{','.join(line[0] for line in lines)}]")
-    unnested = F.inline(F.from_json(literal, ArrayType(settings.schema), _EXACT_TIMES))
-    return rows.select("*", unnested)
+        return lambda rows: _repeat_by_lanes(rows, settings)
+    literal = F.from_json(F.lit(f"[{','.join(lines)}]"), ArrayType(settings.schema), _EXACT_TIMES)
+    return lambda rows: rows.select("*", F.inline(literal))
+
+
+def for_each(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    """Every row once per line of ``settings``; see ``repeater``."""
+    return repeater(settings)(rows)
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose measurement occurs in ``listed``. A short list is pushed down to the scan."""
+    names = listed.select("measurement")
+    for candidates in (names, names.distinct()):
+        if (few := _all_if_few(candidates)) is not None:
+            return rows.where(F.col("measurement").isin(sorted(set(few))))
+    return Lookup.of(names.distinct()).attach(rows, ["measurement"])
 
 
-def keep_listed(rows: DataFrame, listed: DataFrame, column: str = "measurement") -> DataFrame:
-    """The rows whose ``column`` occurs in ``listed``. A short list is pushed down to the scan."""
-    names = listed.select(column)
-    few = _all_if_few(names)
-    if few is None:
-        names = names.distinct()
-        few = _all_if_few(names)
-    if few is None:
-        return Lookup.computed(names).attach(rows, [column])
-    return rows.where(F.col(column).isin(sorted({name[0] for name in few})))
+def _all_if_few(values: DataFrame) -> list | None:
+    limit = INLINE_ROWS.of(values.sparkSession)
+    rows = values.take(limit + 1)
+    return [row[0] for row in rows] if len(rows) <= limit else None
 
 
-def _all_if_few(frame: DataFrame) -> list[Row] | None:
-    limit = INLINE_ROWS.of(frame.sparkSession)
-    rows = frame.take(limit + 1)
-    return rows if len(rows) <= limit else None
+def _repeat_by_lanes(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    tasks = shuffle_tasks(rows.sparkSession)
+    dealt = _in_one_lane(rows.repartition(tasks), F.lit(tasks)).repartition(tasks, "_lane")
+    return dealt.join(_in_every_lane(settings, F.lit(tasks)), "_lane").drop("_lane")
 
 
-def _in_one_lane(rows: DataFrame, lanes: int) -> DataFrame:
-    # The lane depends on the row alone, so a retried task sends it the same way.
-    return rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+def _in_one_lane(rows: DataFrame, lanes: Column) -> DataFrame:
+    # Unlike a random lane, this one is the same in a retried task. Unlike a hash, it parts copies.
+    return rows.withColumn("_lane", F.spark_partition_id() % lanes)
 
 
-def _in_every_lane(rows: DataFrame, lanes: int) -> DataFrame:
-    return rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+def _in_every_lane(rows: DataFrame, lanes: Column) -> DataFrame:
+    return rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).hint("merge")

@@ -1,13 +1,16 @@
 """Resolve host and measurement patterns once per distinct name, never once per sample."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.patterns import anywhere_regex, is_plain, literal_stem, whole_regex
 from loadlens.operators.lookups import Lookup, for_each
-from loadlens.settings import SALT_LANES
+from loadlens.storage import materialize
 
 _STEM_LENGTHS = (16, 8, 4)
+_LANES = 16
 
 
 def match_hosts(seen: DataFrame, targets: DataFrame) -> DataFrame:
@@ -20,26 +23,31 @@ def match_hosts(seen: DataFrame, targets: DataFrame) -> DataFrame:
     meet the equal host, and other patterns the hosts that begin with their literal stem. Only
     a pattern without a stem sees every host of its db, spread over several lanes.
     """
-    lanes = SALT_LANES.of(seen.sparkSession)
     host, pattern = F.col("host"), F.col("host_pattern")
     hosts = seen.select("db", "host").where(host.isNotNull()).distinct()
-    keyed_hosts = hosts.withColumn("_key", F.explode(_host_keys(host, lanes)))
+    keyed_hosts = hosts.withColumn("_key", F.explode(_host_keys(host)))
     keyed_targets = (
         targets.withColumn("_regex", whole_regex(pattern))
         .where(F.col("_regex").isNotNull())
-        .withColumn("_key", F.explode(_pattern_keys(pattern, lanes)))
+        .withColumn("_key", F.explode(_pattern_keys(pattern)))
     )
     candidates = keyed_hosts.join(keyed_targets, ["db", "_key"])
     return candidates.where(F.rlike(host, F.col("_regex"))).select(*targets.columns, "host")
 
 
-def with_targets(samples: DataFrame, targets: DataFrame, seen: DataFrame) -> DataFrame:
-    """Every sample once per target that selects its host, with that ``target_id``.
+def selected_hosts(
+    seen: DataFrame, targets: DataFrame, target_keys: Sequence[str] = ("target_id",)
+) -> Lookup:
+    """The targets of each ``db`` and ``host`` in ``seen``, to be attached to raw samples."""
+    return Lookup.of(_selections(seen, targets, target_keys))
 
-    ``seen`` holds at least the hosts of ``samples``; pass whatever is cheapest to scan.
-    """
-    selected = match_hosts(seen, targets.select("target_id", "db", "host_pattern"))
-    return Lookup.computed(selected.drop("host_pattern")).attach(samples, ["db", "host"])
+
+def per_target(
+    reduced: DataFrame, targets: DataFrame, target_keys: Sequence[str] = ("target_id",)
+) -> DataFrame:
+    """Every row once per target that selects its host, for rows already aggregated by host."""
+    stored = materialize(reduced)
+    return stored.join(_selections(stored, targets, target_keys), ["db", "host"])
 
 
 def match_measurements(seen: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,19 +60,24 @@ def match_measurements(seen: DataFrame, lines: DataFrame) -> DataFrame:
     return tried.where(F.rlike(F.col("measurement"), F.col("_regex"))).drop("_regex")
 
 
-def _host_keys(host: Column, lanes: int) -> Column:
+def _selections(seen: DataFrame, targets: DataFrame, target_keys: Sequence[str]) -> DataFrame:
+    patterns = targets.select(*dict.fromkeys([*target_keys, "db", "host_pattern"]))
+    return match_hosts(seen, patterns).select(*dict.fromkeys([*target_keys, "db", "host"]))
+
+
+def _host_keys(host: Column) -> Column:
     stems = [_stem_key(host, length) for length in _STEM_LENGTHS]
-    return F.array(_name_key(host), _lane_key(F.pmod(F.hash(host), F.lit(lanes))), *stems)
+    return F.array(_name_key(host), _lane_key(F.pmod(F.hash(host), F.lit(_LANES))), *stems)
 
 
-def _pattern_keys(pattern: Column, lanes: int) -> Column:
+def _pattern_keys(pattern: Column) -> Column:
     """Keys of which every matching host has exactly one."""
     names = F.array_distinct(F.split(pattern, r"\|"))
     keys = F.when(is_plain(pattern), F.transform(names, _name_key))
     stem = literal_stem(pattern)
     for length in _STEM_LENGTHS:
         keys = keys.when(F.length(stem) >= length, F.array(_stem_key(stem, length)))
-    return keys.otherwise(F.transform(F.sequence(F.lit(0), F.lit(lanes - 1)), _lane_key))
+    return keys.otherwise(F.transform(F.sequence(F.lit(0), F.lit(_LANES - 1)), _lane_key))
 
 
 def _name_key(name: Column) -> Column:

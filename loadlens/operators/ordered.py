@@ -1,102 +1,129 @@
-"""Order-dependent results over groups that are too large for one task.
+"""Order-dependent figures for groups of any size.
 
-A window function sorts each group in a single task. These operators cut every group into
-slices that follow the order, work inside the slices in parallel, and then fix up the borders
-from a summary of one or two rows per slice.
+A window function sorts each group in a single task, which suits all but the hot groups. Those
+are cut into slices that follow the order. The slices are worked on in parallel, and each is
+told what came before it by a summary of one row per slice.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadlens.functions.times import bucket_no
+from loadlens.operators.skew import by_group_size
+from loadlens.settings import shuffle_tasks
 from loadlens.storage import materialize
 
-SLICE = "_slice"
-SLICE_SECONDS = 120
+_SLICE = "_slice"
 
+# Slices are dealt to tasks by a hash, which comes out even only if there are several per task.
+_SLICES_PER_TASK = 4
 
-def sliced_by_time(rows: DataFrame, ts: str = "ts", seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Slice by the clock. With one row per group and instant, that bounds every slice."""
-    return rows.withColumn(SLICE, bucket_no(F.col(ts), seconds))
 
+class Running(NamedTuple):
+    """A figure that depends on a group's rows up to the current one.
 
-def sliced_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice any order into ranges of similar size, which are stored so that they stay fixed."""
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    ``within`` computes it inside a slice, and ``total`` aggregates what a slice hands on.
+    ``fold`` aggregates the totals of all earlier slices, and ``join`` puts both halves together.
+    """
 
+    within: Callable[[WindowSpec], Column]
+    total: Column
+    fold: Callable[[str], Column]
+    join: Callable[[Column, Column], Column]
 
-def with_previous(
-    sliced: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``previous``: ``order`` and ``carry`` of the group's row before, null for the first.
 
-    ``order`` must be unique within a group.
-    """
-    this = F.struct(order, *carry)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
-    local = sliced.withColumns(
-        {"previous": F.lag(this).over(in_slice), "_closes": F.lead(order).over(in_slice).isNull()}
-    ).withColumn("_opens", F.col("previous").isNull())
-    borders = local.where(F.col("_opens") | F.col("_closes")).withColumn(
-        "previous", F.lag(this).over(Window.partitionBy(*keys).orderBy(order))
-    )
-    rows = local.where(~F.col("_opens")).unionByName(borders.where("_opens"))
-    return rows.drop(SLICE, "_opens", "_closes")
-
-
-def with_running_sums(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
+def running_sum(term: Column) -> Running:
+    """The sum of a non-null ``term``, this row included."""
+    return Running(lambda rows: F.sum(term).over(_so_far(rows)), F.sum(term), F.sum, _plus)
+
+
+def running_max(term: Column) -> Running:
+    """The greatest non-null ``term``, this row included."""
+    return Running(lambda rows: F.max(term).over(_so_far(rows)), F.max(term), F.max, F.greatest)
+
+
+def previous(column: str, order: str) -> Running:
+    """The non-null ``column`` of the row before in ``order``; null for a group's first row."""
+    return Running(F.lag(column).over, F.max_by(column, order), F.last, F.coalesce)
+
+
+def along(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *passes: Mapping[str, Running],
+    merge: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add, for each named non-null term, its sum from the group's first row up to this one.
+    """Add running figures to every group of non-null ``keys``. A pass may use the earlier ones.
 
-    ``order`` must be unique within a group. The slices are kept for further passes.
+    ``order`` must be unique in a group, unless the aggregates ``merge`` make one row of ties.
     """
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*keys, SLICE).agg(*(F.sum(sums[name]).alias(name) for name in sums))
-    offsets = totals.select(
-        *keys, SLICE, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums)
-    )
-    so_far = _up_to_here(keys, order)
-    running = {
-        name: F.sum(term).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
-        for name, term in sums.items()
-    }
-    joined = sliced.join(offsets, [*keys, SLICE])
-    return joined.withColumns(running).drop(*(f"_before_{name}" for name in sums))
 
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, *order).agg(*merge) if merge else part
 
-def with_running_max(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, term: Column
-) -> DataFrame:
-    """Add the greatest non-null ``term`` from the group's first row up to this one."""
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    peaks = sliced.groupBy(*keys, SLICE).agg(F.max(term).alias("_peak"))
-    offsets = peaks.select(*keys, SLICE, F.max("_peak").over(earlier).alias("_before"))
-    running = F.greatest(F.max(term).over(_up_to_here(keys, order)), F.col("_before"))
-    return sliced.join(offsets, [*keys, SLICE]).withColumn(name, running).drop("_before")
+    def whole(part: DataFrame) -> DataFrame:
+        part, in_order = merged(part.repartition(*keys)), Window.partitionBy(*keys).orderBy(*order)
+        for figures in passes:
+            part = part.withColumns({name: it.within(in_order) for name, it in figures.items()})
+        return part
+
+    def sliced(part: DataFrame) -> DataFrame:
+        slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+        ranged = merged(part).repartitionByRange(slices, *keys, *order)
+        # The ranges come from a sample, so they are stored to be the same for every reader.
+        part = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        for figures in passes:
+            part = _across_slices(part, keys, order, figures)
+        return part.drop(_SLICE)
+
+    return by_group_size(rows, keys, whole, sliced)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of every group from 1, in an ``order`` that is unique within it."""
-    sliced = sliced_evenly(rows, keys, order)
-    return with_running_sums(sliced, keys, order, {name: F.lit(1)}).drop(SLICE)
+    return along(rows, keys, order, {name: running_sum(F.lit(1))})
 
 
 def numbered_overall(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, in an ``order`` that is unique."""
-    sliced = sliced_evenly(rows, (), order)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
-    before = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(SLICE)]
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return sliced.withColumn(name, before + place).drop(SLICE)
-
-
-def _up_to_here(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Sort all rows across the cluster and number them from 1."""
+    places = {_SLICE: F.spark_partition_id(), name: place_in_partition()}
+    ordered = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = dict(ordered.groupBy(_SLICE).count().collect())
+    firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
+    first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col(_SLICE)]
+    return ordered.withColumn(name, first + F.col(name)).drop(_SLICE)
+
+
+def place_in_partition() -> Column:
+    """A row's place in its partition, from 0: the lower 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
+def _across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], figures: Mapping[str, Running]
+) -> DataFrame:
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (figure.total.alias(name) for name, figure in figures.items())
+    folded = (figure.fold(name).over(earlier).alias(name) for name, figure in figures.items())
+    summaries = sliced.groupBy(*keys, _SLICE).agg(*totals)
+    before = summaries.select(*keys, _SLICE, F.struct(*folded).alias("_before"))
+    results = {
+        name: figure.join(figure.within(in_slice), F.col("_before")[name])
+        for name, figure in figures.items()
+    }
+    joined = sliced.join(before.hint("shuffle_hash"), [*keys, _SLICE])
+    return joined.withColumns(results).drop("_before")
+
+
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _plus(within: Column, before: Column) -> Column:
+    return within + F.coalesce(before, F.lit(0))

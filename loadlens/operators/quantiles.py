@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.functions.numbers import midway
 from loadlens.operators.lookups import Lookup
-from loadlens.settings import GROUP_ROWS
+from loadlens.operators.skew import by_group_size
+from loadlens.settings import HOT_ROWS
 from loadlens.storage import materialize
 
 # From a group's size to the two ranks, equal or adjacent and counted from 1, that are averaged.
@@ -40,21 +42,11 @@ def quantile(counts: DataFrame, keys: Sequence[str], ranks: Ranks, name: str) ->
     A group is sorted only once it is small. Until then its values are clamped to the narrow
     band that holds the ranks, which merges the rest into two rows and moves no rank.
     """
-    limit = max(GROUP_ROWS.of(counts.sparkSession), 2)
-    value = F.col("value")
-    while True:
-        extents = counts.groupBy(*keys).agg(
-            F.count("*").alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max")
-        )
-        large = Lookup.computed(extents.where(F.col("_rows") > limit).drop("_rows"))
-        if large.is_empty:
-            break
-        counts = _narrowed(counts, keys, ranks, large)
+    small = by_group_size(counts, keys, lambda part: part, lambda part: _shrunk(part, keys, ranks))
     low, high = _reaches_ranks(keys, ranks, "value")
-    marked = counts.select(*keys, value, low.alias("_low"), high.alias("_high"))
-    lower, upper = (F.min(F.when(F.col(mark), value)) for mark in ("_low", "_high"))
-    middle = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
-    return marked.groupBy(*keys).agg(middle.alias(name))
+    marked = small.select(*keys, "value", low.alias("_low"), high.alias("_high"))
+    lower, upper = (F.min(F.when(F.col(mark), F.col("value"))) for mark in ("_low", "_high"))
+    return marked.groupBy(*keys).agg(midway(lower, upper).alias(name))
 
 
 def _reaches_ranks(keys: Sequence[str], ranks: Ranks, order: str) -> tuple[Column, Column]:
@@ -65,26 +57,36 @@ def _reaches_ranks(keys: Sequence[str], ranks: Ranks, order: str) -> tuple[Colum
     return so_far >= low, so_far >= high
 
 
-def _narrowed(counts: DataFrame, keys: Sequence[str], ranks: Ranks, large: Lookup) -> DataFrame:
+def _shrunk(counts: DataFrame, keys: Sequence[str], ranks: Ranks) -> DataFrame:
+    limit = max(HOT_ROWS.of(counts.sparkSession), 2)
+    clamped = F.least(F.greatest("value", "_floor"), "_ceiling").alias("value")
+    while True:
+        extents = counts.groupBy(*keys).agg(F.count("*").alias("_rows"), *_extent())
+        large = Lookup.of(extents.where(F.col("_rows") > limit).drop("_rows"))
+        if large.is_empty:
+            return counts
+        bounds = Lookup.of(_band_of_ranks(large.attach(counts, keys), keys, ranks))
+        bounded = bounds.attach(counts, keys, "left")
+        counts = materialize(bounded.groupBy(*keys, clamped).agg(F.sum("weight").alias("weight")))
+
+
+def _band_of_ranks(counts: DataFrame, keys: Sequence[str], ranks: Ranks) -> DataFrame:
+    """Each group's ``_floor`` and ``_ceiling``, from rows that carry its ``_min`` and ``_max``."""
     value, least, most = F.col("value"), F.col("_min"), F.col("_max")
     # Scaling first keeps the differences finite for any two doubles.
     scale = F.greatest(F.abs(least), F.abs(most))
     scaled, low_end, high_end = (F.try_divide(x, scale) for x in (value, least, most))
-    band = F.floor(F.try_divide(scaled - low_end, high_end - low_end) * _BANDS)
-    bands = (
-        large.attach(counts, keys)
-        .groupBy(*keys, band.alias("_band"))
-        .agg(F.sum("weight").alias("weight"), F.min(value).alias("_min"), F.max(value).alias("_max"))
-    )
+    band = F.floor(F.try_divide(scaled - low_end, high_end - low_end) * _BANDS).alias("_band")
+    bands = counts.groupBy(*keys, band).agg(F.sum("weight").alias("weight"), *_extent())
     low, high = _reaches_ranks(keys, ranks, "_band")
     marked = bands.withColumns({"_low": low, "_high": high})
     first, second = (F.min(F.when(F.col(m), F.struct(least, most))) for m in ("_low", "_high"))
     # Ranks in two bands are the last value of the one and the first value of the other.
-    bounds = marked.groupBy(*keys).agg(
+    return marked.groupBy(*keys).agg(
         F.when(first == second, first["_min"]).otherwise(first["_max"]).alias("_floor"),
         F.when(first == second, first["_max"]).otherwise(second["_min"]).alias("_ceiling"),
     )
-    clamped = F.least(F.greatest(value, F.col("_floor")), F.col("_ceiling"))
-    bounded = Lookup.computed(bounds).attach(counts, keys, "left")
-    merged = bounded.groupBy(*keys, clamped.alias("value")).agg(F.sum("weight").alias("weight"))
-    return materialize(merged)
+
+
+def _extent() -> list[Column]:
+    return [F.min("value").alias("_min"), F.max("value").alias("_max")]

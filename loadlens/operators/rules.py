@@ -1,7 +1,8 @@
 """Row-wise rules: derive sums and averages of report columns, then drop their inputs.
 
 Rules run in order, so one may use an earlier one's result. Missing cells are skipped, and an
-input that is listed twice counts twice.
+input that is listed twice counts twice. ``apply_rules`` works on one report of any size, and
+``apply_rule_sets`` on any number of files that each have a header of their own.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.arrays import collect_in_order, index_of, once
+from loadlens.functions.arrays import chosen, collect_in_order, index_of, once
 from loadlens.functions.numbers import finite_or_null, parse_number, row_avg, row_sum
+from loadlens.functions.text import csv_line
 from loadlens.operators.lookups import for_each
 
 RULE_OPS = {"sum": row_sum, "avg": row_avg}
@@ -32,15 +34,20 @@ def apply_rules(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     # Report columns hold dots and differ by case, so they are handled under plain names.
     slots = {name: f"c{place}" for place, name in enumerate(report.columns)}
     frame = report.toDF(*slots.values())
+    texts = {slot for slot, kind in frame.dtypes if kind == "string"}
+
+    def number(slot: str) -> Column:
+        cell = F.col(slot)
+        return parse_number(cell) if slot in texts else finite_or_null(cell.cast("double"))
+
     for place, rule in enumerate(rules):
         if rule.op not in RULE_OPS:
             raise ValueError(f"rule {rule.column} has an unknown op")
         if missing := [name for name in rule.inputs if name not in slots]:
             raise ValueError(f"rule {rule.column} lacks its inputs {', '.join(missing)}")
-        inputs = [finite_or_null(F.col(slots[name]).try_cast("double")) for name in rule.inputs]
-        result = RULE_OPS[rule.op](F.array(*inputs).cast("array<double>"))
+        inputs = F.array(*(number(slots[name]) for name in rule.inputs)).cast("array<double>")
         slots[rule.column] = f"r{place}"
-        frame = frame.withColumn(slots[rule.column], result)
+        frame = frame.withColumn(slots[rule.column], RULE_OPS[rule.op](inputs))
     consumed = {name for rule in rules for name in rule.inputs}
     kept = (F.col(slot).alias(name) for name, slot in slots.items() if name not in consumed)
     return frame.select(*kept)
@@ -52,56 +59,71 @@ def rule_sets(rules: DataFrame, order: str) -> DataFrame:
     return rules.groupBy("spec_dir").agg(steps.alias("rules"))
 
 
-def bind_rules(files: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every file, which has a ``header``, with every rule set resolved against that header.
+def apply_rule_sets(files: DataFrame, sets: DataFrame) -> DataFrame:
+    """Apply every set to every file, which has a ``path``, a ``header`` and parsed ``lines``.
 
-    Names are looked up once per file. A line's values sit in slots: first its cells, then one
-    result per rule. ``steps`` gives each rule's input slots, and ``kept`` the ``name`` and
-    ``slot`` of the columns that remain. ``refusal`` says why the set does not fit, if so.
+    Gives the ``names`` of the remaining columns and, per line, its ``line_no``, their ``values``
+    and its new CSV ``text``. If a set does not fit a file, ``refusal`` says why instead.
+
+    Names are looked up once per file. A line's numbers sit in slots, first its cells and then
+    one result per rule, and both rules and remaining columns refer to those slots.
     """
-    header, rules = F.col("header"), F.col("rules")
+    header, rules, width = F.col("header"), F.col("rules"), F.size("header")
     made = rules["new_column"]
 
+    def with_numbers(line: Column) -> Column:
+        cells = F.transform(header, lambda _, place: F.get(line["fields"], place))
+        return line.withField("numbers", F.transform(cells, parse_number))
+
     def slot(name: Column, rules_done: Column) -> Column:
         back = index_of(F.reverse(F.slice(made, 1, rules_done)), name)
-        derived = F.size(header) + rules_done - 1 - back
-        return F.when(back >= 0, derived).otherwise(index_of(header, name))
+        return F.when(back >= 0, width + rules_done - 1 - back).otherwise(index_of(header, name))
 
     def step(rule: Column, place: Column) -> Column:
         slots = F.transform(rule["inputs"], lambda name: slot(name, place))
         return F.struct(rule["op"].alias("op"), slots.alias("slots"))
 
-    def lacking(rule: Column, place: Column) -> Column:
-        return F.array_except(rule["inputs"], F.concat(header, F.slice(made, 1, place)))
-
-    def column(name: Column) -> Column:
-        return F.struct(name.alias("name"), slot(name, F.size(rules)).alias("slot"))
-
-    unknown = F.array_except(rules["op"], F.lit(list(RULE_OPS)))
-    missing = F.array_distinct(F.flatten(F.transform(rules, lacking)))
-    remaining = F.array_except(F.concat(header, made), F.flatten(rules["inputs"]))
-    bound = {
-        "refusal": F.coalesce(_listing("unknown op", unknown), _listing("missing input", missing)),
-        "steps": F.transform(rules, step),
-        "kept": F.transform(remaining, column),
-    }
-    return for_each(files, sets).withColumns(bound).drop("rules")
+    def all_lines(bound: Column) -> Column:
+        return F.transform("lines", lambda line: _transformed(line, bound["steps"], bound["kept"]))
 
+    names = F.array_except(F.concat(header, made), F.flatten(rules["inputs"]))
+    kept = F.transform("names", lambda name: slot(name, F.size(rules)))
+    binding = F.struct(F.transform(rules, step).alias("steps"), kept.alias("kept"))
+    paired = for_each(files.withColumn("lines", F.transform("lines", with_numbers)), sets)
+    judged = paired.withColumns({"refusal": _refusal(header, rules), "names": names})
+    lines = F.when(F.isnull("refusal"), once(binding, all_lines)).alias("lines")
+    return judged.select("path", "spec_dir", "refusal", "names", lines)
 
-def slot_values(fields: Column, width: Column, steps: Column) -> Column:
-    """A line's numbers by slot: its first ``width`` cells, then the result of every step."""
-    padding = F.array_repeat(F.lit(None).cast("double"), width - F.size(fields))
-    cells = F.concat(F.transform(F.slice(fields, 1, width), parse_number), padding)
 
+def _transformed(line: Column, steps: Column, kept: Column) -> Column:
     def run(values: Column, step: Column) -> Column:
         def result(inputs: Column) -> Column:
-            return F.coalesce(*(F.when(step["op"] == op, f(inputs)) for op, f in RULE_OPS.items()))
+            return chosen(step["op"], {op: compute(inputs) for op, compute in RULE_OPS.items()})
 
         inputs = F.transform(step["slots"], lambda slot: F.get(values, slot))
         return F.concat(values, F.array(once(inputs, result)))
 
-    return F.aggregate(steps, cells, run)
+    def remaining(values: Column) -> Column:
+        def text(slot: Column) -> Column:
+            is_cell, derived = slot < F.size(line["numbers"]), F.get(values, slot).cast("string")
+            return F.when(is_cell, F.get(line["fields"], slot)).otherwise(derived)
+
+        return F.struct(
+            line["line_no"].alias("line_no"),
+            F.transform(kept, lambda slot: F.get(values, slot)).alias("values"),
+            csv_line(F.transform(kept, text)).alias("text"),
+        )
+
+    return F.aggregate(steps, line["numbers"], run, remaining)
+
 
+def _refusal(header: Column, rules: Column) -> Column:
+    def lacking(rule: Column, place: Column) -> Column:
+        return F.array_except(rule["inputs"], F.concat(header, F.slice(rules["new_column"], 1, place)))
+
+    def listing(label: str, names: Column) -> Column:
+        return F.when(F.size(names) > 0, F.concat(F.lit(label), F.array_join(names, ", ", "null")))
 
-def _listing(label: str, names: Column) -> Column:
-    return F.when(F.size(names) > 0, F.concat(F.lit(f"{label}: "), F.array_join(names, ", ", "null")))
+    unknown = F.array_except(rules["op"], F.lit(list(RULE_OPS)))
+    missing = F.array_distinct(F.flatten(F.transform(rules, lacking)))
+    return F.coalesce(listing("unknown op: ", unknown), listing("missing input: ", missing))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.functions.arrays import chosen
 from loadlens.functions.times import bucket_start
 from loadlens.settings import BUCKET_SECONDS, SERIES
 
@@ -13,16 +14,6 @@ SUMMARY_SCHEMA = "point_count bigint, sum_value double, max_value double"
 SUMMARY_AGGS = ("mean", "sum", "max")
 
 
-def as_summaries(samples: DataFrame, *keys: str | Column) -> DataFrame:
-    """Every sample as a summary of itself."""
-    return samples.select(
-        *keys,
-        F.lit(1).cast("long").alias("point_count"),
-        F.col("value").alias("sum_value"),
-        F.col("value").alias("max_value"),
-    )
-
-
 def merge_summaries(summaries: DataFrame, *keys: str | Column) -> DataFrame:
     return summaries.groupBy(*keys).agg(
         F.sum("point_count").alias("point_count"),
@@ -46,20 +37,17 @@ def series_buckets(samples: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFra
     return summarize(samples.where(F.col("host").isNotNull()), *SERIES, bucket)
 
 
-def mean_value() -> Column:
-    return F.col("sum_value") / F.col("point_count")
-
-
 def summary_columns() -> list[Column]:
     """A summary as people read it, with its mean."""
-    count, total, peak = (F.col(name) for name in SUMMARY)
-    return [count, total, mean_value().alias("mean_value"), peak]
+    count, total, peak = map(F.col, SUMMARY)
+    return [count, total, (total / count).alias("mean_value"), peak]
+
+
+def summary_figures() -> dict[str, Column]:
+    count, total, peak = map(F.col, SUMMARY)
+    return {"mean": total / count, "sum": total, "max": peak}
 
 
 def summary_value(agg: Column) -> Column:
     """The figure that ``agg`` names; null for a missing summary."""
-    return (
-        F.when(agg == "mean", mean_value())
-        .when(agg == "sum", F.col("sum_value"))
-        .when(agg == "max", F.col("max_value"))
-    )
+    return chosen(agg, summary_figures())

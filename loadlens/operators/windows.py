@@ -1,20 +1,25 @@
 """Closed time windows, and the join that finds the samples inside them."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.times import bucket_no, local_text, shift, to_utc, utc_day
+from loadlens.functions.times import bucket_no, local_text, shift, to_utc
 from loadlens.operators.lookups import Lookup, row_bytes
 from loadlens.settings import Clock
+from loadlens.storage import materialize_with
 
 # A window is filed under the finest slots of which it needs at most this many.
 _MOST_SLOTS = 256
 _SLOT_SECONDS = tuple(300 * _MOST_SLOTS**level for level in range(4))
+
+# The scan's bounds are rounded outwards to this many slots, an hour for the finest. So the
+# number of distinct bounds grows with the calendar, not with the number of windows.
+_SLOTS_PER_SPAN = 12
 _MOST_SCAN_SPANS = 16
 
 
@@ -55,46 +60,46 @@ class WindowIndex:
     Each window is filed under the time slots that it touches. That turns the range join into
     an equi-join on ``keys`` and slot, and spreads a busy key over its slots. Slots come in
     several widths, so a window of years costs no more entries than one of hours.
+
+    ``windows`` is the given frame, computed once, with its inverted windows too.
     """
 
     def __init__(self, windows: DataFrame, keys: Sequence[str] = ()):
         start, end, width = F.col("start_utc"), F.col("end_utc"), F.col("_width")
-        first, last = bucket_no(start, width), bucket_no(end, width)
-        sized = windows.where(start <= end).withColumn("_width", _slot_width(start, end))
-        days = (
-            sized.groupBy("_width", utc_day(start))
-            .agg(
-                F.min(F.unix_micros(start)).alias("low"),
-                F.max(F.unix_micros(end)).alias("high"),
-                F.sum((last - first + 1) * row_bytes(windows)).alias("size"),
-            )
-            .collect()
+        first, last, unit = bucket_no(start, width), bucket_no(end, width), width * _SLOTS_PER_SPAN
+        span = F.array(bucket_no(start, unit) * unit, (bucket_no(end, unit) + 1) * unit)
+        sized, measured = materialize_with(
+            windows.withColumn("_width", F.when(start <= end, _slot_width(start, end))),
+            size=F.sum((last - first + 1) * row_bytes(windows)),
+            widths=F.collect_set(width),
+            spans=F.collect_set(F.when(width.isNotNull(), span)),
         )
         slots = sized.withColumn("_slot", F.explode(F.sequence(first, last)))
-        self._slots = Lookup(slots, sum(day["size"] for day in days))
-        self._widths = sorted({day["_width"] for day in days}) or [_SLOT_SECONDS[0]]
-        self._spans = _covering_spans([(day["low"], day["high"]) for day in days])
+        self.windows = sized.drop("_width")
+        self._slots = Lookup(slots, measured["size"])
+        self._widths = sorted(measured["widths"]) or [_SLOT_SECONDS[0]]
+        self._spans = _covering_spans(measured["spans"])
         self._on = [*keys, "_width", "_slot"]
 
     def near(self, samples: DataFrame) -> DataFrame:
         """A superset of the samples in any window, by literal bounds that reach the scan."""
         within = (
-            F.col("ts").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+            F.col("ts").between(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high)))
             for low, high in self._spans
         )
         return samples.where(reduce(operator.or_, within, F.lit(False)))
 
     def inside(self, samples: DataFrame) -> DataFrame:
         """Every sample once for each window that holds it, with that window's columns."""
-        widths = [F.lit(width).cast("long") for width in self._widths]
-        width = widths[0] if len(widths) == 1 else F.explode(F.array(*widths))
+        widths = self._widths
+        width = F.lit(widths[0]) if len(widths) == 1 else F.explode(F.lit(widths))
         matched = self._slots.attach(_slotted(self.near(samples), width), self._on)
         return matched.where(_holds_sample()).drop("_width", "_slot")
 
     def outside(self, samples: DataFrame) -> DataFrame:
         """The samples that no window holds."""
         for width in self._widths:
-            slotted = _slotted(samples, F.lit(width).cast("long"))
+            slotted = _slotted(samples, F.lit(width))
             samples = self._slots.exclude(slotted, self._on, _holds_sample())
         return samples.drop("_width", "_slot")
 
@@ -104,8 +109,9 @@ def _holds_sample() -> Column:
 
 
 def _slotted(samples: DataFrame, width: Column) -> DataFrame:
-    widened = samples.withColumn("_width", width)
-    return widened.withColumn("_slot", bucket_no(F.col("ts"), F.col("_width")))
+    seconds = F.col("_width").cast("long")
+    slot = {"_width": seconds, "_slot": bucket_no(F.col("ts"), seconds)}
+    return samples.withColumn("_width", width).withColumns(slot)
 
 
 def _slot_width(start: Column, end: Column) -> Column:
@@ -114,7 +120,7 @@ def _slot_width(start: Column, end: Column) -> Column:
     return F.coalesce(*fitting, F.lit(_SLOT_SECONDS[-1])).cast("long")
 
 
-def _covering_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _covering_spans(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
     """A few spans that cover all of ``spans`` and leave out the longest gaps between them."""
     merged: list[tuple[int, int]] = []
     for low, high in sorted(spans):

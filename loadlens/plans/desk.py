@@ -13,6 +13,8 @@ from loadlens.operators.discovery import live_measurements, now_or, wildcard_lin
 from loadlens.operators.lookups import Lookup
 from loadlens.operators.matching import match_measurements
 from loadlens.operators.ordered import numbered_overall
+from loadlens.operators.summaries import SUMMARY_AGGS
+from loadlens.operators.windows import WindowIndex
 from loadlens.plans.charts.images import publish_images
 from loadlens.plans.inputs import ReportInputs
 from loadlens.plans.reports.desks import rejected_lines
@@ -55,16 +57,16 @@ def report_desk(
     inputs = ReportInputs(
         read_samples(spark, data_dir),
         targets.where(ok).select(_line_id("target_id"), "db", "host_pattern", alias),
-        ranges.where(ok).select(_line_id("range_id"), "start_utc", "end_utc"),
+        WindowIndex(ranges.where(ok).select(_line_id("range_id"), "start_utc", "end_utc")),
         metrics.where("known_agg").select(_line_id("metric_id"), "agg", "measurement"),
         clock,
     )
-    aggs = inputs.metric_lists.agg(F.collect_set("agg")).first()[0]
+    aggs = inputs.metric_lists.agg(F.collect_set("agg")).first()[0] or SUMMARY_AGGS
     if discover:
         inputs = replace(inputs, metric_lists=_publish_expanded(inputs, as_of, out_dir))
     cells = publish_report(inputs, out_dir, aggs)
     if images:
-        publish_images(inputs, out_dir)
+        publish_images(inputs, out_dir, aggs)
     return cells
 
 
@@ -88,7 +90,8 @@ def _publish_expanded(inputs: ReportInputs, as_of: datetime | None, out: str) ->
     placed = numbered_overall(Lookup.of(openings).attach(names, ["agg"]), order, "metric_id")
     expanded = materialize(placed.select("metric_id", "agg", "measurement"))
 
-    path = path_of("expanded_lists", F.concat("agg", F.lit(config.METRIC_LIST_ENDING))).alias("path")
+    name = F.concat("agg", F.lit(config.METRIC_LIST_ENDING))
+    path = path_of("expanded_lists", name).alias("path")
     files = openings.select(path, F.lit(None).cast("string").alias("line"))
     lines = expanded.select(path, F.col("measurement").alias("line"), "metric_id")
     write_text_files(out, files, lines, ["metric_id"])

@@ -11,8 +11,8 @@ from loadlens.functions.patterns import whole_regex
 from loadlens.functions.text import no_strings, trim_blanks
 from loadlens.functions.times import seconds_between, utc_day
 from loadlens.operators.discovery import is_recent, now_or
-from loadlens.operators.matching import match_hosts, match_measurements
-from loadlens.operators.ordered import sliced_by_time, with_previous
+from loadlens.operators.matching import match_hosts, match_measurements, per_target
+from loadlens.operators.ordered import along, previous
 from loadlens.settings import SERIES, SNAPSHOT
 from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import read_samples, read_table
@@ -25,8 +25,7 @@ _SKETCH_BITS = 14
 def resolve_target_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which hosts each target selects, and mark ``invalid`` and ``dead`` patterns."""
     targets = read_table(spark, data_dir, "targets")
-    hosts = _host_activity(spark, data_dir)
-    selected = hosts.join(match_hosts(hosts, targets), ["db", "host"])
+    selected = per_target(_host_activity(spark, data_dir), targets)
     found = selected.groupBy("target_id").agg(
         F.sort_array(F.collect_list("host")).alias("hosts"),
         F.sum("point_count").alias("point_count"),
@@ -49,9 +48,9 @@ def unlisted_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``near_miss`` marks a host that would be selected if it were trimmed and in lower case.
     """
-    patterns = read_table(spark, data_dir, "targets").select("db", "host_pattern")
+    patterns = read_table(spark, data_dir, "targets").select("db", "host_pattern").distinct()
     tidy = F.translate(trim_blanks(F.col("host")), string.ascii_uppercase, string.ascii_lowercase)
-    spellings = _host_activity(spark, data_dir).select(
+    spellings = materialize(_host_activity(spark, data_dir)).select(
         "db",
         F.col("host").alias("sent_as"),
         "point_count",
@@ -94,8 +93,8 @@ def target_liveness(
     now, targets = now_or(as_of), read_table(spark, data_dir, "targets")
     past = read_samples(spark, data_dir).where((F.col("ts") <= now) & (F.col("measurement") != ""))
     live_name = F.when(is_recent(now), F.col("measurement")).alias("live_name")
-    heard = materialize(past.groupBy("db", "host", live_name).agg(F.max("ts").alias("last_ts")))
-    selected = heard.join(match_hosts(heard, targets), ["db", "host"])
+    heard = past.groupBy("db", "host", live_name).agg(F.max("ts").alias("last_ts"))
+    selected = per_target(heard, targets)
     found = selected.groupBy("target_id").agg(
         F.max("last_ts").alias("last_ts"), F.countDistinct("live_name").alias("live")
     )
@@ -114,17 +113,15 @@ def target_liveness_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 def series_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every series with its size, extent and longest silence. Writes ``catalog``."""
     points = read_table(spark, data_dir, "points").dropna(subset="host")
-    instants = points.groupBy(*SERIES, "ts").agg(
-        F.count("*").alias("rows"), F.count_if(is_finite(F.col("value"))).alias("finite")
-    )
-    steps = with_previous(sliced_by_time(instants), SERIES, "ts")
+    counts = [F.count("*").alias("rows"), F.count_if(is_finite(F.col("value"))).alias("finite")]
+    steps = along(points, SERIES, ["ts"], {"ts_before": previous("ts", "ts")}, merge=counts)
     catalog = steps.groupBy(*SERIES).agg(
         F.sum("rows").alias("row_count"),
         F.sum("finite").alias("finite_count"),
         F.count("*").alias("instant_count"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.max(seconds_between(F.col("previous.ts"), F.col("ts"))).alias("longest_gap_seconds"),
+        F.max(seconds_between(F.col("ts_before"), F.col("ts"))).alias("longest_gap_seconds"),
     )
     return write_table(catalog, f"{output_folder(spark, out_dir, 'series_catalog')}/catalog")
 
@@ -142,7 +139,8 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*SERIES), _SKETCH_BITS).alias("series"),
         F.hll_sketch_agg(F.xxhash64("measurement"), _SKETCH_BITS).alias("names"),
     )
-    periods = daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
+    day_and_all = F.array(F.col("day").cast("string"), F.lit("all"))
+    periods = daily.withColumn("period", F.explode(day_and_all))
     return periods.groupBy("family", "period").agg(
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("series")).alias("series_estimate"),

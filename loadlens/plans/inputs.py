@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators.runs import run_periods
-from loadlens.operators.windows import range_windows
+from loadlens.operators.windows import WindowIndex, range_windows, trimmed
 from loadlens.settings import Clock
-from loadlens.sources.logs import parse_main_lines
+from loadlens.sources.logs import parse_main_lines, parse_workload_ids
 from loadlens.sources.tables import read_samples, read_table
-from loadlens.storage import materialize
 
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """Finite samples, and the targets, trimmed windows and metric lines to report on."""
+    """Finite samples, and the targets, time ranges and metric lines to report on."""
 
     samples: DataFrame
     targets: DataFrame
-    windows: DataFrame
+    ranges: WindowIndex
     metric_lists: DataFrame
     clock: Clock
 
@@ -28,11 +27,15 @@ class ReportInputs:
         return cls(
             read_samples(spark, data_dir),
             read_table(spark, data_dir, "targets"),
-            read_windows(spark, data_dir, clock),
+            WindowIndex(read_windows(spark, data_dir, clock)),
             read_table(spark, data_dir, "metric_lists"),
             clock,
         )
 
+    def windowed(self) -> DataFrame:
+        """Every sample once per time range that holds it."""
+        return self.ranges.inside(self.samples)
+
 
 def read_windows(spark: SparkSession, data_dir: str, clock: Clock) -> DataFrame:
     """Every time range as ``range_id`` and its trimmed ``start_utc`` and ``end_utc``."""
@@ -44,15 +47,25 @@ def read_listed(spark: SparkSession, data_dir: str, agg: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_lists").where(F.col("agg") == agg)
 
 
+def read_workload_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_id`` and ``workload_id`` of every run whose submit log names one."""
+    return parse_workload_ids(read_table(spark, data_dir, "submit_logs"))
+
+
 def read_periods(
     spark: SparkSession, data_dir: str, clock: Clock, first_stage_only: bool = False
 ) -> DataFrame:
     """Every run with the status and the untrimmed bounds of its measured period."""
-    main_lines = parse_main_lines(read_table(spark, data_dir, "stage_logs"))
-    return run_periods(read_table(spark, data_dir, "runs"), main_lines, clock.zone, first_stage_only)
+    runs, stage_logs = (read_table(spark, data_dir, name) for name in ("runs", "stage_logs"))
+    return run_periods(runs, parse_main_lines(stage_logs), clock.zone, first_stage_only)
 
 
 def read_measured_runs(spark: SparkSession, data_dir: str, clock: Clock, *extra: str) -> DataFrame:
     """The runs that have a period: ``run_id``, ``db``, untrimmed bounds and ``extra`` columns."""
     measured = read_periods(spark, data_dir, clock).where(F.col("status") == "ok")
-    return materialize(measured.select("run_id", "db", "start_utc", "end_utc", *extra))
+    return measured.select("run_id", "db", "start_utc", "end_utc", *extra)
+
+
+def run_windows(runs: DataFrame, clock: Clock) -> WindowIndex:
+    """The runs' trimmed periods, each of which holds samples of its own db only."""
+    return WindowIndex(trimmed(runs, clock), ["db"])

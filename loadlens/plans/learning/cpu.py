@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.names import folder_attributes
 from loadlens.operators.runs import base_name
-from loadlens.operators.windows import WindowIndex, trimmed
-from loadlens.plans.inputs import read_measured_runs
+from loadlens.plans.inputs import read_measured_runs, run_windows
 from loadlens.settings import CPU_USER, DEFAULT_CLOCK, PARAMETERS, Clock
 from loadlens.sources.tables import read_samples
 from loadlens.storage import materialize, output_folder
@@ -30,8 +29,8 @@ def learn_cpu_from_workload(
     Every fifth run is ``held_out`` of the fit, so its prediction shows the true error. The
     model, a ridge regression, is saved as ``cpu_model`` for ``predict_cpu``.
     """
-    windows = trimmed(read_measured_runs(spark, data_dir, clock, "workload"), clock)
-    samples = WindowIndex(windows, ["db"]).inside(read_samples(spark, data_dir, CPU_USER))
+    windows = run_windows(read_measured_runs(spark, data_dir, clock, "workload"), clock)
+    samples = windows.inside(read_samples(spark, data_dir, CPU_USER))
     runs = materialize(
         samples.groupBy("run_id", "workload")
         .agg(F.avg("value").alias("actual_cpu"))

@@ -1,22 +1,26 @@
 """Telling kinds of hosts apart by their CPU profile, without labels."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.numbers import row_sum
-from loadlens.operators.lookups import for_each
 from loadlens.settings import CPU_SYSTEM, CPU_USER, CPU_WAIT
-from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import read_samples
-from loadlens.storage import materialize, output_folder
+from loadlens.storage import materialize_with, output_folder
 
 MODEL_FOLDER = "host_group_model"
 PROFILE = {"mean_usr": CPU_USER, "mean_sys": CPU_SYSTEM, "mean_wait": CPU_WAIT}
 
 _FEWEST_POINTS = 30
-_SEEDS = (1, 2, 3)
-_ROUNDING = 1e-12
+_MOST_STARTS = 5
+
+# A grouping that leaves no more than this share of the variance needs no further start.
+_GOOD_ENOUGH = 0.25
+
+# Scaling would blow up the rounding error of a constant feature, so it is rounded away first.
+_DIGITS = 9
 
 
 def learn_host_groups(
@@ -24,25 +28,22 @@ def learn_host_groups(
 ) -> DataFrame:
     """Group the hosts by k-means on their standardised mean user, system and wait CPU.
 
-    A host needs 30 samples of each. The scaling and the centres of the best of a few starts
-    are saved as the one-row table ``host_group_model`` for ``assign_groups``.
+    A host needs 30 samples of each. The scaling and the centres are saved as the pipeline
+    ``host_group_model`` for ``assign_groups``.
     """
-    profiles = materialize(host_profiles(read_samples(spark, data_dir, *PROFILE.values())))
-    if profiles.isEmpty():
+    found = host_profiles(read_samples(spark, data_dir, *PROFILE.values()))
+    profiles, counted = materialize_with(found, hosts=F.count("*"))
+    if not counted["hosts"]:
         return profiles.withColumn("group_no", F.lit(1))
-    scaling = materialize(
-        profiles.agg(
-            F.array(*map(F.avg, PROFILE)).alias("means"),
-            F.array(*map(F.stddev_pop, PROFILE)).alias("deviations"),
-        )
-    )
-    features = for_each(profiles, scaling).select(_standardised().alias("features"))
-    fits = (KMeans(k=groups, seed=seed).fit(features) for seed in _SEEDS)
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = F.lit(sorted(centre.tolist() for centre in best.clusterCenters()))
+    assembler = VectorAssembler(inputCols=[f"_{name}" for name in PROFILE], outputCol="_profile")
+    scaler = StandardScaler(withMean=True, inputCol="_profile", outputCol="features")
+    scaling = Pipeline(stages=[assembler, scaler]).fit(_rounded(profiles))
+    variance = counted["hosts"] * len(PROFILE)
+    centres = _best_start(scaling.transform(_rounded(profiles)), groups, _GOOD_ENOUGH * variance)
+    model = PipelineModel([*scaling.stages, centres])
     out = output_folder(spark, out_dir, "learn_host_groups")
-    write_table(scaling.withColumn("centres", centres), f"{out}/{MODEL_FOLDER}")
-    return assign_groups(profiles, out)
+    model.write().overwrite().save(f"{out}/{MODEL_FOLDER}")
+    return _assign(profiles, model)
 
 
 def host_profiles(samples: DataFrame) -> DataFrame:
@@ -64,19 +65,22 @@ def host_profiles(samples: DataFrame) -> DataFrame:
 
 def assign_groups(profiles: DataFrame, out_dir: str) -> DataFrame:
     """Add the ``group_no`` of the nearest centre of the model saved in ``out_dir``."""
-    model = profiles.sparkSession.read.parquet(f"{out_dir}/{MODEL_FOLDER}")
+    return _assign(profiles, PipelineModel.load(f"{out_dir}/{MODEL_FOLDER}"))
+
 
-    def distance(centre: Column) -> Column:
-        return row_sum(F.zip_with(_standardised(), centre, lambda x, c: (x - c) * (x - c)))
+def _best_start(features: DataFrame, groups: int, good_cost: float) -> KMeansModel:
+    fits = []
+    for seed in range(_MOST_STARTS):
+        fits.append(KMeans(k=groups, seed=seed).fit(features))
+        if fits[-1].summary.trainingCost <= good_cost:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
 
-    measured = for_each(profiles, model).withColumn("distances", F.transform("centres", distance))
-    nearest = F.array_position("distances", F.array_min("distances"))
-    return measured.select(*profiles.columns, nearest.cast("int").alias("group_no"))
 
+def _assign(profiles: DataFrame, model: PipelineModel) -> DataFrame:
+    group_no = (F.col("prediction") + 1).alias("group_no")
+    return model.transform(_rounded(profiles)).select(*profiles.columns, group_no)
 
-def _standardised() -> Column:
-    def score(value: Column, place: Column) -> Column:
-        mean, deviation = F.get("means", place), F.get("deviations", place)
-        return F.when(deviation > _ROUNDING * F.abs(mean), (value - mean) / deviation).otherwise(0.0)
 
-    return F.transform(F.array(*PROFILE), score)
+def _rounded(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumns({f"_{name}": F.round(name, _DIGITS) for name in PROFILE})

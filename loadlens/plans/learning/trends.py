@@ -64,7 +64,11 @@ def learn_warmup_trim(
 
 
 def forecast_volume_fill(
-    spark: SparkSession, data_dir: str, *, at: datetime = FORECAST_AT, measurement: str = VOLUME_FILL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    at: datetime = FORECAST_AT,
+    measurement: str = VOLUME_FILL,
 ) -> DataFrame:
     """Fit a straight line to each host's disk fill, and forecast it for the instant ``at``.
 

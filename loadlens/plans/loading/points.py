@@ -68,9 +68,9 @@ def upsert_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
     replace_partitions(rejected, f"{out}/rejected_points", "delivery")
 
     table = stored_points(spark, out)
-    keys, arrival_day = [*SERIES, "ts"], utc_day(F.col("received_at"))
+    keys, arrival_day = ["ts", *SERIES], utc_day(F.col("received_at"))
     upsert_in_batches(table, points.where(usable), arrival_day, keys, ["received_at", "value"])
-    return table.read().select(*keys, "value", "received_at")
+    return table.read().select(*SERIES, "ts", "value", "received_at")
 
 
 def stored_points(spark: SparkSession, out_dir: str) -> IncrementalTable:

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.patterns import anywhere_regex, whole_regex
 from loadlens.operators.aggregates import KNOWN_AGGS
-from loadlens.operators.lookups import for_each
 from loadlens.operators.reports import report_metrics
 from loadlens.plans.inputs import read_windows
 from loadlens.settings import DEFAULT_CLOCK, Clock
 from loadlens.sinks.tables import write_table
-from loadlens.sources.remote import fetch, series_url
+from loadlens.sources.remote import fetch, series_requests
 from loadlens.sources.tables import read_table, table_path
 from loadlens.storage import Location, materialize, output_folder
 from loadlens.tasks.fetching import Transport, http_get
 
+_REQUEST = ("target_id", "range_id", "metric_id")
+
 
 def fetch_remote_series(
     spark: SparkSession,
@@ -34,31 +34,24 @@ def fetch_remote_series(
     """
     out = output_folder(spark, out_dir, "fetch_remote_series")
     metrics = report_metrics(read_table(spark, data_dir, "metric_lists"), KNOWN_AGGS)
-    metrics = metrics.withColumn("metric_ok", anywhere_regex(F.col("measurement")).isNotNull())
-    targets = read_table(spark, data_dir, "targets")
-    targets = targets.withColumn("target_ok", whole_regex(F.col("host_pattern")).isNotNull())
-    askable = F.col("metric_ok") & F.col("target_ok") & (F.col("start_utc") <= F.col("end_utc"))
-    wanted = (
-        for_each(for_each(targets, read_windows(spark, data_dir, clock)), metrics)
-        .withColumn("url", F.when(askable, series_url()))
-        .withColumn("response_id", F.when(F.col("url").isNotNull(), F.xxhash64("url")))
+    targets, windows = read_table(spark, data_dir, "targets"), read_windows(spark, data_dir, clock)
+    url, store = F.col("url"), table_path(out, "responses")
+    # Invalid requests get distinct ids too, so that they do not meet in one task of the join.
+    response_id = F.when(url.isNull(), F.xxhash64(*_REQUEST)).otherwise(F.xxhash64(url))
+    requests = series_requests(targets, windows, metrics).withColumns(
+        {"response_id": response_id, "is_valid": url.isNotNull()}
     )
-    server = F.col("host_pattern").alias("server")
-    pending = wanted.dropna(subset="url").select("response_id", "endpoint", server, "url").distinct()
-    if Location(spark, table_path(out, "responses")).exists():
-        pending = pending.join(read_table(spark, out, "responses"), "response_id", "left_anti")
+    if Location(spark, store).exists():
+        known = read_table(spark, out, "responses").select("response_id", "fetched_at")
+        requests = requests.join(known, "response_id", "left")
+        requests = requests.withColumn("url", F.when(F.isnull("fetched_at"), url)).drop("fetched_at")
 
-    outcomes = materialize(fetch(pending, transport, connections))
+    outcomes = materialize(fetch(requests, transport, connections))
     fetched_at = F.current_timestamp().alias("fetched_at")
     answers = outcomes.dropna(subset="body").select("response_id", "server", fetched_at, "body")
-    answers.write.mode("append").parquet(table_path(out, "responses"))
+    answers.write.mode("append").parquet(store)
 
-    status = (
-        F.when(F.col("url").isNull(), "invalid")
-        .when(F.col("error").isNotNull(), "failed")
-        .otherwise("stored")
-    )
-    requests = wanted.join(outcomes.select("response_id", "error"), "response_id", "left").select(
-        "target_id", "range_id", "metric_id", "response_id", status.alias("status"), "error"
-    )
-    return write_table(requests, f"{out}/requests")
+    status = F.when(~F.col("is_valid"), "invalid").when(F.isnull("error"), "stored").otherwise("failed")
+    stored_as = F.when(status == "stored", F.col("response_id")).alias("response_id")
+    listed = outcomes.select(*_REQUEST, stored_as, status.alias("status"), "error")
+    return write_table(listed, f"{out}/requests")

@@ -8,8 +8,8 @@ from loadlens.operators.upserts import upsert_in_batches
 from loadlens.sinks.incremental import IncrementalTable
 from loadlens.sinks.tables import ACCEPTED, QUARANTINED, write_table
 from loadlens.sources.responses import response_pairs
-from loadlens.sources.tables import read_table
-from loadlens.storage import output_folder
+from loadlens.sources.tables import read_documents
+from loadlens.storage import materialize, output_folder
 
 _PLACE = ("response_id", "result_no", "series_no", "pair_no")
 _SAMPLE_KEYS = ("server", "measurement", "fn", "ts")
@@ -25,8 +25,8 @@ def load_responses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     One pass writes ``samples/outcome=accepted`` and ``samples/outcome=quarantined``. The latter
     holds unreadable bodies, error answers and pairs with bad times, as ``problem`` and ``detail``.
     """
-    pairs = response_pairs(read_table(spark, data_dir, "responses"))
-    outcome = F.when(F.col("is_sample"), ACCEPTED).otherwise(QUARANTINED).alias("outcome")
+    pairs = response_pairs(read_documents(spark, data_dir, "responses"))
+    outcome = F.when(F.isnull("ts"), QUARANTINED).otherwise(ACCEPTED).alias("outcome")
     sample = [*_PLACE, *_SAMPLE_KEYS, "value"]
     screened = pairs.select(*sample, "problem", "detail", outcome)
     out = output_folder(spark, out_dir, "load_responses")
@@ -42,8 +42,8 @@ def upsert_response_series(
     The newest fetch of an instant wins, then the last place in the answers. A null never
     overwrites a value, and an instant that a newer answer lacks keeps its older value.
     """
-    pairs = response_pairs(read_table(spark, data_dir, "responses"))
-    valued = pairs.where(F.col("is_sample") & F.col("value").isNotNull())
+    pairs = response_pairs(read_documents(spark, data_dir, "responses"))
+    valued = materialize(pairs.drop("problem", "detail")).dropna(subset=["ts", "value"])
     table = stored_series(spark, output_folder(spark, out_dir, "upsert_response_series"))
     year = F.year(utc_day(F.col("fetched_at")))
     upsert_in_batches(table, valued, year, _SAMPLE_KEYS, ["fetched_at", *_PLACE, "value"])

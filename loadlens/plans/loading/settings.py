@@ -56,7 +56,9 @@ def load_metric_lists(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines
 
 
-def load_transform_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_transform_specs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Parse the rule files, which apply in name order. Writes ``rules`` and ``rejected_rules``."""
     out = output_folder(spark, out_dir, "load_transform_specs")
     parsed = config.parse_rules(config.rule_files(read_table(spark, data_dir, "config_files")))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.names import path_of
-from loadlens.operators.reports import fill_cells
+from loadlens.operators.aggregates import target_figures
+from loadlens.operators.lookups import Lookup
+from loadlens.operators.reports import Report
 from loadlens.operators.summaries import SUMMARY_AGGS
 from loadlens.operators.windows import WindowIndex
 from loadlens.settings import DEFAULT_CLOCK, REPORT_FILE, Clock
@@ -32,7 +34,7 @@ def host_report_from_files(
 ) -> DataFrame:
     """Run the report for every desk in ``config_files`` from its raw settings.
 
-    Writes ``desks/DESK/query_results/all_hosts_output.csv``, the cells, and ``rejected_lines``.
+    Writes ``desks/DESK/query_results/all_hosts_output.csv`` and the table ``rejected_lines``.
     One pass over the samples serves all desks, and what several desks ask for is computed once.
     For settings in real files, see ``loadlens.plans.desk.report_desk``.
     """
@@ -51,22 +53,20 @@ def host_report_from_files(
     wanted = metric_lines.where(~F.col("is_repeat") & F.col("agg").isin(*aggs))
     metrics = _located(wanted, "metric", "agg", "measurement", "column_name")
 
-    desk_dbs = targets.select("desk", "db").distinct()
-    windows = materialize(desk_dbs.join(ranges, "desk").select("db", *_BOUNDS).distinct())
-    cells = fill_cells(
-        targets.join(ranges, "desk").join(metrics, "desk"),
-        WindowIndex(windows, ["db"]).inside(read_samples(spark, data_dir)),
+    rows = Lookup.of(ranges).attach(targets, ["desk"])
+    windows = WindowIndex(rows.select("db", *_BOUNDS).distinct(), ["db"])
+    figures = target_figures(
+        windows.inside(read_samples(spark, data_dir)),
         targets.select(*_PATTERN).distinct(),
         metrics,
         _BOUNDS,
         target_keys=_PATTERN,
         aggs=aggs,
     )
-    columns = ["desk", *_ROW_ORDER, *_COLUMN_ORDER, *LABELS, "column_name", "value"]
-    stored = write_table(cells.select(*columns), f"{out}/cells")
-    path = path_of("desks", F.col("desk"), REPORT_FILE)
-    write_reports(out, path, stored, metrics, _ROW_ORDER, _COLUMN_ORDER)
-    return stored
+    report = Report(rows, figures, metrics, _COLUMN_ORDER, by=["desk"])
+    write_reports(out, path_of("desks", F.col("desk"), REPORT_FILE), report, _ROW_ORDER)
+    place = ["desk", *_ROW_ORDER, *_COLUMN_ORDER]
+    return report.cells().select(*place, *LABELS, "column_name", "value")
 
 
 def rejected_lines(targets: DataFrame, ranges: DataFrame, metrics: DataFrame) -> DataFrame:

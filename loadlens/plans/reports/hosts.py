@@ -5,18 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.operators.aggregates import FURTHER_AGGS, KNOWN_AGGS
-from loadlens.operators.lookups import for_each
+from loadlens.functions.names import exactly
+from loadlens.operators.aggregates import FURTHER_AGGS, KNOWN_AGGS, target_figures
 from loadlens.operators.ordered import numbered_overall
-from loadlens.operators.reports import Metric, fill_cells, fill_rows, report_metrics, report_rows
+from loadlens.operators.reports import Metric, Report, fill_rows, report_metrics, report_rows
 from loadlens.operators.rules import Rule, apply_rules
 from loadlens.operators.summaries import SUMMARY_AGGS
-from loadlens.operators.windows import WindowIndex
 from loadlens.plans.inputs import ReportInputs
 from loadlens.settings import CPU_SYSTEM, CPU_USER, DEFAULT_CLOCK, REPORT_FILE, Clock
 from loadlens.sinks.reports import LABELS, write_reports, write_wide_reports
 from loadlens.sinks.tables import write_table
-from loadlens.storage import output_folder
+from loadlens.storage import materialize, output_folder
 
 ROW_KEYS = ("target_id", "range_id")
 
@@ -57,8 +56,8 @@ def host_report(
     """Report each listed metric's mean, sum or maximum for every target and time range.
 
     Returns one row per cell. A cell without samples is null, never 0, and metric lines are
-    exact names here, not patterns. Writes the cells, and ``query_results/all_hosts_output.csv``
-    with one line per target and range.
+    exact names here, not patterns. Writes ``query_results/all_hosts_output.csv`` with one line
+    per target and range.
     """
     inputs = ReportInputs.read(spark, data_dir, clock)
     return publish_report(inputs, output_folder(spark, out_dir, "host_report"), aggs)
@@ -66,12 +65,9 @@ def host_report(
 
 def publish_report(inputs: ReportInputs, out: str, aggs: Sequence[str]) -> DataFrame:
     """Write the report on the metric lines with one of ``aggs``, and return its cells."""
-    metrics = report_metrics(inputs.metric_lists, aggs)
-    cells = _range_cells(inputs, metrics, aggs)
-    columns = [*ROW_KEYS, "metric_id", *LABELS, "column_name", "value"]
-    stored = write_table(cells.select(*columns), f"{out}/cells")
-    write_reports(out, F.lit(REPORT_FILE), stored, metrics, ROW_KEYS, ["metric_id"])
-    return stored
+    report = _range_report(inputs, report_metrics(inputs.metric_lists, aggs), aggs)
+    write_reports(out, F.lit(REPORT_FILE), report, ROW_KEYS)
+    return report.cells().select(*ROW_KEYS, "metric_id", *LABELS, "column_name", "value")
 
 
 def report_named_aggregates(
@@ -86,8 +82,8 @@ def report_named_aggregates(
     out = output_folder(spark, out_dir, "report_named_aggregates")
     lists, agg = inputs.metric_lists, F.col("agg")
     write_table(lists.where(~agg.isin(*KNOWN_AGGS)), f"{out}/unknown_aggregates")
-    cells = _range_cells(inputs, lists.where(agg.isin(*FURTHER_AGGS)), FURTHER_AGGS)
-    return cells.select(*ROW_KEYS, "metric_id", "agg", "value")
+    report = _range_report(inputs, lists.where(agg.isin(*FURTHER_AGGS)), FURTHER_AGGS)
+    return report.cells().select(*ROW_KEYS, "metric_id", "agg", "value")
 
 
 def host_report_wide(
@@ -102,9 +98,8 @@ def host_report_wide(
     Two metrics with the same column name raise ``ValueError``.
     """
     wide = _wide_report(ReportInputs.read(spark, data_dir, clock), metrics)
-    placed = numbered_overall(wide, ROW_KEYS, "row_no").orderBy("row_no")
-    values = (F.col(f"`{metric.column}`") for metric in metrics)
-    return placed.select(*ROW_KEYS, "row_no", *LABELS, *values)
+    values = (exactly(metric.column) for metric in metrics)
+    return numbered_overall(wide, ROW_KEYS, "row_no").select(*ROW_KEYS, "row_no", *LABELS, *values)
 
 
 def report_then_transform(
@@ -122,8 +117,7 @@ def report_then_transform(
     report, with underscores in place of the dots in its new columns' names.
     """
     out = output_folder(spark, out_dir, "report_then_transform")
-    wide = _wide_report(ReportInputs.read(spark, data_dir, clock), metrics)
-    report = write_table(wide, f"{out}/report")
+    report = materialize(_wide_report(ReportInputs.read(spark, data_dir, clock), metrics))
     derived = apply_rules(report, rules)
     derived_file = REPORT_FILE.removesuffix(".csv") + "-derived.csv"
     write_wide_reports(out, {REPORT_FILE: report, derived_file: derived}, ROW_KEYS)
@@ -131,13 +125,13 @@ def report_then_transform(
     return derived.drop("start_time", "end_time").withColumnsRenamed(plain)
 
 
-def _range_cells(inputs: ReportInputs, metrics: DataFrame, aggs: Sequence[str]) -> DataFrame:
-    cells = for_each(report_rows(inputs.targets, inputs.windows, inputs.clock), metrics)
-    windowed = WindowIndex(inputs.windows).inside(inputs.samples)
-    return fill_cells(cells, windowed, inputs.targets, metrics, ["range_id"], aggs=aggs)
+def _range_report(inputs: ReportInputs, metrics: DataFrame, aggs: Sequence[str]) -> Report:
+    rows = report_rows(inputs.targets, inputs.ranges.windows, inputs.clock).drop("db")
+    lists = inputs.metric_lists
+    figures = target_figures(inputs.windowed(), inputs.targets, lists, ["range_id"], aggs=aggs)
+    return Report(rows, figures, metrics, ["metric_id"])
 
 
 def _wide_report(inputs: ReportInputs, metrics: Sequence[Metric]) -> DataFrame:
-    rows = report_rows(inputs.targets, inputs.windows, inputs.clock).drop("db")
-    windowed = WindowIndex(inputs.windows).inside(inputs.samples)
-    return fill_rows(rows, windowed, inputs.targets, metrics, ["range_id"])
+    rows = report_rows(inputs.targets, inputs.ranges.windows, inputs.clock).drop("db")
+    return fill_rows(rows, inputs.windowed(), inputs.targets, metrics, ["range_id"])

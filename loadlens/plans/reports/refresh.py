@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.times import epoch_micros
 from loadlens.operators.aggregates import target_summaries
-from loadlens.operators.lookups import keep_listed
+from loadlens.operators.lookups import Lookup, keep_listed
 from loadlens.operators.reports import report_metrics
 from loadlens.operators.summaries import SUMMARY, SUMMARY_SCHEMA, summary_value
-from loadlens.operators.windows import WindowIndex
 from loadlens.plans.inputs import ReportInputs
 from loadlens.settings import DEFAULT_CLOCK, Clock
 from loadlens.sinks.incremental import IncrementalTable
@@ -79,14 +78,13 @@ class CellSummaries:
     """Turns any batch of samples into one summary per report cell that it reaches."""
 
     def __init__(self, inputs: ReportInputs):
-        self._targets = inputs.targets
-        self._index = WindowIndex(inputs.windows)
-        self._metrics = report_metrics(inputs.metric_lists)
+        self._inputs = inputs
+        self._metrics = Lookup.of(report_metrics(inputs.metric_lists))
 
     def __call__(self, samples: DataFrame) -> DataFrame:
-        windowed = self._index.inside(keep_listed(samples, self._metrics))
-        summaries = target_summaries(windowed, self._targets, ["range_id"])
-        return summaries.join(self._metrics, "measurement").select(*CELL_KEYS, "agg", *SUMMARY)
+        windowed = self._inputs.ranges.inside(keep_listed(samples, self._metrics.frame))
+        summaries = target_summaries(windowed, self._inputs.targets, ["range_id"])
+        return self._metrics.attach(summaries, ["measurement"]).select(*CELL_KEYS, "agg", *SUMMARY)
 
 
 def _merge_cells(cells: DataFrame) -> DataFrame:

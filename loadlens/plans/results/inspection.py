@@ -1,6 +1,6 @@
 """What a result tree holds, and what would go wrong in merging it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.arrays import index_of
@@ -9,8 +9,8 @@ from loadlens.functions.numbers import parse_number, row_sum
 from loadlens.operators import merging
 from loadlens.operators.lookups import Lookup
 from loadlens.settings import REPORT_LABELS
-from loadlens.sources.results import data_fields, run_folders, run_reports, with_header
-from loadlens.sources.tables import read_table
+from loadlens.sources.results import parsed_lines, run_folders, run_reports, with_header
+from loadlens.sources.tables import read_documents, read_table
 
 # How reports spell a cell without a value.
 MISSING_CELLS = ("", "None", "null")
@@ -31,10 +31,9 @@ def merge_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status`` is ``same``, ``reordered``, ``different`` or ``empty``. Lines with fewer or more
     fields than their own header are counted too.
     """
-    reports = run_reports(read_table(spark, data_dir, "result_files"))
-    headed = Lookup.computed(merging.root_headers(reports)).attach(reports, ["root"], "left")
-    width = F.size("header")
-    surplus = F.transform(data_fields(), lambda fields: F.size(fields) - width)
+    reports = run_reports(read_documents(spark, data_dir, "result_files"))
+    headed = Lookup.of(merging.root_headers(reports)).attach(reports, ["root"], "left")
+    surplus = F.transform(parsed_lines(), lambda line: F.size(line["fields"]) - F.size("header"))
     return headed.withColumn("surplus", surplus).select(
         "path",
         *merging.layout_differences(),
@@ -49,7 +48,7 @@ def report_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     A column is ``text`` if any cell is neither missing nor a number, else ``empty``,
     ``integer`` or ``float``.
     """
-    files = read_table(spark, data_dir, "result_files").where(F.col("path").endswith(".csv"))
+    files = read_documents(spark, data_dir, "result_files").where(F.col("path").endswith(".csv"))
     cell = F.col("cell")
     kind = (
         F.when(~F.col("in_line"), "none")
@@ -83,18 +82,18 @@ def compare_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     Each file is first reduced, within its own row, to one summary per column. So a file counts
     once without a distinct count, and only those summaries are shuffled.
     """
-    reports = run_reports(read_table(spark, data_dir, "result_files"))
+    reports = run_reports(read_documents(spark, data_dir, "result_files"))
     metrics = F.array_except("header", F.lit(list(REPORT_LABELS)))
     columns = (
-        reports.withColumn("lines", data_fields())
+        reports.withColumn("lines", parsed_lines()["fields"])
         .select("attributes", "header", "lines", F.explode(metrics).alias("column_name"))
         .withColumn("place", index_of(F.col("header"), F.col("column_name")))
     )
     cells = F.transform("lines", lambda fields: F.get(fields, F.col("place")))
     numbers = F.col("numbers")
-    per_file = columns.select(
-        "attributes", "column_name", F.array_compact(F.transform(cells, parse_number)).alias("numbers")
-    ).select("column_name", "numbers", F.explode("attributes").alias("attr_key", "attr_value"))
+    parsed = columns.withColumn("numbers", F.array_compact(F.transform(cells, parse_number)))
+    each_attribute = F.explode("attributes").alias("attr_key", "attr_value")
+    per_file = parsed.select("column_name", "numbers", each_attribute)
     totals = per_file.groupBy("attr_key", "attr_value", "column_name").agg(
         F.count_if(F.size(numbers) > 0).alias("file_count"),
         F.sum(F.size(numbers)).alias("cell_count"),
@@ -107,7 +106,7 @@ def compare_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(files: DataFrame) -> DataFrame:
     """One row per header field and data line. A file without lines has rows not ``in_line``."""
-    lines = files.select("path", "header", F.explode_outer(data_fields()).alias("fields"))
+    lines = files.select("path", "header", F.inline_outer(parsed_lines()))
     named = lines.select("path", "fields", F.posexplode("header").alias("place", "column_name"))
     return named.withColumns(
         {"cell": F.get("fields", F.col("place")), "in_line": F.col("fields").isNotNull()}

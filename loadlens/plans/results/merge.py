@@ -15,7 +15,7 @@ from loadlens.sinks.files import write_text_files
 from loadlens.sinks.tables import write_table
 from loadlens.sources.files import read_subfolders, read_tree
 from loadlens.sources.results import data_lines, run_folders, run_reports
-from loadlens.sources.tables import read_table
+from loadlens.sources.tables import read_documents
 from loadlens.storage import output_folder
 
 
@@ -29,7 +29,7 @@ def merge_runs(
     or realigned. Writes ``roots/ROOT/NAME-merge.csv``, and lists runs that lack the file or
     whose columns differ from the header in ``merge_problems``.
     """
-    files = read_table(spark, data_dir, "result_files")
+    files = read_documents(spark, data_dir, "result_files")
     out = output_folder(spark, out_dir, "merge_runs")
     return _stack(run_reports(files, name), run_folders(files), out, in_root(merged_name(name)))
 
@@ -42,7 +42,7 @@ def merge_runs_by_name(
     Returns one row per line and column of its root, null where a run lacks the column.
     Writes one wide ``roots/ROOT/NAME-merge.csv`` per root, attribute columns first.
     """
-    reports = run_reports(read_table(spark, data_dir, "result_files"), name)
+    reports = run_reports(read_documents(spark, data_dir, "result_files"), name)
     out = output_folder(spark, out_dir, "merge_runs_by_name")
     return _align(reports, out, in_root(merged_name(name)))
 
@@ -90,7 +90,7 @@ def write_merged(out: str, file: Column, headers: DataFrame, lines: DataFrame) -
 
 
 def _stack(reports: DataFrame, folders: DataFrame, out: str, file: Column) -> DataFrame:
-    headers = Lookup.computed(merging.root_headers(reports))
+    headers = Lookup.of(merging.root_headers(reports))
     headed = headers.attach(reports, ["root"], "left")
     lines = data_lines(headed).withColumn("cells", merging.stacked_cells())
     header = F.col("root_header").alias("header")
@@ -107,7 +107,7 @@ def _stack(reports: DataFrame, folders: DataFrame, out: str, file: Column) -> Da
 
 
 def _align(reports: DataFrame, out: str, file: Column) -> DataFrame:
-    columns = Lookup.computed(merging.root_columns(reports))
+    columns = Lookup.of(merging.root_columns(reports))
     placed = merging.with_column_places(reports, columns)
     lines = data_lines(placed).withColumn("cells", merging.aligned_cells())
     write_merged(out, file, columns.frame.withColumn("header", F.col("columns.name")), lines)

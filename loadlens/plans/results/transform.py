@@ -12,16 +12,16 @@ from loadlens.functions.numbers import parse_number, row_avg, row_sum
 from loadlens.functions.text import csv_line
 from loadlens.operators import merging
 from loadlens.operators.lookups import Lookup
-from loadlens.operators.rules import bind_rules, rule_sets, slot_values
+from loadlens.operators.rules import Rule, apply_rule_sets, apply_rules, rule_sets
 from loadlens.plans.results.merge import in_root, write_merged
-from loadlens.settings import PARAMETERS, REPORT_FILE, REPORT_LABELS
-from loadlens.sinks.files import write_text_files
+from loadlens.settings import FILE_BYTES, PARAMETERS, REPORT_FILE, REPORT_LABELS
+from loadlens.sinks.files import write_whole_files
 from loadlens.sinks.tables import write_table
 from loadlens.sources.config import parse_rules
-from loadlens.sources.files import read_files, read_tree
-from loadlens.sources.results import data_lines, run_reports, with_header
-from loadlens.sources.tables import read_table
-from loadlens.storage import Location, output_folder
+from loadlens.sources.files import read_files, read_report, read_tree
+from loadlens.sources.results import data_lines, parsed_lines, run_reports, with_header
+from loadlens.sources.tables import read_documents, read_table
+from loadlens.storage import Location, materialize, output_folder
 
 CPU_PEAKS = ("max_node.cpu.usr", "max_node.cpu.sys")
 
@@ -34,7 +34,7 @@ def transform_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     text, new ones come last. A set with an unknown op, or with an input that a file lacks, is
     not applied to that file but listed in ``refused_rules``.
     """
-    files = read_table(spark, data_dir, "result_files")
+    files = read_documents(spark, data_dir, "result_files")
     reports = files.where(F.col("path").endswith(f"/{REPORT_FILE}")).select("path", "content")
     specs = read_table(spark, data_dir, "transform_specs")
     rules = specs.withColumn("new_column", derived_column(F.col("op"), F.col("new_name")))
@@ -50,25 +50,51 @@ def transform_files(
     Each result is written beside its report as ``STEM-RULES_DIR.csv``. With ``out_dir``, that
     folder takes the place of the deepest one that holds all the reports.
     """
-    found = read_tree(spark, rules_dir, "t*.txt").where(F.size(F.split("path", "/")) == 2)
-    rules = parse_rules(found.withColumn("spec_dir", F.substring_index("path", "/", 1)))
-    if rules.isEmpty():
-        raise FileNotFoundError(f"no rule files t*.txt in {rules_dir}")
     shared = posixpath.commonprefix([Location(spark, report).qualified for report in reports])
     base = shared.rpartition("/")[0]
     files = read_files(spark, reports).select("path", "content")
     relative = F.substr("path", F.lit(len(base) + 2))
-    return _transform(files, rule_sets(rules, "path"), out_dir or f"{base}/", relative)
+    return _transform(files, _read_rule_set(spark, rules_dir), out_dir or f"{base}/", relative)
+
+
+def is_large_report(spark: SparkSession, report: str) -> bool:
+    """Whether a report is a folder of parts, or a file too large to be held as one row."""
+    location = Location(spark, report)
+    return location.exists() and (location.is_folder() or location.size() > FILE_BYTES.of(spark))
+
+
+def transform_large_report(
+    spark: SparkSession, report: str, rules_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Like ``transform_files`` for one report of any size, which all tasks work on.
+
+    ``STEM-RULES_DIR.csv`` is a folder of parts. Rules that do not fit raise ``ValueError``.
+    """
+    spec_dir, steps = _read_rule_set(spark, rules_dir).first()
+    rules = [Rule(op, (column or "").partition(".")[2], inputs) for op, column, inputs in steps]
+    derived = apply_rules(read_report(spark, report), rules)
+    folder, name = posixpath.split(Location(spark, report).qualified)
+    derived.write.csv(
+        f"{out_dir or folder}/{posixpath.splitext(name)[0]}-{spec_dir}.csv",
+        mode="overwrite",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    return derived
 
 
-def transform_and_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def transform_and_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Derive the sum and average of the CPU peaks in every run's report, and merge the runs.
 
     Writes ``roots/ROOT/all_hosts_output-cpu-merge.csv``, aligned by name, in which the two
     results replace their inputs. Reports that lack an input are listed in ``missing_inputs``.
     """
     out = output_folder(spark, out_dir, "transform_and_merge")
-    reports = run_reports(read_table(spark, data_dir, "result_files"))
+    reports = run_reports(read_documents(spark, data_dir, "result_files"))
     header, inputs = F.col("header"), F.lit(list(CPU_PEAKS))
     missing = F.array_except(inputs, header)
     lacking = reports.where(F.size(missing) > 0).select("path", missing.alias("missing"))
@@ -76,7 +102,7 @@ def transform_and_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
     complete = reports.where(F.size(missing) == 0)
     without_inputs = complete.withColumn("header", F.array_except(header, inputs))
-    columns = Lookup.computed(merging.root_columns(without_inputs))
+    columns = Lookup.of(merging.root_columns(without_inputs))
     peaks = F.array(*(parse_number(_field(name)) for name in CPU_PEAKS))
     lines = (
         data_lines(merging.with_column_places(complete, columns))
@@ -106,31 +132,29 @@ def _field(name: str) -> Column:
     return F.get("fields", index_of(F.col("header"), name))
 
 
-def _transform(files: DataFrame, sets: DataFrame, out: str, relative: Column) -> DataFrame:
-    bound = bind_rules(with_header(files), sets)
-    refusal, kept, width = F.col("refusal"), F.col("kept"), F.size("header")
-    refused = bound.where(refusal.isNotNull()).select("path", "spec_dir", refusal.alias("reason"))
-    write_table(refused, f"{out}/refused_rules")
+def _read_rule_set(spark: SparkSession, rules_dir: str) -> DataFrame:
+    found = read_tree(spark, rules_dir, "t*.txt").where(F.size(F.split("path", "/")) == 2)
+    rules = parse_rules(found.withColumn("spec_dir", F.substring_index("path", "/", 1)))
+    if rules.isEmpty():
+        raise FileNotFoundError(f"no rule files t*.txt in {rules_dir}")
+    return rule_sets(rules, "path")
 
-    fitting = bound.where(refusal.isNull())
-    values = slot_values(F.col("fields"), width, F.col("steps"))
-    lines = data_lines(fitting).withColumn("values", values)
 
-    def text(slot: Column) -> Column:
-        derived = F.get("values", slot).cast("string")
-        return F.when(slot < width, F.get("fields", slot)).otherwise(derived)
+def _transform(files: DataFrame, sets: DataFrame, out: str, relative: Column) -> DataFrame:
+    """Each result stays in the row of its file from parsing to writing, so nothing is shuffled."""
+    parsed = with_header(files).select("path", "header", parsed_lines().alias("lines"))
+    results = materialize(apply_rule_sets(parsed, sets))
+    reasons = results.select("path", "spec_dir", F.col("refusal").alias("reason"))
+    write_table(reasons.dropna(subset="reason"), f"{out}/refused_rules")
 
+    fitting = results.where(F.isnull("refusal"))
     stem = F.regexp_replace(relative, r"\.[^./]*\z", "")
-    file = F.concat(stem, F.lit("-"), path_segment(F.col("spec_dir")), F.lit(".csv")).alias("path")
-    heads = fitting.select(file, csv_line(kept["name"]).alias("line"))
-    body = lines.select(file, csv_line(F.transform(kept["slot"], text)).alias("line"), "line_no")
-    write_text_files(out, heads, body, ["line_no"])
-
-    cells = lines.select("path", "spec_dir", "line_no", "values", F.inline(kept))
-    return cells.where(~F.col("name").isin(*REPORT_LABELS)).select(
-        "path",
-        "spec_dir",
-        "line_no",
-        F.col("name").alias("column_name"),
-        F.get("values", F.col("slot")).alias("value"),
-    )
+    file = F.concat(stem, F.lit("-"), path_segment(F.col("spec_dir")), F.lit(".csv"))
+    text = F.concat_ws("\n", csv_line(F.col("names")), "lines.text")
+    write_whole_files(out, fitting.select(file.alias("path"), text.alias("line")))
+
+    lines = fitting.select("path", "spec_dir", "names", F.inline("lines"))
+    cells = lines.select("*", F.posexplode("names").alias("place", "column_name"))
+    value = F.get("values", F.col("place")).alias("value")
+    metrics = cells.where(~F.col("column_name").isin(*REPORT_LABELS))
+    return metrics.select("path", "spec_dir", "line_no", "column_name", value)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadlens.functions.times import bucket_no, bucket_start, seconds_between, utc_day
 from loadlens.operators.correlation import correlated_groups
 from loadlens.operators.lookups import keep_listed
-from loadlens.operators.ordered import sliced_by_time, with_previous
+from loadlens.operators.ordered import along, previous
 from loadlens.operators.quantiles import histogram, percent_ranks, quantile
 from loadlens.settings import CPU_USER, SERIES
 from loadlens.sources.tables import read_samples, read_table
@@ -22,11 +22,11 @@ def series_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     counter has restarted.
     """
     samples = read_samples(spark, data_dir).dropna(subset="host")
-    instants = samples.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
-    steps = with_previous(sliced_by_time(instants), SERIES, "ts", ["value"])
-    difference = F.col("value") - F.col("previous.value")
-    rate = difference / seconds_between(F.col("previous.ts"), F.col("ts"))
-    return steps.dropna(subset="previous").select(
+    before = {"ts_before": previous("ts", "ts"), "value_before": previous("value", "ts")}
+    steps = along(samples, SERIES, ["ts"], before, merge=[F.max("value").alias("value")])
+    difference = F.col("value") - F.col("value_before")
+    rate = difference / seconds_between(F.col("ts_before"), F.col("ts"))
+    return steps.dropna(subset="ts_before").select(
         *SERIES,
         "ts",
         difference.alias("difference"),
@@ -69,7 +69,8 @@ def approx_fleet_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = listed.groupBy(*SERIES, minute).agg(F.max("value").alias("level"))
     estimates = F.percentile_approx("level", [0.05, 0.5, 0.95], _BAND_ACCURACY)
     named = (estimates[place].alias(name) for place, name in enumerate(["p05", "p50", "p95"]))
-    return levels.groupBy("measurement", "minute_start").agg(F.count("*").alias("host_count"), *named)
+    minutes = levels.groupBy("measurement", "minute_start")
+    return minutes.agg(F.count("*").alias("host_count"), *named)
 
 
 def correlated_host_groups(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from loadlens.functions.patterns import is_wildcard
 from loadlens.functions.times import bucket_no, seconds_between
 from loadlens.operators.clipping import clipped_means
+from loadlens.operators.coverage import bucket_bitmaps, filled_stretches
 from loadlens.operators.lookups import for_each, keep_listed
-from loadlens.operators.matching import with_targets
-from loadlens.operators.ordered import sliced_by_time, with_previous, with_running_sums
+from loadlens.operators.matching import per_target, selected_hosts
+from loadlens.operators.ordered import along, previous, running_sum
 from loadlens.operators.windows import WindowIndex
 from loadlens.plans.inputs import read_listed, read_windows
 from loadlens.settings import DEFAULT_CLOCK, SERIES, Clock
@@ -23,7 +24,9 @@ _CELL = ("target_id", "range_id", "measurement")
 _PERCENTILE_ACCURACY = 1000
 
 
-def range_integrals(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def range_integrals(
+    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
     """Integrate each series over each time range by the trapezoid rule.
 
     This turns rates into totals, and gives a mean that uneven sampling does not bias. Samples
@@ -32,10 +35,10 @@ def range_integrals(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAUL
     keys, ts = ["range_id", *SERIES], F.col("ts")
     samples = read_samples(spark, data_dir).dropna(subset="host")
     windowed = WindowIndex(read_windows(spark, data_dir, clock)).inside(samples)
-    instants = windowed.groupBy(*keys, ts).agg(F.avg("value").alias("value"))
-    steps = with_previous(sliced_by_time(instants), keys, "ts", ["value"])
-    height = (F.col("value") + F.col("previous.value")) / 2
-    area = F.sum(height * seconds_between(F.col("previous.ts"), ts))
+    before = {"ts_before": previous("ts", "ts"), "value_before": previous("value", "ts")}
+    steps = along(windowed, keys, ["ts"], before, merge=[F.avg("value").alias("value")])
+    height = (F.col("value") + F.col("value_before")) / 2
+    area = F.sum(height * seconds_between(F.col("ts_before"), ts))
     integrals = steps.groupBy(*keys).agg(
         F.coalesce(area, F.lit(0.0)).alias("area"),
         seconds_between(F.min(ts), F.max(ts)).alias("covered_seconds"),
@@ -48,41 +51,29 @@ def range_running_totals(
 ) -> DataFrame:
     """Show how each metric on the sum list builds up per target, instant by instant."""
     summed = keep_listed(read_samples(spark, data_dir), read_listed(spark, data_dir, "sum"))
-    instants = (
-        _target_samples(spark, data_dir, summed, clock)
-        .groupBy(*_CELL, "ts")
-        .agg(F.sum("value").alias("total"), F.count("*").alias("points"))
-    )
-    sums = {"running_total": F.col("total"), "running_count": F.col("points")}
-    running = with_running_sums(sliced_by_time(instants), _CELL, ["ts"], sums)
-    return running.select(*_CELL, "ts", *sums)
+    samples = _target_samples(spark, data_dir, summed, clock)
+    at_instant = [F.sum("value").alias("total"), F.count("*").alias("count")]
+    sums = {f"running_{name}": running_sum(F.col(name)) for name in ("total", "count")}
+    return along(samples, _CELL, ["ts"], sums, merge=at_instant).select(*_CELL, "ts", *sums)
 
 
-def report_coverage(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def report_coverage(
+    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
     """Count the 10-second buckets that each reported maximum rests on, and its longest hole.
 
     Holes at the start and the end of the window count too.
     """
     listed = read_listed(spark, data_dir, "max").where(~is_wildcard(F.col("measurement")))
-    samples = _target_samples(spark, data_dir, keep_listed(read_samples(spark, data_dir), listed), clock)
-    bucket = F.col("bucket")
-    # A cell has at most one row per bucket of its window here, so one task can order it.
-    hole = bucket - F.lag(bucket).over(Window.partitionBy(*_CELL).orderBy(bucket)) - 1
-    filled = (
-        samples.select(*_CELL, bucket_no(F.col("ts")).alias("bucket"))
-        .distinct()
-        .withColumn("hole", hole)
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("filled"),
-            F.min(bucket).alias("first_filled"),
-            F.max(bucket).alias("last_filled"),
-            F.max("hole").alias("hole"),
-        )
-    )
-    first, last = bucket_no(F.col("start_utc")), bucket_no(F.col("end_utc"))
-    windows = read_windows(spark, data_dir, clock).where(F.col("start_utc") <= F.col("end_utc"))
-    rows = for_each(read_table(spark, data_dir, "targets").select("target_id"), windows)
+    targets = read_table(spark, data_dir, "targets")
+    index = WindowIndex(read_windows(spark, data_dir, clock))
+    windowed = index.inside(keep_listed(read_samples(spark, data_dir), listed))
+    bitmaps = per_target(bucket_bitmaps(windowed, [*SERIES, "range_id"]), targets)
+    filled = filled_stretches(bitmaps, _CELL)
+
+    start, end = F.col("start_utc"), F.col("end_utc")
+    first, last = bucket_no(start), bucket_no(end)
+    rows = for_each(targets.select("target_id"), index.windows.where(start <= end))
     cells = for_each(rows, listed.select("measurement").distinct())
     longest = F.greatest("hole", F.col("first_filled") - first, last - F.col("last_filled"))
     return cells.join(filled, list(_CELL), "left").select(
@@ -104,9 +95,8 @@ def busiest_hosts(
     samples = read_samples(spark, data_dir).dropna(subset="host")
     listed = keep_listed(samples, read_listed(spark, data_dir, "max"))
     windowed = WindowIndex(read_windows(spark, data_dir, clock)).inside(listed)
-    peaks = windowed.groupBy(*keys, "db", "host").agg(
-        F.max("value").alias("peak"), F.min_by("ts", F.struct(-F.col("value"), "ts")).alias("peak_ts")
-    )
+    peak_ts = F.min_by("ts", F.struct(-F.col("value"), "ts")).alias("peak_ts")
+    peaks = windowed.groupBy(*keys, "db", "host").agg(F.max("value").alias("peak"), peak_ts)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("peak"), "db", "host"))
     ranked = peaks.withColumn("place", place).where(F.col("place") <= places)
     return ranked.select(*keys, "place", "db", "host", "peak", "peak_ts")
@@ -118,16 +108,20 @@ def clipped_range_means(
     *,
     measurement: str = WRITE_LATENCY,
     deviations: float = 3.0,
-    max_rounds: int = 10,
+    max_passes: int = 10,
     clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Report a mean write latency without spikes, dropping three-sigma outliers repeatedly."""
     samples = _target_samples(spark, data_dir, read_samples(spark, data_dir, measurement), clock)
-    return clipped_means(samples, ["target_id", "range_id"], deviations, max_rounds)
+    return clipped_means(samples, ["target_id", "range_id"], deviations, max_passes)
 
 
 def approx_range_percentiles(
-    spark: SparkSession, data_dir: str, *, family: str = LATENCY_FAMILY, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    family: str = LATENCY_FAMILY,
+    clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Estimate p50, p95 and p99 of each latency per target and range, within 0.005 in rank.
 
@@ -145,5 +139,5 @@ def _target_samples(
 ) -> DataFrame:
     """Every sample once per ``range_id`` and ``target_id`` that it counts for."""
     index = WindowIndex(read_windows(spark, data_dir, clock))
-    targets = read_table(spark, data_dir, "targets")
-    return with_targets(index.inside(samples), targets, seen=index.near(samples))
+    hosts = selected_hosts(index.near(samples), read_table(spark, data_dir, "targets"))
+    return hosts.attach(index.inside(samples), ["db", "host"])

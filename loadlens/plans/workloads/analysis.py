@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.operators.lookups import Lookup, keep_listed
-from loadlens.operators.quantiles import histogram, median_ranks, quantile
+from loadlens.operators.lookups import keep_listed
+from loadlens.operators.spikes import spike_figures
 from loadlens.operators.windows import WindowIndex, trimmed
-from loadlens.plans.inputs import read_listed, read_measured_runs
+from loadlens.plans.inputs import read_listed, read_measured_runs, run_windows
 from loadlens.settings import CPU_USER, CPU_WAIT, DEFAULT_CLOCK, Clock
 from loadlens.sources.logs import parse_stages
 from loadlens.sources.tables import read_samples, read_table
@@ -19,10 +19,6 @@ from loadlens.storage import materialize
 
 TRIMS = (0, 30, 60, 90, 120)
 
-# The modified z-score of Iglewicz and Hoaglin, and the score beyond which a value is an outlier.
-_MAD_FACTOR = 0.6745
-_SPIKE_SCORE = 3.5
-
 _FEWEST_FOR_LEVEL = 5
 _FEWEST_FOR_SPIKES = 10
 _TIE = 1e-9
@@ -40,7 +36,7 @@ def stage_report(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_C
         .agg(F.min("launched_at").alias("start_utc"), F.max("completed_at").alias("end_utc"))
         .join(read_table(spark, data_dir, "runs").select("run_id", "db"), "run_id")
     )
-    samples = _host_samples(spark, data_dir, materialize(stages), CPU_USER)
+    samples = _host_samples(spark, data_dir, stages, CPU_USER)
     return samples.groupBy("run_id", "stage", "host").agg(
         F.count("*").alias("point_count"),
         F.avg("value").alias("mean_cpu"),
@@ -64,11 +60,13 @@ def repeat_run_spread(
     return repeated.withColumn("max_to_min", F.try_divide("max_level", "min_level"))
 
 
-def run_versus_idle(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def run_versus_idle(
+    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
     """Compare each host's CPU use in a run's window with its use outside all periods of its db."""
-    runs = read_measured_runs(spark, data_dir, clock)
-    levels = _host_levels(spark, data_dir, trimmed(runs, clock), "db")
-    idle = WindowIndex(runs, ["db"]).outside(read_samples(spark, data_dir, CPU_USER))
+    periods = WindowIndex(read_measured_runs(spark, data_dir, clock), ["db"])
+    levels = _host_levels(spark, data_dir, trimmed(periods.windows, clock), "db")
+    idle = periods.outside(read_samples(spark, data_dir, CPU_USER))
     baseline = idle.groupBy("db", "host").agg(F.avg("value").alias("idle_mean"))
     return levels.join(baseline, ["db", "host"], "left").select(
         "run_id",
@@ -90,8 +88,8 @@ def trim_sensitivity(
 
     A sample survives every trim up to its distance from the nearer end, so one join serves all.
     """
-    runs = read_measured_runs(spark, data_dir, clock)
-    samples = WindowIndex(runs, ["db"]).inside(read_samples(spark, data_dir, CPU_USER))
+    periods = WindowIndex(read_measured_runs(spark, data_dir, clock), ["db"])
+    samples = periods.inside(read_samples(spark, data_dir, CPU_USER))
     at, start, end = (F.unix_micros(name) for name in ("ts", "start_utc", "end_utc"))
     margin = F.least(at - start, end - at)
     kept = [F.when(margin >= trim * 1_000_000, F.col("value")) for trim in trims]
@@ -99,7 +97,7 @@ def trim_sensitivity(
         F.array(*map(F.count, kept)).alias("counts"), F.array(*map(F.avg, kept)).alias("means")
     )
     each_trim = F.posexplode(F.lit(list(trims))).alias("place", "trim_seconds")
-    rows = runs.join(figures, "run_id", "left").select("*", each_trim)
+    rows = periods.windows.join(figures, "run_id", "left").select("*", each_trim)
     return rows.select(
         "run_id",
         "trim_seconds",
@@ -112,7 +110,7 @@ def workload_efficiency(
     spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Set each run's throughput, from its log, against the sum of its hosts' mean CPU use."""
-    runs = read_measured_runs(spark, data_dir, clock)
+    runs = materialize(read_measured_runs(spark, data_dir, clock))
     lines = parse_stages(read_table(spark, data_dir, "stage_logs"), clock.zone).where("is_main")
     work = lines.groupBy("run_id").agg(F.try_sum("op_count").alias("operations"))
     levels = _host_levels(spark, data_dir, trimmed(runs, clock))
@@ -172,28 +170,11 @@ def run_spikes(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLO
     For each series on the maximum list with ten samples in the window, counts the values whose
     modified z-score is above 3.5. The median and the median absolute deviation are exact.
     """
-    keys, value, weight = ["run_id", "host", "measurement"], F.col("value"), F.col("weight")
-    windows = trimmed(read_measured_runs(spark, data_dir, clock), clock)
-    samples = _host_samples(spark, data_dir, windows)
-    counts = histogram(keep_listed(samples, read_listed(spark, data_dir, "max")), keys)
-
-    medians = Lookup.computed(quantile(counts, keys, median_ranks, "median_value"))
-    excess = value - F.col("median_value")
-    distances = medians.attach(counts, keys).withColumn("value", F.abs(excess))
-    scales = Lookup.computed(quantile(distances, [*keys, "median_value"], median_ranks, "mad"))
-
-    is_spike = (F.col("mad") > 0) & (_MAD_FACTOR * excess > _SPIKE_SCORE * F.col("mad"))
-    series = (
-        scales.attach(counts, keys)
-        .groupBy(*keys, "median_value", "mad")
-        .agg(
-            F.sum(weight).alias("points"),
-            F.sum(F.when(is_spike, weight).otherwise(0)).alias("spike_count"),
-            F.max(value).alias("max_value"),
-            F.max(F.when(~is_spike, value)).alias("max_without_spikes"),
-        )
-    )
-    return series.where(F.col("points") >= _FEWEST_FOR_SPIKES).drop("points")
+    samples = read_samples(spark, data_dir).dropna(subset="host")
+    listed = keep_listed(samples, read_listed(spark, data_dir, "max"))
+    windowed = run_windows(read_measured_runs(spark, data_dir, clock), clock).inside(listed)
+    series = spike_figures(windowed, ["run_id", "host", "measurement"])
+    return series.where(F.col("point_count") >= _FEWEST_FOR_SPIKES).drop("point_count")
 
 
 def _host_samples(

@@ -32,14 +32,14 @@ def export_run_points(
     out = output_folder(spark, out_dir, "export_run_points")
     manifest = _manifest(spark, out)
     runs = read_measured_runs(spark, data_dir, clock).join(manifest.read(), "run_id", "left_anti")
-    points = read_table(spark, data_dir, "points")
-    rows = WindowIndex(runs, ["db"]).inside(points).select("run_id", *points.columns)
+    periods, points = WindowIndex(runs, ["db"]), read_table(spark, data_dir, "points")
+    rows = periods.inside(points).select("run_id", *points.columns)
 
     # A stopped attempt is in no manifest, so the next one takes its number and its place.
     attempt = (manifest.last_mark("attempt") or 0) + 1
     shelved = grouped(rows.withColumn("shelf", _shelf(F.col("run_id"))), "shelf", "run_id")
     written = write_table(shelved, f"{out}/points/attempt={attempt}", "shelf")
-    entries = runs.join(_describe(written), "run_id", "left").fillna(0)
+    entries = periods.windows.join(_describe(written), "run_id", "left").fillna(0)
     manifest.append(entries.withColumn("attempt", F.lit(attempt)), ("attempt", attempt))
     return manifest.read().drop("attempt")
 

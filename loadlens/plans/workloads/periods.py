@@ -7,16 +7,14 @@ from loadlens.functions.names import path_of
 from loadlens.operators.intervals import overlaps
 from loadlens.operators.ordered import numbered
 from loadlens.operators.runs import period_line, result_folders
-from loadlens.plans.inputs import read_measured_runs, read_periods
-from loadlens.settings import DEFAULT_CLOCK, Clock
-from loadlens.sinks.files import write_text_files
+from loadlens.plans.inputs import read_measured_runs, read_periods, read_workload_ids
+from loadlens.plans.workloads.folders import TIME_FILE
+from loadlens.settings import DEFAULT_CLOCK, Clock, shuffle_tasks
+from loadlens.sinks.files import write_whole_files
 from loadlens.sinks.tables import write_table
-from loadlens.sources.logs import parse_workload_ids
 from loadlens.sources.tables import read_table
 from loadlens.storage import materialize, output_folder
 
-TIME_FILE = "time.txt"
-
 
 def workload_windows(
     spark: SparkSession,
@@ -35,18 +33,21 @@ def workload_windows(
     found = read_periods(spark, data_dir, clock, first_stage_only)
     periods = write_table(found.drop("db", "workload", "submitted_at"), f"{out}/periods")
     path = path_of("runs", F.col("run_id"), TIME_FILE).alias("path")
-    measured = periods.where(F.col("status") == "ok")
-    write_text_files(out, measured.select(path, period_line().alias("line")))
+    files = periods.where(F.col("status") == "ok").select(path, period_line().alias("line"))
+    write_whole_files(out, files.repartition(shuffle_tasks(spark), "path"))
     return periods
 
 
-def workload_result_dirs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def workload_result_dirs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Read each run's id from its submit log and name its result folder, numbering repeats.
 
     A run without an id was refused: it gets no folder and is listed in ``skipped_runs``.
     ``name_order`` is the run's place among its db's runs by workload name.
     """
-    runs = materialize(read_submitted_runs(spark, data_dir))
+    ids = read_workload_ids(spark, data_dir)
+    runs = materialize(read_table(spark, data_dir, "runs").join(ids, "run_id", "left"))
     refused = F.col("workload_id").isNull()
     out = output_folder(spark, out_dir, "workload_result_dirs")
     write_table(runs.where(refused).drop("workload_id"), f"{out}/skipped_runs")
@@ -57,7 +58,9 @@ def workload_result_dirs(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def overlapping_runs(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def overlapping_runs(
+    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
     """Find the load tests that ran at the same time on one db and so spoil each other's reports.
 
     Periods are untrimmed, and merely touching is no overlap. ``group_id`` is the lowest run
@@ -71,9 +74,3 @@ def overlapping_runs(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAU
     )
     found = overlaps(runs.where(F.col("end") > F.col("start")), "db", "run_id")
     return found.withColumnRenamed("shared_length", "shared_seconds")
-
-
-def read_submitted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run with its ``workload_id``, null if its submit log names none."""
-    ids = parse_workload_ids(read_table(spark, data_dir, "submit_logs"))
-    return read_table(spark, data_dir, "runs").join(ids, "run_id", "left")

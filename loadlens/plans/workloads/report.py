@@ -2,80 +2,71 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.names import folder_attributes, has_attributes, path_of, path_segment
-from loadlens.operators.lookups import Lookup, for_each
-from loadlens.operators.reports import (
-    Metric,
-    fill_cells,
-    fill_rows,
-    labelled_targets,
-    report_metrics,
-)
-from loadlens.operators.runs import base_name, period_line, result_folders
-from loadlens.operators.windows import WindowIndex, labelled, trimmed
-from loadlens.plans.inputs import read_measured_runs, read_periods
-from loadlens.plans.workloads.periods import TIME_FILE
+from loadlens.functions.names import exactly, folder_attributes, has_attributes
+from loadlens.operators.aggregates import target_figures
+from loadlens.operators.lookups import Lookup
+from loadlens.operators.reports import Metric, Report, fill_rows, labelled_targets, report_metrics
+from loadlens.operators.runs import base_name, period_line
+from loadlens.operators.windows import labelled
+from loadlens.plans.inputs import read_measured_runs, read_periods, read_workload_ids, run_windows
+from loadlens.plans.workloads.folders import STAGE_LOG_FILE, TIME_FILE, in_run_folder, with_folders
 from loadlens.settings import CPU_SYSTEM, CPU_USER, DEFAULT_CLOCK, PARAMETERS, REPORT_FILE, Clock
 from loadlens.sinks.files import write_text_files
 from loadlens.sinks.incremental import IncrementalTable
-from loadlens.sinks.reports import LABELS, report_heads, report_lines
+from loadlens.sinks.reports import LABELS, data_line, header_line
 from loadlens.sinks.tables import write_table
-from loadlens.sources.logs import parse_workload_ids
 from loadlens.sources.tables import read_samples, read_table
 from loadlens.storage import materialize, output_folder
 
-STAGE_LOG_FILE = "stages.csv"
-
 PEAK_METRICS = (
     Metric("max_cpu_usr", "max", CPU_USER),
     Metric("max_cpu_sys", "max", CPU_SYSTEM),
     Metric("max_mem_taken", "max", "netdata.node.mem.taken"),
 )
 
-_FOLDER_SCHEMA = "run_id bigint, db string, base_name string, repeat_no bigint, result_dir string"
 _CELL_SCHEMA = (
-    "run_id bigint, target_id bigint, metric_id bigint, db string, result_dir string, "
+    "run_id bigint, target_id bigint, metric_id bigint, result_dir string, "
     "host_alias string, start_time string, end_time string, column_name string, value double"
 )
 
 
 def workload_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    aggs: Sequence[str] = ("max",),
+    first_stage_only: bool = False,
+    clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Find each load test's id, folder and period, and report its db's maxima over that period.
 
     Every run with an id gets ``runs/DB/RESULT_DIR`` with its stage log. If it has a period, the
     folder also gets ``time.txt`` and the wide report. Other runs are listed in ``skipped_runs``.
 
-    Folder names, cells and finished runs are each recorded before the next step starts. Run
-    again on the same ``out_dir``, the job does only what is missing and renames nothing.
+    Folder names are recorded before any file is written, and a run's cells after all of its
+    files. Run again on the same ``out_dir``, the job does what is missing and renames nothing.
     """
     out = output_folder(spark, out_dir, "workload_report")
-    folders = IncrementalTable(spark, f"{out}/folders", _FOLDER_SCHEMA)
     cells = IncrementalTable(spark, f"{out}/cells", _CELL_SCHEMA)
-    finished = IncrementalTable(spark, f"{out}/finished", "run_id bigint")
-
-    ids = parse_workload_ids(read_table(spark, data_dir, "submit_logs"))
     status = F.when(F.col("workload_id").isNull(), "no_id").otherwise(F.col("status"))
-    logged = read_periods(spark, data_dir, clock).join(ids, "run_id", "left")
-    unfinished = materialize(_not_in(logged.withColumn("status", status), finished))
+    unfinished = materialize(
+        read_periods(spark, data_dir, clock, first_stage_only)
+        .join(read_workload_ids(spark, data_dir), "run_id", "left")
+        .join(cells.read().select("run_id").distinct(), "run_id", "left_anti")
+        .withColumn("status", status)
+    )
     skipped = unfinished.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     write_table(skipped.select("run_id", "db", "workload", "reason"), f"{out}/skipped_runs")
 
-    unnamed = _not_in(unfinished.dropna(subset="workload_id"), folders)
-    folders.append(result_folders(unnamed, taken=folders.read()))
-    named = materialize(unfinished.join(folders.read().select("run_id", "result_dir"), "run_id"))
-    measured = named.where(F.col("status") == "ok")
-
-    metrics = report_metrics(read_table(spark, data_dir, "metric_lists"), ["max"])
-    cells.append(_run_cells(spark, data_dir, _not_in(measured, cells), metrics, clock))
-    stage_logs = read_table(spark, data_dir, "stage_logs")
-    _write_run_folders(out, named, stage_logs, _not_in(cells.read(), finished))
-    finished.append(measured)
-    return cells.read().drop("db")
+    named = materialize(with_folders(unfinished.dropna(subset="workload_id"), out))
+    report = _run_report(spark, data_dir, named.where(F.col("status") == "ok"), aggs, clock)
+    _write_run_folders(out, named, read_table(spark, data_dir, "stage_logs"), report)
+    cells.append(report.cells())
+    return cells.read().dropna(subset="target_id")
 
 
 def workload_report_merged(
@@ -92,52 +83,49 @@ def workload_report_merged(
     """
     # A repeat's suffix holds neither '#' nor ':', so the base name has the folder's attributes.
     name = base_name(F.col("workload"))
-    ids = parse_workload_ids(read_table(spark, data_dir, "submit_logs"))
-    runs = read_measured_runs(spark, data_dir, clock, "workload").where(has_attributes(name))
-    described = runs.join(ids, "run_id", "left_semi").withColumn("attributes", folder_attributes(name))
     parameters = (F.col("attributes")[key].alias(key) for key in PARAMETERS)
-
-    targets = read_table(spark, data_dir, "targets")
-    labels = Lookup.of(labelled_targets(targets))
-    rows = labels.attach(described.select("run_id", "db", *parameters), ["db"]).drop("db")
-    index = WindowIndex(trimmed(runs.drop("workload"), clock), ["db"])
-    wide = fill_rows(rows, index.inside(read_samples(spark, data_dir)), targets, metrics, ["run_id"])
-    values = (F.col(f"`{metric.column}`") for metric in metrics)
-    merged = wide.select("run_id", "target_id", *PARAMETERS, "host_alias", *values)
+    runs = (
+        read_measured_runs(spark, data_dir, clock, "workload")
+        .where(has_attributes(name))
+        .join(read_workload_ids(spark, data_dir), "run_id", "left_semi")
+        .withColumn("attributes", folder_attributes(name))
+        .select("run_id", "db", "start_utc", "end_utc", *parameters)
+    )
+    index, targets = run_windows(runs, clock), read_table(spark, data_dir, "targets")
+    rows = Lookup.of(labelled_targets(targets)).attach(index.windows, ["db"])
+    windowed = index.inside(read_samples(spark, data_dir))
+    merged = fill_rows(rows, windowed, targets, metrics, ["run_id"]).select(
+        "run_id", "target_id", *PARAMETERS, "host_alias", *(exactly(it.column) for it in metrics)
+    )
     return write_table(merged, f"{output_folder(spark, out_dir, 'workload_report_merged')}/merged")
 
 
-def _not_in(rows: DataFrame, table: IncrementalTable) -> DataFrame:
-    return rows.join(table.read().select("run_id").distinct(), "run_id", "left_anti")
+def _run_report(
+    spark: SparkSession, data_dir: str, runs: DataFrame, aggs: Sequence[str], clock: Clock
+) -> Report:
+    """A line per run and target. A run without targets keeps one, to be recorded as finished."""
+    targets = read_table(spark, data_dir, "targets")
+    metrics = report_metrics(read_table(spark, data_dir, "metric_lists"), aggs)
+    index = run_windows(runs.select("run_id", "db", "result_dir", "start_utc", "end_utc"), clock)
+    labels = Lookup.of(labelled_targets(targets))
+    rows = labels.attach(labelled(index.windows, clock), ["db"], "left")
+    windowed = index.inside(read_samples(spark, data_dir))
+    figures = target_figures(windowed, targets, metrics, ["run_id"], aggs=aggs)
+    return Report(rows, figures, metrics, ["metric_id"])
 
 
-def _run_cells(
-    spark: SparkSession, data_dir: str, runs: DataFrame, metrics: DataFrame, clock: Clock
-) -> DataFrame:
-    targets = read_table(spark, data_dir, "targets")
-    windows = trimmed(runs.select("run_id", "db", "result_dir", "start_utc", "end_utc"), clock)
-    rows = Lookup.of(labelled_targets(targets)).attach(labelled(windows, clock), ["db"])
-    empty = for_each(rows.select("run_id", "target_id", "db", "result_dir", *LABELS), metrics)
-    windowed = WindowIndex(windows.drop("result_dir"), ["db"]).inside(read_samples(spark, data_dir))
-    return fill_cells(empty, windowed, targets, metrics, ["run_id"])
-
-
-def _write_run_folders(out: str, runs: DataFrame, stage_logs: DataFrame, cells: DataFrame) -> None:
-    report, place = _in_run_folder(REPORT_FILE), ["db", "result_dir"]
-    columns = cells.select(*place, "metric_id", "column_name").distinct()
-    periods = runs.where(F.col("status") == "ok").select(
-        _in_run_folder(TIME_FILE).alias("path"), "run_id", period_line().alias("line")
+def _write_run_folders(out: str, runs: DataFrame, stage_logs: DataFrame, report: Report) -> None:
+    report_file, time_file, log_file = (
+        in_run_folder(name).alias("path") for name in (REPORT_FILE, TIME_FILE, STAGE_LOG_FILE)
     )
-    logs = stage_logs.distinct().join(runs.select("run_id", *place), "run_id")
-    copies = logs.select(_in_run_folder(STAGE_LOG_FILE).alias("path"), "run_id", "line_no", "line")
+    measured = runs.where(F.col("status") == "ok")
+    headed = report.with_columns(measured.select(report_file).distinct())
+    filled = report.lines.dropna(subset="target_id")
+    logs = stage_logs.distinct().join(runs.select("run_id", log_file), "run_id")
     lines = (
-        report_lines(cells, report, ["run_id", "target_id"], ["metric_id"])
-        .unionByName(periods, allowMissingColumns=True)
-        .unionByName(copies, allowMissingColumns=True)
+        filled.select(report_file, "run_id", "target_id", data_line(F.col("values")))
+        .unionByName(measured.select(time_file, "run_id", period_line().alias("line")), True)
+        .unionByName(logs, allowMissingColumns=True)
     )
-    heads = report_heads(columns, report, ["metric_id"])
+    heads = headed.select("path", header_line(F.col("columns.column_name")))
     write_text_files(out, heads, lines, ["run_id", "target_id", "line_no"])
-
-
-def _in_run_folder(name: str) -> Column:
-    return path_of("runs", path_segment(F.col("db")), path_segment(F.col("result_dir")), name)

@@ -31,5 +31,7 @@ def local_session(cores: int | None = None, conf: Mapping[str, str] | None = Non
     sizing = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(1 << 20),
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     return build_session(f"local[{cores}]", {**sizing, **(conf or {})})

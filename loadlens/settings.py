@@ -57,8 +57,20 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# The side of a join that is broadcast, and the settings table that becomes a literal.
 BROADCAST_BYTES = Limit("spark.loadlens.broadcastBytes", 64 << 20)
 INLINE_ROWS = Limit("spark.loadlens.inlineRows", 2_000)
-GROUP_ROWS = Limit("spark.loadlens.groupRows", 1_000_000)
-FILE_BYTES = Limit("spark.loadlens.fileBytes", 32 << 20)
-SALT_LANES = Limit("spark.loadlens.saltLanes", 16)
+
+# The group that is never worth splitting, and the largest that is ever left whole.
+HOT_ROWS = Limit("spark.loadlens.hotRows", 50_000)
+GROUP_ROWS = Limit("spark.loadlens.groupRows", 2_000_000)
+
+# The text file that is always written in one piece, and the one that is read in one piece.
+FILE_LINES = Limit("spark.loadlens.fileLines", 500_000)
+FILE_BYTES = Limit("spark.loadlens.fileBytes", 16 << 20)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, and no fewer than the session's shuffles have."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

@@ -37,6 +37,11 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select("path", place.alias("file_no"), _text())
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """One report of any size, a file or a folder of parts, with its cells as text."""
+    return spark.read.csv(_unglobbed(Location(spark, path).qualified), header=True, escape='"')
+
+
 def read_subfolders(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's own name as ``root`` with each ``dir`` in it, empty ones included."""
     root = _existing_folder(spark, folder)

@@ -5,47 +5,60 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.functions.patterns import anywhere_regex, whole_regex
 from loadlens.functions.times import utc_text
-from loadlens.settings import BUCKET_SECONDS
+from loadlens.operators.lookups import for_each
+from loadlens.settings import BUCKET_SECONDS, shuffle_tasks
 from loadlens.tasks.fetching import Transport, fetch_all
 
-# The server's syntax for an aggregate per bucket: function, measurement pattern, host pattern,
-# first and last instant, bucket seconds.
-_SERIES_QUERY = (
-    "SELECT %s(\"value\") FROM /%s/ WHERE \"host\" =~ /^(?:%s)$/ "
-    "AND time >= '%s' AND time <= '%s' GROUP BY time(%ds) fill(none)"
-)
+# The server's syntax for an aggregate per bucket, in its three parts.
+_WHAT = 'SELECT %s("value") FROM /%s/ '
+_WHERE = 'WHERE "host" =~ /^(?:%s)$/ '
+_WHEN = f"AND time >= '%s' AND time <= '%s' GROUP BY time({BUCKET_SECONDS}s) fill(none)"
 
 _ADDRESS = r"\A(?:[\w.-]+|\[[0-9A-Fa-f:]+\])(?::\d+)?\z"
 
 
-def series_url() -> Column:
-    """The request for a row's target, window and metric; null unless its endpoint is an address."""
-    query = F.format_string(
-        _SERIES_QUERY,
-        "agg",
-        _between_slashes(F.col("measurement")),
-        _between_slashes(F.col("host_pattern")),
-        utc_text(F.col("start_utc")),
-        utc_text(F.col("end_utc")),
-        F.lit(BUCKET_SECONDS),
+def series_requests(targets: DataFrame, windows: DataFrame, metrics: DataFrame) -> DataFrame:
+    """A ``url`` per target, window and metric; of equal targets or windows, for the first.
+
+    It is null if the endpoint is no address, a pattern is invalid or the window is inverted.
+    """
+    name, server, endpoint = F.col("measurement"), F.col("server"), F.col("endpoint")
+    start, end = F.col("start_utc"), F.col("end_utc")
+    what = _part(anywhere_regex(name).isNotNull(), _WHAT, F.col("agg"), _between_slashes(name))
+    where = _part(whole_regex(server).isNotNull(), _WHERE, _between_slashes(server))
+    when = _part(start <= end, _WHEN, utc_text(start), utc_text(end))
+    base = F.format_string("http://%s/query?db=%s&q=", endpoint, F.url_encode("db"))
+
+    servers = (
+        targets.groupBy(endpoint, "db", F.col("host_pattern").alias("server"))
+        .agg(F.min("target_id").alias("target_id"))
+        .repartition(shuffle_tasks(targets.sparkSession), "target_id")
+        .withColumns({"base": F.when(endpoint.rlike(_ADDRESS), base), "where": where})
     )
-    url = F.format_string("http://%s/query?db=%s&q=%s", "endpoint", F.url_encode("db"), F.url_encode(query))
-    return F.when(F.col("endpoint").rlike(_ADDRESS), url)
+    periods = windows.groupBy(start, end).agg(F.min("range_id").alias("range_id"))
+    timed = for_each(servers, periods.select("range_id", when.alias("when")))
+    requests = for_each(timed, metrics.select("metric_id", what.alias("what")))
+    url = F.concat("base", "what", "where", "when").alias("url")
+    return requests.select("target_id", "range_id", "metric_id", endpoint, server, url)
 
 
 def fetch(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
-    """Add ``body`` and ``error`` to rows with an ``endpoint`` and a ``url``.
+    """Replace each row's ``url`` by the answer's ``body`` or an ``error``; a null one by neither.
 
-    Servers are asked in parallel, each by at most ``connections`` tasks.
+    Servers are asked in parallel, each ``endpoint`` by at most ``connections`` tasks.
     """
-    spark = requests.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = requests.repartition(tasks, "endpoint", F.pmod(F.hash("url"), F.lit(connections)))
-    schema = f"{requests.schema.toDDL()}, body string, error string"
+    lane = F.pmod(F.hash(*requests.columns), F.lit(connections))
+    dealt = requests.repartition(shuffle_tasks(requests.sparkSession), "endpoint", lane)
+    schema = f"{requests.drop('url').schema.toDDL()}, body string, error string"
     return dealt.mapInArrow(partial(fetch_all, transport), schema)
 
 
+def _part(is_valid: Column, form: str, *values: Column) -> Column:
+    return F.when(is_valid, F.url_encode(F.format_string(form, *values)))
+
+
 def _between_slashes(pattern: Column) -> Column:
     """``pattern`` such that nothing in it can end a ``/.../`` literal."""
     return F.regexp_replace(pattern, r"\G((?:[^\\/]|\\[^/])*+)\\?/", r"$1\\x2f")

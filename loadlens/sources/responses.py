@@ -19,12 +19,42 @@ ANSWER_SCHEMA = """struct<
 _END_MARK = "end of body"
 
 
-def response_series(responses: DataFrame) -> DataFrame:
-    """One row per series, with ``pairs`` of ``ts``, ``pair_no`` and ``value`` in the given order.
+def response_pairs(responses: DataFrame) -> DataFrame:
+    """One row per sample, and one with a null ``ts`` per ``problem``, with its ``detail``."""
+    pair, problem = F.col("pair"), F.col("problem")
+    flat = _series(responses).select("*", F.posexplode_outer("pairs").alias("pair_no", "pair"))
+    parsed = flat.where(F.col("pair_no").isNotNull() | problem.isNotNull()).withColumns(
+        {
+            "pair_no": F.col("pair_no") + 1,
+            "ts": _time(pair),
+            "value": finite_or_null(_reading(pair)),
+        }
+    )
+    bad_time = F.col("pair_no").isNotNull() & F.col("ts").isNull()
+    verdict = {
+        "problem": F.when(bad_time, "bad_time").otherwise(problem),
+        "detail": F.when(bad_time, pair.cast("string")).otherwise(F.col("detail")),
+    }
+    return parsed.withColumns(verdict).drop("pairs", "pair")
 
-    A body or result without series keeps one row too, and ``problem`` says what is wrong with
-    it, if anything. A pair with a bad time has a null ``ts`` and its JSON as ``text``.
-    """
+
+def response_curves(responses: DataFrame) -> DataFrame:
+    """The series that have samples, with ``instants`` and ``values`` ordered inside the row."""
+
+    def point(pair: Column, place: Column) -> Column:
+        return F.struct(_time(pair).alias("ts"), place, _reading(pair).alias("reading"))
+
+    timed = F.sort_array(F.filter(F.transform("pairs", point), lambda it: it["ts"].isNotNull()))
+    # A filter on the size would be pushed below the parsing and so parse every pair twice.
+    unless_empty = F.explode(F.filter(F.array(timed), lambda points: F.size(points) > 0))
+    ordered = _series(responses).withColumn("points", unless_empty)
+    values = F.transform("points.reading", finite_or_null)
+    curves = ordered.withColumns({"instants": F.col("points.ts"), "values": values})
+    return curves.drop("pairs", "points", "problem", "detail")
+
+
+def _series(responses: DataFrame) -> DataFrame:
+    """One row per series with its ``pairs``. A body or result without any keeps one row too."""
     answer, result, series = F.col("answer"), F.col("result"), F.col("series")
     answers = responses.withColumn("answer", _answer(F.col("body")))
     results = answers.select(
@@ -36,7 +66,13 @@ def response_series(responses: DataFrame) -> DataFrame:
         F.posexplode_outer(answer["results"]).alias("result_no", "result"),
     )
     listed = results.select("*", F.posexplode_outer(result["series"]).alias("series_no", "series"))
-    detail = F.coalesce("detail", result["error"])
+    detail, fn = F.coalesce("detail", result["error"]), F.get(series["columns"], 1)
+    is_named = series["name"].isNotNull() & fn.isNotNull()
+    problem = (
+        F.when(F.col("unreadable"), "unreadable_body")
+        .when(detail.isNotNull(), "error_answer")
+        .when(F.col("series_no").isNotNull() & ~is_named, "unnamed_series")
+    )
     return listed.select(
         "response_id",
         (F.col("result_no") + 1).alias("result_no"),
@@ -44,38 +80,13 @@ def response_series(responses: DataFrame) -> DataFrame:
         "server",
         "fetched_at",
         series["name"].alias("measurement"),
-        F.get(series["columns"], 1).alias("fn"),
-        F.transform(series["values"], _pair).alias("pairs"),
-        F.when(F.col("unreadable"), "unreadable_body")
-        .when(detail.isNotNull(), "error_answer")
-        .alias("problem"),
+        fn.alias("fn"),
+        F.when(is_named, series["values"]).alias("pairs"),
+        problem.alias("problem"),
         detail.alias("detail"),
     )
 
 
-def response_pairs(responses: DataFrame) -> DataFrame:
-    """One row per sample, where ``is_sample`` holds, and per ``problem`` with its ``detail``."""
-    pair = F.col("pair")
-    flat = response_series(responses).select("*", F.explode_outer("pairs").alias("pair"))
-    bad_time = pair.isNotNull() & pair["ts"].isNull()
-    rows = flat.withColumns(
-        {
-            "pair_no": pair["pair_no"],
-            "ts": pair["ts"],
-            "value": pair["value"],
-            "is_sample": is_named() & pair["ts"].isNotNull(),
-            "problem": F.when(bad_time, "bad_time").otherwise(F.col("problem")),
-            "detail": F.when(bad_time, pair["text"]).otherwise(F.col("detail")),
-        }
-    )
-    return rows.drop("pairs", "pair").where(F.col("is_sample") | F.col("problem").isNotNull())
-
-
-def is_named() -> Column:
-    """Whether a series says what it measures and how it was aggregated."""
-    return F.col("measurement").isNotNull() & F.col("fn").isNotNull()
-
-
 def _answer(body: Column) -> Column:
     """The body as ``ANSWER_SCHEMA``, or null unless it is one complete JSON object.
 
@@ -92,16 +103,10 @@ def _answer(body: Column) -> Column:
     return once(items, first_if_alone)
 
 
-def _pair(pair: Column, place: Column) -> Column:
-    reading = F.get(pair, 1)
-    is_number = ~F.schema_of_variant(reading).isin("STRING", "BOOLEAN")
-    value = F.when(is_number, once(reading.try_cast("double"), finite_or_null))
-    return once(
-        parse_utc(F.get(pair, 0).try_cast("string")),
-        lambda ts: F.struct(
-            ts.alias("ts"),
-            (place + 1).alias("pair_no"),
-            value.alias("value"),
-            F.when(ts.isNull(), F.to_json(pair)).alias("text"),
-        ),
-    )
+def _time(pair: Column) -> Column:
+    return parse_utc(F.get(pair, 0).try_cast("string"))
+
+
+def _reading(pair: Column) -> Column:
+    second = F.get(pair, 1)
+    return F.when(~F.schema_of_variant(second).isin("STRING", "BOOLEAN"), second.try_cast("double"))

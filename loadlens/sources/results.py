@@ -27,17 +27,22 @@ def data_lines(files: DataFrame) -> DataFrame:
     return lines.withColumns(parsed).drop("content", "line")
 
 
-def data_fields() -> Column:
-    """The fields of all of a file's data lines, for results that have one row per file."""
-    lines = F.filter(split_lines(F.col("content")), lambda line, place: (place > 0) & (line != ""))
-    return F.transform(lines, csv_fields)
+def parsed_lines() -> Column:
+    """The same lines as one array, for work that has one row per file."""
+
+    def parse(line: Column, place: Column) -> Column:
+        parsed = F.struct((place + 1).alias("line_no"), csv_fields(line).alias("fields"))
+        return F.when((place > 0) & (line != ""), parsed)
+
+    return F.array_compact(F.transform(split_lines(F.col("content")), parse))
 
 
 def run_folders(files: DataFrame) -> DataFrame:
     """The distinct ``root`` and ``dir`` of the folders that hold any file."""
     segments = F.split("path", "/")
     nested = files.where(F.size(segments) >= 3)
-    return nested.select(F.get(segments, 0).alias("root"), F.get(segments, 1).alias("dir")).distinct()
+    root, folder = F.get(segments, 0).alias("root"), F.get(segments, 1).alias("dir")
+    return nested.select(root, folder).distinct()
 
 
 def run_reports(files: DataFrame, name: str = REPORT_NAME) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadlens.functions.numbers import is_finite
-from loadlens.storage import Location
+from loadlens.settings import FILE_BYTES
+from loadlens.storage import Location, materialize
 
 SCHEMAS = {
     "points": (
@@ -28,6 +29,9 @@ SCHEMAS = {
     "responses": "response_id bigint, server string, fetched_at timestamp, body string",
 }
 
+# By default this comes to 128 MB, the usual size of a Parquet row group.
+_UNSPLIT_FILES = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -43,6 +47,17 @@ def read_samples(spark: SparkSession, data_dir: str, *measurements: str) -> Data
     return samples.where(F.col("measurement").isin(*measurements)) if measurements else samples
 
 
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of whole files or answers, whose rows cost far more to parse than to read.
+
+    One that is too small for Spark to split is first dealt to all cores.
+    """
+    table = read_table(spark, data_dir, name)
+    if Location(spark, table_path(data_dir, name)).size() > _UNSPLIT_FILES * FILE_BYTES.of(spark):
+        return table
+    return materialize(table.repartition(spark.sparkContext.defaultParallelism))
+
+
 def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if the stored table lacks a declared column, which Spark would fill with nulls."""
     stored = spark.read.parquet(table_path(data_dir, name)).columns

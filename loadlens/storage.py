@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,6 +35,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and aggregate ``figures`` on the way. A repeated task may count twice."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def staged(frame: DataFrame, column: str) -> Iterator[DataFrame]:
+    """A passing copy of ``frame`` in which a filter on ``column`` reads only its own rows."""
+    spark = frame.sparkSession
+    scratch = OwnFolder(spark, shared_root(spark), "staged")
+    try:
+        frame.write.partitionBy(column).parquet(scratch.path)
+        yield spark.read.schema(frame.schema).parquet(scratch.path)
+    finally:
+        scratch.discard()
+
+
 class Location:
     """A path on any file system that Spark can read."""
 
@@ -51,6 +73,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.merging import layout, stacked_cells
 from loadlens.operators.runs import run_periods
-from loadlens.operators.windows import WindowIndex, trimmed
+from loadlens.operators.windows import WindowIndex
+from loadlens.plans.inputs import run_windows
 from loadlens.settings import CPU_USER, DEFAULT_CLOCK, Clock
 from loadlens.sinks.incremental import Batch, IncrementalTable
 from loadlens.sources.logs import parse_main_lines
 from loadlens.sources.results import data_lines, run_reports
 from loadlens.sources.tables import read_samples, read_table
-from loadlens.storage import materialize, output_folder
+from loadlens.storage import output_folder
 from loadlens.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_stream
 
 _LINE_SCHEMA = "run_id bigint, line_no int, launched timestamp_ntz, completed timestamp_ntz"
@@ -43,14 +44,14 @@ def stream_workload_report(
     report = IncrementalTable(spark, f"{out}/report", _REPORT_SCHEMA, part)
 
     def take(stage_logs: DataFrame, batch: Batch) -> None:
-        arrived = materialize(parse_main_lines(stage_logs).distinct())
-        parts = logged.parts_of(arrived)
+        arrived, parts = logged.with_parts(parse_main_lines(stage_logs).distinct())
         logged.merge(arrived, lambda lines: lines.distinct(), batch, parts)
-        runs = read_table(spark, data_dir, "runs").join(arrived, "run_id", "left_semi")
+        grown = arrived.select("run_id").distinct()
+        runs = read_table(spark, data_dir, "runs").join(grown, "run_id")
         periods = run_periods(runs, logged.read(parts), clock.zone).where(F.col("status") == "ok")
-        windows = materialize(trimmed(periods.select("run_id", "db", "start_utc", "end_utc"), clock))
+        windows = run_windows(periods.select("run_id", "db", "start_utc", "end_utc"), clock)
         fresh = _host_peaks(read_samples(spark, data_dir, CPU_USER), windows)
-        others = report.read(parts).join(arrived, "run_id", "left_anti")
+        others = report.read(parts).join(grown, "run_id", "left_anti")
         report.replace(parts, others.unionByName(fresh), batch)
 
     run_batches(read_stream(spark, data_dir, "stage_logs", pace), take, out, pace)
@@ -76,9 +77,9 @@ def stream_merge_runs(
     return spark.read.schema(merged.schema).parquet(f"{out}/merged")
 
 
-def _host_peaks(samples: DataFrame, windows: DataFrame) -> DataFrame:
+def _host_peaks(samples: DataFrame, windows: WindowIndex) -> DataFrame:
     bounds = (F.col("start_utc").alias("window_start"), F.col("end_utc").alias("window_end"))
-    inside = WindowIndex(windows, ["db"]).inside(samples.dropna(subset="host"))
+    inside = windows.inside(samples.dropna(subset="host"))
     return inside.groupBy("run_id", "host", *bounds).agg(
         F.count("*").alias("point_count"), F.max("value").alias("max_cpu")
     )

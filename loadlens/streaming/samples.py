@@ -28,7 +28,7 @@ from loadlens.settings import CPU_USER, DEFAULT_CLOCK, SERIES, Clock
 from loadlens.sinks.incremental import Batch, IncrementalTable
 from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import read_table
-from loadlens.storage import materialize, output_folder
+from loadlens.storage import materialize_with, output_folder
 from loadlens.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
 
 _SERIES_SCHEMA = "db string, host string, measurement string"
@@ -80,7 +80,8 @@ def stream_host_report(
         table.merge(cells, lambda rows: merge_summaries(rows, *CELL_KEYS, "agg"), batch)
 
     run_batches(read_stream(spark, data_dir, "points", pace), take, out, pace)
-    return table.read().select(*CELL_KEYS, "point_count", summary_value(F.col("agg")).alias("value"))
+    value = summary_value(F.col("agg")).alias("value")
+    return table.read().select(*CELL_KEYS, "point_count", value)
 
 
 def stream_metric_discovery(
@@ -92,14 +93,16 @@ def stream_metric_discovery(
     """
     out = output_folder(spark, out_dir, "stream_metric_discovery")
     times = "first_ts timestamp, last_ts timestamp, first_received_at timestamp"
-    table = IncrementalTable(spark, f"{out}/names", f"db string, agg string, measurement string, {times}")
+    schema = f"db string, agg string, measurement string, {times}"
+    table = IncrementalTable(spark, f"{out}/names", schema)
     targets = read_table(spark, data_dir, "targets")
     wildcards = wildcard_lines(read_table(spark, data_dir, "metric_lists"))
 
     def take(points: DataFrame, batch: Batch) -> None:
         named = _finite(points).where(F.col("measurement") != "")
-        seen = {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "first_received_at": F.col("received_at")}
-        series = materialize(_sightings(named.withColumns(seen), *SERIES))
+        ts, received_at = F.col("ts"), F.col("received_at")
+        seen = named.withColumns({"first_ts": ts, "last_ts": ts, "first_received_at": received_at})
+        series = _sightings(seen, *SERIES)
         names = _sightings(of_any_target(series, targets), "db", "measurement")
         found = match_measurements(names, wildcards).drop("pattern")
         table.merge(found, lambda rows: _sightings(rows, "db", "agg", "measurement"), batch)
@@ -142,7 +145,8 @@ def stream_host_sessions(
     Sessions are stored by the day they end, so a batch leaves all that ended before it alone.
     """
     out = output_folder(spark, out_dir, "stream_host_sessions")
-    schema = "db string, host string, session_start timestamp, session_end timestamp, point_count bigint"
+    bounds = "session_start timestamp, session_end timestamp"
+    schema = f"db string, host string, {bounds}, point_count bigint"
     last_day = bucket_no(F.col("session_end"), DAY_SECONDS)
     table = IncrementalTable(spark, f"{out}/sessions", schema, last_day)
     join_up = partial(merge_sessions, keys=["db", "host"], gap_seconds=gap_seconds)
@@ -150,15 +154,15 @@ def stream_host_sessions(
     def take(points: DataFrame, batch: Batch) -> None:
         samples = _finite(points).where(F.col("measurement") == measurement).dropna(subset="host")
         # Samples in one cell of the gap's length share a session, however many there are.
-        cells = samples.groupBy("db", "host", bucket_no(F.col("ts"), gap_seconds).alias("cell")).agg(
+        cell = bucket_no(F.col("ts"), gap_seconds).alias("cell")
+        cells = samples.groupBy("db", "host", cell).agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count("*").alias("point_count"),
         )
-        pieces = materialize(cells.drop("cell"))
         reach = bucket_no(shift(F.min("session_start"), -gap_seconds), DAY_SECONDS)
-        first_day = pieces.agg(reach).first()[0]
-        if first_day is not None:
+        pieces, reached = materialize_with(cells.drop("cell"), day=reach)
+        if (first_day := reached["day"]) is not None:
             table.merge(pieces, join_up, batch, [day for day in table.parts if day >= first_day])
 
     run_batches(read_stream(spark, data_dir, "points", pace), take, out, pace)

@@ -1,7 +1,7 @@
 """Pearson correlations between two blocks of curves, as matrix products."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 # The matrices cover this many buckets at a time, which bounds a task's memory.
 _BUCKETS_AT_ONCE = 4096
@@ -10,27 +10,27 @@ _BUCKETS_AT_ONCE = 4096
 _NOISE = 1e-12
 
 
-def link_tile(min_shared: int, min_correlation: float, tile: pd.DataFrame) -> pd.DataFrame:
-    """Each host's ``links`` inside the tile, and the first host that they connect it to.
+def link_tile(min_shared: int, min_correlation: float, tile: pa.Table) -> pa.Table:
+    """Each host's ``links`` inside the tile, and the ``first`` host that they connect it to.
 
     The tile holds the curves of one block, which are compared with each other, or of two
     blocks, which are compared across. No pair leaves the task.
     """
-    tile = tile.sort_values("host", ignore_index=True)
-    shared, correlation = _correlations(tile["buckets"], tile["levels"])
+    tile = tile.sort_by("host")
+    shared, correlation = _correlations(*(tile[name].to_numpy() for name in ("buckets", "levels")))
     block = tile["block"].to_numpy()
     one_block = tile["first_block"][0] == tile["second_block"][0]
     compared = ~np.eye(len(tile), dtype=bool) if one_block else block[:, None] != block[None, :]
     linked = compared & (shared >= min_shared) & (correlation >= min_correlation)
-    first = tile["host"].to_numpy()[_first_reachable(linked)]
-    return tile[["db", "host"]].assign(links=linked.sum(axis=1), first=first)
+    first = tile["host"].take(_first_reachable(linked))
+    return pa.table({"db": tile["db"], "host": tile["host"], "links": linked.sum(1), "first": first})
 
 
-def _correlations(buckets: pd.Series, levels: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def _correlations(buckets: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For all pairs of curves, how many buckets they share and their correlation over those."""
     size = len(buckets)
-    row = np.repeat(np.arange(size), buckets.map(len))
-    axis, column = np.unique(np.concatenate(buckets.to_numpy()), return_inverse=True)
+    row = np.repeat(np.arange(size), [len(curve) for curve in buckets])
+    axis, column = np.unique(np.concatenate(buckets), return_inverse=True)
     value = np.concatenate([curve - np.median(curve) for curve in levels])
     count, total, squares, products = np.zeros((4, size, size))
     for start in range(0, len(axis), _BUCKETS_AT_ONCE):

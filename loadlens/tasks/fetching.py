@@ -1,5 +1,6 @@
 """HTTP requests to time-series servers."""
 
+import socket
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -11,19 +12,19 @@ from urllib.request import urlopen
 import pyarrow as pa
 
 # Takes a URL and returns the answer's body. ``OSError`` means that another try may succeed,
-# ``ValueError`` that none will.
+# ``ValueError`` that the server refuses this request.
 Transport = Callable[[str], str]
 
 _TIMEOUT_SECONDS = 60
 _PAUSES_BEFORE_TRIES = (0, 0.2, 1.0)
 _FAILURES_TO_GIVE_UP = 3
-_ANSWERS_AT_ONCE = 64
+_ANSWERS_AT_ONCE = 256
 
 
 def http_get(url: str) -> str:
     host = urlsplit(url).hostname or ""
     if host.rstrip(".").endswith(".invalid"):
-        raise ValueError(f"{host} is a reserved name that never resolves")
+        raise socket.gaierror(f"{host} is a reserved name that never resolves")
     try:
         with urlopen(url, timeout=_TIMEOUT_SECONDS) as answer:
             return answer.read().decode(errors="replace")
@@ -36,33 +37,43 @@ def http_get(url: str) -> str:
 
 
 def fetch_all(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``body`` of each row's ``url``, or the ``error`` that prevented it.
+    """Replace each row's ``url`` by its ``body``, or the ``error`` that prevented it.
 
     After a few failures in a row the task stops asking that ``endpoint``, so a server that is
     down costs a few timeouts rather than one per request.
     """
     failures: Counter[str] = Counter()
 
-    def fetch(endpoint: str, url: str) -> tuple[str | None, str | None]:
+    def fetch(endpoint: str, url: str | None) -> tuple[str | None, str | None]:
+        if url is None:
+            return None, None
         if failures[endpoint] >= _FAILURES_TO_GIVE_UP:
             return None, "not tried: the server keeps failing"
-        for pause in _PAUSES_BEFORE_TRIES:
-            time.sleep(pause)
-            try:
-                body = transport(url)
-            except ValueError as error:
-                return None, str(error)
-            except OSError as error:
-                problem = str(error)
-            else:
-                failures[endpoint] = 0
-                return body, None
-        failures[endpoint] += 1
-        return None, problem
+        try:
+            body = _with_retries(transport, url)
+        except ValueError as error:
+            return None, str(error)
+        except OSError as error:
+            failures[endpoint] += 1
+            return None, str(error)
+        failures[endpoint] = 0
+        return body, None
 
     for batch in batches:
         for start in range(0, batch.num_rows, _ANSWERS_AT_ONCE):
             some = batch.slice(start, _ANSWERS_AT_ONCE)
             outcomes = map(fetch, some["endpoint"].to_pylist(), some["url"].to_pylist())
             bodies, errors = (pa.array(side, pa.string()) for side in zip(*outcomes, strict=True))
-            yield some.append_column("body", bodies).append_column("error", errors)
+            yield some.drop_columns("url").append_column("body", bodies).append_column("error", errors)
+
+
+def _with_retries(transport: Transport, url: str) -> str:
+    for pause in _PAUSES_BEFORE_TRIES:
+        time.sleep(pause)
+        try:
+            return transport(url)
+        except socket.gaierror:
+            raise
+        except OSError as error:
+            problem = error
+    raise problem

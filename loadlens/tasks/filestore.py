@@ -1,20 +1,27 @@
 """Files under exact names, which Spark's own writers cannot give."""
 
+import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 
+_QUALIFIED = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
+_LONGEST_NAME_BYTES = 255
+_BUFFER_BYTES = 1 << 16
+
 
 class Folder:
     """A folder on shared storage, named by a qualified path such as ``hdfs://name/reports``."""
 
     def __init__(self, qualified: str):
-        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", qualified, re.S).groups()
+        scheme, authority, path = _QUALIFIED.fullmatch(qualified).groups()
         if scheme == "file":
             self._fs, self._root = LocalFileSystem(), path
         else:
@@ -25,36 +32,36 @@ class Folder:
         entries = self._fs.get_file_info(FileSelector(self._root))
         return [entry.base_name for entry in entries if entry.type == FileType.Directory]
 
-    def put(self, relative: str, content: bytes) -> bool:
-        """Make ``relative`` hold ``content``. False if a folder is in the way.
+    def put(self, relative: str, content: Iterable[bytes]) -> bool:
+        """Make ``writable_path(relative)`` hold ``content``. False if a folder is in the way.
 
         The file appears in one step, so a lost or repeated task never leaves half of it.
-        A file that already has this content is left alone.
         """
-        path = f"{self._root}/{relative}"
-        found = self._fs.get_file_info(path)
-        if found.type == FileType.Directory:
+        path = f"{self._root}/{writable_path(relative)}"
+        if self._fs.get_file_info(path).type == FileType.Directory:
             return False
-        if found.type == FileType.File and found.size == len(content):
-            with self._fs.open_input_file(path) as stream:
-                if stream.read() == content:
-                    return True
         parent = posixpath.dirname(path)
         self._fs.create_dir(parent)
         draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        with self._fs.open_output_stream(draft) as stream:
-            stream.write(content)
+        with self._fs.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+            stream.writelines(content)
         self._fs.move(draft, path)
         return True
 
 
-def put_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``content`` to its ``file``; return the ``path`` of those not written."""
+def writable_path(relative: str) -> str:
+    """``relative`` such that it cannot leave its folder and its names fit any file system."""
+    return "/".join(map(_writable_name, relative.replace("\0", "%00").split("/")))
+
+
+def put_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each run of rows with one ``path`` as a file; return the paths not written."""
     folder = Folder(root)
-    for batch in batches:
-        rows = zip(batch["file"], batch["content"], strict=True)
-        blocked = [not folder.put(file.as_py(), content.as_py()) for file, content in rows]
-        yield batch.select(["path", "file"]).filter(pa.array(blocked, pa.bool_()))
+    columns = ([side.to_numpy(zero_copy_only=False) for side in batch.columns] for batch in batches)
+    rows = (row for paths, lines in columns for row in zip(paths, lines, strict=True))
+    for path, run in groupby(rows, itemgetter(0)):
+        if not folder.put(path, (f"{line}\n".encode() for _, line in run if line is not None)):
+            yield pa.record_batch({"path": [path]})
 
 
 def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,3 +70,11 @@ def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for row in batch.to_pylist():
             names = pa.array(Folder(row["location"]).subfolders(), pa.string())
             yield pa.record_batch({"root": pa.repeat(row["root"], len(names)), "dir": names})
+
+
+def _writable_name(name: str) -> str:
+    if name in ("", ".", ".."):
+        return f"%{name}"
+    if len(name.encode()) <= _LONGEST_NAME_BYTES:
+        return name
+    return f"{name[:40]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}~{name[-14:]}"
