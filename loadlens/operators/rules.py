@@ -19,6 +19,10 @@ from loadlens.operators.lookups import for_each
 RULE_OPS = {"sum": row_sum, "avg": row_avg}
 
 
+class UnfitRule(ValueError):
+    """A rule has an unknown op, or an input that is not a column yet."""
+
+
 class Rule(NamedTuple):
     op: str
     name: str
@@ -30,7 +34,7 @@ class Rule(NamedTuple):
 
 
 def apply_rules(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Apply rules to a wide frame. An unknown op or input raises ``ValueError``."""
+    """Apply rules to a wide frame, or raise ``UnfitRule``."""
     # Report columns hold dots and differ by case, so they are handled under plain names.
     slots = {name: f"c{place}" for place, name in enumerate(report.columns)}
     frame = report.toDF(*slots.values())
@@ -42,9 +46,9 @@ def apply_rules(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     for place, rule in enumerate(rules):
         if rule.op not in RULE_OPS:
-            raise ValueError(f"rule {rule.column} has an unknown op")
+            raise UnfitRule(f"unknown op: {rule.op}")
         if missing := [name for name in rule.inputs if name not in slots]:
-            raise ValueError(f"rule {rule.column} lacks its inputs {', '.join(missing)}")
+            raise UnfitRule(f"missing input: {', '.join(missing)}")
         inputs = F.array(*(number(slots[name]) for name in rule.inputs)).cast("array<double>")
         slots[rule.column] = f"r{place}"
         frame = frame.withColumn(slots[rule.column], RULE_OPS[rule.op](inputs))

@@ -31,7 +31,13 @@ def merge_runs(
     """
     files = read_documents(spark, data_dir, "result_files")
     out = output_folder(spark, out_dir, "merge_runs")
-    return _stack(run_reports(files, name), run_folders(files), out, in_root(merged_name(name)))
+    reports = run_reports(files, name)
+    headed = _stack(reports, out, in_root(merged_name(name)))
+    lacking = _without_file(reports, run_folders(files))
+    problems = lacking.unionByName(_misfits(headed), allowMissingColumns=True)
+    write_table(problems, f"{out}/merge_problems")
+    header, cells = F.col("root_header").alias("header"), merging.stacked_cells().alias("cells")
+    return data_lines(headed).select("path", "line_no", "root", header, cells)
 
 
 def merge_runs_by_name(
@@ -44,7 +50,14 @@ def merge_runs_by_name(
     """
     reports = run_reports(read_documents(spark, data_dir, "result_files"), name)
     out = output_folder(spark, out_dir, "merge_runs_by_name")
-    return _align(reports, out, in_root(merged_name(name)))
+    lines = _align(reports, out, in_root(merged_name(name)))
+    return lines.select("*", F.posexplode("columns").alias("place", "column")).select(
+        "path",
+        "line_no",
+        "column.is_attribute",
+        F.col("column.name").alias("column_name"),
+        F.get("cells", F.col("place")).alias("cell"),
+    )
 
 
 def merge_folder(
@@ -58,13 +71,16 @@ def merge_folder(
     """Merge the runs in the real folder ``root`` into ``NAME-merge.csv``, by default in ``root``.
 
     A missing folder raises ``FileNotFoundError``. Only files two folders deep are inputs, so a
-    rerun never reads its own output.
+    rerun never reads its own output. Returns the ``path`` and ``status`` of the runs that lack
+    the file or, unless columns are aligned ``by_name``, whose columns differ from the header.
     """
     reports = run_reports(read_tree(spark, root, name), name)
     out, file = out_dir or root, F.lit(merged_name(name))
+    problems = _without_file(reports, read_subfolders(spark, root))
     if by_name:
-        return _align(reports, out, file)
-    return _stack(reports, read_subfolders(spark, root), out, file)
+        _align(reports, out, file)
+        return problems
+    return problems.unionByName(_misfits(_stack(reports, out, file)), allowMissingColumns=True)
 
 
 def merged_name(name: str) -> str:
@@ -89,33 +105,30 @@ def write_merged(out: str, file: Column, headers: DataFrame, lines: DataFrame) -
     write_text_files(out, heads, body, ["dir", "name", "line_no"])
 
 
-def _stack(reports: DataFrame, folders: DataFrame, out: str, file: Column) -> DataFrame:
+def _stack(reports: DataFrame, out: str, file: Column) -> DataFrame:
+    """Write the reports stacked by position, and return them with their ``root_header``."""
     headers = Lookup.of(merging.root_headers(reports))
     headed = headers.attach(reports, ["root"], "left")
     lines = data_lines(headed).withColumn("cells", merging.stacked_cells())
-    header = F.col("root_header").alias("header")
-    write_merged(out, file, headers.frame.select("root", header), lines)
-
-    runs = folders.where(has_attributes(F.col("dir")))
-    without_file = runs.join(reports, ["root", "dir"], "left_anti").select(
-        path_of(F.col("root"), F.col("dir")).alias("path"), F.lit("no_file").alias("status")
-    )
-    misfits = headed.select("path", *merging.layout_differences()).where(F.col("status") != "same")
-    problems = misfits.unionByName(without_file, allowMissingColumns=True)
-    write_table(problems, f"{out}/merge_problems")
-    return lines.select("path", "line_no", "root", header, "cells")
+    write_merged(out, file, headers.frame.withColumnRenamed("root_header", "header"), lines)
+    return headed
 
 
 def _align(reports: DataFrame, out: str, file: Column) -> DataFrame:
+    """Write the reports aligned by name, and return their lines with ``columns`` and ``cells``."""
     columns = Lookup.of(merging.root_columns(reports))
     placed = merging.with_column_places(reports, columns)
     lines = data_lines(placed).withColumn("cells", merging.aligned_cells())
     write_merged(out, file, columns.frame.withColumn("header", F.col("columns.name")), lines)
-    cells = lines.select("path", "line_no", F.inline(F.arrays_zip("columns", "cells")))
-    return cells.select(
-        "path",
-        "line_no",
-        "columns.is_attribute",
-        F.col("columns.name").alias("column_name"),
-        F.col("cells").alias("cell"),
-    )
+    return lines
+
+
+def _without_file(reports: DataFrame, folders: DataFrame) -> DataFrame:
+    runs = folders.where(has_attributes(F.col("dir")))
+    lacking = runs.join(reports, ["root", "dir"], "left_anti")
+    path = path_of(F.col("root"), F.col("dir"))
+    return lacking.select(path.alias("path"), F.lit("no_file").alias("status"))
+
+
+def _misfits(headed: DataFrame) -> DataFrame:
+    return headed.select("path", *merging.layout_differences()).where(F.col("status") != "same")

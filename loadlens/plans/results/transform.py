@@ -3,19 +3,20 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.arrays import index_of
-from loadlens.functions.names import derived_column, path_of, path_segment
+from loadlens.functions.names import derived_column, path_segment
 from loadlens.functions.numbers import parse_number, row_avg, row_sum
 from loadlens.functions.text import csv_line
 from loadlens.operators import merging
 from loadlens.operators.lookups import Lookup
-from loadlens.operators.rules import Rule, apply_rule_sets, apply_rules, rule_sets
+from loadlens.operators.rules import Rule, UnfitRule, apply_rule_sets, apply_rules, rule_sets
 from loadlens.plans.results.merge import in_root, write_merged
 from loadlens.settings import FILE_BYTES, PARAMETERS, REPORT_FILE, REPORT_LABELS
 from loadlens.sinks.files import write_whole_files
+from loadlens.sinks.reports import write_csv
 from loadlens.sinks.tables import write_table
 from loadlens.sources.config import parse_rules
 from loadlens.sources.files import read_files, read_report, read_tree
@@ -39,7 +40,14 @@ def transform_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     specs = read_table(spark, data_dir, "transform_specs")
     rules = specs.withColumn("new_column", derived_column(F.col("op"), F.col("new_name")))
     out = output_folder(spark, out_dir, "transform_reports")
-    return _transform(reports, rule_sets(rules, "spec_id"), out, path_of("reports", F.col("path")))
+    results = _transform(reports, rule_sets(rules, "spec_id"), f"{out}/reports", F.col("path"))
+    write_table(_refusals(results), f"{out}/refused_rules")
+
+    lines = results.select("path", "spec_dir", "names", F.inline("lines"))
+    cells = lines.select("*", F.posexplode("names").alias("place", "column_name"))
+    value = F.get("values", F.col("place")).alias("value")
+    metrics = cells.where(~F.col("column_name").isin(*REPORT_LABELS))
+    return metrics.select("path", "spec_dir", "line_no", "column_name", value)
 
 
 def transform_files(
@@ -48,41 +56,29 @@ def transform_files(
     """Apply the rule files ``t*.txt`` in ``rules_dir``, by name, to real CSV files.
 
     Each result is written beside its report as ``STEM-RULES_DIR.csv``. With ``out_dir``, that
-    folder takes the place of the deepest one that holds all the reports.
-    """
-    shared = posixpath.commonprefix([Location(spark, report).qualified for report in reports])
-    base = shared.rpartition("/")[0]
-    files = read_files(spark, reports).select("path", "content")
-    relative = F.substr("path", F.lit(len(base) + 2))
-    return _transform(files, _read_rule_set(spark, rules_dir), out_dir or f"{base}/", relative)
-
-
-def is_large_report(spark: SparkSession, report: str) -> bool:
-    """Whether a report is a folder of parts, or a file too large to be held as one row."""
-    location = Location(spark, report)
-    return location.exists() and (location.is_folder() or location.size() > FILE_BYTES.of(spark))
-
-
-def transform_large_report(
-    spark: SparkSession, report: str, rules_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Like ``transform_files`` for one report of any size, which all tasks work on.
+    folder takes the place of the deepest one that holds all the reports. A large report, or a
+    folder of parts, is worked on by all tasks and gives a folder of parts.
 
-    ``STEM-RULES_DIR.csv`` is a folder of parts. Rules that do not fit raise ``ValueError``.
+    Returns the ``path``, ``spec_dir`` and ``reason`` of the reports that the rules do not fit.
     """
-    spec_dir, steps = _read_rule_set(spark, rules_dir).first()
-    rules = [Rule(op, (column or "").partition(".")[2], inputs) for op, column, inputs in steps]
-    derived = apply_rules(read_report(spark, report), rules)
-    folder, name = posixpath.split(Location(spark, report).qualified)
-    derived.write.csv(
-        f"{out_dir or folder}/{posixpath.splitext(name)[0]}-{spec_dir}.csv",
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    return derived
+    rule_set = _read_rule_set(spark, rules_dir)
+    paths = [Location(spark, report).qualified for report in reports]
+    base = posixpath.commonprefix(paths).rpartition("/")[0] + "/"
+    large = [path for path in paths if _is_large(spark, path)]
+    out, refused = out_dir or base, []
+    for path in large:
+        spec_dir, steps = rule_set.first()
+        stem = posixpath.splitext(path.removeprefix(base))[0]
+        try:
+            write_csv(apply_rules(read_report(spark, path), _rules(steps)), f"{out}/{stem}-{spec_dir}.csv")
+        except UnfitRule as error:
+            refused.append((path, spec_dir, str(error)))
+    refusals = spark.createDataFrame(refused, "path string, spec_dir string, reason string")
+    if small := [path for path in paths if path not in large]:
+        relative = F.substr("path", F.lit(len(base) + 1))
+        results = _transform(read_files(spark, small), rule_set, out, relative)
+        refusals = refusals.union(_refusals(results))
+    return refusals
 
 
 def transform_and_merge(
@@ -137,24 +133,30 @@ def _read_rule_set(spark: SparkSession, rules_dir: str) -> DataFrame:
     rules = parse_rules(found.withColumn("spec_dir", F.substring_index("path", "/", 1)))
     if rules.isEmpty():
         raise FileNotFoundError(f"no rule files t*.txt in {rules_dir}")
-    return rule_sets(rules, "path")
+    return materialize(rule_sets(rules, "path"))
+
+
+def _rules(steps: Sequence[Row]) -> list[Rule]:
+    return [Rule(op, (column or "").partition(".")[2], inputs) for op, column, inputs in steps]
+
+
+def _is_large(spark: SparkSession, report: str) -> bool:
+    location = Location(spark, report)
+    return location.exists() and (location.is_folder() or location.size() > FILE_BYTES.of(spark))
 
 
 def _transform(files: DataFrame, sets: DataFrame, out: str, relative: Column) -> DataFrame:
     """Each result stays in the row of its file from parsing to writing, so nothing is shuffled."""
     parsed = with_header(files).select("path", "header", parsed_lines().alias("lines"))
     results = materialize(apply_rule_sets(parsed, sets))
-    reasons = results.select("path", "spec_dir", F.col("refusal").alias("reason"))
-    write_table(reasons.dropna(subset="reason"), f"{out}/refused_rules")
-
     fitting = results.where(F.isnull("refusal"))
     stem = F.regexp_replace(relative, r"\.[^./]*\z", "")
     file = F.concat(stem, F.lit("-"), path_segment(F.col("spec_dir")), F.lit(".csv"))
     text = F.concat_ws("\n", csv_line(F.col("names")), "lines.text")
     write_whole_files(out, fitting.select(file.alias("path"), text.alias("line")))
+    return results
 
-    lines = fitting.select("path", "spec_dir", "names", F.inline("lines"))
-    cells = lines.select("*", F.posexplode("names").alias("place", "column_name"))
-    value = F.get("values", F.col("place")).alias("value")
-    metrics = cells.where(~F.col("column_name").isin(*REPORT_LABELS))
-    return metrics.select("path", "spec_dir", "line_no", "column_name", value)
+
+def _refusals(results: DataFrame) -> DataFrame:
+    refused = results.dropna(subset="refusal")
+    return refused.select("path", "spec_dir", F.col("refusal").alias("reason"))
