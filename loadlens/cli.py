@@ -117,7 +117,8 @@ def _keywords(job: Job) -> list[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     """Offer a keyword parameter as an option if text can give it, and a dataclass's fields."""
-    flag, common = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
+    flag = f"--{name.replace('_', '-')}"
+    common = {"default": default, "help": "default: %(default)s"}
     item = next(iter(get_args(kind)), kind)
     if is_dataclass(kind):
         for field in fields(kind):

@@ -91,6 +91,12 @@ def bucket_start(ts: Column, seconds: int = BUCKET_SECONDS) -> Column:
     return F.timestamp_seconds(bucket_no(ts, seconds) * seconds)
 
 
+def to_half_second(ts: Column) -> Column:
+    """One instant for all that compare alike with whole seconds: a second, or half past it."""
+    second = F.timestamp_seconds(F.unix_seconds(ts))
+    return F.when(ts == second, ts).otherwise(F.timestamp_micros(F.unix_micros(second) + 500_000))
+
+
 def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(bucket_no(ts, DAY_SECONDS).cast("int"))
 

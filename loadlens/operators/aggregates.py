@@ -6,10 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.operators.lookups import keep_listed
-from loadlens.operators.matching import per_target, selected_hosts
+from loadlens.operators.lookups import Lookup, keep_listed
+from loadlens.operators.matching import once_per_pattern, per_target, selected_hosts
 from loadlens.operators.quantiles import histogram, median_ranks, quantile
-from loadlens.operators.summaries import SUMMARY_AGGS, merge_summaries, summarize, summary_figures
+from loadlens.operators.summaries import SUMMARY_AGGS, merge_summaries, summary_figures
+from loadlens.operators.windows import WindowIndex
 from loadlens.settings import SERIES
 
 FURTHER_AGGS = ("min", "count", "median", "stddev", "spread", "first", "last", "mode")
@@ -42,45 +43,39 @@ def figure_names(frame: DataFrame) -> list[str]:
 
 
 def target_figures(
-    windowed: DataFrame,
+    samples: DataFrame,
     targets: DataFrame,
+    windows: WindowIndex,
     metrics: DataFrame,
-    window_keys: Sequence[str],
-    *,
-    target_keys: Sequence[str] = ("target_id",),
     aggs: Sequence[str] = SUMMARY_AGGS,
 ) -> DataFrame:
-    """The figures that ``metrics`` ask for, per target, window and measurement with samples.
-
-    ``windowed`` holds the samples with their ``window_keys``.
-    """
+    """The figures that ``metrics`` ask for, per target, window and measurement with samples."""
+    keys = ["target_id", windows.identity, "measurement"]
 
     def listed(names: Sequence[str]) -> DataFrame:
-        return keep_listed(windowed, metrics.where(F.col("agg").isin(*names)))
+        return keep_listed(samples, metrics.where(F.col("agg").isin(*names)))
 
-    if set(aggs) <= set(SUMMARY_AGGS):
-        summaries = target_summaries(listed(aggs), targets, window_keys, target_keys)
-        named = (figure.alias(name) for name, figure in summary_figures().items())
-        return summaries.select(*target_keys, *window_keys, "measurement", *named)
+    def from_samples(some_targets: DataFrame) -> DataFrame:
+        hosts = Lookup.of(selected_hosts(windows.near(listed(aggs)), some_targets))
 
-    hosts = selected_hosts(listed(aggs), targets, target_keys)
-    keys = [*target_keys, *window_keys, "measurement"]
-    return figures(lambda names: hosts.attach(listed(names), ["db", "host"]), keys, aggs)
+        def matched(names: Sequence[str]) -> DataFrame:
+            return hosts.attach(windows.inside(listed(names)), ["db", "host"])
 
+        return figures(matched, keys, aggs)
 
-def target_summaries(
-    windowed: DataFrame,
-    targets: DataFrame,
-    window_keys: Sequence[str],
-    target_keys: Sequence[str] = ("target_id",),
-) -> DataFrame:
-    """Summarise samples, which already carry ``window_keys``, per target and measurement.
+    if not set(aggs) <= set(SUMMARY_AGGS):
+        return once_per_pattern(targets, from_samples)
+    return target_summaries(listed(aggs), targets, windows).select(*keys, *summary_figures(aggs))
+
+
+def target_summaries(samples: DataFrame, targets: DataFrame, windows: WindowIndex) -> DataFrame:
+    """Summarise the samples per target, window and measurement.
 
     The samples are read once and reduced to a row per series and window before anything is
     shuffled. Targets, which grow with the fleet, meet only those rows.
     """
-    matched = per_target(summarize(windowed, *SERIES, *window_keys), targets, target_keys)
-    return merge_summaries(matched, *target_keys, *window_keys, "measurement")
+    matched = per_target(windows.summaries(samples, *SERIES, windows.identity), targets)
+    return merge_summaries(matched, "target_id", windows.identity, "measurement")
 
 
 def _moments(samples: DataFrame, keys: Sequence[str]) -> DataFrame:

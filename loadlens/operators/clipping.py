@@ -26,7 +26,9 @@ def clipped_means(
     return by_group_size(values, keys, partial(_in_row, **terms), partial(_by_passes, **terms))
 
 
-def _in_row(values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int) -> DataFrame:
+def _in_row(
+    values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int
+) -> DataFrame:
     """One shuffle gathers each small group into an array, and all passes run on that."""
 
     def survivors(kept: Column, mean: Column) -> Column:

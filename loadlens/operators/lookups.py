@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -60,6 +60,11 @@ class Lookup:
         return _in_one_lane(rows, lanes), _in_every_lane(self.frame, lanes), [*keys, "_lane"]
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which literals can be selected."""
+    return spark.range(0, 1, 1, 1).drop("id")
+
+
 def repeater(settings: DataFrame) -> Step:
     """A step that repeats every row for each line of a settings table that applies to all rows.
 

@@ -1,12 +1,12 @@
 """Resolve host and measurement patterns once per distinct name, never once per sample."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.patterns import anywhere_regex, is_plain, literal_stem, whole_regex
 from loadlens.operators.lookups import Lookup, for_each
+from loadlens.operators.skew import Step
+from loadlens.settings import FAN_OUT
 from loadlens.storage import materialize
 
 _STEM_LENGTHS = (16, 8, 4)
@@ -35,19 +35,34 @@ def match_hosts(seen: DataFrame, targets: DataFrame) -> DataFrame:
     return candidates.where(F.rlike(host, F.col("_regex"))).select(*targets.columns, "host")
 
 
-def selected_hosts(
-    seen: DataFrame, targets: DataFrame, target_keys: Sequence[str] = ("target_id",)
-) -> Lookup:
-    """The targets of each ``db`` and ``host`` in ``seen``, to be attached to raw samples."""
-    return Lookup.of(_selections(seen, targets, target_keys))
+def selected_hosts(seen: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``db`` and ``host`` in ``seen`` with every ``target_id`` that selects it."""
+    return match_hosts(seen, targets.select("target_id", "db", "host_pattern")).drop("host_pattern")
 
 
-def per_target(
-    reduced: DataFrame, targets: DataFrame, target_keys: Sequence[str] = ("target_id",)
-) -> DataFrame:
+def per_target(reduced: DataFrame, targets: DataFrame) -> DataFrame:
     """Every row once per target that selects its host, for rows already aggregated by host."""
     stored = materialize(reduced)
-    return stored.join(_selections(stored, targets, target_keys), ["db", "host"])
+    return stored.join(selected_hosts(stored, targets), ["db", "host"])
+
+
+def once_per_pattern(targets: DataFrame, compute: Step) -> DataFrame:
+    """``compute(targets)``, which gives rows per ``target_id``.
+
+    A line that is repeated very often is computed once, and the result's rows are copied
+    instead of the samples behind them.
+    """
+    line, target_id = ["db", "host_pattern"], F.col("target_id")
+    count, lowest = F.count("*").alias("_copies"), F.min(target_id).alias("_first")
+    repeats = targets.groupBy(*line).agg(count, lowest)
+    crowds = Lookup.of(repeats.where(F.col("_copies") > FAN_OUT.of(targets.sparkSession)))
+    if crowds.is_empty:
+        return compute(targets)
+    led, first = crowds.attach(targets, line, "left"), F.coalesce("_first", target_id)
+    result = materialize(compute(led.where(target_id == first).select(*targets.columns)))
+    copies = Lookup.of(led.select(first.alias("target_id"), target_id.alias("_copy")))
+    copied = copies.attach(result, ["target_id"]).withColumn("target_id", F.col("_copy"))
+    return copied.select(*result.columns)
 
 
 def match_measurements(seen: DataFrame, lines: DataFrame) -> DataFrame:
@@ -60,11 +75,6 @@ def match_measurements(seen: DataFrame, lines: DataFrame) -> DataFrame:
     return tried.where(F.rlike(F.col("measurement"), F.col("_regex"))).drop("_regex")
 
 
-def _selections(seen: DataFrame, targets: DataFrame, target_keys: Sequence[str]) -> DataFrame:
-    patterns = targets.select(*dict.fromkeys([*target_keys, "db", "host_pattern"]))
-    return match_hosts(seen, patterns).select(*dict.fromkeys([*target_keys, "db", "host"]))
-
-
 def _host_keys(host: Column) -> Column:
     stems = [_stem_key(host, length) for length in _STEM_LENGTHS]
     return F.array(_name_key(host), _lane_key(F.pmod(F.hash(host), F.lit(_LANES))), *stems)

@@ -56,25 +56,26 @@ def along(
     keys: Sequence[str],
     order: Sequence[str],
     *passes: Mapping[str, Running],
-    merge: Sequence[Column] = (),
+    merge: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add running figures to every group of non-null ``keys``. A pass may use the earlier ones.
 
     ``order`` must be unique in a group, unless the aggregates ``merge`` make one row of ties.
     """
 
-    def merged(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys, *order).agg(*merge) if merge else part
-
     def whole(part: DataFrame) -> DataFrame:
-        part, in_order = merged(part.repartition(*keys)), Window.partitionBy(*keys).orderBy(*order)
+        if merge:
+            part = _merge_sorted_ties(part.repartition(*keys), [*keys, *order], merge)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
         for figures in passes:
             part = part.withColumns({name: it.within(in_order) for name, it in figures.items()})
         return part
 
     def sliced(part: DataFrame) -> DataFrame:
+        if merge:
+            part = part.groupBy(*keys, *order).agg(*(merge[name].alias(name) for name in merge))
         slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-        ranged = merged(part).repartitionByRange(slices, *keys, *order)
+        ranged = part.repartitionByRange(slices, *keys, *order)
         # The ranges come from a sample, so they are stored to be the same for every reader.
         part = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         for figures in passes:
@@ -104,6 +105,15 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
+def _merge_sorted_ties(rows: DataFrame, keys: list[str], merge: Mapping[str, Column]) -> DataFrame:
+    """``groupBy(keys).agg(merge)`` by the sort that follows anyway, instead of a hash table."""
+    ties = Window.partitionBy(*keys).orderBy(keys[-1])
+    all_ties = ties.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = (aggregate.over(all_ties).alias(name) for name, aggregate in merge.items())
+    is_first = F.lag(keys[-1]).over(ties).isNull().alias("_first")
+    return rows.select(*keys, *merged, is_first).where("_first").drop("_first")
+
+
 def _across_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], figures: Mapping[str, Running]
 ) -> DataFrame:
@@ -117,7 +127,8 @@ def _across_slices(
         name: figure.join(figure.within(in_slice), F.col("_before")[name])
         for name, figure in figures.items()
     }
-    joined = sliced.join(before.hint("shuffle_hash"), [*keys, _SLICE])
+    dealt = sliced.repartition(shuffle_tasks(sliced.sparkSession), *keys, _SLICE)
+    joined = dealt.join(before.hint("shuffle_hash"), [*keys, _SLICE])
     return joined.withColumns(results).drop("_before")
 
 

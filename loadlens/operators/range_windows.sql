@@ -6,7 +6,8 @@ WITH converted AS (
             FOR t IN [start_local, end_local]] AS bounds
     FROM time_ranges
 ), trimmed AS (
-    SELECT range_id, bounds[1] + INTERVAL 60 SECOND AS opens, bounds[2] - INTERVAL 60 SECOND AS closes
+    SELECT range_id, bounds[1] + INTERVAL 60 SECOND AS opens,
+           bounds[2] - INTERVAL 60 SECOND AS closes
     FROM converted
 )
 SELECT range_id, timezone('UTC', opens) AS start_utc, timezone('UTC', closes) AS end_utc,

@@ -123,7 +123,8 @@ def _transformed(line: Column, steps: Column, kept: Column) -> Column:
 
 def _refusal(header: Column, rules: Column) -> Column:
     def lacking(rule: Column, place: Column) -> Column:
-        return F.array_except(rule["inputs"], F.concat(header, F.slice(rules["new_column"], 1, place)))
+        so_far = F.concat(header, F.slice(rules["new_column"], 1, place))
+        return F.array_except(rule["inputs"], so_far)
 
     def listing(label: str, names: Column) -> Column:
         return F.when(F.size(names) > 0, F.concat(F.lit(label), F.array_join(names, ", ", "null")))

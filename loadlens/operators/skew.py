@@ -1,7 +1,7 @@
 """Finding the few groups that hold too many rows for one task.
 
-A group is hot if it has more than a task's fair share of all rows. There can be no more such
-groups than tasks, so they are listed on the driver and picked out by a filter, without a join.
+A group is hot if it has more than half of a task's fair share of all rows. There are fewer than
+two such groups per task, so they are listed and then picked out by a filter, without a join.
 """
 
 import math
@@ -16,16 +16,16 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def oversized(rows: DataFrame, key: Column, floor: int, cap: float = math.inf) -> list:
-    """The values of a non-null ``key`` with more rows than a task's share, the largest first.
+    """The hot values of a non-null ``key``, the largest group first.
 
-    The share counts as at least ``floor`` and at most ``cap``. The list has at most one value
-    per task; only a ``cap`` can fill it, and then there may be more such values.
+    A group of up to ``floor`` rows is never hot, and one of more than ``cap`` always. Only a
+    ``cap`` can fill the list to two values per task, and then there may be more.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
+    room = _most_hot(rows)
     sizes = rows.select(key.alias("key")).rollup("key").count()
     candidates = sizes.where(F.col("count") > min(floor, cap)).orderBy(F.desc("count"), "key")
-    largest = dict(candidates.take(tasks + 1))
-    share = min(largest.pop(None, 0) / tasks, cap)
+    largest = dict(candidates.take(room + 1))
+    share = min(largest.pop(None, 0) / room, cap)
     return [value for value, count in largest.items() if count > share]
 
 
@@ -42,7 +42,7 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     large = oversized(rows, group, HOT_ROWS.of(spark), GROUP_ROWS.of(spark))
     if not large:
         return rows, None
-    is_large = group.isin(large) if len(large) < shuffle_tasks(spark) else F.lit(True)
+    is_large = group.isin(large) if len(large) < _most_hot(rows) else F.lit(True)
     return rows.where(~is_large), rows.where(is_large)
 
 
@@ -50,3 +50,7 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Step, spread: Ste
     """One result, by the quick method ``whole`` for small groups and by ``spread`` for the rest."""
     small, large = split_by_size(rows, keys)
     return whole(small) if large is None else whole(small).unionByName(spread(large))
+
+
+def _most_hot(rows: DataFrame) -> int:
+    return 2 * shuffle_tasks(rows.sparkSession)

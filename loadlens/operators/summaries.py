@@ -1,5 +1,7 @@
 """Count, sum and maximum: a summary that merges across hosts, buckets and batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +39,21 @@ def series_buckets(samples: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFra
     return summarize(samples.where(F.col("host").isNotNull()), *SERIES, bucket)
 
 
+def mean_value() -> Column:
+    return F.col("sum_value") / F.col("point_count")
+
+
 def summary_columns() -> list[Column]:
     """A summary as people read it, with its mean."""
     count, total, peak = map(F.col, SUMMARY)
-    return [count, total, (total / count).alias("mean_value"), peak]
+    return [count, total, mean_value().alias("mean_value"), peak]
 
 
-def summary_figures() -> dict[str, Column]:
-    count, total, peak = map(F.col, SUMMARY)
-    return {"mean": total / count, "sum": total, "max": peak}
+def summary_figures(aggs: Sequence[str]) -> list[Column]:
+    """A column named after each of ``aggs``."""
+    return [summary_value(F.lit(name)).alias(name) for name in aggs]
 
 
 def summary_value(agg: Column) -> Column:
     """The figure that ``agg`` names; null for a missing summary."""
-    return chosen(agg, summary_figures())
+    return chosen(agg, {"mean": mean_value(), "sum": F.col("sum_value"), "max": F.col("max_value")})

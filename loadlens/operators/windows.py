@@ -2,15 +2,16 @@
 
 import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.times import bucket_no, local_text, shift, to_utc
+from loadlens.functions.times import bucket_no, local_text, shift, to_half_second, to_utc
 from loadlens.operators.lookups import Lookup, row_bytes
-from loadlens.settings import Clock
+from loadlens.operators.summaries import merge_summaries, summarize
+from loadlens.settings import FAN_OUT, Clock
 from loadlens.storage import materialize_with
 
 # A window is filed under the finest slots of which it needs at most this many.
@@ -58,13 +59,14 @@ class WindowIndex:
     """Windows from ``start_utc`` to ``end_utc``, ends included, ready to be joined to samples.
 
     Each window is filed under the time slots that it touches. That turns the range join into
-    an equi-join on ``keys`` and slot, and spreads a busy key over its slots. Slots come in
-    several widths, so a window of years costs no more entries than one of hours.
+    an equi-join, and spreads a busy db over its slots. Slots come in several widths, so a window
+    of years costs no more entries than one of hours.
 
-    ``windows`` is the given frame, computed once, with its inverted windows too.
+    ``identity`` names the column that tells windows apart. If they have a ``db``, each holds
+    samples of its own db only. ``windows`` is the given frame, inverted ones too, computed once.
     """
 
-    def __init__(self, windows: DataFrame, keys: Sequence[str] = ()):
+    def __init__(self, windows: DataFrame, identity: str):
         start, end, width = F.col("start_utc"), F.col("end_utc"), F.col("_width")
         first, last, unit = bucket_no(start, width), bucket_no(end, width), width * _SLOTS_PER_SPAN
         span = F.array(bucket_no(start, unit) * unit, (bucket_no(end, unit) + 1) * unit)
@@ -73,13 +75,18 @@ class WindowIndex:
             size=F.sum((last - first + 1) * row_bytes(windows)),
             widths=F.collect_set(width),
             spans=F.collect_set(F.when(width.isNotNull(), span)),
+            count=F.count(width),
+            on_seconds=F.bool_and(_on_second(start) & _on_second(end)),
         )
         slots = sized.withColumn("_slot", F.explode(F.sequence(first, last)))
+        self.identity = identity
         self.windows = sized.drop("_width")
         self._slots = Lookup(slots, measured["size"])
         self._widths = sorted(measured["widths"]) or [_SLOT_SECONDS[0]]
         self._spans = _covering_spans(measured["spans"])
-        self._on = [*keys, "_width", "_slot"]
+        self._on = [name for name in ("db", "_width", "_slot") if name in slots.columns]
+        self._fan_out = FAN_OUT.of(windows.sparkSession)
+        self._may_reduce = measured["count"] > self._fan_out and measured["on_seconds"]
 
     def near(self, samples: DataFrame) -> DataFrame:
         """A superset of the samples in any window, by literal bounds that reach the scan."""
@@ -96,6 +103,18 @@ class WindowIndex:
         matched = self._slots.attach(_slotted(self.near(samples), width), self._on)
         return matched.where(_holds_sample()).drop("_width", "_slot")
 
+    def summaries(self, samples: DataFrame, *keys: str | Column) -> DataFrame:
+        """Summarise ``inside(samples)`` by keys that compare ``ts`` with whole seconds at most.
+
+        Where many windows overlap, each series is first reduced to two rows per second. The work
+        is then bounded by the windows' lengths, however densely a host samples.
+        """
+        if not self._is_crowded:
+            return summarize(self.inside(samples), *keys)
+        series = samples.drop("ts", "value", "received_at").columns
+        seconds = summarize(self.near(samples), *series, to_half_second(F.col("ts")).alias("ts"))
+        return merge_summaries(self.inside(seconds), *keys)
+
     def outside(self, samples: DataFrame) -> DataFrame:
         """The samples that no window holds."""
         for width in self._widths:
@@ -103,6 +122,17 @@ class WindowIndex:
             samples = self._slots.exclude(slotted, self._on, _holds_sample())
         return samples.drop("_width", "_slot")
 
+    @cached_property
+    def _is_crowded(self) -> bool:
+        if not self._may_reduce:
+            return False
+        depths = self._slots.frame.groupBy(*self._on).count()
+        return not depths.where(F.col("count") > self._fan_out).isEmpty()
+
+
+def _on_second(ts: Column) -> Column:
+    return F.unix_micros(ts) % 1_000_000 == 0
+
 
 def _holds_sample() -> Column:
     return F.col("ts").between(F.col("start_utc"), F.col("end_utc"))

@@ -3,24 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.names import path_of
-from loadlens.functions.patterns import is_wildcard
-from loadlens.operators.discovery import live_measurements, now_or, wildcard_lines
-from loadlens.operators.lookups import Lookup
-from loadlens.operators.matching import match_measurements
-from loadlens.operators.ordered import numbered_overall
-from loadlens.operators.summaries import SUMMARY_AGGS
+from loadlens.operators import discovery
+from loadlens.operators.aggregates import KNOWN_AGGS
+from loadlens.operators.lookups import one_row
 from loadlens.operators.windows import WindowIndex
 from loadlens.plans.charts.images import publish_images
 from loadlens.plans.inputs import ReportInputs
 from loadlens.plans.reports.desks import rejected_lines
 from loadlens.plans.reports.hosts import publish_report
-from loadlens.settings import DEFAULT_CLOCK, Clock
-from loadlens.sinks.files import write_text_files
+from loadlens.session import side_by_side
+from loadlens.settings import DEFAULT_CLOCK, HOSTS_FILE, Clock
+from loadlens.sinks.lists import write_metric_lists
 from loadlens.sinks.tables import write_table
 from loadlens.sources import config
 from loadlens.sources.files import read_files
@@ -35,18 +33,19 @@ def report_desk(
     time_files: Sequence[str],
     out_dir: str = ".",
     *,
-    hosts_file: str = config.HOSTS_FILE,
+    hosts_file: str = HOSTS_FILE,
     discover: bool = True,
     as_of: datetime | None = None,
     images: bool = True,
     clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Report on the points in ``data_dir`` by real settings files, and return the cells.
+    """Report on the points in ``data_dir`` by real settings files, and draw the charts.
 
     Rows and columns follow the order of the files and their lines, and a list may be named
     after any known aggregate. With ``discover``, wildcards are first replaced by what is live
     at ``as_of``, and the lists are written to ``expanded_lists``. Writes
     ``query_results/all_hosts_output.csv``, the ``images`` beside it, and ``rejected_lines``.
+    Returns the report's cells.
     """
     targets = materialize(config.parse_targets(read_files(spark, [hosts_file])))
     ranges = materialize(config.parse_time_ranges(read_files(spark, time_files), clock))
@@ -54,20 +53,22 @@ def report_desk(
     write_table(rejected_lines(targets, ranges, metrics), f"{out_dir}/rejected_lines")
 
     ok, alias = F.col("status") == config.OK, F.col("host_alias").alias("alias")
+    windows = ranges.where(ok).select(_line_id("range_id"), "start_utc", "end_utc")
     inputs = ReportInputs(
         read_samples(spark, data_dir),
         targets.where(ok).select(_line_id("target_id"), "db", "host_pattern", alias),
-        WindowIndex(ranges.where(ok).select(_line_id("range_id"), "start_utc", "end_utc")),
+        WindowIndex(windows, "range_id"),
         metrics.where("known_agg").select(_line_id("metric_id"), "agg", "measurement"),
         clock,
     )
-    aggs = inputs.metric_lists.agg(F.collect_set("agg")).first()[0] or SUMMARY_AGGS
+    aggs = discovery.listed_aggs(inputs.metric_lists, KNOWN_AGGS)
+    if not aggs:
+        raise ValueError("no metrics: name each list after an aggregate, like max_metric_list.txt")
     if discover:
-        inputs = replace(inputs, metric_lists=_publish_expanded(inputs, as_of, out_dir))
-    cells = publish_report(inputs, out_dir, aggs)
-    if images:
-        publish_images(inputs, out_dir, aggs)
-    return cells
+        expanded = _publish_expanded(inputs, as_of, out_dir)
+        inputs = replace(inputs, metric_lists=discovery.as_metric_lines(expanded, aggs))
+    steps = [publish_report, publish_images] if images else [publish_report]
+    return side_by_side(spark, *(partial(step, inputs, out_dir, aggs) for step in steps))[0]
 
 
 def _line_id(name: str) -> Column:
@@ -75,24 +76,10 @@ def _line_id(name: str) -> Column:
 
 
 def _publish_expanded(inputs: ReportInputs, as_of: datetime | None, out: str) -> DataFrame:
-    """The lists with their literal lines, then the names that are live on any of the targets."""
-    lists = inputs.metric_lists
-    live = live_measurements(inputs.samples, inputs.targets, now_or(as_of))
-    found = match_measurements(live.select("measurement").distinct(), wildcard_lines(lists))
-    names = (
-        lists.where(~is_wildcard(F.col("measurement")))
-        .unionByName(found.drop("pattern"), allowMissingColumns=True)
-        .groupBy("agg", "measurement")
-        .agg(F.min("metric_id").alias("line_id"), F.min("metric_id").isNull().alias("discovered"))
-    )
-    openings = lists.groupBy("agg").agg(F.min("metric_id").alias("list_id"))
-    order = ["list_id", "discovered", "line_id", "measurement"]
-    placed = numbered_overall(Lookup.of(openings).attach(names, ["agg"]), order, "metric_id")
-    expanded = materialize(placed.select("metric_id", "agg", "measurement"))
-
-    name = F.concat("agg", F.lit(config.METRIC_LIST_ENDING))
-    path = path_of("expanded_lists", name).alias("path")
-    files = openings.select(path, F.lit(None).cast("string").alias("line"))
-    lines = expanded.select(path, F.col("measurement").alias("line"), "metric_id")
-    write_text_files(out, files, lines, ["metric_id"])
+    """A desk has one report, so all its dbs count as one and share their live names."""
+    lists, any_db = inputs.metric_lists, F.lit("")
+    dbs = one_row(lists.sparkSession).select(any_db.alias("db"))
+    live = discovery.live_measurements(inputs.samples, inputs.targets, as_of)
+    expanded = materialize(discovery.expand_lists(lists, dbs, live.withColumn("db", any_db)))
+    write_metric_lists(out, F.lit("expanded_lists"), dbs, lists, expanded)
     return expanded

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.numbers import is_finite
+from loadlens.functions.numbers import finite_or_null
 from loadlens.functions.patterns import whole_regex
 from loadlens.functions.text import no_strings, trim_blanks
 from loadlens.functions.times import seconds_between, utc_day
@@ -113,7 +113,7 @@ def target_liveness_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 def series_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every series with its size, extent and longest silence. Writes ``catalog``."""
     points = read_table(spark, data_dir, "points").dropna(subset="host")
-    counts = [F.count("*").alias("rows"), F.count_if(is_finite(F.col("value"))).alias("finite")]
+    counts = {"rows": F.count("*"), "finite": F.count(finite_or_null(F.col("value")))}
     steps = along(points, SERIES, ["ts"], {"ts_before": previous("ts", "ts")}, merge=counts)
     catalog = steps.groupBy(*SERIES).agg(
         F.sum("rows").alias("row_count"),
@@ -151,4 +151,4 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read_table(spark, data_dir, "points").dropna(subset="host")
     counted = (F.count("*").alias("point_count"), F.max("ts").alias("last_ts"))
-    return materialize(points.groupBy("db", "host").agg(*counted))
+    return points.groupBy("db", "host").agg(*counted)

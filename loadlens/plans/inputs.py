@@ -27,19 +27,15 @@ class ReportInputs:
         return cls(
             read_samples(spark, data_dir),
             read_table(spark, data_dir, "targets"),
-            WindowIndex(read_windows(spark, data_dir, clock)),
+            read_ranges(spark, data_dir, clock),
             read_table(spark, data_dir, "metric_lists"),
             clock,
         )
 
-    def windowed(self) -> DataFrame:
-        """Every sample once per time range that holds it."""
-        return self.ranges.inside(self.samples)
 
-
-def read_windows(spark: SparkSession, data_dir: str, clock: Clock) -> DataFrame:
+def read_ranges(spark: SparkSession, data_dir: str, clock: Clock) -> WindowIndex:
     """Every time range as ``range_id`` and its trimmed ``start_utc`` and ``end_utc``."""
-    return range_windows(read_table(spark, data_dir, "time_ranges"), clock)
+    return WindowIndex(range_windows(read_table(spark, data_dir, "time_ranges"), clock), "range_id")
 
 
 def read_listed(spark: SparkSession, data_dir: str, agg: str) -> DataFrame:
@@ -68,4 +64,4 @@ def read_measured_runs(spark: SparkSession, data_dir: str, clock: Clock, *extra:
 
 def run_windows(runs: DataFrame, clock: Clock) -> WindowIndex:
     """The runs' trimmed periods, each of which holds samples of its own db only."""
-    return WindowIndex(trimmed(runs, clock), ["db"])
+    return WindowIndex(trimmed(runs, clock), "run_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.names import folder_attributes
 from loadlens.operators.runs import base_name
+from loadlens.operators.summaries import mean_value
 from loadlens.plans.inputs import read_measured_runs, run_windows
 from loadlens.settings import CPU_USER, DEFAULT_CLOCK, PARAMETERS, Clock
 from loadlens.sources.tables import read_samples
@@ -30,10 +31,9 @@ def learn_cpu_from_workload(
     model, a ridge regression, is saved as ``cpu_model`` for ``predict_cpu``.
     """
     windows = run_windows(read_measured_runs(spark, data_dir, clock, "workload"), clock)
-    samples = windows.inside(read_samples(spark, data_dir, CPU_USER))
     runs = materialize(
-        samples.groupBy("run_id", "workload")
-        .agg(F.avg("value").alias("actual_cpu"))
+        windows.summaries(read_samples(spark, data_dir, CPU_USER), "run_id", "workload")
+        .withColumn("actual_cpu", mean_value())
         .withColumn("held_out", F.col("run_id") % _HELD_OUT_EVERY == 0)
     )
     training = runs.where(~F.col("held_out"))

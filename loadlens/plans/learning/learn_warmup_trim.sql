@@ -1,6 +1,7 @@
 -- uses: measured_runs, samples
 WITH levels AS (
-    SELECT run_id, (epoch_us(ts) - epoch_us(start_utc)) // 10000000 * 10 AS elapsed, avg(value) AS level
+    SELECT run_id, (epoch_us(ts) - epoch_us(start_utc)) // 10000000 * 10 AS elapsed,
+           avg(value) AS level
     FROM measured_runs JOIN samples USING (db)
     WHERE measurement = 'netdata.node.cpu.usr' AND ts BETWEEN start_utc AND end_utc
     GROUP BY ALL

@@ -71,7 +71,8 @@ def assign_groups(profiles: DataFrame, out_dir: str) -> DataFrame:
 def _best_start(features: DataFrame, groups: int, good_cost: float) -> KMeansModel:
     fits = []
     for seed in range(_MOST_STARTS):
-        fits.append(KMeans(k=groups, seed=seed).fit(features))
+        # The default solver fails if there are fewer distinct hosts than groups.
+        fits.append(KMeans(k=groups, seed=seed, solver="row").fit(features))
         if fits[-1].summary.trainingCost <= good_cost:
             break
     return min(fits, key=lambda fit: fit.summary.trainingCost)

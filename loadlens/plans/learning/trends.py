@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import instant, seconds_between
+from loadlens.operators.summaries import mean_value
 from loadlens.operators.windows import WindowIndex
 from loadlens.plans.inputs import read_measured_runs
 from loadlens.settings import BUCKET_SECONDS, CPU_USER, DEFAULT_CLOCK, Clock
@@ -28,11 +29,11 @@ def learn_warmup_trim(
     The run's 10-second CPU levels are split in two, no later than half way, so that each side
     lies closest to its own mean. Of equally good splits the earliest wins.
     """
-    index = WindowIndex(read_measured_runs(spark, data_dir, clock), ["db"])
+    periods = WindowIndex(read_measured_runs(spark, data_dir, clock), "run_id")
     elapsed = F.unix_seconds("ts") - F.unix_seconds("start_utc")
     offset = (elapsed - elapsed % BUCKET_SECONDS).alias("offset")
-    samples = index.inside(read_samples(spark, data_dir, CPU_USER))
-    levels = samples.groupBy("run_id", offset).agg(F.avg("value").alias("level"))
+    buckets = periods.summaries(read_samples(spark, data_dir, CPU_USER), "run_id", offset)
+    levels = buckets.withColumn("level", mean_value())
 
     # A run has at most one row per bucket of its period here, so one task can order it.
     in_order = Window.partitionBy("run_id").orderBy("offset")

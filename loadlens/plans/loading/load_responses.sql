@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT response_id, server, json_extract(if(json_valid(body), body, NULL), '$.results[*]') AS items
+    SELECT response_id, server,
+           json_extract(if(json_valid(body), body, NULL), '$.results[*]') AS items
     FROM responses
 ), results AS (
     SELECT response_id, server, generate_subscripts(items, 1)::INT AS result_no,

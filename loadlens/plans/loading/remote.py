@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.aggregates import KNOWN_AGGS
 from loadlens.operators.reports import report_metrics
-from loadlens.plans.inputs import read_windows
+from loadlens.operators.windows import range_windows
 from loadlens.settings import DEFAULT_CLOCK, Clock
 from loadlens.sinks.tables import write_table
 from loadlens.sources.remote import fetch, series_requests
@@ -34,7 +34,8 @@ def fetch_remote_series(
     """
     out = output_folder(spark, out_dir, "fetch_remote_series")
     metrics = report_metrics(read_table(spark, data_dir, "metric_lists"), KNOWN_AGGS)
-    targets, windows = read_table(spark, data_dir, "targets"), read_windows(spark, data_dir, clock)
+    targets = read_table(spark, data_dir, "targets")
+    windows = range_windows(read_table(spark, data_dir, "time_ranges"), clock)
     url, store = F.col("url"), table_path(out, "responses")
     # Invalid requests get distinct ids too, so that they do not meet in one task of the join.
     response_id = F.when(url.isNull(), F.xxhash64(*_REQUEST)).otherwise(F.xxhash64(url))
@@ -44,14 +45,17 @@ def fetch_remote_series(
     if Location(spark, store).exists():
         known = read_table(spark, out, "responses").select("response_id", "fetched_at")
         requests = requests.join(known, "response_id", "left")
-        requests = requests.withColumn("url", F.when(F.isnull("fetched_at"), url)).drop("fetched_at")
+        unless_known = F.when(F.isnull("fetched_at"), url)
+        requests = requests.withColumn("url", unless_known).drop("fetched_at")
 
     outcomes = materialize(fetch(requests, transport, connections))
     fetched_at = F.current_timestamp().alias("fetched_at")
     answers = outcomes.dropna(subset="body").select("response_id", "server", fetched_at, "body")
     answers.write.mode("append").parquet(store)
 
-    status = F.when(~F.col("is_valid"), "invalid").when(F.isnull("error"), "stored").otherwise("failed")
+    status = (
+        F.when(~F.col("is_valid"), "invalid").when(F.isnull("error"), "stored").otherwise("failed")
+    )
     stored_as = F.when(status == "stored", F.col("response_id")).alias("response_id")
     listed = outcomes.select(*_REQUEST, stored_as, status.alias("status"), "error")
     return write_table(listed, f"{out}/requests")

@@ -22,6 +22,7 @@ _ROW_ORDER = ("target_line", "range_path", "range_line")
 _COLUMN_ORDER = ("metric_path", "metric_line")
 _BOUNDS = ("start_utc", "end_utc")
 _PATTERN = ("db", "host_pattern")
+_WINDOW = "window_id"
 
 
 def host_report_from_files(
@@ -45,23 +46,23 @@ def host_report_from_files(
     metric_lines = materialize(config.parse_metric_lists(config.metric_files(files)))
     write_table(rejected_lines(target_lines, range_lines, metric_lines), f"{out}/rejected_lines")
 
-    ok = F.col("status") == config.OK
+    # Targets and windows are identified by what they say, so that desks share equal ones.
+    ok, target_id = F.col("status") == config.OK, F.concat_ws(",", *_PATTERN).alias("target_id")
     targets = target_lines.where(ok).select(
-        "desk", F.col("line_no").alias("target_line"), *_PATTERN, "host_alias"
+        "desk", F.col("line_no").alias("target_line"), target_id, *_PATTERN, "host_alias"
     )
-    ranges = _located(range_lines.where(ok), "range", *_BOUNDS, "start_time", "end_time")
+    identified = range_lines.withColumn(_WINDOW, F.concat_ws(",", *map(F.unix_seconds, _BOUNDS)))
+    ranges = _located(identified.where(ok), "range", _WINDOW, *_BOUNDS, "start_time", "end_time")
     wanted = metric_lines.where(~F.col("is_repeat") & F.col("agg").isin(*aggs))
     metrics = _located(wanted, "metric", "agg", "measurement", "column_name")
 
     rows = Lookup.of(ranges).attach(targets, ["desk"])
-    windows = WindowIndex(rows.select("db", *_BOUNDS).distinct(), ["db"])
     figures = target_figures(
-        windows.inside(read_samples(spark, data_dir)),
-        targets.select(*_PATTERN).distinct(),
+        read_samples(spark, data_dir),
+        targets.select("target_id", *_PATTERN).distinct(),
+        WindowIndex(rows.select("db", _WINDOW, *_BOUNDS).distinct(), _WINDOW),
         metrics,
-        _BOUNDS,
-        target_keys=_PATTERN,
-        aggs=aggs,
+        aggs,
     )
     report = Report(rows, figures, metrics, _COLUMN_ORDER, by=["desk"])
     write_reports(out, path_of("desks", F.col("desk"), REPORT_FILE), report, _ROW_ORDER)

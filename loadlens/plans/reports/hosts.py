@@ -128,10 +128,10 @@ def report_then_transform(
 def _range_report(inputs: ReportInputs, metrics: DataFrame, aggs: Sequence[str]) -> Report:
     rows = report_rows(inputs.targets, inputs.ranges.windows, inputs.clock).drop("db")
     lists = inputs.metric_lists
-    figures = target_figures(inputs.windowed(), inputs.targets, lists, ["range_id"], aggs=aggs)
+    figures = target_figures(inputs.samples, inputs.targets, inputs.ranges, lists, aggs)
     return Report(rows, figures, metrics, ["metric_id"])
 
 
 def _wide_report(inputs: ReportInputs, metrics: Sequence[Metric]) -> DataFrame:
     rows = report_rows(inputs.targets, inputs.ranges.windows, inputs.clock).drop("db")
-    return fill_rows(rows, inputs.windowed(), inputs.targets, metrics, ["range_id"])
+    return fill_rows(rows, inputs.samples, inputs.targets, inputs.ranges, metrics)

@@ -60,7 +60,8 @@ def refresh_report_late_points(
         table.merge(added.withColumns(extras), _merge_cells, (_RECEIVED_THROUGH, through))
 
     reached = table.read().where(F.col("added_points") > 0)
-    return reached.select(*CELL_KEYS, "old_value", F.col("value").alias("new_value"), "added_points")
+    new_value = F.col("value").alias("new_value")
+    return reached.select(*CELL_KEYS, "old_value", new_value, "added_points")
 
 
 def stored_report(spark: SparkSession, out_dir: str) -> IncrementalTable:
@@ -82,8 +83,8 @@ class CellSummaries:
         self._metrics = Lookup.of(report_metrics(inputs.metric_lists))
 
     def __call__(self, samples: DataFrame) -> DataFrame:
-        windowed = self._inputs.ranges.inside(keep_listed(samples, self._metrics.frame))
-        summaries = target_summaries(windowed, self._inputs.targets, ["range_id"])
+        listed = keep_listed(samples, self._metrics.frame)
+        summaries = target_summaries(listed, self._inputs.targets, self._inputs.ranges)
         return self._metrics.attach(summaries, ["measurement"]).select(*CELL_KEYS, "agg", *SUMMARY)
 
 

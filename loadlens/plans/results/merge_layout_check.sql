@@ -7,8 +7,10 @@ WITH layouts AS (
 )
 SELECT path,
        CASE WHEN is_empty THEN 'empty' WHEN own = expected THEN 'same'
-            WHEN list_sort(own) = list_sort(expected) THEN 'reordered' ELSE 'different' END AS status,
-       list_sort(list_distinct([n FOR n IN expected IF NOT list_contains(own, n)])) AS missing_names,
+            WHEN list_sort(own) = list_sort(expected) THEN 'reordered'
+            ELSE 'different' END AS status,
+       list_sort(list_distinct([n FOR n IN expected IF NOT list_contains(own, n)]))
+           AS missing_names,
        list_sort(list_distinct([n FOR n IN own IF NOT list_contains(expected, n)])) AS extra_names,
        coalesce(short_lines, 0) AS short_lines, coalesce(long_lines, 0) AS long_lines
 FROM layouts

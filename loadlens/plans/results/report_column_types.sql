@@ -6,7 +6,8 @@ WITH heads AS (
 ), counts AS (
     SELECT path, position, column_name,
            count(line_no) FILTER (coalesce(cell, '') IN ('', 'None', 'null')) AS missing_count,
-           count(number) AS number_count, count(line_no) - missing_count - number_count AS text_count,
+           count(number) AS number_count,
+           count(line_no) - missing_count - number_count AS text_count,
            count(number) FILTER (regexp_full_match(cell, '[+-]?\d+')) AS integers
     FROM heads LEFT JOIN result_cells USING (path, position, column_name)
     GROUP BY path, position, column_name

@@ -5,7 +5,8 @@ WITH folders AS (
     FROM result_files
     WHERE path LIKE '%/%/%'
 ), pieces AS (
-    SELECT *, [p[strpos(p, '#') + 1:] FOR p IN string_split(dir, ':')[:-2] IF contains(p, '#')] AS ks,
+    SELECT *,
+           [p[strpos(p, '#') + 1:] FOR p IN string_split(dir, ':')[:-2] IF contains(p, '#')] AS ks,
            [p[strpos(p, ':') + 1:] FOR p IN string_split(dir, '#')[:-2] IF contains(p, ':')] AS vs
     FROM folders
 ), matches AS (

@@ -70,7 +70,8 @@ def transform_files(
         spec_dir, steps = rule_set.first()
         stem = posixpath.splitext(path.removeprefix(base))[0]
         try:
-            write_csv(apply_rules(read_report(spark, path), _rules(steps)), f"{out}/{stem}-{spec_dir}.csv")
+            derived = apply_rules(read_report(spark, path), _rules(steps))
+            write_csv(derived, f"{out}/{stem}-{spec_dir}.csv")
         except UnfitRule as error:
             refused.append((path, spec_dir, str(error)))
     refusals = spark.createDataFrame(refused, "path string, spec_dir string, reason string")

@@ -2,7 +2,8 @@
 WITH RECURSIVE rules AS (
     FROM load_transform_specs WHERE status = 'ok'
 ), listings AS (
-    SELECT path, spec_dir, position, unnest(inputs) AS name, if(op = 'sum', 1, 1 / len(inputs)) AS share
+    SELECT path, spec_dir, position, unnest(inputs) AS name,
+           if(op = 'sum', 1, 1 / len(inputs)) AS share
     FROM rules
 ), edges AS (
     SELECT *, (SELECT arg_max(maker.path, maker.position) FROM rules maker

@@ -1,7 +1,8 @@
 -- Each step puts its column in front, so that a name finds the newest column of that name.
 -- uses: result_cells, data_lines
 WITH RECURSIVE rules AS (
-    SELECT *, row_number() OVER (PARTITION BY spec_dir ORDER BY spec_id) AS step FROM transform_specs
+    SELECT *, row_number() OVER (PARTITION BY spec_dir ORDER BY spec_id) AS step
+    FROM transform_specs
 ), sets AS (
     SELECT spec_dir, max(step) AS step, flatten(list(inputs)) AS consumed FROM rules GROUP BY ALL
 ), lines AS (
@@ -20,7 +21,8 @@ WITH RECURSIVE rules AS (
     WHERE rules.step = applied.step + 1 AND op IN ('sum', 'avg')
       AND len([n FOR n IN inputs IF list_contains(names, n)]) = len(inputs)
 ), remaining AS (
-    SELECT *, unnest(list_distinct(names)) AS column_name FROM applied JOIN sets USING (spec_dir, step)
+    SELECT *, unnest(list_distinct(names)) AS column_name
+    FROM applied JOIN sets USING (spec_dir, step)
 )
 SELECT path, spec_dir, line_no, column_name, numbers[list_position(names, column_name)] AS value
 FROM remaining

@@ -1,6 +1,7 @@
 -- uses: utc_points
 WITH lags AS (
-    SELECT db, ts::DATE AS day, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM utc_points
+    SELECT db, ts::DATE AS day, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay
+    FROM utc_points
 ), ranked AS (
     SELECT *, 100 * count(*) OVER (PARTITION BY db, day ORDER BY delay)
               >= 99 * count(*) OVER (PARTITION BY db, day) AS in_tail

@@ -12,6 +12,7 @@ WITH RECURSIVE passes AS (
     )
     WHERE rounds < 10 AND list_min(kept) < list_max(kept) AND len(survivors) < len(kept)
 )
-SELECT target_id, range_id, point_count, len(kept) AS kept_count, list_avg(kept) AS clipped_mean, rounds
+SELECT target_id, range_id, point_count, len(kept) AS kept_count, list_avg(kept) AS clipped_mean,
+       rounds
 FROM passes
 QUALIFY rounds = max(rounds) OVER (PARTITION BY target_id, range_id)

@@ -23,7 +23,7 @@ def series_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples = read_samples(spark, data_dir).dropna(subset="host")
     before = {"ts_before": previous("ts", "ts"), "value_before": previous("value", "ts")}
-    steps = along(samples, SERIES, ["ts"], before, merge=[F.max("value").alias("value")])
+    steps = along(samples, SERIES, ["ts"], before, merge={"value": F.max("value")})
     difference = F.col("value") - F.col("value_before")
     rate = difference / seconds_between(F.col("ts_before"), F.col("ts"))
     return steps.dropna(subset="ts_before").select(

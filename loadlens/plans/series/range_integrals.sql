@@ -5,7 +5,8 @@ WITH instants AS (
     WHERE host IS NOT NULL
     GROUP BY ALL
 ), steps AS (
-    SELECT *, (level + lag(level) OVER series) / 2 * (micros - lag(micros) OVER series) / 1e6 AS piece
+    SELECT *,
+           (level + lag(level) OVER series) / 2 * (micros - lag(micros) OVER series) / 1e6 AS piece
     FROM instants
     WINDOW series AS (PARTITION BY range_id, db, host, measurement ORDER BY micros)
 )

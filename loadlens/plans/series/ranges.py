@@ -7,11 +7,11 @@ from loadlens.functions.patterns import is_wildcard
 from loadlens.functions.times import bucket_no, seconds_between
 from loadlens.operators.clipping import clipped_means
 from loadlens.operators.coverage import bucket_bitmaps, filled_stretches
-from loadlens.operators.lookups import for_each, keep_listed
-from loadlens.operators.matching import per_target, selected_hosts
+from loadlens.operators.lookups import Lookup, for_each, keep_listed
+from loadlens.operators.matching import once_per_pattern, per_target, selected_hosts
 from loadlens.operators.ordered import along, previous, running_sum
-from loadlens.operators.windows import WindowIndex
-from loadlens.plans.inputs import read_listed, read_windows
+from loadlens.operators.skew import Step
+from loadlens.plans.inputs import read_listed, read_ranges
 from loadlens.settings import DEFAULT_CLOCK, SERIES, Clock
 from loadlens.sources.tables import read_samples, read_table
 
@@ -34,9 +34,9 @@ def range_integrals(
     """
     keys, ts = ["range_id", *SERIES], F.col("ts")
     samples = read_samples(spark, data_dir).dropna(subset="host")
-    windowed = WindowIndex(read_windows(spark, data_dir, clock)).inside(samples)
+    windowed = read_ranges(spark, data_dir, clock).inside(samples)
     before = {"ts_before": previous("ts", "ts"), "value_before": previous("value", "ts")}
-    steps = along(windowed, keys, ["ts"], before, merge=[F.avg("value").alias("value")])
+    steps = along(windowed, keys, ["ts"], before, merge={"value": F.avg("value")})
     height = (F.col("value") + F.col("value_before")) / 2
     area = F.sum(height * seconds_between(F.col("ts_before"), ts))
     integrals = steps.groupBy(*keys).agg(
@@ -51,10 +51,13 @@ def range_running_totals(
 ) -> DataFrame:
     """Show how each metric on the sum list builds up per target, instant by instant."""
     summed = keep_listed(read_samples(spark, data_dir), read_listed(spark, data_dir, "sum"))
-    samples = _target_samples(spark, data_dir, summed, clock)
-    at_instant = [F.sum("value").alias("total"), F.count("*").alias("count")]
-    sums = {f"running_{name}": running_sum(F.col(name)) for name in ("total", "count")}
-    return along(samples, _CELL, ["ts"], sums, merge=at_instant).select(*_CELL, "ts", *sums)
+    at_instant = {"total": F.sum("value"), "count": F.count("*")}
+    sums = {f"running_{name}": running_sum(F.col(name)) for name in at_instant}
+
+    def build_up(samples: DataFrame) -> DataFrame:
+        return along(samples, _CELL, ["ts"], sums, merge=at_instant).select(*_CELL, "ts", *sums)
+
+    return _by_target(spark, data_dir, summed, clock, build_up)
 
 
 def report_coverage(
@@ -66,14 +69,14 @@ def report_coverage(
     """
     listed = read_listed(spark, data_dir, "max").where(~is_wildcard(F.col("measurement")))
     targets = read_table(spark, data_dir, "targets")
-    index = WindowIndex(read_windows(spark, data_dir, clock))
-    windowed = index.inside(keep_listed(read_samples(spark, data_dir), listed))
+    ranges = read_ranges(spark, data_dir, clock)
+    windowed = ranges.inside(keep_listed(read_samples(spark, data_dir), listed))
     bitmaps = per_target(bucket_bitmaps(windowed, [*SERIES, "range_id"]), targets)
     filled = filled_stretches(bitmaps, _CELL)
 
     start, end = F.col("start_utc"), F.col("end_utc")
     first, last = bucket_no(start), bucket_no(end)
-    rows = for_each(targets.select("target_id"), index.windows.where(start <= end))
+    rows = for_each(targets.select("target_id"), ranges.windows.where(start <= end))
     cells = for_each(rows, listed.select("measurement").distinct())
     longest = F.greatest("hole", F.col("first_filled") - first, last - F.col("last_filled"))
     return cells.join(filled, list(_CELL), "left").select(
@@ -94,7 +97,7 @@ def busiest_hosts(
     keys = ["range_id", "measurement"]
     samples = read_samples(spark, data_dir).dropna(subset="host")
     listed = keep_listed(samples, read_listed(spark, data_dir, "max"))
-    windowed = WindowIndex(read_windows(spark, data_dir, clock)).inside(listed)
+    windowed = read_ranges(spark, data_dir, clock).inside(listed)
     peak_ts = F.min_by("ts", F.struct(-F.col("value"), "ts")).alias("peak_ts")
     peaks = windowed.groupBy(*keys, "db", "host").agg(F.max("value").alias("peak"), peak_ts)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("peak"), "db", "host"))
@@ -112,8 +115,11 @@ def clipped_range_means(
     clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Report a mean write latency without spikes, dropping three-sigma outliers repeatedly."""
-    samples = _target_samples(spark, data_dir, read_samples(spark, data_dir, measurement), clock)
-    return clipped_means(samples, ["target_id", "range_id"], deviations, max_passes)
+
+    def clip(samples: DataFrame) -> DataFrame:
+        return clipped_means(samples, ["target_id", "range_id"], deviations, max_passes)
+
+    return _by_target(spark, data_dir, read_samples(spark, data_dir, measurement), clock, clip)
 
 
 def approx_range_percentiles(
@@ -129,15 +135,22 @@ def approx_range_percentiles(
     """
     latencies = read_samples(spark, data_dir).where(F.col("measurement").startswith(family))
     estimates = F.percentile_approx("value", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY)
-    named = (estimates[place].alias(name) for place, name in enumerate(["p50", "p95", "p99"]))
-    cells = _target_samples(spark, data_dir, latencies, clock).groupBy(*_CELL)
-    return cells.agg(F.count("*").alias("point_count"), *named)
+    named = [estimates[place].alias(name) for place, name in enumerate(["p50", "p95", "p99"])]
 
+    def estimate(samples: DataFrame) -> DataFrame:
+        return samples.groupBy(*_CELL).agg(F.count("*").alias("point_count"), *named)
 
-def _target_samples(
-    spark: SparkSession, data_dir: str, samples: DataFrame, clock: Clock
+    return _by_target(spark, data_dir, latencies, clock, estimate)
+
+
+def _by_target(
+    spark: SparkSession, data_dir: str, samples: DataFrame, clock: Clock, compute: Step
 ) -> DataFrame:
-    """Every sample once per ``range_id`` and ``target_id`` that it counts for."""
-    index = WindowIndex(read_windows(spark, data_dir, clock))
-    hosts = selected_hosts(index.near(samples), read_table(spark, data_dir, "targets"))
-    return hosts.attach(index.inside(samples), ["db", "host"])
+    """``compute`` on every sample, once per ``range_id`` and ``target_id`` that it counts for."""
+    ranges = read_ranges(spark, data_dir, clock)
+
+    def for_targets(targets: DataFrame) -> DataFrame:
+        hosts = Lookup.of(selected_hosts(ranges.near(samples), targets))
+        return compute(hosts.attach(ranges.inside(samples), ["db", "host"]))
+
+    return once_per_pattern(read_table(spark, data_dir, "targets"), for_targets)

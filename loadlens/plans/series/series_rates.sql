@@ -1,6 +1,7 @@
 -- uses: samples
 WITH instants AS (
-    SELECT db, host, measurement, ts, max(value) AS level FROM samples WHERE host IS NOT NULL GROUP BY ALL
+    SELECT db, host, measurement, ts, max(value) AS level FROM samples
+    WHERE host IS NOT NULL GROUP BY ALL
 ), steps AS (
     SELECT *, level - lag(level) OVER series AS difference,
            (epoch_us(ts) - epoch_us(lag(ts) OVER series)) / 1e6 AS elapsed

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.lookups import keep_listed
 from loadlens.operators.spikes import spike_figures
-from loadlens.operators.windows import WindowIndex, trimmed
+from loadlens.operators.summaries import mean_value
+from loadlens.operators.windows import WindowIndex
 from loadlens.plans.inputs import read_listed, read_measured_runs, run_windows
 from loadlens.settings import CPU_USER, CPU_WAIT, DEFAULT_CLOCK, Clock
 from loadlens.sources.logs import parse_stages
@@ -24,7 +25,9 @@ _FEWEST_FOR_SPIKES = 10
 _TIE = 1e-9
 
 
-def stage_report(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def stage_report(
+    spark: SparkSession, data_dir: str, *, measurement: str = CPU_USER, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
     """Report each host's CPU use in every stage of a run, preparation and cleanup included.
 
     A stage lasts from the first launch to the last completion of its lines, untrimmed.
@@ -36,20 +39,23 @@ def stage_report(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_C
         .agg(F.min("launched_at").alias("start_utc"), F.max("completed_at").alias("end_utc"))
         .join(read_table(spark, data_dir, "runs").select("run_id", "db"), "run_id")
     )
-    samples = _host_samples(spark, data_dir, stages, CPU_USER)
-    return samples.groupBy("run_id", "stage", "host").agg(
-        F.count("*").alias("point_count"),
-        F.avg("value").alias("mean_cpu"),
-        F.max("value").alias("max_cpu"),
+    samples = read_samples(spark, data_dir, measurement)
+    return _host_levels(samples, WindowIndex(stages, "run_id"), "stage").select(
+        "run_id",
+        "stage",
+        "host",
+        "point_count",
+        F.col("level").alias("mean_cpu"),
+        F.col("max_value").alias("max_cpu"),
     )
 
 
 def repeat_run_spread(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession, data_dir: str, *, measurement: str = CPU_USER, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Show, host by host, how well repeated runs of one workload on one db agree."""
-    runs = read_measured_runs(spark, data_dir, clock, "workload")
-    levels = _host_levels(spark, data_dir, trimmed(runs, clock), "db", "workload")
+    runs = run_windows(read_measured_runs(spark, data_dir, clock, "workload"), clock)
+    levels = _host_levels(read_samples(spark, data_dir, measurement), runs, "db", "workload")
     spread = levels.groupBy("db", "workload", "host").agg(
         F.count("*").alias("run_count"),
         F.avg("level").alias("mean_level"),
@@ -61,14 +67,14 @@ def repeat_run_spread(
 
 
 def run_versus_idle(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession, data_dir: str, *, measurement: str = CPU_USER, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Compare each host's CPU use in a run's window with its use outside all periods of its db."""
-    periods = WindowIndex(read_measured_runs(spark, data_dir, clock), ["db"])
-    levels = _host_levels(spark, data_dir, trimmed(periods.windows, clock), "db")
-    idle = periods.outside(read_samples(spark, data_dir, CPU_USER))
-    baseline = idle.groupBy("db", "host").agg(F.avg("value").alias("idle_mean"))
-    return levels.join(baseline, ["db", "host"], "left").select(
+    samples = read_samples(spark, data_dir, measurement)
+    periods = WindowIndex(read_measured_runs(spark, data_dir, clock), "run_id")
+    levels = _host_levels(samples, run_windows(periods.windows, clock), "db")
+    idle = periods.outside(samples).groupBy("db", "host").agg(F.avg("value").alias("idle_mean"))
+    return levels.join(idle, ["db", "host"], "left").select(
         "run_id",
         "host",
         F.col("level").alias("run_mean"),
@@ -82,43 +88,46 @@ def trim_sensitivity(
     data_dir: str,
     *,
     trims: Sequence[int] = TRIMS,
+    measurement: str = CPU_USER,
     clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Show how each run's mean CPU use depends on the seconds trimmed from both its ends.
 
     A sample survives every trim up to its distance from the nearer end, so one join serves all.
     """
-    periods = WindowIndex(read_measured_runs(spark, data_dir, clock), ["db"])
-    samples = periods.inside(read_samples(spark, data_dir, CPU_USER))
+    if min(trims, default=-1) < 0:
+        raise ValueError("give at least one trim, and none below 0")
+    periods = WindowIndex(read_measured_runs(spark, data_dir, clock), "run_id")
     at, start, end = (F.unix_micros(name) for name in ("ts", "start_utc", "end_utc"))
     margin = F.least(at - start, end - at)
-    kept = [F.when(margin >= trim * 1_000_000, F.col("value")) for trim in trims]
-    figures = samples.groupBy("run_id").agg(
-        F.array(*map(F.count, kept)).alias("counts"), F.array(*map(F.avg, kept)).alias("means")
-    )
-    each_trim = F.posexplode(F.lit(list(trims))).alias("place", "trim_seconds")
-    rows = periods.windows.join(figures, "run_id", "left").select("*", each_trim)
-    return rows.select(
-        "run_id",
-        "trim_seconds",
-        F.coalesce(F.get("counts", F.col("place")), F.lit(0)).alias("point_count"),
-        F.get("means", F.col("place")).alias("mean_cpu"),
+    survived = (F.when(margin >= trim * 1_000_000, trim) for trim in sorted(trims, reverse=True))
+    samples = read_samples(spark, data_dir, measurement)
+    rings = periods.summaries(samples, "run_id", F.coalesce(*survived).alias("longest_trim"))
+
+    survives = F.col("longest_trim") >= F.col("trim_seconds")
+    count, total = (F.sum(F.when(survives, F.col(name))) for name in ("point_count", "sum_value"))
+    return (
+        periods.windows.join(rings, "run_id", "left")
+        .withColumn("trim_seconds", F.explode(F.lit(sorted(set(trims)))))
+        .groupBy("run_id", "trim_seconds")
+        .agg(F.coalesce(count, F.lit(0)).alias("point_count"), (total / count).alias("mean_cpu"))
     )
 
 
 def workload_efficiency(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession, data_dir: str, *, measurement: str = CPU_USER, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Set each run's throughput, from its log, against the sum of its hosts' mean CPU use."""
-    runs = materialize(read_measured_runs(spark, data_dir, clock))
+    length = F.unix_seconds("end_utc") - F.unix_seconds("start_utc")
+    periods = read_measured_runs(spark, data_dir, clock).withColumn("seconds", length)
+    runs = run_windows(periods, clock)
     lines = parse_stages(read_table(spark, data_dir, "stage_logs"), clock.zone).where("is_main")
     work = lines.groupBy("run_id").agg(F.try_sum("op_count").alias("operations"))
-    levels = _host_levels(spark, data_dir, trimmed(runs, clock))
+    levels = _host_levels(read_samples(spark, data_dir, measurement), runs)
     cost = levels.groupBy("run_id").agg(F.sum("level").alias("cluster_cpu"))
-    seconds = F.unix_seconds("end_utc") - F.unix_seconds("start_utc")
-    throughput = F.when(seconds > 0, F.try_divide("operations", seconds))
+    throughput = F.when(F.col("seconds") > 0, F.try_divide("operations", "seconds"))
     return (
-        runs.join(work, "run_id", "left")
+        runs.windows.join(work, "run_id", "left")
         .join(cost, "run_id", "left")
         .select(
             "run_id",
@@ -131,7 +140,11 @@ def workload_efficiency(
 
 
 def run_host_imbalance(
-    spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measurements: Sequence[str] = (CPU_USER, CPU_WAIT),
+    clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Find the host that bore most of each run, and how far it stood above the others.
 
@@ -139,13 +152,9 @@ def run_host_imbalance(
     error, the first host by name wins.
     """
     keys, level = ["run_id", "measurement"], F.col("level")
-    windows = trimmed(read_measured_runs(spark, data_dir, clock), clock)
-    levels = materialize(
-        _host_samples(spark, data_dir, windows, CPU_USER, CPU_WAIT)
-        .groupBy(*keys, "host")
-        .agg(F.avg("value").alias("level"), F.count("*").alias("points"))
-        .where(F.col("points") >= _FEWEST_FOR_LEVEL)
-    )
+    runs = run_windows(read_measured_runs(spark, data_dir, clock), clock)
+    hosts = _host_levels(read_samples(spark, data_dir, *measurements), runs, "measurement")
+    levels = materialize(hosts.where(F.col("point_count") >= _FEWEST_FOR_LEVEL))
     peaks = levels.groupBy(*keys).agg(F.max(level).alias("peak"))
     tied = levels.join(peaks, keys).where(F.col("peak") - level <= _TIE * F.abs("peak"))
     tops = tied.groupBy(*keys).agg(F.min("host").alias("top_host"))
@@ -177,14 +186,7 @@ def run_spikes(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLO
     return series.where(F.col("point_count") >= _FEWEST_FOR_SPIKES).drop("point_count")
 
 
-def _host_samples(
-    spark: SparkSession, data_dir: str, windows: DataFrame, *measurements: str
-) -> DataFrame:
-    samples = read_samples(spark, data_dir, *measurements).dropna(subset="host")
-    return WindowIndex(windows, ["db"]).inside(samples)
-
-
-def _host_levels(spark: SparkSession, data_dir: str, windows: DataFrame, *carry: str) -> DataFrame:
-    """Each host's mean CPU use per run, as ``level``."""
-    samples = _host_samples(spark, data_dir, windows, CPU_USER)
-    return samples.groupBy("run_id", "host", *carry).agg(F.avg("value").alias("level"))
+def _host_levels(samples: DataFrame, runs: WindowIndex, *keys: str) -> DataFrame:
+    """A summary per run, host and further ``keys``, with its mean as ``level``."""
+    summaries = runs.summaries(samples.dropna(subset="host"), "run_id", "host", *keys)
+    return summaries.withColumn("level", mean_value())

@@ -1,6 +1,6 @@
 """Backups of the raw points of finished load tests."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators.windows import WindowIndex
@@ -32,15 +32,16 @@ def export_run_points(
     out = output_folder(spark, out_dir, "export_run_points")
     manifest = _manifest(spark, out)
     runs = read_measured_runs(spark, data_dir, clock).join(manifest.read(), "run_id", "left_anti")
-    periods, points = WindowIndex(runs, ["db"]), read_table(spark, data_dir, "points")
-    rows = periods.inside(points).select("run_id", *points.columns)
-
-    # A stopped attempt is in no manifest, so the next one takes its number and its place.
-    attempt = (manifest.last_mark("attempt") or 0) + 1
-    shelved = grouped(rows.withColumn("shelf", _shelf(F.col("run_id"))), "shelf", "run_id")
-    written = write_table(shelved, f"{out}/points/attempt={attempt}", "shelf")
-    entries = periods.windows.join(_describe(written), "run_id", "left").fillna(0)
-    manifest.append(entries.withColumn("attempt", F.lit(attempt)), ("attempt", attempt))
+    periods, points = WindowIndex(runs, "run_id"), read_table(spark, data_dir, "points")
+    if not periods.windows.isEmpty():
+        # A stopped attempt is in no manifest, so the next one takes its number and its place.
+        attempt = (manifest.last_mark("attempt") or 0) + 1
+        shelf = F.shiftright("run_id", _SHELF_BITS).alias("shelf")
+        rows = periods.inside(points).select("run_id", *points.columns, shelf)
+        shelved = grouped(rows, "shelf", "run_id")
+        written = write_table(shelved, f"{out}/points/attempt={attempt}", "shelf")
+        entries = periods.windows.join(_describe(written), "run_id", "left").fillna(0)
+        manifest.append(entries.withColumn("attempt", F.lit(attempt)), ("attempt", attempt))
     return manifest.read().drop("attempt")
 
 
@@ -60,10 +61,6 @@ def _manifest(spark: SparkSession, out_dir: str) -> IncrementalTable:
     return IncrementalTable(spark, f"{out_dir}/manifest", f"{_MANIFEST_SCHEMA}, attempt int")
 
 
-def _shelf(run_id: Column) -> Column:
-    return F.shiftright(run_id, _SHELF_BITS)
-
-
 def _describe(exports: DataFrame) -> DataFrame:
     series = exports.groupBy("run_id", "host", "measurement").agg(
         F.count("*").alias("rows"), F.min("ts").alias("first"), F.max("ts").alias("last")

@@ -4,7 +4,8 @@ WITH RECURSIVE periods AS (
     FROM measured_runs
     WHERE end_utc > start_utc
 ), pairs AS (
-    SELECT a.run_id, b.run_id AS other, greatest(a.opens, b.opens) AS low, least(a.closes, b.closes) AS high
+    SELECT a.run_id, b.run_id AS other, greatest(a.opens, b.opens) AS low,
+           least(a.closes, b.closes) AS high
     FROM periods a JOIN periods b USING (db)
     WHERE a.run_id <> b.run_id AND a.opens < b.closes AND b.opens < a.closes
 ), swept AS (
@@ -21,7 +22,8 @@ WITH RECURSIVE periods AS (
     UNION
     SELECT reached.run_id, other FROM reached JOIN pairs ON pairs.run_id = member
 )
-SELECT run_id, coalesce(partners, 0) AS overlap_count, coalesce(shared, 0)::BIGINT AS shared_seconds,
+SELECT run_id, coalesce(partners, 0) AS overlap_count,
+       coalesce(shared, 0)::BIGINT AS shared_seconds,
        min(member) AS group_id
 FROM reached LEFT JOIN totals USING (run_id)
 GROUP BY ALL

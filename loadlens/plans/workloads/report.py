@@ -16,7 +16,7 @@ from loadlens.plans.workloads.folders import STAGE_LOG_FILE, TIME_FILE, in_run_f
 from loadlens.settings import CPU_SYSTEM, CPU_USER, DEFAULT_CLOCK, PARAMETERS, REPORT_FILE, Clock
 from loadlens.sinks.files import write_text_files
 from loadlens.sinks.incremental import IncrementalTable
-from loadlens.sinks.reports import LABELS, data_line, header_line
+from loadlens.sinks.reports import data_line, header_line
 from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import read_samples, read_table
 from loadlens.storage import materialize, output_folder
@@ -93,8 +93,7 @@ def workload_report_merged(
     )
     index, targets = run_windows(runs, clock), read_table(spark, data_dir, "targets")
     rows = Lookup.of(labelled_targets(targets)).attach(index.windows, ["db"])
-    windowed = index.inside(read_samples(spark, data_dir))
-    merged = fill_rows(rows, windowed, targets, metrics, ["run_id"]).select(
+    merged = fill_rows(rows, read_samples(spark, data_dir), targets, index, metrics).select(
         "run_id", "target_id", *PARAMETERS, "host_alias", *(exactly(it.column) for it in metrics)
     )
     return write_table(merged, f"{output_folder(spark, out_dir, 'workload_report_merged')}/merged")
@@ -104,14 +103,12 @@ def _run_report(
     spark: SparkSession, data_dir: str, runs: DataFrame, aggs: Sequence[str], clock: Clock
 ) -> Report:
     """A line per run and target. A run without targets keeps one, to be recorded as finished."""
-    targets = read_table(spark, data_dir, "targets")
-    metrics = report_metrics(read_table(spark, data_dir, "metric_lists"), aggs)
+    targets, lists = (read_table(spark, data_dir, name) for name in ("targets", "metric_lists"))
     index = run_windows(runs.select("run_id", "db", "result_dir", "start_utc", "end_utc"), clock)
     labels = Lookup.of(labelled_targets(targets))
     rows = labels.attach(labelled(index.windows, clock), ["db"], "left")
-    windowed = index.inside(read_samples(spark, data_dir))
-    figures = target_figures(windowed, targets, metrics, ["run_id"], aggs=aggs)
-    return Report(rows, figures, metrics, ["metric_id"])
+    figures = target_figures(read_samples(spark, data_dir), targets, index, lists, aggs)
+    return Report(rows, figures, report_metrics(lists, aggs), ["metric_id"])
 
 
 def _write_run_folders(out: str, runs: DataFrame, stage_logs: DataFrame, report: Report) -> None:

@@ -1,6 +1,7 @@
 -- uses: measured_runs, load_stage_logs, host_levels
 WITH done AS (
-    SELECT run_id, sum(op_count)::BIGINT AS operations FROM load_stage_logs WHERE is_main GROUP BY ALL
+    SELECT run_id, sum(op_count)::BIGINT AS operations FROM load_stage_logs
+    WHERE is_main GROUP BY ALL
 ), spent AS (
     SELECT run_id, sum(level) AS cluster_cpu FROM host_levels GROUP BY ALL
 )

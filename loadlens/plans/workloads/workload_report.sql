@@ -1,6 +1,7 @@
 -- uses: measured_runs, workload_result_dirs, labelled_targets, report_metrics, run_peaks
 WITH cells AS (
-    FROM measured_runs JOIN workload_result_dirs USING (run_id, db) JOIN labelled_targets USING (db),
+    FROM measured_runs JOIN workload_result_dirs USING (run_id, db)
+    JOIN labelled_targets USING (db),
          report_metrics
     WHERE result_dir IS NOT NULL AND agg = 'max'
 )

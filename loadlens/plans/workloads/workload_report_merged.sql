@@ -2,8 +2,10 @@
 -- uses: measured_runs, workload_result_dirs, labelled_targets, run_peaks
 WITH pieces AS (
     SELECT run_id, db,
-           [p[strpos(p, '#') + 1:] FOR p IN string_split(result_dir, ':')[:-2] IF contains(p, '#')] AS ks,
-           [p[strpos(p, ':') + 1:] FOR p IN string_split(result_dir, '#')[:-2] IF contains(p, ':')] AS vs
+           [p[strpos(p, '#') + 1:]
+               FOR p IN string_split(result_dir, ':')[:-2] IF contains(p, '#')] AS ks,
+           [p[strpos(p, ':') + 1:]
+               FOR p IN string_split(result_dir, '#')[:-2] IF contains(p, ':')] AS vs
     FROM measured_runs JOIN workload_result_dirs USING (run_id, db)
 ), described AS (
     SELECT run_id, db,

@@ -1,8 +1,11 @@
 """A Spark session tuned for these jobs. They give the same results in any other session."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -18,6 +21,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STEPS_AT_ONCE = 8
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Under ``spark-submit``, leave ``master`` unset."""
@@ -31,7 +36,15 @@ def local_session(cores: int | None = None, conf: Mapping[str, str] | None = Non
     sizing = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(1 << 20),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     return build_session(f"local[{cores}]", {**sizing, **(conf or {})})
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -16,6 +16,10 @@ REPORT_NAME = "all_hosts_output.csv"
 REPORT_FILE = f"{RESULTS_FOLDER}/{REPORT_NAME}"
 REPORT_LABELS = ("Host_alias", "Start_Time", "End_Time")
 
+# The name of a desk's host configuration, and how the names of its metric lists end.
+HOSTS_FILE = "status.conf"
+METRIC_LIST_ENDING = "_metric_list.txt"
+
 # The measurements that analyses look at unless they are told otherwise.
 CPU_USER = "netdata.node.cpu.usr"
 CPU_SYSTEM = "netdata.node.cpu.sys"
@@ -65,6 +69,9 @@ INLINE_ROWS = Limit("spark.loadlens.inlineRows", 2_000)
 HOT_ROWS = Limit("spark.loadlens.hotRows", 50_000)
 GROUP_ROWS = Limit("spark.loadlens.groupRows", 2_000_000)
 
+# How often a sample is copied for overlapping windows or equal targets before it is reduced first.
+FAN_OUT = Limit("spark.loadlens.fanOut", 16)
+
 # The text file that is always written in one piece, and the one that is read in one piece.
 FILE_LINES = Limit("spark.loadlens.fileLines", 500_000)
 FILE_BYTES = Limit("spark.loadlens.fileBytes", 16 << 20)

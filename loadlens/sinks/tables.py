@@ -27,7 +27,8 @@ def write_grouped(frame: DataFrame, path: str, *keys: str) -> DataFrame:
 
 
 def grouped(frame: DataFrame, *keys: str) -> DataFrame:
-    return frame.hint("rebalance", *map(F.col, keys)).sortWithinPartitions(*keys)
+    """Rows dealt to tasks by the first key, a large group to several, and sorted by all keys."""
+    return frame.hint("rebalance", F.col(keys[0])).sortWithinPartitions(*keys)
 
 
 def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -14,14 +14,10 @@ from loadlens.functions.times import parse_local
 from loadlens.operators.aggregates import KNOWN_AGGS
 from loadlens.operators.rules import RULE_OPS
 from loadlens.operators.windows import labelled, range_windows
-from loadlens.settings import Clock
+from loadlens.settings import HOSTS_FILE, METRIC_LIST_ENDING, Clock
 
 OK = "ok"
 
-# The name of a desk's host configuration, and how the names of its metric lists end.
-HOSTS_FILE = "status.conf"
-METRIC_LIST_ENDING = "_metric_list.txt"
-
 _DESK_FILE = r"\A([^/]+)/([^/]+)\z"
 _RULE_FILE = r"\A([^/]+/[^/]+)/t[^/]*\.txt\z"
 _RULE_HEADER = r"(?s)\A(\w+)[:-](.+)\z"

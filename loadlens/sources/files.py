@@ -1,11 +1,11 @@
 """Real files and folders as rows of ``path`` and ``content``, like the file tables."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.operators.lookups import one_row
 from loadlens.storage import Location
 from loadlens.tasks.filestore import list_subfolders
 
@@ -16,9 +16,9 @@ def read_tree(spark: SparkSession, folder: str, name: str = "*") -> DataFrame:
     The tree is walked rather than globbed, because Hadoop's globs fail on ``:`` in a name.
     """
     root = _existing_folder(spark, folder)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name)
+    reader = _literal_reader(spark).options(recursiveFileLookup=True, pathGlobFilter=name)
     above = len(root.rpartition("/")[0]) + 1
-    return reader.load(_unglobbed(root)).select(
+    return reader.load(root, "binaryFile").select(
         F.substr("path", F.lit(above + 1)).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         _text(),
@@ -32,20 +32,20 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         if not location.exists() or location.is_folder():
             raise FileNotFoundError(f"no such file: {path}")
     qualified = list(dict.fromkeys(location.qualified for location in locations))
-    files = spark.read.format("binaryFile").load([_unglobbed(path) for path in qualified])
+    files = _literal_reader(spark).load(qualified, "binaryFile")
     place = F.array_position(F.lit(qualified), F.col("path"))
     return files.select("path", place.alias("file_no"), _text())
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """One report of any size, a file or a folder of parts, with its cells as text."""
-    return spark.read.csv(_unglobbed(Location(spark, path).qualified), header=True, escape='"')
+    return _literal_reader(spark).csv(path, header=True, escape='"')
 
 
 def read_subfolders(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's own name as ``root`` with each ``dir`` in it, empty ones included."""
     root = _existing_folder(spark, folder)
-    start = spark.range(0, 1, 1, 1).select(
+    start = one_row(spark).select(
         F.lit(root.rpartition("/")[2]).alias("root"), F.lit(root).alias("location")
     )
     return start.mapInArrow(list_subfolders, "root string, dir string")
@@ -58,8 +58,9 @@ def _existing_folder(spark: SparkSession, folder: str) -> str:
     return location.qualified
 
 
-def _unglobbed(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _literal_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for which ``[``, ``*`` and the like in a path are ordinary characters."""
+    return spark.read.option("__globPaths__", False)
 
 
 def _text() -> Column:

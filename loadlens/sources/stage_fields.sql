@@ -5,7 +5,9 @@ WITH split AS (
             FOR f IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
     FROM stage_logs
 ), stamped AS (
-    SELECT *, [trim(string_split(f, '@')[2], ' ' || chr(9)) FOR f IN [fields[22], fields[25]]] AS stamps
+    SELECT *,
+           [trim(string_split(f, '@')[2], ' ' || chr(9))
+               FOR f IN [fields[22], fields[25]]] AS stamps
     FROM split
 ), timed AS (
     SELECT *, [CASE WHEN strftime(try_cast(s AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = s
@@ -13,7 +15,8 @@ WITH split AS (
     FROM stamped
 ), converted AS (
     SELECT *, [timezone('UTC', least(timezone('Asia/Tehran', t),
-                                     timezone('Asia/Tehran', t - INTERVAL 1 HOUR) + INTERVAL 1 HOUR))
+                                     timezone('Asia/Tehran', t - INTERVAL 1 HOUR)
+                                         + INTERVAL 1 HOUR))
                FOR t IN locals] AS instants
     FROM timed
 )

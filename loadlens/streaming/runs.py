@@ -79,7 +79,5 @@ def stream_merge_runs(
 
 def _host_peaks(samples: DataFrame, windows: WindowIndex) -> DataFrame:
     bounds = (F.col("start_utc").alias("window_start"), F.col("end_utc").alias("window_end"))
-    inside = windows.inside(samples.dropna(subset="host"))
-    return inside.groupBy("run_id", "host", *bounds).agg(
-        F.count("*").alias("point_count"), F.max("value").alias("max_cpu")
-    )
+    hosts = windows.summaries(samples.dropna(subset="host"), "run_id", "host", *bounds)
+    return hosts.drop("sum_value").withColumnRenamed("max_value", "max_cpu")

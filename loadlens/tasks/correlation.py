@@ -23,7 +23,8 @@ def link_tile(min_shared: int, min_correlation: float, tile: pa.Table) -> pa.Tab
     compared = ~np.eye(len(tile), dtype=bool) if one_block else block[:, None] != block[None, :]
     linked = compared & (shared >= min_shared) & (correlation >= min_correlation)
     first = tile["host"].take(_first_reachable(linked))
-    return pa.table({"db": tile["db"], "host": tile["host"], "links": linked.sum(1), "first": first})
+    links = linked.sum(axis=1)
+    return pa.table({"db": tile["db"], "host": tile["host"], "links": links, "first": first})
 
 
 def _correlations(buckets: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -64,7 +64,8 @@ def fetch_all(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterat
             some = batch.slice(start, _ANSWERS_AT_ONCE)
             outcomes = map(fetch, some["endpoint"].to_pylist(), some["url"].to_pylist())
             bodies, errors = (pa.array(side, pa.string()) for side in zip(*outcomes, strict=True))
-            yield some.drop_columns("url").append_column("body", bodies).append_column("error", errors)
+            answered = some.append_column("body", bodies).append_column("error", errors)
+            yield answered.drop_columns("url")
 
 
 def _with_retries(transport: Transport, url: str) -> str:

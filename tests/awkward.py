@@ -14,7 +14,9 @@ _START_ON_CLOCK = datetime(2022, 9, 23, 3, 20)
 _LENGTH = 1200
 
 _OTHER_DB = "läb 2/.."
-_PUT, _ERRORS, _FILL = "netdata.proxy.latency.put", "netdata.proxy.errors", "netdata.volume.data.fill"
+_PUT = "netdata.proxy.latency.put"
+_ERRORS = "netdata.proxy.errors"
+_FILL = "netdata.volume.data.fill"
 _LONG_HOST = "storage-rack-eleven-07"
 _LABELS = "Host_alias,Start_Time,End_Time"
 
@@ -74,7 +76,8 @@ def _points(rng: random.Random) -> list[tuple]:
     add("lab", "a1", "netdata.case temp, netdata.left", 300, 21)
     for measurement in (CPU_USER, _PUT, _ERRORS):
         for _ in range(700):
-            add("lab", "gw", measurement, rng.uniform(0, _LENGTH), round(rng.lognormvariate(1, 1.5), 2))
+            second = rng.uniform(0, _LENGTH)
+            add("lab", "gw", measurement, second, round(rng.lognormvariate(1, 1.5), 2))
 
     corrections = [(*row[:4], rng.random(), row[5]) for row in rng.sample(points, 60)]
     resent = [(*row[:4], 1.0, row[5] + timedelta(days=1)) for row in rng.sample(points, 60)]
@@ -208,9 +211,11 @@ def _result_files(rng: random.Random) -> dict[str, str]:
         return rng.choice(["\n", "\r\n"]).join([rng.choice(headers), *lines, *lines[:2]])
 
     folders = ["b#op:read#size:4k#workers:8#", "b#op:read#size:4k#workers:8#_1_", "plain"]
-    folders += ["#a:1#b:2", "#a:1#op:x#a:2#", "#:5#", "#k:#", "#op:a+b%20c ü#", "#a:b:c#", "#a#:x:#"]
+    folders += ["#a:1#b:2", "#a:1#op:x#a:2#", "#:5#", "#k:#"]
+    folders += ["#op:a+b%20c ü#", "#a:b:c#", "#a#:x:#"]
     folders += ["".join(rng.choices("#:ab", k=9)) for _ in range(12)]
-    files = {f"{root}/{name}/{REPORT_FILE}": report() for name in folders for root in ("r1", "#r:2#")}
+    roots = ("r1", "#r:2#")
+    files = {f"{root}/{name}/{REPORT_FILE}": report() for name in folders for root in roots}
     return files | {
         f"r1/!#first:empty#/{REPORT_FILE}": "",
         f"r1/#only:header#/{REPORT_FILE}": headers[0],
@@ -233,7 +238,8 @@ def _runs(rng: random.Random) -> tuple[list[tuple], list[tuple], list[tuple]]:
     periods += [(start := rng.randrange(600), start + rng.randrange(400)) for _ in range(15)]
     runs, submit_logs, stage_logs = [], [], []
     for no, (start, end) in enumerate(periods):
-        run_id, db = (no - 2) * 40_000 + no, {9: _OTHER_DB, 10: "quiet", 11: "scratch"}.get(no, "lab")
+        run_id = (no - 2) * 40_000 + no
+        db = {9: _OTHER_DB, 10: "quiet", 11: "scratch"}.get(no, "lab")
         runs.append((run_id, db, rng.choice(workloads), _START + timedelta(seconds=no % 4)))
         announced = ["ID", "", f" Accepted with\tID:  w{no}\t", "INVALID second"]
         submit_logs += [(run_id, *line) for line in enumerate(announced[: 2 if no == 12 else 4])]
@@ -265,7 +271,8 @@ def _responses() -> list[tuple]:
     odd_values = [None, "2", True, [1], {"a": 1}, 10**30]
     good = answer(named([[time, no / 4] for no, time in enumerate(times)]))
     bodies = [
-        *[good, good.replace("0.25", "7"), good.replace("0.5", "null"), good.replace("1.0", "1e999")],
+        good,
+        *[good.replace("0.25", "7"), good.replace("0.5", "null"), good.replace("1.0", "1e999")],
         *[None, "", " ", "<html>", good[:-2], f"{good} x", f"{good},{good}", f"[{good}]", "null"],
         *['{"error":"denied"}', '{"results":[{"error":"timeout"}]}', '{"results":3}'],
         answer(named([[time, 1] for time in [*reversed(times), *bad_times, times[0]]], "MAX")),

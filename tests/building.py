@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.settings import CPU_USER
 from loadlens.sources.tables import SCHEMAS
@@ -22,6 +22,7 @@ _TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
 }
 _ROWS_PER_FILE = 4000
 
@@ -29,18 +30,19 @@ _ROWS_PER_FILE = 4000
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Add rows, as new files, to the tables in ``folder``. A table without any is left empty."""
     for name, columns in SCHEMAS.items():
-        fields = [column.split() for column in columns.split(", ")]
-        schema = pa.schema([(field, _TYPES[kind]) for field, kind in fields])
-        given = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        path = folder / f"{name}.parquet"
+        given, path = tables.get(name, []), folder / f"{name}.parquet"
         if given or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             for start in range(0, len(given) or 1, _ROWS_PER_FILE):
-                part = pa.Table.from_pylist(given[start : start + _ROWS_PER_FILE], schema)
+                part = _table(given[start : start + _ROWS_PER_FILE], columns)
                 pq.write_table(part, path / f"part-{len(list(path.iterdir())):03d}.parquet")
     return str(folder)
 
 
+def frame_of(spark: SparkSession, given: Sequence[tuple], columns: str) -> DataFrame:
+    return spark.createDataFrame(_table(given, columns), columns)
+
+
 def write_files(folder: Path, files: Mapping[str, str]) -> None:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -80,11 +82,6 @@ def stage_line(stage: str, launched: object, completed: object, operations: obje
     return ",".join(fields)
 
 
-def rows(frame: DataFrame) -> list[tuple]:
-    """The rows as tuples, sorted with nulls first. Instants carry their zone."""
-    found = zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True)
-    return sorted(found, key=lambda row: [(cell is not None, cell) for cell in row])
-
-
-def lines_of(path: Path) -> list[str]:
-    return path.read_text(encoding="utf-8").splitlines()
+def _table(given: Sequence[tuple], columns: str) -> pa.Table:
+    schema = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, columns.split(","))])
+    return pa.Table.from_pylist([dict(zip(schema.names, it, strict=True)) for it in given], schema)

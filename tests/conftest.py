@@ -1,5 +1,6 @@
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,15 +8,26 @@ from pyspark.sql import SparkSession
 
 from loadlens import settings
 from loadlens.session import local_session
+from loadlens.storage import Location
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
+# Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 # Limits so low that a handful of rows takes every plan meant for large or skewed data.
 CRAMPED = {
     settings.BROADCAST_BYTES.key: 0,
     settings.INLINE_ROWS.key: 0,
     settings.HOT_ROWS.key: 4,
     settings.GROUP_ROWS.key: 250,
+    settings.FAN_OUT.key: 1,
     settings.FILE_LINES.key: 4,
     settings.FILE_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -25,7 +37,8 @@ CRAMPED = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = local_session(4, SHORT_JOBS | shared)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -46,6 +59,23 @@ def either(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Makes the n-th table update from now fail, after its rows are written but not published."""
+
+    def arm(number: int) -> None:
+        publish, commits = Location.publish_text, itertools.count(1)
+
+        def failing(location: Location, text: str) -> None:
+            if next(commits) == number:
+                raise InterruptedError("stopped by the test")
+            publish(location, text)
+
+        monkeypatch.setattr(Location, "publish_text", failing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
