@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import os
+import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
@@ -10,7 +11,7 @@ from datetime import datetime
 from functools import partial
 from typing import Any, get_args, get_origin
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, DateTimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.jobs import JOBS, Job
@@ -18,6 +19,7 @@ from loadlens.plans.desk import report_desk
 from loadlens.plans.results.merge import merge_folder
 from loadlens.plans.results.transform import transform_files
 from loadlens.session import build_session, local_session
+from loadlens.settings import REPORT_FILE
 from loadlens.sinks.tables import write_table
 
 _PARSERS: dict[type, Callable[[str], Any]] = {
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     try:
         args.run(spark or _session(args.master), args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, DateTimeException, FileNotFoundError, ValueError) as error:
         print(f"loadlens: {error}", file=sys.stderr)
         return 1
     return 0
@@ -58,29 +60,33 @@ def build_parser() -> argparse.ArgumentParser:
 
     report = add("report", report_desk, _report)
     report.add_argument("data_dir", help="the folder that holds points.parquet")
-    report.add_argument("--metrics", nargs="+", required=True, metavar="AGG_metric_list.txt")
-    report.add_argument("--times", nargs="+", required=True, metavar="TIME_FILE")
-    report.add_argument("--out", default=".", help="by default the current folder")
+    report.add_argument("--metrics", type=_path, nargs="+", required=True, metavar="METRIC_LIST")
+    report.add_argument("--times", type=_path, nargs="+", required=True, metavar="TIME_FILE")
+    report.add_argument("--out", type=_path, default=".", help="by default the current folder")
 
     transform = add("transform", transform_files, _transform)
-    transform.add_argument("reports", nargs="+", metavar="REPORT")
-    transform.add_argument("--rules", required=True, help="the folder of the rule files")
-    transform.add_argument("--out", help="by default beside each report")
+    transform.add_argument("reports", type=_path, nargs="+", metavar="REPORT")
+    transform.add_argument("--rules", type=_path, required=True, help="the folder of rule files")
+    transform.add_argument("--out", type=_path, help="by default beside each report")
 
     merge = add("merge", merge_folder, _merge)
-    merge.add_argument("root", help="the folder that holds one folder per run")
-    merge.add_argument("--out", help="by default the root")
+    merge.add_argument("root", type=_path, help="the folder that holds one folder per run")
+    merge.add_argument("--out", type=_path, help="by default the root")
 
     for name, job in JOBS.items():
         command = add(name, job, _run_job)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--out", required=True, help="gets the job's files and its result")
+        command.add_argument("--out", type=_path, required=True, help="for its files and result")
     return parser
 
 
 def _report(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
-    job(spark, args.data_dir, args.metrics, args.times, args.out, **_options(job, args))
+    cells = job(spark, args.data_dir, args.metrics, args.times, args.out, **_options(job, args))
     _show_problems(spark.read.parquet(f"{args.out}/rejected_lines"), "lines that were left out")
+    filled, total = cells.selectExpr("count(value)", "count(*)").first()
+    print(f"{args.out}/{REPORT_FILE}: {filled} of {total} cells have a value")
+    if not total:
+        print("wildcards only find what was sent just before --as-of, by default now")
 
 
 def _transform(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,8 +112,16 @@ def _show_problems(problems: DataFrame, heading: str) -> bool:
 
 
 def _session(master: str | None) -> SparkSession:
-    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
-    return build_session(master) if master or submitted else local_session()
+    if master or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return build_session(master)
+    spark = local_session()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def _path(text: str) -> str:
+    """Keep Hadoop from reading the start of a name like ``soak#op:read#`` as a URI scheme."""
+    return f"./{text}" if re.match(r"[^/:]*:(?!/)", text) else text
 
 
 def _keywords(job: Job) -> list[inspect.Parameter]:

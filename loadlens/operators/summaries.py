@@ -51,9 +51,13 @@ def summary_columns() -> list[Column]:
 
 def summary_figures(aggs: Sequence[str]) -> list[Column]:
     """A column named after each of ``aggs``."""
-    return [summary_value(F.lit(name)).alias(name) for name in aggs]
+    return [_figures()[name].alias(name) for name in aggs]
 
 
 def summary_value(agg: Column) -> Column:
     """The figure that ``agg`` names; null for a missing summary."""
-    return chosen(agg, {"mean": mean_value(), "sum": F.col("sum_value"), "max": F.col("max_value")})
+    return chosen(agg, _figures())
+
+
+def _figures() -> dict[str, Column]:
+    return {"mean": mean_value(), "sum": F.col("sum_value"), "max": F.col("max_value")}

@@ -47,7 +47,8 @@ def test_report_transform_and_merge_follow_each_other(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "data", points=POINTS)
     options = ["--as-of", str(at(305)), "--out", str(run)]
     assert main(["report", data_dir, *inputs, *options], spark) == 0
-    assert "broken" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "broken" in printed and "3 of 6 cells have a value" in printed
     late, early = f"{on_clock(260)},{on_clock(540)}", f"{on_clock(60)},{on_clock(140)}"
     assert lines_of(run / REPORT_FILE) == [
         "Host_alias,Start_Time,End_Time,sum_node.cpu.usr,sum_node.cpu.sys,median_node.cpu.usr",
@@ -69,7 +70,7 @@ def test_report_transform_and_merge_follow_each_other(spark, tmp_path, capsys):
 
 def test_failures_give_a_message_and_a_status(spark, tmp_path, capsys):
     write_files(tmp_path, {"r.csv": "a\n1", "rules/t1.txt": "sum:s\nb"})
-    assert main(["merge", str(tmp_path / "absent")], spark) == 1
+    assert main(["merge", "absent#op:read#"], spark) == 1
     assert main(["transform", f"{tmp_path}/r.csv", "--rules", f"{tmp_path}/rules"], spark) == 1
     printed = capsys.readouterr()
     assert "no such folder" in printed.err
