@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.operators.lookups import Lookup, keep_listed
+from loadlens.operators.lookups import Lookup, NameList
 from loadlens.operators.matching import once_per_pattern, per_target, selected_hosts
 from loadlens.operators.quantiles import histogram, median_ranks, quantile
 from loadlens.operators.summaries import SUMMARY_AGGS, merge_summaries, summary_figures
@@ -52,29 +52,36 @@ def target_figures(
     """The figures that ``metrics`` ask for, per target, window and measurement with samples."""
     keys = ["target_id", windows.identity, "measurement"]
 
-    def listed(names: Sequence[str]) -> DataFrame:
-        return keep_listed(samples, metrics.where(F.col("agg").isin(*names)))
+    def listed(names: Sequence[str]) -> NameList:
+        return NameList(metrics.where(F.col("agg").isin(*names)))
 
     def from_samples(some_targets: DataFrame) -> DataFrame:
-        hosts = Lookup.of(selected_hosts(windows.near(listed(aggs)), some_targets))
+        hosts = Lookup.of(selected_hosts(windows.near(samples), some_targets))
 
         def matched(names: Sequence[str]) -> DataFrame:
-            return hosts.attach(windows.inside(listed(names)), ["db", "host"])
+            return hosts.attach(windows.inside(listed(names).keep(samples)), ["db", "host"])
 
         return figures(matched, keys, aggs)
 
     if not set(aggs) <= set(SUMMARY_AGGS):
         return once_per_pattern(targets, from_samples)
-    return target_summaries(listed(aggs), targets, windows).select(*keys, *summary_figures(aggs))
+    summaries = target_summaries(samples, targets, windows, listed(aggs))
+    return summaries.select(*keys, *summary_figures(aggs))
 
 
-def target_summaries(samples: DataFrame, targets: DataFrame, windows: WindowIndex) -> DataFrame:
-    """Summarise the samples per target, window and measurement.
+def target_summaries(
+    samples: DataFrame, targets: DataFrame, windows: WindowIndex, names: NameList
+) -> DataFrame:
+    """Summarise the samples per target, window and listed measurement.
 
     The samples are read once and reduced to a row per series and window before anything is
     shuffled. Targets, which grow with the fleet, meet only those rows.
     """
-    matched = per_target(windows.summaries(samples, *SERIES, windows.identity), targets)
+    if names.is_small:
+        series = windows.summaries(names.keep(samples), *SERIES, windows.identity)
+    else:
+        series = names.keep(windows.summaries(samples, *SERIES, windows.identity))
+    matched = per_target(series, targets)
     return merge_summaries(matched, "target_id", windows.identity, "measurement")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from loadlens.operators.skew import Step, hot_keys
 from loadlens.settings import BROADCAST_BYTES, INLINE_ROWS, shuffle_tasks
-from loadlens.storage import materialize_with
+from loadlens.storage import materialize, materialize_with
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -28,7 +28,7 @@ class Lookup:
     def __init__(self, frame: DataFrame, size_bytes: int | None):
         self.frame = frame
         self.is_empty = not size_bytes
-        self._is_small = self.is_empty or size_bytes <= BROADCAST_BYTES.of(frame.sparkSession)
+        self.is_small = self.is_empty or size_bytes <= BROADCAST_BYTES.of(frame.sparkSession)
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
@@ -48,10 +48,14 @@ class Lookup:
         equal = [F.col(key) == F.col(f"_other_{key}") for key in on]
         return left.join(right, [*equal, where], "left_anti").drop("_lane")
 
+    def rereadable(self, joined: DataFrame) -> DataFrame:
+        """A result of ``attach`` for several passes: stored, if each would repeat a shuffle."""
+        return joined if self.is_small else materialize(joined)
+
     def _sides(
         self, rows: DataFrame, keys: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, list[str]]:
-        if self._is_small:
+        if self.is_small:
             return rows, F.broadcast(self.frame), list(keys)
         is_hot = hot_keys(rows, keys)
         if is_hot is None:
@@ -60,6 +64,25 @@ class Lookup:
         return _in_one_lane(rows, lanes), _in_every_lane(self.frame, lanes), [*keys, "_lane"]
 
 
+class NameList:
+    """The measurements in a table, as a filter. A short list is pushed down to the scan.
+
+    Unless the list ``is_small``, filtering takes a shuffle, so reduce the rows first if possible.
+    """
+
+    def __init__(self, listed: DataFrame):
+        names = listed.select("measurement")
+        few = _all_if_few(names)
+        self._few = _all_if_few(names.distinct()) if few is None else few
+        self._many = Lookup.of(names.distinct()) if self._few is None else None
+        self.is_small = self._many is None or self._many.is_small
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        if self._many is None:
+            return rows.where(F.col("measurement").isin(sorted(set(self._few))))
+        return self._many.attach(rows, ["measurement"])
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row without columns, from which literals can be selected."""
     return spark.range(0, 1, 1, 1).drop("id")
@@ -84,12 +107,8 @@ def for_each(rows: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows whose measurement occurs in ``listed``. A short list is pushed down to the scan."""
-    names = listed.select("measurement")
-    for candidates in (names, names.distinct()):
-        if (few := _all_if_few(candidates)) is not None:
-            return rows.where(F.col("measurement").isin(sorted(set(few))))
-    return Lookup.of(names.distinct()).attach(rows, ["measurement"])
+    """The rows whose measurement occurs in ``listed``."""
+    return NameList(listed).keep(rows)
 
 
 def _all_if_few(values: DataFrame) -> list | None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadlens.functions.times import bucket_no, local_text, shift, to_half_second, to_utc
 from loadlens.operators.lookups import Lookup, row_bytes
 from loadlens.operators.summaries import merge_summaries, summarize
-from loadlens.settings import FAN_OUT, Clock
+from loadlens.settings import FAN_OUT, Clock, shuffle_tasks
 from loadlens.storage import materialize_with
 
 # A window is filed under the finest slots of which it needs at most this many.
@@ -81,7 +81,7 @@ class WindowIndex:
         slots = sized.withColumn("_slot", F.explode(F.sequence(first, last)))
         self.identity = identity
         self.windows = sized.drop("_width")
-        self._slots = Lookup(slots, measured["size"])
+        self.slots = Lookup(slots, measured["size"])
         self._widths = sorted(measured["widths"]) or [_SLOT_SECONDS[0]]
         self._spans = _covering_spans(measured["spans"])
         self._on = [name for name in ("db", "_width", "_slot") if name in slots.columns]
@@ -97,10 +97,15 @@ class WindowIndex:
         return samples.where(reduce(operator.or_, within, F.lit(False)))
 
     def inside(self, samples: DataFrame) -> DataFrame:
-        """Every sample once for each window that holds it, with that window's columns."""
-        widths = self._widths
+        """Every sample once for each window that holds it, with that window's columns.
+
+        Where many windows overlap, the samples are dealt out evenly before they are multiplied.
+        """
+        near, widths = self.near(samples), self._widths
+        if self._is_crowded:
+            near = near.repartition(shuffle_tasks(samples.sparkSession))
         width = F.lit(widths[0]) if len(widths) == 1 else F.explode(F.lit(widths))
-        matched = self._slots.attach(_slotted(self.near(samples), width), self._on)
+        matched = self.slots.attach(_slotted(near, width), self._on)
         return matched.where(_holds_sample()).drop("_width", "_slot")
 
     def summaries(self, samples: DataFrame, *keys: str | Column) -> DataFrame:
@@ -119,14 +124,14 @@ class WindowIndex:
         """The samples that no window holds."""
         for width in self._widths:
             slotted = _slotted(samples, F.lit(width))
-            samples = self._slots.exclude(slotted, self._on, _holds_sample())
+            samples = self.slots.exclude(slotted, self._on, _holds_sample())
         return samples.drop("_width", "_slot")
 
     @cached_property
     def _is_crowded(self) -> bool:
         if not self._may_reduce:
             return False
-        depths = self._slots.frame.groupBy(*self._on).count()
+        depths = self.slots.frame.groupBy(*self._on).count()
         return not depths.where(F.col("count") > self._fan_out).isEmpty()
 
 

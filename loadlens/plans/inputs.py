@@ -1,13 +1,15 @@
 """The groups of inputs that many jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.operators.rollups import Rollup
 from loadlens.operators.runs import run_periods
 from loadlens.operators.windows import WindowIndex, range_windows, trimmed
-from loadlens.settings import Clock
+from loadlens.settings import BUCKET_SECONDS, Clock
 from loadlens.sources.logs import parse_main_lines, parse_workload_ids
 from loadlens.sources.tables import read_samples, read_table
 
@@ -32,6 +34,9 @@ class ReportInputs:
             clock,
         )
 
+    def rollup(self, aggs: Sequence[str], seconds: int = BUCKET_SECONDS) -> Rollup:
+        return Rollup(self.samples, self.targets, self.ranges, self.metric_lists, aggs, seconds)
+
 
 def read_ranges(spark: SparkSession, data_dir: str, clock: Clock) -> WindowIndex:
     """Every time range as ``range_id`` and its trimmed ``start_utc`` and ``end_utc``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.times import epoch_micros
 from loadlens.operators.aggregates import target_summaries
-from loadlens.operators.lookups import Lookup, keep_listed
+from loadlens.operators.lookups import Lookup, NameList
 from loadlens.operators.reports import report_metrics
 from loadlens.operators.summaries import SUMMARY, SUMMARY_SCHEMA, summary_value
 from loadlens.plans.inputs import ReportInputs
@@ -79,12 +79,12 @@ class CellSummaries:
     """Turns any batch of samples into one summary per report cell that it reaches."""
 
     def __init__(self, inputs: ReportInputs):
-        self._inputs = inputs
+        self._targets, self._ranges = inputs.targets, inputs.ranges
         self._metrics = Lookup.of(report_metrics(inputs.metric_lists))
+        self._names = NameList(self._metrics.frame)
 
     def __call__(self, samples: DataFrame) -> DataFrame:
-        listed = keep_listed(samples, self._metrics.frame)
-        summaries = target_summaries(listed, self._inputs.targets, self._inputs.ranges)
+        summaries = target_summaries(samples, self._targets, self._ranges, self._names)
         return self._metrics.attach(summaries, ["measurement"]).select(*CELL_KEYS, "agg", *SUMMARY)
 
 

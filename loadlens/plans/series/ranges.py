@@ -57,7 +57,7 @@ def range_running_totals(
     def build_up(samples: DataFrame) -> DataFrame:
         return along(samples, _CELL, ["ts"], sums, merge=at_instant).select(*_CELL, "ts", *sums)
 
-    return _by_target(spark, data_dir, summed, clock, build_up)
+    return _by_target(data_dir, summed, clock, build_up)
 
 
 def report_coverage(
@@ -119,7 +119,7 @@ def clipped_range_means(
     def clip(samples: DataFrame) -> DataFrame:
         return clipped_means(samples, ["target_id", "range_id"], deviations, max_passes)
 
-    return _by_target(spark, data_dir, read_samples(spark, data_dir, measurement), clock, clip)
+    return _by_target(data_dir, read_samples(spark, data_dir, measurement), clock, clip)
 
 
 def approx_range_percentiles(
@@ -140,17 +140,19 @@ def approx_range_percentiles(
     def estimate(samples: DataFrame) -> DataFrame:
         return samples.groupBy(*_CELL).agg(F.count("*").alias("point_count"), *named)
 
-    return _by_target(spark, data_dir, latencies, clock, estimate)
+    return _by_target(data_dir, latencies, clock, estimate, one_pass=True)
 
 
 def _by_target(
-    spark: SparkSession, data_dir: str, samples: DataFrame, clock: Clock, compute: Step
+    data_dir: str, samples: DataFrame, clock: Clock, compute: Step, one_pass: bool = False
 ) -> DataFrame:
     """``compute`` on every sample, once per ``range_id`` and ``target_id`` that it counts for."""
+    spark = samples.sparkSession
     ranges = read_ranges(spark, data_dir, clock)
 
     def for_targets(targets: DataFrame) -> DataFrame:
         hosts = Lookup.of(selected_hosts(ranges.near(samples), targets))
-        return compute(hosts.attach(ranges.inside(samples), ["db", "host"]))
+        matched = hosts.attach(ranges.inside(samples), ["db", "host"]).select(*_CELL, "ts", "value")
+        return compute(matched if one_pass else hosts.rereadable(matched))
 
     return once_per_pattern(read_table(spark, data_dir, "targets"), for_targets)

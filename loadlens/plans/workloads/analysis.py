@@ -181,8 +181,9 @@ def run_spikes(spark: SparkSession, data_dir: str, *, clock: Clock = DEFAULT_CLO
     """
     samples = read_samples(spark, data_dir).dropna(subset="host")
     listed = keep_listed(samples, read_listed(spark, data_dir, "max"))
-    windowed = run_windows(read_measured_runs(spark, data_dir, clock), clock).inside(listed)
-    series = spike_figures(windowed, ["run_id", "host", "measurement"])
+    runs = run_windows(read_measured_runs(spark, data_dir, clock), clock)
+    keys = ["run_id", "host", "measurement"]
+    series = spike_figures(runs.slots.rereadable(runs.inside(listed).select(*keys, "value")), keys)
     return series.where(F.col("point_count") >= _FEWEST_FOR_SPIKES).drop("point_count")
 
 

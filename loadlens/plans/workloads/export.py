@@ -7,7 +7,7 @@ from loadlens.operators.windows import WindowIndex
 from loadlens.plans.inputs import read_measured_runs
 from loadlens.settings import DEFAULT_CLOCK, Clock
 from loadlens.sinks.incremental import IncrementalTable
-from loadlens.sinks.tables import grouped, write_table
+from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import SCHEMAS, read_table
 from loadlens.storage import output_folder
 
@@ -36,9 +36,7 @@ def export_run_points(
     if not periods.windows.isEmpty():
         # A stopped attempt is in no manifest, so the next one takes its number and its place.
         attempt = (manifest.last_mark("attempt") or 0) + 1
-        shelf = F.shiftright("run_id", _SHELF_BITS).alias("shelf")
-        rows = periods.inside(points).select("run_id", *points.columns, shelf)
-        shelved = grouped(rows, "shelf", "run_id")
+        shelved = _shelved(periods.inside(points).select("run_id", *points.columns))
         written = write_table(shelved, f"{out}/points/attempt={attempt}", "shelf")
         entries = periods.windows.join(_describe(written), "run_id", "left").fillna(0)
         manifest.append(entries.withColumn("attempt", F.lit(attempt)), ("attempt", attempt))
@@ -61,6 +59,13 @@ def _manifest(spark: SparkSession, out_dir: str) -> IncrementalTable:
     return IncrementalTable(spark, f"{out_dir}/manifest", f"{_MANIFEST_SCHEMA}, attempt int")
 
 
+def _shelved(rows: DataFrame) -> DataFrame:
+    """The rows in order of run. A large run is cut up by the tasks that its rows come from."""
+    places = {"shelf": F.shiftright("run_id", _SHELF_BITS), "origin": F.spark_partition_id()}
+    ranged = rows.withColumns(places).repartitionByRange("run_id", "origin")
+    return ranged.drop("origin").sortWithinPartitions("shelf", "run_id")
+
+
 def _describe(exports: DataFrame) -> DataFrame:
     series = exports.groupBy("run_id", "host", "measurement").agg(
         F.count("*").alias("rows"), F.min("ts").alias("first"), F.max("ts").alias("last")

@@ -1,11 +1,16 @@
 """Parquet tables. Each writer returns the table as stored, so later steps do not recompute it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+# A piece of a group spans 32 neighbouring ids.
+_PIECE_BITS = 5
+
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``frame`` in place of an earlier table."""
@@ -18,17 +23,15 @@ def write_ordered(frame: DataFrame, path: str, *order: str) -> DataFrame:
     return write_table(frame.orderBy(*order), path)
 
 
-def write_grouped(frame: DataFrame, path: str, *keys: str) -> DataFrame:
+def write_grouped(frame: DataFrame, path: str, keys: Sequence[str], id_column: str) -> DataFrame:
     """Write rows with equal ``keys`` next to each other, so that a filter on them skips the rest.
 
-    Unlike a folder per key, this makes few files for many small groups and splits a large one.
+    Unlike a folder per key, this makes few files for many small groups. A group that spans many
+    values of ``id_column`` is cut into pieces for different tasks.
     """
-    return write_table(grouped(frame, *keys), path)
-
-
-def grouped(frame: DataFrame, *keys: str) -> DataFrame:
-    """Rows dealt to tasks by the first key, a large group to several, and sorted by all keys."""
-    return frame.hint("rebalance", F.col(keys[0])).sortWithinPartitions(*keys)
+    pieces = frame.withColumn("_piece", F.shiftright(id_column, _PIECE_BITS))
+    dealt = pieces.hint("rebalance", F.col(keys[0]), F.col("_piece")).drop("_piece")
+    return write_table(dealt.sortWithinPartitions(*keys), path)
 
 
 def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
