@@ -104,5 +104,5 @@ def utc_day(ts: Column) -> Column:
 def minute_ticks(first: Column, last: Column) -> Column:
     """``first`` and every further minute before ``last``, then ``last``. Both are whole seconds."""
     start, end = F.unix_seconds(first), F.unix_seconds(last)
-    steps = F.sequence(start, end + (TICK_SECONDS - 1), F.lit(TICK_SECONDS))
-    return F.transform(steps, lambda second: F.timestamp_seconds(F.least(second, end)))
+    minutes = F.array_remove(F.sequence(start, end, F.lit(TICK_SECONDS)), end)
+    return F.concat(minutes, F.array(end)).cast("array<timestamp_ltz>")

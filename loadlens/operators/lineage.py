@@ -10,21 +10,21 @@ from loadlens.storage import materialize, materialize_with
 def base_weights(rules: DataFrame) -> DataFrame:
     """Express every rule as a weighted sum of base columns, with the longest chain's ``depth``.
 
-    Rules of a ``spec_dir`` apply in ``path`` order. Every pass replaces all references to rules
+    Rules of a ``spec_dir`` apply in ``path`` order. Every pass replaces all uses of other rules
     by what is known of those, which doubles the reach: a chain of n rules takes log n passes.
     """
     terms, resolved = _direct_terms(materialize(rules)), F.col("source").isNull()
     while True:
-        terms, counted = materialize_with(terms, references=F.count("source"))
-        if not counted["references"]:
+        terms, counted = materialize_with(terms, unresolved=F.count("source"))
+        if not counted["unresolved"]:
             return terms.drop("source")
-        references = terms.where(~resolved).select(
+        unresolved = terms.where(~resolved).select(
             F.col("path").alias("user"),
             F.col("source").alias("path"),
             F.col("weight").alias("factor"),
             F.col("depth").alias("steps"),
         )
-        substituted = references.join(terms, "path").select(
+        substituted = unresolved.join(terms, "path").select(
             F.col("user").alias("path"),
             "source",
             "base_column",

@@ -6,6 +6,7 @@ two such groups per task, so they are listed and then picked out by a filter, wi
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,31 +16,36 @@ from loadlens.settings import GROUP_ROWS, HOT_ROWS, shuffle_tasks
 Step = Callable[[DataFrame], DataFrame]
 
 
-def oversized(rows: DataFrame, key: Column, floor: int, cap: float = math.inf) -> list:
-    """The hot values of a non-null ``key``, the largest group first.
+class Census(NamedTuple):
+    rows: int
+    hot: list
+
+
+def census(rows: DataFrame, key: Column, floor: int, cap: float = math.inf) -> Census:
+    """Count the rows, and list the hot values of a non-null ``key``, the largest group first.
 
     A group of up to ``floor`` rows is never hot, and one of more than ``cap`` always. Only a
     ``cap`` can fill the list to two values per task, and then there may be more.
     """
     room = _most_hot(rows)
     sizes = rows.select(key.alias("key")).rollup("key").count()
-    candidates = sizes.where(F.col("count") > min(floor, cap)).orderBy(F.desc("count"), "key")
-    largest = dict(candidates.take(room + 1))
-    share = min(largest.pop(None, 0) / room, cap)
-    return [value for value, count in largest.items() if count > share]
+    largest = dict(sizes.orderBy(F.desc("count"), "key").take(room + 1))
+    total = largest.pop(None, 0)
+    limit = min(max(total / room, floor), cap)
+    return Census(total, [value for value, count in largest.items() if count > limit])
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the hot groups of ``rows``, if there are any."""
     group = F.xxhash64(*keys)
-    hot = oversized(rows, group, HOT_ROWS.of(rows.sparkSession))
+    hot = census(rows, group, HOT_ROWS.of(rows.sparkSession)).hot
     return group.isin(hot) if hot else None
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The groups that one task can hold in memory without falling behind, and all others."""
     spark, group = rows.sparkSession, F.xxhash64(*keys)
-    large = oversized(rows, group, HOT_ROWS.of(spark), GROUP_ROWS.of(spark))
+    large = census(rows, group, HOT_ROWS.of(spark), GROUP_ROWS.of(spark)).hot
     if not large:
         return rows, None
     is_large = group.isin(large) if len(large) < _most_hot(rows) else F.lit(True)

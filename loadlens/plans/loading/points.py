@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import is_finite
-from loadlens.functions.times import DAY_SECONDS, bucket_no, utc_day
+from loadlens.functions.times import bucket_no, utc_day
 from loadlens.operators.upserts import upsert_in_batches
-from loadlens.settings import SERIES
+from loadlens.settings import PART_SECONDS, SERIES
 from loadlens.sinks.incremental import IncrementalTable
 from loadlens.sinks.tables import ACCEPTED, QUARANTINED, replace_partitions
 from loadlens.sources.tables import SCHEMAS, read_table, require_columns
@@ -74,9 +74,9 @@ def upsert_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def stored_points(spark: SparkSession, out_dir: str) -> IncrementalTable:
-    """The table that ``upsert_points`` keeps, in one part per day of ``ts``."""
-    day = bucket_no(F.col("ts"), DAY_SECONDS)
-    return IncrementalTable(spark, f"{out_dir}/points", SCHEMAS["points"], day)
+    """The table that ``upsert_points`` keeps, in parts by ``ts``."""
+    part = bucket_no(F.col("ts"), PART_SECONDS)
+    return IncrementalTable(spark, f"{out_dir}/points", SCHEMAS["points"], part)
 
 
 def _delivery_name(spark: SparkSession, data_dir: str) -> str:

@@ -4,6 +4,8 @@ Each returns every line or file with its verdict, writes the good ones in their
 sets the others aside with their text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,8 @@ def load_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Parse every desk's host configuration. Writes ``targets`` and ``rejected_targets``."""
     out = output_folder(spark, out_dir, "load_targets")
     lines = config.parse_targets(config.host_files(read_table(spark, data_dir, "config_files")))
-    fields = ["endpoint", "db", "host_pattern", "host_alias"]
-    good = _accepted(lines).select("desk", "line_no", *fields)
-    write_ordered(good, f"{out}/targets", "desk", "line_no")
-    write_table(_rejected(lines, "line_no", "line"), f"{out}/rejected_targets")
-    return lines.select("desk", "line_no", "status", *fields)
+    fields = ["status", "endpoint", "db", "host_pattern", "host_alias"]
+    return _publish_lines(lines, out, "targets", ["desk", "line_no"], fields)
 
 
 def load_time_ranges(
@@ -36,11 +35,8 @@ def load_time_ranges(
     out = output_folder(spark, out_dir, "load_time_ranges")
     files = config.time_files(read_table(spark, data_dir, "config_files"))
     lines = config.parse_time_ranges(files, clock)
-    fields = ["start_utc", "end_utc", "start_time", "end_time", "inverted"]
-    good = _accepted(lines).select("path", "line_no", "desk", *fields)
-    write_ordered(good, f"{out}/ranges", "path", "line_no")
-    write_table(_rejected(lines, "line_no", "line"), f"{out}/rejected_ranges")
-    return lines.select("path", "line_no", "desk", "status", *fields)
+    fields = ["desk", "status", "start_utc", "end_utc", "start_time", "end_time", "inverted"]
+    return _publish_lines(lines, out, "ranges", ["path", "line_no"], fields)
 
 
 def load_metric_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +44,7 @@ def load_metric_lists(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_folder(spark, out_dir, "load_metric_lists")
     files = config.metric_files(read_table(spark, data_dir, "config_files"))
     fields = ["agg", "measurement", "column_name", "is_pattern", "is_repeat", "known_agg"]
-    lines = config.parse_metric_lists(files).select("path", "line_no", "desk", *fields)
+    lines = materialize(config.parse_metric_lists(files).select("path", "line_no", "desk", *fields))
     firsts = lines.where(~F.col("is_repeat")).drop("is_repeat")
     write_ordered(firsts, f"{out}/metrics", "path", "line_no")
     unknown = config.with_list_aggregate(files).where(~F.col("known_agg"))
@@ -61,19 +57,21 @@ def load_transform_specs(
 ) -> DataFrame:
     """Parse the rule files, which apply in name order. Writes ``rules`` and ``rejected_rules``."""
     out = output_folder(spark, out_dir, "load_transform_specs")
-    parsed = config.parse_rules(config.rule_files(read_table(spark, data_dir, "config_files")))
-    write_table(_rejected(parsed, "content"), f"{out}/rejected_rules")
-    placed = numbered(parsed.drop("content"), ["spec_dir"], ["path"], "position")
-    position = F.col("position").cast("int")
-    fields = ["status", "op", "new_column", "inputs"]
-    rules = materialize(placed.select("path", "spec_dir", position, *fields))
-    write_ordered(_accepted(rules).drop("status"), f"{out}/rules", "spec_dir", "position")
+    files = config.rule_files(read_table(spark, data_dir, "config_files"))
+    parsed = materialize(config.parse_rules(numbered(files, ["spec_dir"], ["path"], "position")))
+    ok, position = F.col("status") == config.OK, F.col("position").cast("int")
+    rules = parsed.select("path", "spec_dir", position, "status", "op", "new_column", "inputs")
+    write_ordered(rules.where(ok).drop("status"), f"{out}/rules", "spec_dir", "position")
+    write_table(parsed.where(~ok).select("path", "status", "content"), f"{out}/rejected_rules")
     return rules
 
 
-def _accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == config.OK)
-
-
-def _rejected(parsed: DataFrame, *evidence: str) -> DataFrame:
-    return parsed.where(F.col("status") != config.OK).select("path", "status", *evidence)
+def _publish_lines(
+    parsed: DataFrame, out: str, name: str, order: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    stored, ok = materialize(parsed), F.col("status") == config.OK
+    lines = stored.select(*order, *fields)
+    write_ordered(lines.where(ok).drop("status"), f"{out}/{name}", *order)
+    rejected = stored.where(~ok).select("path", "line_no", "status", "line")
+    write_table(rejected, f"{out}/rejected_{name}")
+    return lines

@@ -1,9 +1,9 @@
 """What a result tree holds, and what would go wrong in merging it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.arrays import index_of
+from loadlens.functions.arrays import index_of, once
 from loadlens.functions.names import folder_attributes
 from loadlens.functions.numbers import parse_number, row_sum
 from loadlens.operators import merging
@@ -83,25 +83,41 @@ def compare_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     once without a distinct count, and only those summaries are shuffled.
     """
     reports = run_reports(read_documents(spark, data_dir, "result_files"))
-    metrics = F.array_except("header", F.lit(list(REPORT_LABELS)))
-    columns = (
-        reports.withColumn("lines", parsed_lines()["fields"])
-        .select("attributes", "header", "lines", F.explode(metrics).alias("column_name"))
-        .withColumn("place", index_of(F.col("header"), F.col("column_name")))
+    return (
+        reports.select("attributes", F.inline(once(parsed_lines(), _column_summaries)))
+        .where(F.col("cells") > 0)
+        .select("*", F.explode("attributes").alias("attr_key", "attr_value"))
+        .groupBy("attr_key", "attr_value", "column_name")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("cells").alias("cell_count"),
+            (F.sum("total") / F.sum("cells")).alias("mean_value"),
+            F.min("least").alias("min_value"),
+            F.max("most").alias("max_value"),
+        )
     )
-    cells = F.transform("lines", lambda fields: F.get(fields, F.col("place")))
-    numbers = F.col("numbers")
-    parsed = columns.withColumn("numbers", F.array_compact(F.transform(cells, parse_number)))
-    each_attribute = F.explode("attributes").alias("attr_key", "attr_value")
-    per_file = parsed.select("column_name", "numbers", each_attribute)
-    totals = per_file.groupBy("attr_key", "attr_value", "column_name").agg(
-        F.count_if(F.size(numbers) > 0).alias("file_count"),
-        F.sum(F.size(numbers)).alias("cell_count"),
-        F.try_divide(F.sum(row_sum(numbers)), F.sum(F.size(numbers))).alias("mean_value"),
-        F.min(F.array_min(numbers)).alias("min_value"),
-        F.max(F.array_max(numbers)).alias("max_value"),
-    )
-    return totals.where(F.col("cell_count") > 0)
+
+
+def _column_summaries(lines: Column) -> Column:
+    """For each metric column in the file's ``header``, a summary of its numbers in ``lines``."""
+
+    def numbers_at(place: Column) -> Column:
+        cells = F.transform(lines, lambda line: F.get(line["fields"], place))
+        return F.array_compact(F.transform(cells, parse_number))
+
+    def summary(name: Column) -> Column:
+        return once(
+            once(index_of(F.col("header"), name), numbers_at),
+            lambda numbers: F.struct(
+                name.alias("column_name"),
+                F.size(numbers).alias("cells"),
+                row_sum(numbers).alias("total"),
+                F.array_min(numbers).alias("least"),
+                F.array_max(numbers).alias("most"),
+            ),
+        )
+
+    return F.transform(F.array_except("header", F.lit(list(REPORT_LABELS))), summary)
 
 
 def _cells(files: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from loadlens.operators.ordered import numbered
 from loadlens.operators.runs import period_line, result_folders
 from loadlens.plans.inputs import read_measured_runs, read_periods, read_workload_ids
 from loadlens.plans.workloads.folders import TIME_FILE
-from loadlens.settings import DEFAULT_CLOCK, Clock, shuffle_tasks
+from loadlens.settings import DEFAULT_CLOCK, Clock, tasks_for
 from loadlens.sinks.files import write_whole_files
 from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import read_table
 from loadlens.storage import materialize, output_folder
 
+_FILES_PER_TASK = 10_000
+
 
 def workload_windows(
     spark: SparkSession,
@@ -34,7 +36,8 @@ def workload_windows(
     periods = write_table(found.drop("db", "workload", "submitted_at"), f"{out}/periods")
     path = path_of("runs", F.col("run_id"), TIME_FILE).alias("path")
     files = periods.where(F.col("status") == "ok").select(path, period_line().alias("line"))
-    write_whole_files(out, files.repartition(shuffle_tasks(spark), "path"))
+    tasks = tasks_for(spark, periods.count(), _FILES_PER_TASK)
+    write_whole_files(out, files.repartition(tasks, "path"))
     return periods
 
 

@@ -119,10 +119,12 @@ def _write_run_folders(out: str, runs: DataFrame, stage_logs: DataFrame, report:
     headed = report.with_columns(measured.select(report_file).distinct())
     filled = report.lines.dropna(subset="target_id")
     logs = stage_logs.distinct().join(runs.select("run_id", log_file), "run_id")
+    periods = measured.select(time_file, "run_id", period_line().alias("line"))
     lines = (
         filled.select(report_file, "run_id", "target_id", data_line(F.col("values")))
-        .unionByName(measured.select(time_file, "run_id", period_line().alias("line")), True)
+        .unionByName(periods, allowMissingColumns=True)
         .unionByName(logs, allowMissingColumns=True)
     )
-    heads = headed.select("path", header_line(F.col("columns.column_name")))
+    headers = headed.select("path", header_line(F.col("columns.column_name")))
+    heads = headers.unionByName(runs.select(log_file), allowMissingColumns=True)
     write_text_files(out, heads, lines, ["run_id", "target_id", "line_no"])

@@ -10,6 +10,9 @@ BUCKET_SECONDS = 10
 TICK_SECONDS = 60
 LOOKBACK_SECONDS = 10
 
+# Stored samples are kept in parts of this length, so that late ones rewrite little.
+PART_SECONDS = 6 * 3600
+
 # Where a report lives inside its folder, and the columns that precede its metrics.
 RESULTS_FOLDER = "query_results"
 REPORT_NAME = "all_hosts_output.csv"
@@ -81,3 +84,9 @@ def shuffle_tasks(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy, and no fewer than the session's shuffles have."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """As many full waves of tasks as a known number of rows needs."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (1 + rows // (cores * rows_per_task))

@@ -65,8 +65,10 @@ def _series(responses: DataFrame) -> DataFrame:
         F.when(answer.isNull(), F.col("body")).otherwise(answer["error"]).alias("detail"),
         F.posexplode_outer(answer["results"]).alias("result_no", "result"),
     )
-    listed = results.select("*", F.posexplode_outer(result["series"]).alias("series_no", "series"))
-    detail, fn = F.coalesce("detail", result["error"]), F.get(series["columns"], 1)
+    each_series = F.posexplode_outer(result["series"]).alias("series_no", "series")
+    told = results.withColumn("detail", F.coalesce("detail", result["error"]))
+    listed = told.select("*", each_series)
+    detail, fn = F.col("detail"), F.get(series["columns"], 1)
     is_named = series["name"].isNotNull() & fn.isNotNull()
     problem = (
         F.when(F.col("unreadable"), "unreadable_body")

@@ -24,7 +24,7 @@ from loadlens.operators.summaries import (
 from loadlens.operators.upserts import keep_greatest
 from loadlens.plans.inputs import ReportInputs
 from loadlens.plans.reports.refresh import CELL_KEYS, CELL_SCHEMA, CellSummaries, range_part
-from loadlens.settings import CPU_USER, DEFAULT_CLOCK, SERIES, Clock
+from loadlens.settings import CPU_USER, DEFAULT_CLOCK, PART_SECONDS, SERIES, Clock
 from loadlens.sinks.incremental import Batch, IncrementalTable
 from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import read_table
@@ -49,8 +49,8 @@ def stream_rollup(
     """
     out = output_folder(spark, out_dir, "stream_rollup")
     schema = f"{_SERIES_SCHEMA}, bucket_start timestamp, {SUMMARY_SCHEMA}"
-    day = bucket_no(F.col("bucket_start"), DAY_SECONDS)
-    table = IncrementalTable(spark, f"{out}/rollup", schema, day)
+    part = bucket_no(F.col("bucket_start"), PART_SECONDS)
+    table = IncrementalTable(spark, f"{out}/rollup", schema, part)
     too_late = F.col("received_at") > shift(F.col("ts"), max_lag_seconds)
 
     def take(points: DataFrame, batch: Batch) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.lookups import Lookup, for_each, keep_listed
 from loadlens.operators.ordered import along, running_sum
-from loadlens.operators.skew import oversized, split_by_size
+from loadlens.operators.skew import census, split_by_size
 from loadlens.settings import GROUP_ROWS, HOT_ROWS
 from tests.building import at, frame_of
 from tests.reading import plan_of, rows
@@ -34,11 +34,11 @@ def uncoalesced(cramped):
 
 def test_a_group_is_hot_by_its_share_within_the_limits(spark):
     frame, key = skewed(spark), F.col("key")
-    assert oversized(frame, key, floor=0) == [0]
-    assert oversized(frame, key, floor=ROWS // 3) == []
-    assert oversized(frame.where(key == 0), key, floor=0) == [0]
-    assert oversized(frame.limit(0), key, floor=0) == []
-    assert len(oversized(frame, key, floor=0, cap=1)) == 2 * spark.sparkContext.defaultParallelism
+    assert census(frame, key, floor=0) == (ROWS, [0])
+    assert census(frame, key, floor=ROWS // 3) == (ROWS, [])
+    assert census(frame.where(key == 0), key, floor=0) == (ROWS // 3, [0])
+    assert census(frame.limit(0), key, floor=0) == (0, [])
+    assert len(census(frame, key, floor=0, cap=1).hot) == 2 * spark.sparkContext.defaultParallelism
 
 
 def test_every_group_is_split_off_if_too_many_exceed_the_cap(spark):

@@ -1,14 +1,18 @@
 """Files and tables: replaced whole, taken once, and never outside their folder."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from loadlens.sinks.files import write_text_files
 from loadlens.sinks.incremental import IncrementalTable
 from loadlens.storage import materialize, output_folder, shared_root, staged
+from loadlens.tasks import correlation, drawing, fetching, filestore
 from tests.building import frame_of
 from tests.reading import lines_of, rows
 
@@ -52,6 +56,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_executors_do_not_need_the_package():
+    tasks = [correlation.link_tile, drawing.draw_charts, fetching.fetch_all, filestore.put_lines]
+    load = "import pickle, sys; sys.modules['loadlens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)
+
+
 def test_files_are_sorted_and_replaced_whole(spark, tmp_path):
     write_counts(spark, tmp_path, {"a/#b:1+%20#.csv": 30, "kept.csv": 1})
     write_counts(spark, tmp_path, {"a/#b:1+%20#.csv": 12, "bare.csv": 0})

@@ -55,6 +55,7 @@ def test_each_run_gets_its_log_period_report_and_images(spark, data_dir, tmp_pat
     folder = tmp_path / "runs/lab/soak#op:read#"
     header = "Host_alias,Start_Time,End_Time,max_node.cpu.usr"
     assert lines_of(folder / "stages.csv") == [FIRST_STAGE, SECOND_STAGE]
+    assert lines_of(tmp_path / "runs/lab/soak#op:read#_1_/stages.csv") == []
     assert lines_of(folder / "time.txt") == [f"{on_clock(0)},{on_clock(600)}"]
     assert lines_of(folder / REPORT_FILE) == [header, f"h1,{on_clock(60)},{on_clock(540)},7.0"]
     assert lines_of(tmp_path / "runs/bare/soak#op:read#" / REPORT_FILE) == [header]
@@ -66,7 +67,7 @@ def test_each_run_gets_its_log_period_report_and_images(spark, data_dir, tmp_pat
 
 def test_a_rerun_neither_redoes_nor_renames(spark, data_dir, tmp_path, stop_at_commit):
     workload_report(spark, data_dir, str(tmp_path))
-    finished = {path: path.stat().st_mtime_ns for path in (tmp_path / "runs").rglob("*.*")}
+    written_at = {path: path.stat().st_mtime_ns for path in (tmp_path / "runs").rglob("*.*")}
     write_tables(
         tmp_path / "data",
         runs=[submitted(5, -100)],
@@ -79,7 +80,9 @@ def test_a_rerun_neither_redoes_nor_renames(spark, data_dir, tmp_path, stop_at_c
     cells = workload_report(spark, data_dir, str(tmp_path)).select("run_id", "result_dir", "value")
     name = "soak#op:read#"
     assert rows(cells) == [(1, name, 7), (3, f"{name}_1_", 4), (5, f"{name}_2_", 7)]
-    assert {path: path.stat().st_mtime_ns for path in finished} == finished
+    [rewritten] = [path for path in written_at if path.stat().st_mtime_ns != written_at[path]]
+    assert rewritten == tmp_path / f"runs/lab/{name}_1_/stages.csv"
+    assert lines_of(rewritten) == [FIRST_STAGE]
 
 
 def test_exports_resume_and_restore_run_by_run(spark, data_dir, tmp_path, stop_at_commit):
