@@ -101,8 +101,14 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(bucket_no(ts, DAY_SECONDS).cast("int"))
 
 
-def minute_ticks(first: Column, last: Column) -> Column:
-    """``first`` and every further minute before ``last``, then ``last``. Both are whole seconds."""
+def minute_ticks(first: Column, last: Column, most: int | None = None) -> Column:
+    """``first`` and every further minute before ``last``, then ``last``. Both are whole seconds.
+
+    Minutes are skipped evenly if more than ``most`` would come before ``last``.
+    """
     start, end = F.unix_seconds(first), F.unix_seconds(last)
-    minutes = F.array_remove(F.sequence(start, end, F.lit(TICK_SECONDS)), end)
+    stride = F.lit(1)
+    if most:
+        stride = F.greatest(stride, F.ceil((end - start) / (most * TICK_SECONDS)))
+    minutes = F.array_remove(F.sequence(start, end, stride * TICK_SECONDS), end)
     return F.concat(minutes, F.array(end)).cast("array<timestamp_ltz>")

@@ -36,17 +36,16 @@ def learn_warmup_trim(
     levels = buckets.withColumn("level", mean_value())
 
     # A run has at most one row per bucket of its period here, so one task can order it.
-    in_order = Window.partitionBy("run_id").orderBy("offset")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, head = F.count("*").over(whole), F.row_number().over(in_order)
-    head_sum = F.sum("level").over(in_order)
+    run = Window.partitionBy("run_id")
+    so_far = run.orderBy("offset")
+    after = run.orderBy(F.desc("offset")).rowsBetween(Window.unboundedPreceding, -1)
     splits = levels.select(
         "run_id",
-        size.alias("size"),
-        head.alias("head"),
-        F.lead("offset").over(in_order).alias("warmup_seconds"),
-        (head_sum / head).alias("warm_level"),
-        F.try_divide(F.sum("level").over(whole) - head_sum, size - head).alias("steady_level"),
+        F.count("*").over(run).alias("size"),
+        F.row_number().over(so_far).alias("head"),
+        F.min("offset").over(after).alias("warmup_seconds"),
+        F.avg("level").over(so_far).alias("warm_level"),
+        F.avg("level").over(after).alias("steady_level"),
     )
     size, head, warm, steady = (F.col(c) for c in ("size", "head", "warm_level", "steady_level"))
     # The squared error left within the sides is least where the step between them is greatest.
@@ -55,7 +54,7 @@ def learn_warmup_trim(
     fit = F.struct("warmup_seconds", warm, steady)
     best = (
         splits.where((size >= _FEWEST_LEVELS) & (head * 2 <= size))
-        .withColumn("is_best", step >= F.max(step).over(Window.partitionBy("run_id")) - noise)
+        .withColumn("is_best", step >= F.max(step).over(run) - noise)
         .where("is_best")
         .groupBy("run_id")
         .agg(F.min(fit).alias("fit"))

@@ -14,7 +14,7 @@ from loadlens.settings import REPORT_NAME
 from loadlens.sinks.files import write_text_files
 from loadlens.sinks.tables import write_table
 from loadlens.sources.files import read_subfolders, read_tree
-from loadlens.sources.results import data_lines, run_folders, run_reports
+from loadlens.sources.results import PART_FILES, data_lines, run_folders, run_reports
 from loadlens.sources.tables import read_documents
 from loadlens.storage import output_folder
 
@@ -74,7 +74,8 @@ def merge_folder(
     rerun never reads its own output. Returns the ``path`` and ``status`` of the runs that lack
     the file or, unless columns are aligned ``by_name``, whose columns differ from the header.
     """
-    reports = run_reports(read_tree(spark, root, name), name)
+    files = read_tree(spark, root, f"{{{name},{PART_FILES}}}")
+    reports = run_reports(files, name, with_parts=True)
     out, file = out_dir or root, F.lit(merged_name(name))
     problems = _without_file(reports, read_subfolders(spark, root))
     if by_name:
@@ -99,7 +100,7 @@ def write_merged(out: str, file: Column, headers: DataFrame, lines: DataFrame) -
         file.alias("path"),
         csv_line(F.col("cells")).alias("line"),
         "dir",
-        F.substring_index("path", "/", -1).alias("name"),
+        F.split("path", "/", 4)[3].alias("name"),
         "line_no",
     )
     write_text_files(out, heads, body, ["dir", "name", "line_no"])

@@ -13,6 +13,8 @@ from loadlens.functions.names import folder_attributes, has_attributes
 from loadlens.functions.text import csv_fields, split_lines
 from loadlens.settings import REPORT_NAME, RESULTS_FOLDER
 
+PART_FILES = "part-*"
+
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``: the fields of line 1."""
@@ -45,13 +47,15 @@ def run_folders(files: DataFrame) -> DataFrame:
     return nested.select(root, folder).distinct()
 
 
-def run_reports(files: DataFrame, name: str = REPORT_NAME) -> DataFrame:
+def run_reports(files: DataFrame, name: str = REPORT_NAME, with_parts: bool = False) -> DataFrame:
     """The report files of runs that have attributes, with ``attributes`` and ``header``.
 
-    ``name`` is a file name in which ``*`` and ``?`` are wildcards.
+    ``name`` is a file name in which ``*`` and ``?`` are wildcards. ``with_parts``, the parts of
+    a long report that was written as a folder of that name count too.
     """
     segments = F.split("path", "/")
-    wanted = rf"\A[^/]+/[^/]+/{RESULTS_FOLDER}/{_glob_regex(name)}\z"
+    part = f"(?:/{_glob_regex(PART_FILES)})?" if with_parts else ""
+    wanted = rf"\A[^/]+/[^/]+/{RESULTS_FOLDER}/{_glob_regex(name)}{part}\z"
     reports = files.where(F.col("path").rlike(wanted)).select(
         "path", F.get(segments, 0).alias("root"), F.get(segments, 1).alias("dir"), "content"
     )

@@ -10,6 +10,7 @@ import pytest
 from loadlens.plans.discovery.inventory import approx_series_counts
 from loadlens.plans.learning.cpu import learn_cpu_from_workload, predict_cpu
 from loadlens.plans.learning.profiles import PROFILE, assign_groups, learn_host_groups
+from loadlens.plans.learning.trends import learn_warmup_trim
 from loadlens.plans.series.fleet import approx_fleet_bands
 from loadlens.plans.series.ranges import WRITE_LATENCY, approx_range_percentiles
 from loadlens.settings import CPU_USER
@@ -134,6 +135,22 @@ def test_cpu_model_with_one_training_run_or_none(spark, tmp_path):
         assert [run[3] for run in rows(learn_cpu_from_workload(spark, str(tmp_path)))] == expected
 
 
+def test_warmup_survives_a_huge_spike_and_ties_go_to_the_shortest(spark, tmp_path):
+    curves = [[1, 1, 1, 9, 9, 9, 9], [1e100, 2, 2, 2, 2, 2], [0.1] * 9, [1, 9, 9, 9, 9]]
+    data_dir = write_tables(
+        tmp_path,
+        runs=[(no, f"db{no}", "w.xml", NOON) for no in range(4)],
+        stage_logs=[(no, 1, stage_line("main", on_clock(0), on_clock(300))) for no in range(4)],
+        points=[
+            point(10 * place, level, db=f"db{no}")
+            for no, curve in enumerate(curves)
+            for place, level in enumerate(curve)
+        ],
+    )
+    fits = learn_warmup_trim(spark, data_dir).select("run_id", "warmup_seconds", "steady_level")
+    assert rows(fits) == [(0, 30, 9), (1, 10, 2), (2, 10, pytest.approx(0.1))]
+
+
 def test_host_groups_recover_planted_kinds(spark, tmp_path):
     rng = random.Random(4)
     kinds = {"idle": (2, 1), "proxy": (60, 3), "store": (9, 30), "hot": (90, 40)}

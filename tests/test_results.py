@@ -67,6 +67,13 @@ def test_a_real_tree_merges_alike_and_never_reads_its_own_output(spark, tmp_path
         assert lines_of(root / "all-merge.csv") == ALIGNED
 
 
+def test_a_report_in_parts_merges_like_one_file(spark, tmp_path):
+    parts = {f"#n:1#/{REPORT_FILE}/part-0000{no}.txt": f"a\n{no}\n" for no in range(3)}
+    write_files(tmp_path, parts | {f"#n:2#/{REPORT_FILE}": "a\n9", "#n:2#/images/part-0": "x\ny"})
+    assert rows(merge_folder(spark, str(tmp_path))) == []
+    assert lines_of(tmp_path / "all_hosts_output-merge.csv") == ["n,a", "1,0", "1,1", "1,2", "2,9"]
+
+
 def test_missing_inputs_fail_early(spark, tmp_path):
     write_files(tmp_path, {**RULE_FILES, "none/readme.txt": "x", "r.csv": "a"})
     with pytest.raises(FileNotFoundError, match="no such folder"):
