@@ -43,7 +43,14 @@ def selected_hosts(seen: DataFrame, targets: DataFrame) -> DataFrame:
 def per_target(reduced: DataFrame, targets: DataFrame) -> DataFrame:
     """Every row once per target that selects its host, for rows already aggregated by host."""
     stored = materialize(reduced)
-    return stored.join(selected_hosts(stored, targets), ["db", "host"])
+    return Lookup.of(selected_hosts(stored, targets)).attach(stored, ["db", "host"])
+
+
+def of_any_target(reduced: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows, already aggregated by host, whose host at least one target selects."""
+    stored = materialize(reduced)
+    matches = match_hosts(stored, targets.select("db", "host_pattern").distinct())
+    return Lookup.of(matches.select("db", "host").distinct()).attach(stored, ["db", "host"])
 
 
 def once_per_pattern(targets: DataFrame, compute: Step) -> DataFrame:

@@ -2,5 +2,5 @@
 
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write
 also take ``out_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
-The ``.sql`` file of the same name states the job's result independently, for DuckDB.
+Where SQL can state a job's result, the ``.sql`` file of the same name does so, for DuckDB.
 """

@@ -118,7 +118,7 @@ def _write_run_folders(out: str, runs: DataFrame, stage_logs: DataFrame, report:
     measured = runs.where(F.col("status") == "ok")
     headed = report.with_columns(measured.select(report_file).distinct())
     filled = report.lines.dropna(subset="target_id")
-    logs = stage_logs.distinct().join(runs.select("run_id", log_file), "run_id")
+    logs = Lookup.of(runs.select("run_id", log_file)).attach(stage_logs.distinct(), ["run_id"])
     periods = measured.select(time_file, "run_id", period_line().alias("line"))
     lines = (
         filled.select(report_file, "run_id", "target_id", data_line(F.col("values")))

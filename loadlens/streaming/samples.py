@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import is_finite
 from loadlens.functions.times import DAY_SECONDS, bucket_no, shift
-from loadlens.operators.discovery import of_any_target, wildcard_lines
+from loadlens.operators.discovery import wildcard_lines
 from loadlens.operators.intervals import merge_sessions
-from loadlens.operators.matching import match_measurements
+from loadlens.operators.matching import match_measurements, of_any_target
 from loadlens.operators.summaries import (
     SUMMARY_SCHEMA,
     merge_summaries,
