@@ -77,6 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = add(name, job, _run_job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--out", type=_path, required=True, help="for its files and result")
+        skip = f"do not also store the returned rows as {name}.parquet"
+        command.add_argument("--no-result", action="store_true", help=skip)
     return parser
 
 
@@ -101,7 +103,9 @@ def _merge(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
     writes = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data_dir, **writes, **_options(job, args))
-    write_table(result, f"{args.out}/{job.__name__}.parquet").show()
+    if not args.no_result:
+        result = write_table(result, f"{args.out}/{job.__name__}.parquet")
+    result.show()
 
 
 def _show_problems(problems: DataFrame, heading: str) -> bool:

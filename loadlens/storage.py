@@ -78,14 +78,9 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def child_names(self) -> list[str]:
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
-
-    def last_match(self) -> "Location | None":
-        """Read the path as a glob and return its last match by name."""
-        matches = self._fs.globStatus(self._path)
-        if not matches:
-            return None
-        return Location(self._spark, matches[len(matches) - 1].getPath().toString())
+        """The names in the folder; none if it does not exist."""
+        children = self._fs.listStatus(self._path) if self.exists() else []
+        return [child.getPath().getName() for child in children]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from loadlens.sinks.files import write_text_files
-from loadlens.sinks.incremental import IncrementalTable
+from loadlens.sinks.incremental import IncrementalTable, read_current
 from loadlens.storage import materialize, output_folder, shared_root, staged
 from loadlens.tasks import correlation, drawing, fetching, filestore
 from tests.building import frame_of
@@ -103,6 +103,15 @@ def test_a_batch_counts_once_across_replays_and_stops(spark, tmp_path, stop_at_c
     assert rows(counter(spark, tmp_path).read()) == [(1, 2), (2, 1), (3, 1)]
 
 
+def test_a_reader_needs_only_the_path(spark, tmp_path):
+    folder = tmp_path / "soak#op:read#"
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, str(folder))
+    for batch in range(2):
+        add(counter(spark, folder), spark, [1], batch)
+    assert rows(read_current(spark, str(folder))) == [(1, 2)]
+
+
 def test_updates_leave_other_parts_and_earlier_runs_alone(spark, tmp_path):
     add(counter(spark, tmp_path), spark, [1], batch=0)
     table = counter(spark, tmp_path)
