@@ -1,44 +1,59 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.storage import materialize
+from loadlens.operators.skew import salted_join
+from loadlens.settings import shuffle_tasks
+from loadlens.storage import materialize_with
 
 
-def smallest_members(edges: DataFrame, key: str) -> DataFrame:
+def smallest_members(edges: DataFrame, *keys: str) -> DataFrame:
     """Turn edges from ``node`` to a smaller ``low`` into one edge to each component's smallest.
 
-    The smallest member itself gets no row. Every step is a minimum and a join, so no task holds
-    a whole component, and the number of steps grows only with the logarithm of its size.
+    The smallest member itself gets no row. Rows that differ in ``keys`` belong to different
+    graphs. Every step is a minimum and a join in which hubs are salted, so no task holds a whole
+    component, and the number of steps grows only with the logarithm of its size.
     """
-    edges = materialize(edges.select(key, "node", "low").distinct())
-    while not _are_stars(edges, key):
-        edges = materialize(_small_star(_large_star(edges, key), key).distinct())
-    return edges
+    edges = edges.select(*keys, "node", "low")
+    while True:
+        edges, measured = materialize_with(edges.distinct(), edges=F.count("*"))
+        if not measured["edges"]:
+            return edges
+        are_stars, hubs = _shape(edges, keys, measured["edges"])
+        if are_stars:
+            return edges
+        edges = _small_star(_large_star(edges, keys, hubs), keys, hubs)
+
 
+def _shape(edges: DataFrame, keys: Sequence[str], total: int) -> tuple[bool, list[int]]:
+    """Whether no node that points somewhere has another edge, and the hashes of the hubs.
 
-def _are_stars(edges: DataFrame, key: str) -> bool:
-    """Whether every node that points somewhere takes part in no other edge."""
-    ends = edges.select(key, F.posexplode(F.array("node", "low")).alias("side", "end"))
-    uses = ends.groupBy(key, "end").agg(F.count("*").alias("edges"), F.min("side").alias("side"))
-    return uses.where((F.col("side") == 0) & (F.col("edges") > 1)).isEmpty()
+    A hub has more than a task's share of the edges, so there are under two hubs per task.
+    """
+    tasks, degree = shuffle_tasks(edges.sparkSession), F.col("degree")
+    ends = edges.select(*keys, F.posexplode(F.array("node", "low")).alias("side", "end"))
+    uses = ends.groupBy(*keys, "end").agg(F.count("*").alias("degree"), F.min("side").alias("side"))
+    hub = F.when(degree > max(tasks, total / tasks), F.xxhash64(*keys, "end"))
+    return uses.agg(F.every((F.col("side") == 1) | (degree == 1)), F.collect_list(hub)).first()
 
 
-def _large_star(edges: DataFrame, key: str) -> DataFrame:
+def _large_star(edges: DataFrame, keys: Sequence[str], hubs: list[int]) -> DataFrame:
     """Point every edge at the smallest neighbour of its lower end."""
-    onward = _lowest(edges, key).withColumnRenamed("node", "low")
-    moved = edges.join(onward, [key, "low"], "left")
-    return moved.select(key, "node", F.coalesce("lowest", "low").alias("low"))
+    onward = _lowest(edges, keys).withColumnRenamed("node", "low")
+    moved = salted_join(edges, onward, [*keys, "low"], "node", hubs, "left")
+    return moved.select(*keys, "node", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, key: str) -> DataFrame:
+def _small_star(edges: DataFrame, keys: Sequence[str], hubs: list[int]) -> DataFrame:
     """Point every node, and all that it pointed at, at the smallest of those."""
     low, lowest = F.col("low"), F.col("lowest")
     node = F.when(low == lowest, F.col("node")).otherwise(low)
-    moved = edges.join(_lowest(edges, key), [key, "node"])
-    return moved.select(key, node.alias("node"), lowest.alias("low"))
+    moved = salted_join(edges, _lowest(edges, keys), [*keys, "node"], "low", hubs)
+    return moved.select(*keys, node.alias("node"), lowest.alias("low"))
 
 
-def _lowest(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(key, "node").agg(F.min("low").alias("lowest"))
+def _lowest(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return edges.groupBy(*keys, "node").agg(F.min("low").alias("lowest"))

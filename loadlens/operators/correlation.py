@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.components import smallest_members
 from loadlens.operators.lookups import Lookup
+from loadlens.operators.skew import crowded, salted_join
 from loadlens.settings import GROUP_ROWS, shuffle_tasks
 from loadlens.storage import materialize
 from loadlens.tasks.correlation import link_tile
@@ -53,5 +54,6 @@ def correlated_groups(levels: DataFrame, min_shared: int, min_correlation: float
     )
     followers = leaders.groupBy("db", F.col("low").alias("group_host")).count()
     group_size = (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
-    sized = hosts.join(followers, ["db", "group_host"], "left")
+    group = ["db", "group_host"]
+    sized = salted_join(hosts, followers, group, "host", crowded(followers, group), "left")
     return sized.select("db", "host", "link_count", "group_host", group_size)

@@ -58,5 +58,36 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Step, spread: Ste
     return whole(small) if large is None else whole(small).unionByName(spread(large))
 
 
+def crowded(sizes: DataFrame, keys: Sequence[str], count: str = "count") -> list[int]:
+    """The hashes of the ``keys`` worth salting, given one row per group with its ``count``.
+
+    A group that is not listed has at most half of a task's share, or at most a row per task.
+    """
+    large = sizes.where(F.col(count) > shuffle_tasks(sizes.sparkSession))
+    largest = large.select(F.xxhash64(*keys), count).orderBy(F.desc(count)).take(_most_hot(sizes))
+    return [row[0] for row in largest]
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    hot: Sequence[int] | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of any size, dealing hot groups to all tasks by ``member``.
+
+    ``hot`` comes from ``crowded``; without it, the rows are counted first.
+    """
+    hot = crowded(rows.groupBy(*keys).count(), keys) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(keys), how)
+    lanes = F.when(F.xxhash64(*keys).isin(hot), shuffle_tasks(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(member), lanes))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
 def _most_hot(rows: DataFrame) -> int:
     return 2 * shuffle_tasks(rows.sparkSession)

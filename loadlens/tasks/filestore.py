@@ -32,6 +32,10 @@ class Folder:
         entries = self._fs.get_file_info(FileSelector(self._root))
         return [entry.base_name for entry in entries if entry.type == FileType.Directory]
 
+    def open(self, relative: str) -> pa.NativeFile:
+        """The file that ``put`` wrote, for reading at any position."""
+        return self._fs.open_input_file(f"{self._root}/{writable_path(relative)}")
+
     def put(self, relative: str, content: Iterable[bytes]) -> bool:
         """Make ``writable_path(relative)`` hold ``content``. False if a folder is in the way.
 
