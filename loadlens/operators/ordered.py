@@ -74,17 +74,24 @@ def along(
     def sliced(part: DataFrame) -> DataFrame:
         if merge:
             part = part.groupBy(*keys, *order).agg(*(merge[name].alias(name) for name in merge))
-        slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-        ranged = part.repartitionByRange(slices, *keys, *order)
-        # The ranges come from a sample, so they are stored to be the same for every reader.
-        part = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        for figures in passes:
-            part = _across_slices(part, keys, order, figures)
-        return part.drop(_SLICE)
+        return along_slices(part, keys, order, *passes)
 
     return by_group_size(rows, keys, whole, sliced)
 
 
+def along_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Mapping[str, Running]
+) -> DataFrame:
+    """``along`` for rows that are known to be skewed: all groups are sliced, without a count."""
+    slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, *keys, *order)
+    # The ranges come from a sample, so they are stored to be the same for every reader.
+    rows = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    for figures in passes:
+        rows = _across_slices(rows, keys, order, figures)
+    return rows.drop(_SLICE)
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of every group from 1, in an ``order`` that is unique within it."""
     return along(rows, keys, order, {name: running_sum(F.lit(1))})
