@@ -1,6 +1,7 @@
 """Arrow batches of bounded size, and lists held as flat values with offsets."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,18 @@ def by_text(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batc
     return (batch[rows] for batch in batches for rows in text_chunks(batch["text"], limit))
 
 
+def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by ``keys``, in batches that cut no group, each with the offsets of its groups."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        bounds = reduce(np.union1d, (run_bounds(batch[key].to_numpy()) for key in keys))
+        if len(bounds) > 2:
+            yield batch[: bounds[-2]], bounds[:-1]
+        rest = [batch[bounds[-2] :]]
+    yield from ((batch, np.array([0, len(batch)])) for batch in rest)
+
+
 def annotate(
     docs: DataFrame,
     schema: str,
@@ -62,6 +75,14 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in some range from a start up to its end."""
+    change = np.zeros(size + 1, np.int32)
+    np.add.at(change, starts, np.int32(1))
+    np.subtract.at(change, ends, np.int32(1))
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal ``values``."""
     is_bound = np.ones(len(values) + 1, bool)

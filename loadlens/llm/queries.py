@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from loadlens.llm import presets
 from loadlens.llm.language import fit_languages, identify_languages, read_pieces
 from loadlens.llm.mixing import allot_copies, repeat_copies
+from loadlens.llm.near_duplicates import Similarity, find_near_duplicates
 from loadlens.llm.packing import pack_sequences
+from loadlens.llm.repeats import remove_repeats
 from loadlens.llm.secret_scan import FORMS, RANDOM, scan_secrets
 from loadlens.llm.token_files import read_token_files, write_token_files
 from loadlens.llm.tokenizing import ID, vocabulary_file
+from loadlens.llm.vector_duplicates import find_vector_duplicates
+from loadlens.llm.vector_index import build_index
+from loadlens.llm.vector_search import search
 from loadlens.llm.words import word_count
 from loadlens.sources.tables import table_path
 from loadlens.storage import materialize, output_folder
@@ -23,6 +28,10 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def token_file_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus as files of token ids, and list each document as it is read back."""
     folder = output_folder(spark, out_dir, "token_files")
@@ -81,3 +90,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.crc32(ids).alias("ids_crc32")
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 85% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return find_near_duplicates(read_corpus(spark, data_dir), similarity)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeats of 35 words or more, and digest the words that each document keeps."""
+    cleaned = remove_repeats(read_corpus(spark, data_dir), window_words=35)
+    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(spaced, F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by cosines of at least 0.93."""
+    return find_vector_duplicates(read_embeddings(spark, data_dir), threshold=0.93, within="label")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 largest inner products with every twentieth of them."""
+    embeddings = read_embeddings(spark, data_dir)
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)

@@ -33,6 +33,14 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return words.filter(is_word), offsets_of(is_word)[list_offsets(parts)]
 
 
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The byte at which each word starts, for the texts between the ``offsets`` of ``data``."""
+    is_blank = (data == 0x20) | (data - np.uint8(0x09) < 5)
+    may_start = np.concatenate([[True], is_blank])
+    may_start[offsets] = True
+    return np.flatnonzero(may_start[:-1] & ~is_blank)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A permutation of the unsigned 64-bit integers that looks random."""
     values = values + _GOLDEN
