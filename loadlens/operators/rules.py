@@ -5,7 +5,7 @@ input that is listed twice counts twice. ``apply_rules`` works on one report of
 ``apply_rule_sets`` on any number of files that each have a header of their own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,28 +57,22 @@ def apply_rules(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return frame.select(*kept)
 
 
-def rule_sets(rules: DataFrame, order: str) -> DataFrame:
+def rule_sets(rules: DataFrame, order: str, *more: Column) -> DataFrame:
     """One row per ``spec_dir`` with its ``rules`` (``op``, ``new_column``, ``inputs``) in order."""
     steps = collect_in_order(F.struct("op", "new_column", "inputs"), [order])
-    return rules.groupBy("spec_dir").agg(steps.alias("rules"))
+    return rules.groupBy("spec_dir").agg(steps.alias("rules"), *more)
 
 
-def apply_rule_sets(files: DataFrame, sets: DataFrame) -> DataFrame:
-    """Apply every set to every file, which has a ``path``, a ``header`` and parsed ``lines``.
-
-    Gives the ``names`` of the remaining columns and, per line, its ``line_no``, their ``values``
-    and its new CSV ``text``. If a set does not fit a file, ``refusal`` says why instead.
+def bind_rule_sets(paired: DataFrame) -> DataFrame:
+    """Look the names of ``rules`` up in a ``header``, once for all the lines below it.
 
-    Names are looked up once per file. A line's numbers sit in slots, first its cells and then
-    one result per rule, and both rules and remaining columns refer to those slots.
+    Adds the ``names`` of the remaining columns and a ``binding``, or in ``refusal`` why the rules
+    do not fit. A line's numbers sit in slots, first its cells and then one result per rule. The
+    binding has the slots that each rule reads, and those that are kept.
     """
     header, rules, width = F.col("header"), F.col("rules"), F.size("header")
     made = rules["new_column"]
 
-    def with_numbers(line: Column) -> Column:
-        cells = F.transform(header, lambda _, place: F.get(line["fields"], place))
-        return line.withField("numbers", F.transform(cells, parse_number))
-
     def slot(name: Column, rules_done: Column) -> Column:
         back = index_of(F.reverse(F.slice(made, 1, rules_done)), name)
         return F.when(back >= 0, width + rules_done - 1 - back).otherwise(index_of(header, name))
@@ -87,38 +81,65 @@ def apply_rule_sets(files: DataFrame, sets: DataFrame) -> DataFrame:
         slots = F.transform(rule["inputs"], lambda name: slot(name, place))
         return F.struct(rule["op"].alias("op"), slots.alias("slots"))
 
-    def all_lines(bound: Column) -> Column:
-        return F.transform("lines", lambda line: _transformed(line, bound["steps"], bound["kept"]))
-
     names = F.array_except(F.concat(header, made), F.flatten(rules["inputs"]))
     kept = F.transform("names", lambda name: slot(name, F.size(rules)))
     binding = F.struct(F.transform(rules, step).alias("steps"), kept.alias("kept"))
-    paired = for_each(files.withColumn("lines", F.transform("lines", with_numbers)), sets)
     judged = paired.withColumns({"refusal": _refusal(header, rules), "names": names})
-    lines = F.when(F.isnull("refusal"), once(binding, all_lines)).alias("lines")
-    return judged.select("path", "spec_dir", "refusal", "names", lines)
+    return judged.withColumn("binding", binding)
+
+
+def remaining_values(numbers: Column, binding: Column) -> Column:
+    """The values of the remaining columns of one line."""
+    return _run(numbers, binding, lambda slots: _kept(slots, binding))
+
+
+def apply_rule_sets(files: DataFrame, sets: DataFrame) -> DataFrame:
+    """Apply every set to every file or piece of one, which has a ``header`` and parsed ``lines``.
 
+    Gives the ``names`` of the remaining columns and, per line, its ``line_no``, their ``values``
+    and its new CSV ``text``. If a set does not fit a file, ``refusal`` says why instead.
+    """
+
+    def with_numbers(line: Column) -> Column:
+        cells = F.transform("header", lambda _, place: F.get(line["fields"], place))
+        return line.withField("numbers", F.transform(cells, parse_number))
+
+    def all_lines(binding: Column) -> Column:
+        return F.transform("lines", lambda line: _transformed(line, binding))
 
-def _transformed(line: Column, steps: Column, kept: Column) -> Column:
-    def run(values: Column, step: Column) -> Column:
+    paired = for_each(files.withColumn("lines", F.transform("lines", with_numbers)), sets)
+    lines = F.when(F.isnull("refusal"), once(F.col("binding"), all_lines))
+    return bind_rule_sets(paired).withColumn("lines", lines).drop("header", "rules", "binding")
+
+
+def _run(numbers: Column, binding: Column, finish: Callable[[Column], Column]) -> Column:
+    def run(slots: Column, step: Column) -> Column:
         def result(inputs: Column) -> Column:
             return chosen(step["op"], {op: compute(inputs) for op, compute in RULE_OPS.items()})
 
-        inputs = F.transform(step["slots"], lambda slot: F.get(values, slot))
-        return F.concat(values, F.array(once(inputs, result)))
+        inputs = F.transform(step["slots"], lambda slot: F.get(slots, slot))
+        return F.concat(slots, F.array(once(inputs, result)))
+
+    return F.aggregate(binding["steps"], numbers, run, finish)
+
+
+def _kept(slots: Column, binding: Column) -> Column:
+    return F.transform(binding["kept"], lambda slot: F.get(slots, slot))
+
 
-    def remaining(values: Column) -> Column:
+def _transformed(line: Column, binding: Column) -> Column:
+    def remaining(slots: Column) -> Column:
         def text(slot: Column) -> Column:
-            is_cell, derived = slot < F.size(line["numbers"]), F.get(values, slot).cast("string")
+            is_cell, derived = slot < F.size(line["numbers"]), F.get(slots, slot).cast("string")
             return F.when(is_cell, F.get(line["fields"], slot)).otherwise(derived)
 
         return F.struct(
             line["line_no"].alias("line_no"),
-            F.transform(kept, lambda slot: F.get(values, slot)).alias("values"),
-            csv_line(F.transform(kept, text)).alias("text"),
+            _kept(slots, binding).alias("values"),
+            csv_line(F.transform(binding["kept"], text)).alias("text"),
         )
 
-    return F.aggregate(steps, line["numbers"], run, remaining)
+    return _run(line["numbers"], binding, remaining)
 
 
 def _refusal(header: Column, rules: Column) -> Column:

@@ -10,13 +10,14 @@ from loadlens.functions.names import has_attributes, path_of
 from loadlens.functions.text import csv_line
 from loadlens.operators import merging
 from loadlens.operators.lookups import Lookup
+from loadlens.session import side_by_side
 from loadlens.settings import REPORT_NAME
 from loadlens.sinks.files import write_text_files
 from loadlens.sinks.tables import write_table
 from loadlens.sources.files import read_subfolders, read_tree
 from loadlens.sources.results import PART_FILES, data_lines, run_folders, run_reports
 from loadlens.sources.tables import read_documents
-from loadlens.storage import output_folder
+from loadlens.storage import materialize, output_folder
 
 
 def merge_runs(
@@ -31,11 +32,16 @@ def merge_runs(
     """
     files = read_documents(spark, data_dir, "result_files")
     out = output_folder(spark, out_dir, "merge_runs")
-    reports = run_reports(files, name)
-    headed = _stack(reports, out, in_root(merged_name(name)))
+    reports = materialize(run_reports(files, name))
+    headers = Lookup.of(merging.root_headers(reports))
+    headed = headers.attach(reports, ["root"], "left")
     lacking = _without_file(reports, run_folders(files))
     problems = lacking.unionByName(_misfits(headed), allowMissingColumns=True)
-    write_table(problems, f"{out}/merge_problems")
+    side_by_side(
+        spark,
+        lambda: _stack(reports, headers, out, in_root(merged_name(name))),
+        lambda: write_table(problems, f"{out}/merge_problems"),
+    )
     header, cells = F.col("root_header").alias("header"), merging.stacked_cells().alias("cells")
     return data_lines(headed).select("path", "line_no", "root", header, cells)
 
@@ -75,13 +81,16 @@ def merge_folder(
     the file or, unless columns are aligned ``by_name``, whose columns differ from the header.
     """
     files = read_tree(spark, root, f"{{{name},{PART_FILES}}}")
-    reports = run_reports(files, name, with_parts=True)
+    reports = materialize(run_reports(files, name, with_parts=True))
     out, file = out_dir or root, F.lit(merged_name(name))
     problems = _without_file(reports, read_subfolders(spark, root))
     if by_name:
         _align(reports, out, file)
         return problems
-    return problems.unionByName(_misfits(_stack(reports, out, file)), allowMissingColumns=True)
+    headers = Lookup.of(merging.root_headers(reports))
+    _stack(reports, headers, out, file)
+    misfits = _misfits(headers.attach(reports, ["root"], "left"))
+    return problems.unionByName(misfits, allowMissingColumns=True)
 
 
 def merged_name(name: str) -> str:
@@ -106,13 +115,10 @@ def write_merged(out: str, file: Column, headers: DataFrame, lines: DataFrame) -
     write_text_files(out, heads, body, ["dir", "name", "line_no"])
 
 
-def _stack(reports: DataFrame, out: str, file: Column) -> DataFrame:
-    """Write the reports stacked by position, and return them with their ``root_header``."""
-    headers = Lookup.of(merging.root_headers(reports))
-    headed = headers.attach(reports, ["root"], "left")
-    lines = data_lines(headed).withColumn("cells", merging.stacked_cells())
+def _stack(reports: DataFrame, headers: Lookup, out: str, file: Column) -> None:
+    """Write the reports stacked by position, below the header of their root."""
+    lines = data_lines(reports).withColumn("cells", merging.stacked_cells())
     write_merged(out, file, headers.frame.withColumnRenamed("root_header", "header"), lines)
-    return headed
 
 
 def _align(reports: DataFrame, out: str, file: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.arrays import index_of
@@ -12,17 +12,17 @@ from loadlens.functions.numbers import parse_number, row_avg, row_sum
 from loadlens.functions.text import csv_line
 from loadlens.operators import merging
 from loadlens.operators.lookups import Lookup
-from loadlens.operators.rules import Rule, UnfitRule, apply_rule_sets, apply_rules, rule_sets
+from loadlens.operators.rules import apply_rule_sets, rule_sets
 from loadlens.plans.results.merge import in_root, write_merged
-from loadlens.settings import FILE_BYTES, PARAMETERS, REPORT_FILE, REPORT_LABELS
-from loadlens.sinks.files import write_whole_files
-from loadlens.sinks.reports import write_csv
+from loadlens.session import side_by_side
+from loadlens.settings import PARAMETERS, REPORT_FILE, REPORT_LABELS
+from loadlens.sinks.files import write_text_files, write_whole_files
 from loadlens.sinks.tables import write_table
 from loadlens.sources.config import parse_rules
-from loadlens.sources.files import read_files, read_report, read_tree
+from loadlens.sources.files import file_sizes, in_pieces, read_tree
 from loadlens.sources.results import data_lines, parsed_lines, run_reports, with_header
 from loadlens.sources.tables import read_documents, read_table
-from loadlens.storage import Location, materialize, output_folder
+from loadlens.storage import materialize, output_folder
 
 CPU_PEAKS = ("max_node.cpu.usr", "max_node.cpu.sys")
 
@@ -40,8 +40,15 @@ def transform_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     specs = read_table(spark, data_dir, "transform_specs")
     rules = specs.withColumn("new_column", derived_column(F.col("op"), F.col("new_name")))
     out = output_folder(spark, out_dir, "transform_reports")
-    results = _transform(reports, rule_sets(rules, "spec_id"), f"{out}/reports", F.col("path"))
-    write_table(_refusals(results), f"{out}/refused_rules")
+    results = _transform(reports, rule_sets(rules, "spec_id"))
+    # Each result stays in the row of its file from parsing to writing, so nothing is shuffled.
+    text = F.concat_ws("\n", csv_line(F.col("names")), "lines.text").alias("line")
+    files = results.where(F.isnull("refusal")).select(_result_file(F.col("path")), text)
+    side_by_side(
+        spark,
+        lambda: write_whole_files(f"{out}/reports", files),
+        lambda: write_table(_refusals(results), f"{out}/refused_rules"),
+    )
 
     lines = results.select("path", "spec_dir", "names", F.inline("lines"))
     cells = lines.select("*", F.posexplode("names").alias("place", "column_name"))
@@ -56,30 +63,24 @@ def transform_files(
     """Apply the rule files ``t*.txt`` in ``rules_dir``, by name, to real CSV files.
 
     Each result is written beside its report as ``STEM-RULES_DIR.csv``. With ``out_dir``, that
-    folder takes the place of the deepest one that holds all the reports. A large report, or a
-    folder of parts, is worked on by all tasks and gives a folder of parts.
+    folder takes the place of the deepest one that holds all the reports. A large report is
+    cut into pieces for different tasks, which does not change its result.
 
     Returns the ``path``, ``spec_dir`` and ``reason`` of the reports that the rules do not fit.
     """
-    rule_set = _read_rule_set(spark, rules_dir)
-    paths = [Location(spark, report).qualified for report in reports]
-    base = posixpath.commonprefix(paths).rpartition("/")[0] + "/"
-    large = [path for path in paths if _is_large(spark, path)]
-    out, refused = out_dir or base, []
-    for path in large:
-        spec_dir, steps = rule_set.first()
-        stem = posixpath.splitext(path.removeprefix(base))[0]
-        try:
-            derived = apply_rules(read_report(spark, path), _rules(steps))
-            write_csv(derived, f"{out}/{stem}-{spec_dir}.csv")
-        except UnfitRule as error:
-            refused.append((path, spec_dir, str(error)))
-    refusals = spark.createDataFrame(refused, "path string, spec_dir string, reason string")
-    if small := [path for path in paths if path not in large]:
-        relative = F.substr("path", F.lit(len(base) + 1))
-        results = _transform(read_files(spark, small), rule_set, out, relative)
-        refusals = refusals.union(_refusals(results))
-    return refusals
+    rule_set, sizes = _read_rule_set(spark, rules_dir), file_sizes(spark, reports)
+    base = posixpath.commonprefix(list(sizes)).rpartition("/")[0] + "/"
+    pieces = in_pieces(spark.createDataFrame(list(sizes.items()), "path string, length long"))
+    text = F.make_valid_utf8(F.concat("head", "content").cast("string"))
+    content = F.coalesce(text, F.raise_error(F.col("error"))).alias("content")
+    results = _transform(pieces.select("path", "start", content), rule_set)
+
+    fitting, is_first = results.where(F.isnull("refusal")), F.col("start") == 0
+    file = _result_file(F.substr("path", F.lit(len(base) + 1)))
+    heads = fitting.where(is_first).select(file, csv_line(F.col("names")).alias("line"))
+    lines = fitting.select(file, "start", F.inline("lines")).withColumnRenamed("text", "line")
+    write_text_files(out_dir or base, heads, lines, ["start", "line_no"])
+    return _refusals(results.where(is_first))
 
 
 def transform_and_merge(
@@ -137,25 +138,14 @@ def _read_rule_set(spark: SparkSession, rules_dir: str) -> DataFrame:
     return materialize(rule_sets(rules, "path"))
 
 
-def _rules(steps: Sequence[Row]) -> list[Rule]:
-    return [Rule(op, (column or "").partition(".")[2], inputs) for op, column, inputs in steps]
-
-
-def _is_large(spark: SparkSession, report: str) -> bool:
-    location = Location(spark, report)
-    return location.exists() and (location.is_folder() or location.size() > FILE_BYTES.of(spark))
+def _transform(files: DataFrame, sets: DataFrame) -> DataFrame:
+    parsed = with_header(files).withColumn("lines", parsed_lines()).drop("content")
+    return materialize(apply_rule_sets(parsed, sets))
 
 
-def _transform(files: DataFrame, sets: DataFrame, out: str, relative: Column) -> DataFrame:
-    """Each result stays in the row of its file from parsing to writing, so nothing is shuffled."""
-    parsed = with_header(files).select("path", "header", parsed_lines().alias("lines"))
-    results = materialize(apply_rule_sets(parsed, sets))
-    fitting = results.where(F.isnull("refusal"))
-    stem = F.regexp_replace(relative, r"\.[^./]*\z", "")
-    file = F.concat(stem, F.lit("-"), path_segment(F.col("spec_dir")), F.lit(".csv"))
-    text = F.concat_ws("\n", csv_line(F.col("names")), "lines.text")
-    write_whole_files(out, fitting.select(file.alias("path"), text.alias("line")))
-    return results
+def _result_file(report: Column) -> Column:
+    stem = F.regexp_replace(report, r"\.[^./]*\z", "")
+    return F.concat(stem, F.lit("-"), path_segment(F.col("spec_dir")), F.lit(".csv")).alias("path")
 
 
 def _refusals(results: DataFrame) -> DataFrame:

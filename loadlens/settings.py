@@ -10,9 +10,6 @@ BUCKET_SECONDS = 10
 TICK_SECONDS = 60
 LOOKBACK_SECONDS = 10
 
-# Stored samples are kept in parts of this length, so that late ones rewrite little.
-PART_SECONDS = 6 * 3600
-
 # Where a report lives inside its folder, and the columns that precede its metrics.
 RESULTS_FOLDER = "query_results"
 REPORT_NAME = "all_hosts_output.csv"
@@ -75,10 +72,13 @@ GROUP_ROWS = Limit("spark.loadlens.groupRows", 2_000_000)
 # How often a sample is copied for overlapping windows or equal targets before it is reduced first.
 FAN_OUT = Limit("spark.loadlens.fanOut", 16)
 
-# The text file that is always written in one piece, and the one that is read in one piece.
+# The text file that one task sorts alone, and the piece of a file that one task parses.
 FILE_LINES = Limit("spark.loadlens.fileLines", 500_000)
 FILE_BYTES = Limit("spark.loadlens.fileBytes", 16 << 20)
 
+# How many requests each task sends before the answers are stored.
+WAVE_REQUESTS = Limit("spark.loadlens.waveRequests", 10_000)
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy, and no fewer than the session's shuffles have."""

@@ -1,13 +1,15 @@
 """Real files and folders as rows of ``path`` and ``content``, like the file tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators.lookups import one_row
+from loadlens.settings import FILE_BYTES, shuffle_tasks
 from loadlens.storage import Location
-from loadlens.tasks.filestore import list_subfolders
+from loadlens.tasks.filestore import list_subfolders, read_pieces
 
 
 def read_tree(spark: SparkSession, folder: str, name: str = "*") -> DataFrame:
@@ -15,7 +17,7 @@ def read_tree(spark: SparkSession, folder: str, name: str = "*") -> DataFrame:
 
     The tree is walked rather than globbed, because Hadoop's globs fail on ``:`` in a name.
     """
-    root = _existing_folder(spark, folder)
+    root = existing_folder(spark, folder)
     reader = _literal_reader(spark).options(recursiveFileLookup=True, pathGlobFilter=name)
     above = len(root.rpartition("/")[0]) + 1
     return reader.load(root, "binaryFile").select(
@@ -27,31 +29,52 @@ def read_tree(spark: SparkSession, folder: str, name: str = "*") -> DataFrame:
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The named files, with their qualified ``path`` and their place in the list as ``file_no``."""
-    locations = [Location(spark, path) for path in paths]
-    for path, location in zip(paths, locations, strict=True):
-        if not location.exists() or location.is_folder():
-            raise FileNotFoundError(f"no such file: {path}")
-    qualified = list(dict.fromkeys(location.qualified for location in locations))
+    qualified = list(file_sizes(spark, paths))
     files = _literal_reader(spark).load(qualified, "binaryFile")
     place = F.array_position(F.lit(qualified), F.col("path"))
     return files.select("path", place.alias("file_no"), _text())
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """One report of any size, a file or a folder of parts, with its cells as text."""
-    return _literal_reader(spark).csv(path, header=True, escape='"')
+def list_files(spark: SparkSession, *paths: str, name: str = "*") -> DataFrame:
+    """The qualified ``path``, ``length`` and ``modified_at`` of the non-empty files at or below."""
+    reader = _literal_reader(spark).options(recursiveFileLookup=True, pathGlobFilter=name)
+    files = reader.load(list(paths), "binaryFile")
+    return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+
+
+def in_pieces(files: DataFrame) -> DataFrame:
+    """Files of any ``length`` as pieces of whole lines, for different tasks.
+
+    A piece has its ``start`` in the file and its ``content`` as bytes, or else an ``error``. Unless
+    it is the first, it has the file's first line as ``head``.
+    """
+    spark, size = files.sparkSession, FILE_BYTES.of(files.sparkSession)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(size))
+    pieces = files.withColumn("start", F.explode(starts))
+    dealt = pieces.repartition(shuffle_tasks(spark), "path", "start")
+    schema = f"{pieces.schema.toDDL()}, head binary, content binary, error string"
+    return dealt.mapInArrow(partial(read_pieces, size), schema)
 
 
 def read_subfolders(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's own name as ``root`` with each ``dir`` in it, empty ones included."""
-    root = _existing_folder(spark, folder)
+    root = existing_folder(spark, folder)
     start = one_row(spark).select(
         F.lit(root.rpartition("/")[2]).alias("root"), F.lit(root).alias("location")
     )
     return start.mapInArrow(list_subfolders, "root string, dir string")
 
 
-def _existing_folder(spark: SparkSession, folder: str) -> str:
+def file_sizes(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """The bytes in each of the named files, by its qualified path."""
+    locations = [Location(spark, path) for path in paths]
+    for path, location in zip(paths, locations, strict=True):
+        if not location.exists() or location.is_folder():
+            raise FileNotFoundError(f"no such file: {path}")
+    return {location.qualified: location.size() for location in locations}
+
+
+def existing_folder(spark: SparkSession, folder: str) -> str:
     location = Location(spark, folder)
     if not location.is_folder():
         raise FileNotFoundError(f"no such folder: {folder}")

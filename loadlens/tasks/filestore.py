@@ -5,6 +5,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
+from io import BufferedReader
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -15,6 +17,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 _QUALIFIED = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
 _LONGEST_NAME_BYTES = 255
 _BUFFER_BYTES = 1 << 16
+_COPY_BYTES = 4 << 20
 
 
 class Folder:
@@ -28,9 +31,9 @@ class Folder:
             scheme = "s3" if scheme == "s3a" else scheme
             self._fs, self._root = FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
-    def subfolders(self) -> list[str]:
+    def names(self, kind: FileType) -> list[str]:
         entries = self._fs.get_file_info(FileSelector(self._root))
-        return [entry.base_name for entry in entries if entry.type == FileType.Directory]
+        return sorted(entry.base_name for entry in entries if entry.type == kind)
 
     def open(self, relative: str) -> pa.NativeFile:
         """The file that ``put`` wrote, for reading at any position."""
@@ -59,26 +62,76 @@ def writable_path(relative: str) -> str:
 
 
 def put_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each run of rows with one ``path`` as a file; return the paths not written."""
+    """Write each run of rows with one ``path`` as a file; stop at and return a blocked path."""
     folder = Folder(root)
     columns = ([side.to_numpy(zero_copy_only=False) for side in batch.columns] for batch in batches)
     rows = (row for paths, lines in columns for row in zip(paths, lines, strict=True))
     for path, run in groupby(rows, itemgetter(0)):
         if not folder.put(path, (f"{line}\n".encode() for _, line in run if line is not None)):
             yield pa.record_batch({"path": [path]})
+            return
+
+
+def join_parts(
+    scratch: str, root: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Copy the numbered parts in the folder ``id`` into the file ``path``; return blocked paths."""
+
+    def content(parts: Folder) -> Iterator[bytes]:
+        for name in filter(str.isdigit, parts.names(FileType.File)):
+            with parts.open(name) as part:
+                yield from iter(partial(part.read, _COPY_BYTES), b"")
+
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        if not Folder(root).put(file["path"], content(Folder(f"{scratch}/{file['id']}"))):
+            yield pa.record_batch({"path": [file["path"]]})
+
+
+def read_pieces(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the lines that begin in ``size`` bytes from ``start`` of ``path``, as ``content``.
+
+    A later piece also gets the file's first line as ``head``. A failure gives an ``error``.
+    """
+    added = pa.schema({"head": pa.binary(), "content": pa.binary(), "error": pa.string()})
+
+    def read(path: str, start: int) -> dict:
+        parent, _, name = path.rpartition("/")
+        try:
+            with BufferedReader(Folder(parent).open(name), _BUFFER_BYTES) as file:
+                head = file.readline() if start else b""
+                if start:
+                    file.seek(start - 1)
+                    file.readline()
+                left = start + size - file.tell()
+                content = file.read(left - 1) + file.readline() if left > 0 else b""
+        except OSError as error:
+            return {"error": str(error)}
+        return {"head": head, "content": content}
+
+    for batch in batches:
+        schema, held, held_bytes = pa.unify_schemas([batch.schema, added]), [], 0
+        for no, piece in enumerate(batch.to_pylist(), start=1):
+            held.append(piece | read(piece["path"], piece["start"]))
+            held_bytes += len(held[-1].get("content", b""))
+            if held_bytes >= _COPY_BYTES or no == len(batch):
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, held_bytes = [], 0
 
 
 def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``root`` of each row with every ``dir`` inside its qualified ``location``."""
     for batch in batches:
         for row in batch.to_pylist():
-            names = pa.array(Folder(row["location"]).subfolders(), pa.string())
+            names = pa.array(Folder(row["location"]).names(FileType.Directory), pa.string())
             yield pa.record_batch({"root": pa.repeat(row["root"], len(names)), "dir": names})
 
 
 def _writable_name(name: str) -> str:
     if name in ("", ".", ".."):
         return f"%{name}"
-    if len(name.encode()) <= _LONGEST_NAME_BYTES:
+    if len(encoded := name.encode()) <= _LONGEST_NAME_BYTES:
         return name
-    return f"{name[:40]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}~{name[-14:]}"
+    # Only the middle gives way, to a digest that keeps different names apart.
+    digest = f"~{hashlib.sha256(encoded).hexdigest()[:21]}~".encode()
+    kept = (_LONGEST_NAME_BYTES - len(digest)) // 2
+    return (encoded[:kept] + digest + encoded[-kept:]).decode(errors="ignore")

@@ -1,7 +1,5 @@
 """The files that transforming and merging write."""
 
-import csv
-
 import pytest
 
 from loadlens.plans.results.merge import merge_folder, merge_runs, merge_runs_by_name
@@ -101,8 +99,16 @@ def test_small_and_large_real_reports_transform_alike(either, tmp_path):
     refused = transform_files(either, reports, str(tmp_path / "cpu"))
     assert rows(refused) == [(f"file:{reports[1]}", "cpu", f"missing input: {SYS}")]
     result = tmp_path / "lab" / READ / "query_results/all_hosts_output-cpu.csv"
-    [file] = result.glob("part-*") if result.is_dir() else [result]
-    assert list(csv.reader(lines_of(file))) == list(csv.reader(DERIVED))
+    assert result.read_bytes() == "".join(f"{line}\n" for line in DERIVED).encode()
+
+
+def test_repeated_names_and_case_survive_being_cut_into_pieces(either, tmp_path):
+    lines = [f"{'ü' * no},{no},99,n,N" for no in range(30)]
+    report = "\r\n".join(["Host_alias,a,a,n,N", *lines])
+    write_files(tmp_path, {"r.csv": report, "set/t.txt": "sum:s\na\na"})
+    assert rows(transform_files(either, [str(tmp_path / "r.csv")], str(tmp_path / "set"))) == []
+    expected = "".join(f"{'ü' * no},n,N,{2.0 * no}\n" for no in range(30))
+    assert (tmp_path / "r-set.csv").read_bytes() == f"Host_alias,n,N,sum.s\n{expected}".encode()
 
 
 def test_merged_derived_report_drops_its_inputs(spark, data_dir, tmp_path):
