@@ -1,63 +1,18 @@
-"""Keeping one winning row per key, in a stored table that is fed batch by batch."""
+"""Feeding a table that keeps one winning row per key, batch by batch."""
 
-from collections.abc import Sequence
-from contextlib import nullcontext
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.sinks.incremental import IncrementalTable
-from loadlens.storage import staged
-
-# Up to this many batches are each read from the input. More are first split in one pass.
-_MOST_DIRECT_READS = 8
-
-
-def keep_greatest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    """The greatest row of each key, comparing the ``ranking`` columns in turn.
-
-    As an aggregate, this drops a key's losers before the shuffle, however many there are.
-    """
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("best"))
-    return best.select(*keys, "best.*")
 
 
-def upsert_in_batches(
-    table: IncrementalTable,
-    rows: DataFrame,
-    period: Column,
-    keys: Sequence[str],
-    ranking: Sequence[str],
-) -> None:
-    """Merge ``rows`` into ``table`` batch by batch, keeping each key's greatest.
+def upsert_in_batches(table: IncrementalTable, split: DataFrame) -> None:
+    """Add each ``batch`` of ``split``, which is stored by batch, to ``table`` in order.
 
-    ``ranking`` starts with the time of arrival, and a batch is a ``period`` of that time, such
-    as a day. The table records a fingerprint of every batch, so a rerun skips those that it has
-    taken unless their rows have changed since.
+    The table records a fingerprint of every batch, so a rerun skips those that it has taken
+    unless their rows have changed since. Taking a row twice does no harm.
     """
-    labelled = rows.select(*keys, *ranking, period.cast("string").alias("batch"))
-    arrival = F.col(ranking[0])
-    batches = _batches(labelled, table.part, arrival)
-    pending = [batch for batch in batches if not table.has_taken((batch.batch, batch.mark))]
-    combine = partial(keep_greatest, keys=keys, ranking=ranking)
-    few = len(pending) <= _MOST_DIRECT_READS
-    with nullcontext(labelled) if few else staged(labelled, "batch") as source:
-        for name, mark, parts, *bounds in pending:
-            arrived = arrival.between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
-            changes = source.where((F.col("batch") == name) & arrived).drop("batch")
-            table.merge(changes, combine, (name, mark), parts)
-
-
-def _batches(labelled: DataFrame, part: Column, arrival: Column) -> list[Row]:
-    """Each batch's name and fingerprint, the parts that it touches, and its first and last time."""
-    micros = F.unix_micros(arrival)
-    pieces = labelled.groupBy("batch", part.alias("part")).agg(
-        F.count("*").alias("rows"),
-        F.sum(F.hash(*labelled.drop("batch").columns)).alias("digest"),
-        F.min(micros).alias("first"),
-        F.max(micros).alias("last"),
-    )
-    mark = F.concat_ws("/", F.sum("rows"), F.sum("digest")).alias("mark")
-    whole = pieces.groupBy("batch").agg(mark, F.collect_set("part"), F.min("first"), F.max("last"))
-    return sorted(whole.collect())
+    digest = F.sum(F.hash(*split.drop("batch").columns))
+    batches = split.groupBy("batch").agg(F.concat_ws("/", F.count("*"), digest))
+    for name, mark in sorted(batches.collect()):
+        table.append(split.where(F.col("batch") == name), (name, mark))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import is_finite
-from loadlens.functions.times import bucket_no, utc_day
+from loadlens.functions.times import utc_day
+from loadlens.operators.combining import Greatest
 from loadlens.operators.upserts import upsert_in_batches
-from loadlens.settings import PART_SECONDS, SERIES
+from loadlens.settings import SERIES
 from loadlens.sinks.incremental import IncrementalTable
 from loadlens.sinks.tables import ACCEPTED, QUARANTINED, replace_partitions
 from loadlens.sources.tables import SCHEMAS, read_table, require_columns
-from loadlens.storage import Location, output_folder
+from loadlens.storage import Location, output_folder, staged
 
 
 def ingest_points(
@@ -59,26 +60,23 @@ def upsert_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge each day's arrivals into the table ``points``, with one value per series and instant.
 
     The latest arrival wins, then the greatest value, so neither order nor replays matter. Rows
-    without a host or a finite value go to ``rejected_points`` and never overwrite anything.
+    without a host or a finite value go to ``rejected_points`` and never overwrite anything. The
+    input is read once, and a day's arrivals are written without touching what is stored.
     """
     out = output_folder(spark, out_dir, "upsert_points")
     points = read_table(spark, data_dir, "points")
     usable = F.col("host").isNotNull() & F.coalesce(is_finite(F.col("value")), F.lit(False))
-    rejected = points.where(~usable).withColumn("delivery", F.lit(_delivery_name(spark, data_dir)))
-    replace_partitions(rejected, f"{out}/rejected_points", "delivery")
-
-    table = stored_points(spark, out)
-    keys, arrival_day = ["ts", *SERIES], utc_day(F.col("received_at"))
-    upsert_in_batches(table, points.where(usable), arrival_day, keys, ["received_at", "value"])
+    batch = F.when(usable, utc_day(F.col("received_at")).cast("string")).otherwise(QUARANTINED)
+    winners = Greatest([*SERIES, "ts"], ["received_at", "value"])
+    table = IncrementalTable(spark, f"{out}/points", SCHEMAS["points"], combine=winners)
+    delivery, is_rejected = F.lit(_delivery_name(spark, data_dir)), F.col("batch") == QUARANTINED
+    with staged(points.withColumn("batch", batch), "batch") as split:
+        rejected = split.where(is_rejected).drop("batch").withColumn("delivery", delivery)
+        replace_partitions(rejected, f"{out}/rejected_points", "delivery")
+        upsert_in_batches(table, split.where(~is_rejected))
     return table.read().select(*SERIES, "ts", "value", "received_at")
 
 
-def stored_points(spark: SparkSession, out_dir: str) -> IncrementalTable:
-    """The table that ``upsert_points`` keeps, in parts by ``ts``."""
-    part = bucket_no(F.col("ts"), PART_SECONDS)
-    return IncrementalTable(spark, f"{out_dir}/points", SCHEMAS["points"], part)
-
-
 def _delivery_name(spark: SparkSession, data_dir: str) -> str:
     source = Location(spark, data_dir).qualified
     return "from-" + hashlib.sha256(source.encode()).hexdigest()[:16]

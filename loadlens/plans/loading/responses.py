@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import utc_day
+from loadlens.operators.combining import Greatest
 from loadlens.operators.upserts import upsert_in_batches
 from loadlens.sinks.incremental import IncrementalTable
 from loadlens.sinks.tables import ACCEPTED, QUARANTINED, write_table
 from loadlens.sources.responses import response_pairs
 from loadlens.sources.tables import read_documents
-from loadlens.storage import materialize, output_folder
+from loadlens.storage import materialize, output_folder, staged
 
 _PLACE = ("response_id", "result_no", "series_no", "pair_no")
 _SAMPLE_KEYS = ("server", "measurement", "fn", "ts")
@@ -44,14 +45,10 @@ def upsert_response_series(
     """
     pairs = response_pairs(read_documents(spark, data_dir, "responses"))
     valued = materialize(pairs.drop("problem", "detail")).dropna(subset=["ts", "value"])
-    table = stored_series(spark, output_folder(spark, out_dir, "upsert_response_series"))
-    year = F.year(utc_day(F.col("fetched_at")))
-    upsert_in_batches(table, valued, year, _SAMPLE_KEYS, ["fetched_at", *_PLACE, "value"])
+    out = output_folder(spark, out_dir, "upsert_response_series")
+    winners = Greatest(_SAMPLE_KEYS, ["fetched_at", *_PLACE, "value"])
+    table = IncrementalTable(spark, f"{out}/series", _SERIES_SCHEMA, combine=winners)
+    year = F.year(utc_day(F.col("fetched_at"))).cast("string")
+    with staged(valued.withColumn("batch", year), "batch") as split:
+        upsert_in_batches(table, split)
     return table.read().select(*_SAMPLE_KEYS, "value", "response_id", "fetched_at")
-
-
-def stored_series(spark: SparkSession, out_dir: str) -> IncrementalTable:
-    """The table that ``upsert_response_series`` keeps, in one part per month of ``ts``."""
-    day = utc_day(F.col("ts"))
-    month = F.year(day) * 100 + F.month(day)
-    return IncrementalTable(spark, f"{out_dir}/series", _SERIES_SCHEMA, month)

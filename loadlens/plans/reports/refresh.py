@@ -5,14 +5,17 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.times import epoch_micros
+from loadlens.functions.times import instant
 from loadlens.operators.aggregates import target_summaries
+from loadlens.operators.combining import SUMMARY_TOTALS, Totals
 from loadlens.operators.lookups import Lookup, NameList
 from loadlens.operators.reports import report_metrics
 from loadlens.operators.summaries import SUMMARY, SUMMARY_SCHEMA, summary_value
 from loadlens.plans.inputs import ReportInputs
 from loadlens.settings import DEFAULT_CLOCK, Clock
 from loadlens.sinks.incremental import IncrementalTable
+from loadlens.sources.files import list_files
+from loadlens.sources.tables import table_path
 from loadlens.storage import output_folder
 
 FIRST_REPORT_AT = datetime(2022, 9, 23, tzinfo=UTC)
@@ -20,8 +23,8 @@ FIRST_REPORT_AT = datetime(2022, 9, 23, tzinfo=UTC)
 CELL_KEYS = ("target_id", "range_id", "metric_id")
 CELL_SCHEMA = f"target_id bigint, range_id bigint, metric_id bigint, agg string, {SUMMARY_SCHEMA}"
 
-_RECEIVED_THROUGH = "received_through"
-_RANGE_PARTS = 64
+_FILES = "files"
+_SETTINGS = ("targets", "time_ranges", "metric_lists")
 
 
 def refresh_report_late_points(
@@ -34,45 +37,49 @@ def refresh_report_late_points(
 ) -> DataFrame:
     """Bring the stored report up to date, and show the cells that late samples have reached.
 
-    If there is no stored report, it is first made from what had arrived by ``first_report_at``.
-    The table remembers up to which arrival time it is complete. A refresh reads only later
-    arrivals and rewrites only the ranges that they fall into, so repeating it changes nothing.
-    ``old_value`` and ``added_points`` compare with the first report.
+    If there is no stored report, it is first made from what had arrived by ``first_report_at``;
+    ``old_value`` and ``added_points`` compare with those samples. The table remembers which files
+    it has taken in. A refresh reads only newer files, whatever times their rows carry, and writes
+    only the cells that they reach. If an older file or the settings have changed, the report is
+    made anew. So it always equals a full run, and repeating a refresh changes nothing.
     """
+    out = output_folder(spark, out_dir, "refresh_report_late_points")
+    table = _cell_table(spark, out)
+    since, taken = table.last_mark(_FILES) or (0, None)
+    # Listing first means that a file which lands meanwhile is noticed by the next refresh.
+    newest, digest, digest_since = _digests(spark, data_dir, since, repr((first_report_at, clock)))
     inputs = ReportInputs.read(spark, data_dir, clock)
-    table = stored_report(spark, output_folder(spark, out_dir, "refresh_report_late_points"))
-    cells_of = CellSummaries(inputs)
-    received = F.col("received_at")
-
-    if table.last_mark(_RECEIVED_THROUGH) is None:
-        through = epoch_micros(first_report_at)
-        first = cells_of(inputs.samples.where(received <= _at(through)))
-        value = summary_value(F.col("agg"))
-        extras = {"value": value, "old_value": value, "added_points": F.lit(0)}
-        table.replace([], first.withColumns(extras), (_RECEIVED_THROUGH, through))
-
-    late = inputs.samples.where(received > _at(table.last_mark(_RECEIVED_THROUGH)))
-    through = late.agg(F.unix_micros(F.max(received))).first()[0]
-    if through is not None:
-        added = cells_of(late.where(received <= _at(through)))
-        unknown = F.lit(None).cast("double")
-        extras = {"value": unknown, "old_value": unknown, "added_points": F.col("point_count")}
-        table.merge(added.withColumns(extras), _merge_cells, (_RECEIVED_THROUGH, through))
-
-    reached = table.read().where(F.col("added_points") > 0)
+    cells_of, batch = CellSummaries(inputs), (_FILES, [newest, digest])
+    modified = F.unix_micros("_metadata.file_modification_time")
+
+    def cells(is_late: bool, after: int = -1) -> DataFrame:
+        samples = inputs.samples.where((modified > after) & (modified <= newest))
+        late = F.col("received_at") > instant(first_report_at)
+        reached = cells_of(samples.where(late if is_late else ~late))
+        return reached.withColumn("is_late", F.lit(is_late))
+
+    if taken is None:
+        table.replace(table.parts, cells(False), None)
+        table.append(cells(True), batch)
+    elif taken != digest_since:
+        table.replace(table.parts, cells(False).union(cells(True)), batch)
+    elif newest > since:
+        table.append(cells(False, since).union(cells(True, since)), batch)
+
+    reached = stored_report(spark, out).where(F.col("added_points") > 0)
     new_value = F.col("value").alias("new_value")
     return reached.select(*CELL_KEYS, "old_value", new_value, "added_points")
 
 
-def stored_report(spark: SparkSession, out_dir: str) -> IncrementalTable:
+def stored_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The refreshed report: one row per cell that has samples, with its current ``value``."""
-    schema = f"{CELL_SCHEMA}, value double, old_value double, added_points bigint"
-    return IncrementalTable(spark, f"{out_dir}/report", schema, range_part())
-
-
-def range_part() -> Column:
-    """Stored cells are split by range, because new samples seldom reach old ranges."""
-    return F.pmod("range_id", F.lit(_RANGE_PARTS))
+    is_late, value = F.col("is_late"), summary_value(F.col("agg"))
+    changes = {
+        "old_value": F.when(~is_late, value),
+        "added_points": F.when(is_late, F.col("point_count")).otherwise(0),
+    }
+    merge = Totals([*CELL_KEYS, "agg"], SUMMARY_TOTALS | dict.fromkeys(changes, "max"))
+    return merge(_cell_table(spark, out_dir).read().withColumns(changes)).withColumn("value", value)
 
 
 class CellSummaries:
@@ -88,13 +95,22 @@ class CellSummaries:
         return self._metrics.attach(summaries, ["measurement"]).select(*CELL_KEYS, "agg", *SUMMARY)
 
 
-def _merge_cells(cells: DataFrame) -> DataFrame:
-    merged = cells.groupBy(*CELL_KEYS, "agg").agg(
-        *(F.sum(name).alias(name) for name in ("point_count", "sum_value", "added_points")),
-        *(F.max(name).alias(name) for name in ("max_value", "old_value")),
-    )
-    return merged.withColumn("value", summary_value(F.col("agg")))
+def _cell_table(spark: SparkSession, out: str) -> IncrementalTable:
+    schema = f"{CELL_SCHEMA}, is_late boolean"
+    combine = Totals([*CELL_KEYS, "agg", "is_late"], SUMMARY_TOTALS)
+    return IncrementalTable(spark, f"{out}/report", schema, combine=combine)
+
+
+def _digests(spark: SparkSession, data_dir: str, since: int, options: str) -> tuple[int, int, int]:
+    """When the newest points were written, and digests of all inputs and those up to ``since``."""
+    points = list_files(spark, table_path(data_dir, "points"))
+    settings = list_files(spark, *(table_path(data_dir, name) for name in _SETTINGS))
+    timed = points.withColumn("at", F.unix_micros("modified_at"))
+    files = timed.union(settings.withColumn("at", F.lit(0)))
+    identity = F.xxhash64("path", "length", "modified_at", F.lit(options))
 
+    def digest(wanted: Column) -> Column:
+        return F.coalesce(F.bit_xor(F.when(wanted, identity)), F.lit(0))
 
-def _at(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
+    newest = F.coalesce(F.max("at"), F.lit(0))
+    return files.agg(newest, digest(F.lit(True)), digest(F.col("at") <= since)).first()

@@ -45,7 +45,7 @@ def stream_workload_report(
 
     def take(stage_logs: DataFrame, batch: Batch) -> None:
         arrived, parts = logged.with_parts(parse_main_lines(stage_logs).distinct())
-        logged.merge(arrived, lambda lines: lines.distinct(), batch, parts)
+        logged.replace(parts, logged.read(parts).unionByName(arrived).distinct(), batch)
         grown = arrived.select("run_id").distinct()
         runs = read_table(spark, data_dir, "runs").join(grown, "run_id")
         periods = run_periods(runs, logged.read(parts), clock.zone).where(F.col("status") == "ok")

@@ -1,37 +1,35 @@
 """Tables kept current from the stream of samples, in whatever order and batches they come.
 
 Each job returns its table once the stream has caught up. Started again on the same
-``out_dir``, it goes on with the files that it has not taken in yet.
+``out_dir``, it goes on with the files that it has not taken in yet. A batch writes only its own
+summaries, as a layer of the table, however much is stored already.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import is_finite
-from loadlens.functions.times import DAY_SECONDS, bucket_no, shift
+from loadlens.functions.times import bucket_no, shift
+from loadlens.operators.combining import SUMMARY_TOTALS, Greatest, Sessions, Totals
 from loadlens.operators.discovery import wildcard_lines
-from loadlens.operators.intervals import merge_sessions
 from loadlens.operators.matching import match_measurements, of_any_target
 from loadlens.operators.summaries import (
     SUMMARY_SCHEMA,
-    merge_summaries,
     series_buckets,
     summary_columns,
     summary_value,
 )
-from loadlens.operators.upserts import keep_greatest
 from loadlens.plans.inputs import ReportInputs
-from loadlens.plans.reports.refresh import CELL_KEYS, CELL_SCHEMA, CellSummaries, range_part
-from loadlens.settings import CPU_USER, DEFAULT_CLOCK, PART_SECONDS, SERIES, Clock
+from loadlens.plans.reports.refresh import CELL_KEYS, CELL_SCHEMA, CellSummaries
+from loadlens.settings import CPU_USER, DEFAULT_CLOCK, SERIES, Clock
 from loadlens.sinks.incremental import Batch, IncrementalTable
 from loadlens.sinks.tables import write_table
 from loadlens.sources.tables import read_table
-from loadlens.storage import materialize_with, output_folder
+from loadlens.storage import materialize, output_folder
 from loadlens.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
 
 _SERIES_SCHEMA = "db string, host string, measurement string"
+_SIGHTINGS = {"first_ts": "min", "last_ts": "max", "first_received_at": "min"}
 
 
 def stream_rollup(
@@ -49,14 +47,13 @@ def stream_rollup(
     """
     out = output_folder(spark, out_dir, "stream_rollup")
     schema = f"{_SERIES_SCHEMA}, bucket_start timestamp, {SUMMARY_SCHEMA}"
-    part = bucket_no(F.col("bucket_start"), PART_SECONDS)
-    table = IncrementalTable(spark, f"{out}/rollup", schema, part)
+    totals = Totals([*SERIES, "bucket_start"], SUMMARY_TOTALS)
+    table = IncrementalTable(spark, f"{out}/rollup", schema, combine=totals)
     too_late = F.col("received_at") > shift(F.col("ts"), max_lag_seconds)
 
     def take(points: DataFrame, batch: Batch) -> None:
         write_table(points.where(too_late), f"{out}/too_late/batch={batch[1]}")
-        buckets = series_buckets(_finite(points).where(~too_late))
-        table.merge(buckets, lambda rows: merge_summaries(rows, *SERIES, "bucket_start"), batch)
+        table.append(series_buckets(_finite(points).where(~too_late)), batch)
 
     run_batches(read_stream(spark, data_dir, "points", pace), take, out, pace)
     return table.read().select(*SERIES, "bucket_start", *summary_columns())
@@ -72,12 +69,12 @@ def stream_host_report(
 ) -> DataFrame:
     """Keep the host report's filled cells current in the table ``report``."""
     out = output_folder(spark, out_dir, "stream_host_report")
-    table = IncrementalTable(spark, f"{out}/report", CELL_SCHEMA, range_part())
+    totals = Totals([*CELL_KEYS, "agg"], SUMMARY_TOTALS)
+    table = IncrementalTable(spark, f"{out}/report", CELL_SCHEMA, combine=totals)
     cells_of = CellSummaries(ReportInputs.read(spark, data_dir, clock))
 
     def take(points: DataFrame, batch: Batch) -> None:
-        cells = cells_of(_finite(points))
-        table.merge(cells, lambda rows: merge_summaries(rows, *CELL_KEYS, "agg"), batch)
+        table.append(cells_of(_finite(points)), batch)
 
     run_batches(read_stream(spark, data_dir, "points", pace), take, out, pace)
     value = summary_value(F.col("agg")).alias("value")
@@ -94,7 +91,8 @@ def stream_metric_discovery(
     out = output_folder(spark, out_dir, "stream_metric_discovery")
     times = "first_ts timestamp, last_ts timestamp, first_received_at timestamp"
     schema = f"db string, agg string, measurement string, {times}"
-    table = IncrementalTable(spark, f"{out}/names", schema)
+    totals = Totals(["db", "agg", "measurement"], _SIGHTINGS)
+    table = IncrementalTable(spark, f"{out}/names", schema, combine=totals)
     targets = read_table(spark, data_dir, "targets")
     wildcards = wildcard_lines(read_table(spark, data_dir, "metric_lists"))
 
@@ -102,10 +100,9 @@ def stream_metric_discovery(
         named = _finite(points).where(F.col("measurement") != "")
         ts, received_at = F.col("ts"), F.col("received_at")
         seen = named.withColumns({"first_ts": ts, "last_ts": ts, "first_received_at": received_at})
-        series = _sightings(seen, *SERIES)
-        names = _sightings(of_any_target(series, targets), "db", "measurement")
-        found = match_measurements(names, wildcards).drop("pattern")
-        table.merge(found, lambda rows: _sightings(rows, "db", "agg", "measurement"), batch)
+        series = Totals(SERIES, _SIGHTINGS)(seen)
+        names = Totals(["db", "measurement"], _SIGHTINGS)(of_any_target(series, targets))
+        table.append(match_measurements(names, wildcards), batch)
 
     run_batches(read_stream(spark, data_dir, "points", pace), take, out, pace)
     return table.read()
@@ -120,11 +117,11 @@ def stream_latest_values(
     """
     out = output_folder(spark, out_dir, "stream_latest_values")
     schema = f"{_SERIES_SCHEMA}, ts timestamp, value double, received_at timestamp"
-    table = IncrementalTable(spark, f"{out}/latest", schema)
-    newest = partial(keep_greatest, keys=SERIES, ranking=["ts", "received_at", "value"])
+    newest = Greatest(SERIES, ["ts", "received_at", "value"])
+    table = IncrementalTable(spark, f"{out}/latest", schema, combine=newest)
 
     def take(points: DataFrame, batch: Batch) -> None:
-        table.merge(_finite(points).dropna(subset="host"), newest, batch)
+        table.append(_finite(points).dropna(subset="host"), batch)
 
     run_batches(read_stream(spark, data_dir, "points", pace), take, out, pace)
     return table.read()
@@ -142,14 +139,12 @@ def stream_host_sessions(
     """Track in the table ``sessions`` the unbroken periods in which each host reports CPU use.
 
     A silence of more than ``gap_seconds`` ends a session, and a late sample can join two.
-    Sessions are stored by the day they end, so a batch leaves all that ended before it alone.
     """
     out = output_folder(spark, out_dir, "stream_host_sessions")
     bounds = "session_start timestamp, session_end timestamp"
     schema = f"db string, host string, {bounds}, point_count bigint"
-    last_day = bucket_no(F.col("session_end"), DAY_SECONDS)
-    table = IncrementalTable(spark, f"{out}/sessions", schema, last_day)
-    join_up = partial(merge_sessions, keys=["db", "host"], gap_seconds=gap_seconds)
+    join_up = Sessions(["db", "host"], gap_seconds)
+    table = IncrementalTable(spark, f"{out}/sessions", schema, combine=join_up)
 
     def take(points: DataFrame, batch: Batch) -> None:
         samples = _finite(points).where(F.col("measurement") == measurement).dropna(subset="host")
@@ -160,10 +155,7 @@ def stream_host_sessions(
             F.max("ts").alias("session_end"),
             F.count("*").alias("point_count"),
         )
-        reach = bucket_no(shift(F.min("session_start"), -gap_seconds), DAY_SECONDS)
-        pieces, reached = materialize_with(cells.drop("cell"), day=reach)
-        if (first_day := reached["day"]) is not None:
-            table.merge(pieces, join_up, batch, [day for day in table.parts if day >= first_day])
+        table.append(materialize(cells.drop("cell")), batch)
 
     run_batches(read_stream(spark, data_dir, "points", pace), take, out, pace)
     return table.read()
@@ -171,11 +163,3 @@ def stream_host_sessions(
 
 def _finite(points: DataFrame) -> DataFrame:
     return points.where(is_finite(F.col("value")))
-
-
-def _sightings(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.min("first_received_at").alias("first_received_at"),
-    )

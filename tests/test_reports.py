@@ -3,6 +3,7 @@
 import re
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadlens.operators import matching
@@ -11,7 +12,7 @@ from loadlens.plans.discovery.expansion import discover_and_report, expand_metri
 from loadlens.plans.discovery.inventory import target_liveness
 from loadlens.plans.reports import hosts
 from loadlens.plans.reports.desks import host_report_from_files
-from loadlens.plans.reports.refresh import refresh_report_late_points, stored_report
+from loadlens.plans.reports.refresh import CELL_KEYS, refresh_report_late_points, stored_report
 from loadlens.settings import CPU_SYSTEM, CPU_USER, REPORT_FILE, Clock
 from tests.building import at, on_clock, point, target, write_tables
 from tests.reading import lines_of, plan_of, rows, stored
@@ -156,10 +157,25 @@ def test_refresh_takes_late_samples_once_and_equals_a_full_run(spark, data_dir,
         out = str(tmp_path)
         return rows(refresh_report_late_points(spark, data_dir, out, first_report_at=at(101)))
 
+    def stored_cells():
+        return rows(stored_report(spark, str(tmp_path)).select(*CELL_KEYS, "value"))
+
+    def full_cells():
+        return rows(hosts.host_report(spark, data_dir).select(*CELL_KEYS, "value").dropna())
+
     assert refresh()[:2] == [(1, 1, 1, 1.0, 6.0, 1), (1, 1, 3, 1.0, 3.0, 1)]
-    write_tables(tmp_path / "data", points=[point(70, 6, lag=5000)])
-    assert refresh() == refresh()
-    cell = ["target_id", "range_id", "metric_id", "value"]
-    full = hosts.host_report(spark, data_dir).dropna(subset="value").select(*cell)
-    assert rows(stored_report(spark, str(tmp_path)).read().select(*cell)) == rows(full)
-    assert rows(full)[0] == (1, 1, 1, 12.0)
+    # Later deliveries were received after, at and before the latest time seen so far.
+    for lag, total in ((5000, 12), (5000, 18), (4000, 24), (1, 30)):
+        write_tables(tmp_path / "data", points=[point(70, 6, lag=lag)])
+        before = set(tmp_path.glob("report/v*"))
+        assert refresh() == refresh()
+        [added] = set(tmp_path.glob("report/v*")) - before
+        assert len(stored(added, "metric_id")) == 4
+        assert stored_cells()[0] == (1, 1, 1, total)
+    assert stored_cells() == full_cells()
+
+    replaced = sorted((tmp_path / "data/points.parquet").iterdir())[-1]
+    pq.write_table(pq.read_table(replaced)[:0], replaced)
+    write_tables(tmp_path / "data", targets=[target(3, "h10")])
+    refresh()
+    assert stored_cells() == full_cells() and stored_cells()[0] == (1, 1, 1, 24)

@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadlens.jobs import JOBS
+from loadlens.settings import CPU_USER
+from loadlens.sinks.incremental import read_current
 from loadlens.streaming.runner import Pace
 from loadlens.streaming.runs import stream_merge_runs, stream_workload_report
 from loadlens.streaming.samples import stream_host_sessions, stream_rollup
 from tests.awkward import awkward_tables
-from tests.building import NOON, at, on_clock, point, stage_line, write_tables
+from tests.building import NOON, at, on_clock, point, stage_line, target, write_tables
 from tests.comparing import assert_as_stated
 from tests.reading import rows, stored
 
@@ -41,6 +43,24 @@ def test_stream_resumes_after_a_crash(spark, tmp_path, stop_at_commit, name):
     assert_as_stated(JOBS[name](spark, str(folder), out), name, str(folder))
 
 
+@pytest.mark.parametrize("name", [*list(STREAMED)[:5], "upsert_points"])
+def test_a_batch_of_one_sample_writes_only_a_few_rows(spark, tmp_path, name):
+    folder, out, hosts = tmp_path / "data", tmp_path / "out", [f"h{no}" for no in range(30)]
+    write_tables(
+        folder,
+        points=[point(100, 1, host, it) for host in hosts for it in (CPU_USER, f"cpu_{host}")],
+        targets=[target(no, host) for no, host in enumerate(hosts)],
+        time_ranges=[(1, on_clock(0), on_clock(600))],
+        metric_lists=[(1, "max", CPU_USER), (2, "max", r"cpu\w*")],
+    )
+    assert JOBS[name](spark, str(folder), str(out)).count() >= 30
+    write_tables(folder, points=[point(105, 2, lag=86_400 if name == "upsert_points" else 1)])
+    result = JOBS[name](spark, str(folder), str(out))
+    [layer] = out.glob("*/v2-*")
+    assert len(stored(layer, "part")) == 1
+    assert read_current(spark, str(layer.parent)).count() == result.count()
+
+
 def test_each_report_file_is_merged_once(spark, tmp_path):
     folder, out = tmp_path / "data", str(tmp_path / "out")
     rest = deliver_half(folder, "result_files")
