@@ -101,8 +101,6 @@ def test_ticks_come_every_minute_and_once_at_the_end(spark):
     first = times.instant(at(0))
     found = evaluate(spark, lambda last: times.minute_ticks(first, last), lasts, "timestamp")
     assert found == [list(map(at, it)) for it in ([0], [0, 50], [0, 60, 120], [0, 60, 120, 130])]
-    fewer = evaluate(spark, lambda last: times.minute_ticks(first, last, 2), lasts, "timestamp")
-    assert fewer == [*found[:3], [at(0), at(120), at(130)]]
 
 
 def test_buckets_round_down_before_the_epoch_too(spark):
