@@ -11,6 +11,7 @@ from loadlens.settings import BROADCAST_BYTES, INLINE_ROWS, shuffle_tasks
 from loadlens.storage import materialize, materialize_with
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_LONGEST_LITERAL = 32 << 10
 
 
 def row_bytes(frame: DataFrame) -> Column:
@@ -72,8 +73,8 @@ class NameList:
 
     def __init__(self, listed: DataFrame):
         names = listed.select("measurement")
-        few = _all_if_few(names)
-        self._few = _all_if_few(names.distinct()) if few is None else few
+        few = all_if_few(names)
+        self._few = all_if_few(names.distinct()) if few is None else few
         self._many = Lookup.of(names.distinct()) if self._few is None else None
         self.is_small = self._many is None or self._many.is_small
 
@@ -94,7 +95,7 @@ def repeater(settings: DataFrame) -> Step:
     A short table becomes a literal that is unnested in place, with no join and no shuffle.
     A long one is joined lane by lane, so that the repeating is spread over all tasks.
     """
-    lines = _all_if_few(settings.select(F.to_json(F.struct(*settings.columns), _EXACT_TIMES)))
+    lines = all_if_few(settings.select(F.to_json(F.struct(*settings.columns), _EXACT_TIMES)))
     if lines is None:
         return lambda rows: _repeat_by_lanes(rows, settings)
     literal = F.from_json(F.lit(f"[{','.join(lines)}]"), ArrayType(settings.schema), _EXACT_TIMES)
@@ -111,10 +112,12 @@ def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return NameList(listed).keep(rows)
 
 
-def _all_if_few(values: DataFrame) -> list | None:
-    limit = INLINE_ROWS.of(values.sparkSession)
-    rows = values.take(limit + 1)
-    return [row[0] for row in rows] if len(rows) <= limit else None
+def all_if_few(texts: DataFrame) -> list[str] | None:
+    """The values of a single column, unless there are too many or one is too long for a literal."""
+    limit, text = INLINE_ROWS.of(texts.sparkSession), F.col("text")
+    short = F.when(F.octet_length(text) <= _LONGEST_LITERAL, text)
+    found = [row[0] for row in texts.toDF("text").dropna().select(short).take(limit + 1)]
+    return found if len(found) <= limit and None not in found else None
 
 
 def _repeat_by_lanes(rows: DataFrame, settings: DataFrame) -> DataFrame:

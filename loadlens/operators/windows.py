@@ -86,7 +86,8 @@ class WindowIndex:
         self._spans = _covering_spans(measured["spans"])
         self._on = [name for name in ("db", "_width", "_slot") if name in slots.columns]
         self._fan_out = FAN_OUT.of(windows.sparkSession)
-        self._may_reduce = measured["count"] > self._fan_out and measured["on_seconds"]
+        self._on_seconds = measured["on_seconds"]
+        self._may_reduce = measured["count"] > self._fan_out and self._on_seconds
 
     def near(self, samples: DataFrame) -> DataFrame:
         """A superset of the samples in any window, by literal bounds that reach the scan."""
@@ -111,13 +112,15 @@ class WindowIndex:
     def summaries(self, samples: DataFrame, *keys: str | Column) -> DataFrame:
         """Summarise ``inside(samples)`` by keys that compare ``ts`` with whole seconds at most.
 
-        Where many windows overlap, each series is first reduced to two rows per second. The work
-        is then bounded by the windows' lengths, however densely a host samples.
+        Where many windows overlap, or where they are too many to broadcast, each series is first
+        reduced to two rows per second. The work is then bounded by the windows' lengths, however
+        densely a host samples, and the samples are still read only once.
         """
-        if not self._is_crowded:
+        if self.slots.is_small and not self._is_crowded:
             return summarize(self.inside(samples), *keys)
         series = samples.drop("ts", "value", "received_at").columns
-        seconds = summarize(self.near(samples), *series, to_half_second(F.col("ts")).alias("ts"))
+        ts = to_half_second(F.col("ts")) if self._on_seconds else F.col("ts")
+        seconds = self.slots.rereadable(summarize(self.near(samples), *series, ts.alias("ts")))
         return merge_summaries(self.inside(seconds), *keys)
 
     def outside(self, samples: DataFrame) -> DataFrame:

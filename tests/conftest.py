@@ -4,13 +4,18 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from loadlens import settings
+from loadlens.jobs import JOBS
 from loadlens.session import local_session
+from loadlens.sources import tables
 from loadlens.storage import Location
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tests.reading import rows
 
 # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
 SHORT_JOBS = {
@@ -29,7 +34,8 @@ CRAMPED = {
     settings.GROUP_ROWS.key: 250,
     settings.FAN_OUT.key: 1,
     settings.FILE_LINES.key: 4,
-    settings.FILE_BYTES.key: 0,
+    settings.FILE_BYTES.key: 16,
+    settings.WAVE_REQUESTS.key: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/St_Johns",
 }
@@ -76,8 +82,29 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
     return arm
 
 
+@pytest.fixture
+def worked(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list]:
+    """Runs the named job on the given rows of its tables, and returns its sorted result."""
+
+    def run(name: str, **given: list[tuple]) -> list[tuple]:
+        return rows(JOBS[name](spark, write_tables(tmp_path_factory.mktemp(name), **given)))
+
+    return run
+
+
+@pytest.fixture
+def points_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """Counts the rows that jobs read from ``points``, before any filter."""
+    counter, read_table = spark.sparkContext.accumulator(0), tables.read_table
+    counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(tables, "read_table", lambda *given: read_table(*given).where(counted()))
+    return counter
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
