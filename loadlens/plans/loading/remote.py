@@ -1,20 +1,15 @@
 """The job that copies series from the targets' own time-series servers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadlens.operators.aggregates import KNOWN_AGGS
-from loadlens.operators.reports import report_metrics
 from loadlens.operators.windows import range_windows
 from loadlens.settings import DEFAULT_CLOCK, Clock
 from loadlens.sinks.tables import write_table
-from loadlens.sources.remote import fetch, series_requests
-from loadlens.sources.tables import read_table, table_path
-from loadlens.storage import Location, materialize, output_folder
+from loadlens.sources.remote import fetch_into, server_requests
+from loadlens.sources.tables import read_table
+from loadlens.storage import output_folder
 from loadlens.tasks.fetching import Transport, http_get
 
-_REQUEST = ("target_id", "range_id", "metric_id")
-
 
 def fetch_remote_series(
     spark: SparkSession,
@@ -27,35 +22,13 @@ def fetch_remote_series(
 ) -> DataFrame:
     """Fetch each listed metric's 10-second series for every target and time range.
 
-    Answers are added to ``responses.parquet``, so ``out_dir`` can serve as the ``data_dir`` of
-    the jobs that read responses. Equal requests are sent once, and a rerun sends only those
-    without an answer. Returns the table ``requests``, in which each one is ``stored``,
-    ``failed`` with its error, or ``invalid`` and never sent. No server can fail the job.
+    Answers are added to ``responses.parquet`` as they come, so ``out_dir`` can serve as the
+    ``data_dir`` of the jobs that read responses. Equal requests are sent once, and a rerun sends
+    only those without an answer. Returns the table ``requests`` with a row per target, range and
+    metric line: ``stored``, ``failed`` with its error, or ``invalid``. No server can fail the job.
     """
     out = output_folder(spark, out_dir, "fetch_remote_series")
-    metrics = report_metrics(read_table(spark, data_dir, "metric_lists"), KNOWN_AGGS)
-    targets = read_table(spark, data_dir, "targets")
+    targets, metrics = (read_table(spark, data_dir, name) for name in ("targets", "metric_lists"))
     windows = range_windows(read_table(spark, data_dir, "time_ranges"), clock)
-    url, store = F.col("url"), table_path(out, "responses")
-    # Invalid requests get distinct ids too, so that they do not meet in one task of the join.
-    response_id = F.when(url.isNull(), F.xxhash64(*_REQUEST)).otherwise(F.xxhash64(url))
-    requests = series_requests(targets, windows, metrics).withColumns(
-        {"response_id": response_id, "is_valid": url.isNotNull()}
-    )
-    if Location(spark, store).exists():
-        known = read_table(spark, out, "responses").select("response_id", "fetched_at")
-        requests = requests.join(known, "response_id", "left")
-        unless_known = F.when(F.isnull("fetched_at"), url)
-        requests = requests.withColumn("url", unless_known).drop("fetched_at")
-
-    outcomes = materialize(fetch(requests, transport, connections))
-    fetched_at = F.current_timestamp().alias("fetched_at")
-    answers = outcomes.dropna(subset="body").select("response_id", "server", fetched_at, "body")
-    answers.write.mode("append").parquet(store)
-
-    status = (
-        F.when(~F.col("is_valid"), "invalid").when(F.isnull("error"), "stored").otherwise("failed")
-    )
-    stored_as = F.when(status == "stored", F.col("response_id")).alias("response_id")
-    listed = outcomes.select(*_REQUEST, stored_as, status.alias("status"), "error")
-    return write_table(listed, f"{out}/requests")
+    requests = server_requests(targets, windows, metrics, bucketed=True)
+    return write_table(fetch_into(out, requests, transport, connections), f"{out}/requests")

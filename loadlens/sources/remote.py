@@ -1,5 +1,6 @@
-"""Asking the targets' time-series servers for bucketed series."""
+"""Asking the targets' time-series servers for figures and bucketed series."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,49 +8,89 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.patterns import anywhere_regex, whole_regex
 from loadlens.functions.times import utc_text
+from loadlens.operators.aggregates import KNOWN_AGGS
 from loadlens.operators.lookups import for_each
-from loadlens.settings import BUCKET_SECONDS, shuffle_tasks
+from loadlens.settings import BUCKET_SECONDS, WAVE_REQUESTS, shuffle_tasks
+from loadlens.sources.tables import read_table, table_path
+from loadlens.storage import Location, materialize, materialize_with, staged
 from loadlens.tasks.fetching import Transport, fetch_all
 
-# The server's syntax for an aggregate per bucket, in its three parts.
-_WHAT = 'SELECT %s("value") FROM /%s/ '
+REQUEST = ("target_id", "range_id", "metric_id")
+
+# The server's syntax for an aggregate, in the parts that metrics, targets and windows fill in.
+_OF_PATTERN = 'SELECT %s("value") FROM /%s/ '
+_OF_NAME = 'SELECT %s("value") FROM "%s" '
 _WHERE = 'WHERE "host" =~ /^(?:%s)$/ '
-_WHEN = f"AND time >= '%s' AND time <= '%s' GROUP BY time({BUCKET_SECONDS}s) fill(none)"
+_WHEN = "AND time >= '%s' AND time <= '%s'"
+_PER_BUCKET = f" GROUP BY time({BUCKET_SECONDS}s) fill(none)"
 
 _ADDRESS = r"\A(?:[\w.-]+|\[[0-9A-Fa-f:]+\])(?::\d+)?\z"
 
 
-def series_requests(targets: DataFrame, windows: DataFrame, metrics: DataFrame) -> DataFrame:
-    """A ``url`` per target, window and metric; of equal targets or windows, for the first.
+def server_requests(
+    targets: DataFrame, windows: DataFrame, metrics: DataFrame, bucketed: bool
+) -> DataFrame:
+    """A ``url`` per target, window and metric line.
 
-    It is null if the endpoint is no address, a pattern is invalid or the window is inverted.
+    It asks for the ``bucketed`` series that the line finds as a pattern, or else for one figure of
+    exactly that measurement. It is null if the endpoint is no address, a pattern is invalid, the
+    aggregate is unknown or the window is inverted.
     """
-    name, server, endpoint = F.col("measurement"), F.col("server"), F.col("endpoint")
-    start, end = F.col("start_utc"), F.col("end_utc")
-    what = _part(anywhere_regex(name).isNotNull(), _WHAT, F.col("agg"), _between_slashes(name))
+    agg, name, server, endpoint = map(F.col, ("agg", "measurement", "host_pattern", "endpoint"))
+    start, end, is_known = F.col("start_utc"), F.col("end_utc"), agg.isin(*KNOWN_AGGS)
+    if bucketed:
+        is_valid = is_known & anywhere_regex(name).isNotNull()
+        what = _part(is_valid, _OF_PATTERN, agg, _between_slashes(name))
+    else:
+        what = _part(is_known, _OF_NAME, agg, F.regexp_replace(name, r'["\\]', r"\\$0"))
     where = _part(whole_regex(server).isNotNull(), _WHERE, _between_slashes(server))
-    when = _part(start <= end, _WHEN, utc_text(start), utc_text(end))
+    when = _part(start <= end, _WHEN + _PER_BUCKET * bucketed, utc_text(start), utc_text(end))
     base = F.format_string("http://%s/query?db=%s&q=", endpoint, F.url_encode("db"))
 
-    servers = (
-        targets.groupBy(endpoint, "db", F.col("host_pattern").alias("server"))
-        .agg(F.min("target_id").alias("target_id"))
-        .repartition(shuffle_tasks(targets.sparkSession), "target_id")
-        .withColumns({"base": F.when(endpoint.rlike(_ADDRESS), base), "where": where})
-    )
-    periods = windows.groupBy(start, end).agg(F.min("range_id").alias("range_id"))
-    timed = for_each(servers, periods.select("range_id", when.alias("when")))
+    dealt = targets.repartition(shuffle_tasks(targets.sparkSession), "target_id")
+    servers = dealt.withColumns({"base": F.when(endpoint.rlike(_ADDRESS), base), "where": where})
+    timed = for_each(servers, windows.select("range_id", when.alias("when")))
     requests = for_each(timed, metrics.select("metric_id", what.alias("what")))
     url = F.concat("base", "what", "where", "when").alias("url")
-    return requests.select("target_id", "range_id", "metric_id", endpoint, server, url)
+    return requests.select(*REQUEST, endpoint, server.alias("server"), url)
 
 
-def fetch(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
-    """Replace each row's ``url`` by the answer's ``body`` or an ``error``; a null one by neither.
+def fetch_into(out: str, requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
+    """Add the missing answers to ``responses`` in ``out``, and tell how each request fared.
 
-    Servers are asked in parallel, each ``endpoint`` by at most ``connections`` tasks.
+    Equal requests are sent once. Answers are stored wave by wave, so a stop loses one wave at most.
+    A request's ``status`` is ``stored`` with its ``response_id``, ``failed`` with its ``error``, or
+    ``invalid`` and never sent.
     """
-    lane = F.pmod(F.hash(*requests.columns), F.lit(connections))
+    spark, url, store = requests.sparkSession, F.col("url"), table_path(out, "responses")
+    # Invalid requests get distinct ids too, so that they do not meet in one task of the join.
+    response_id = F.when(url.isNull(), F.xxhash64(*REQUEST)).otherwise(F.xxhash64(url))
+    requests = requests.withColumn("response_id", response_id)
+    missing = requests.dropna(subset="url").drop(*REQUEST).distinct()
+    if Location(spark, store).exists():
+        missing = missing.join(read_table(spark, out, "responses"), "response_id", "left_anti")
+    missing, counted = materialize_with(missing, requests=F.count("*"))
+    waves = max(math.ceil(counted["requests"] / WAVE_REQUESTS.of(spark) / shuffle_tasks(spark)), 1)
+
+    failures = spark.createDataFrame([], "response_id bigint, error string")
+    now = F.current_timestamp().alias("fetched_at")
+    with staged(missing.withColumn("wave", F.pmod("response_id", F.lit(waves))), "wave") as split:
+        for wave in range(waves):
+            due = split.where(F.col("wave") == wave)
+            outcomes = materialize(_fetch(due, transport, connections))
+            answers = outcomes.dropna(subset="body").select("response_id", "server", now, "body")
+            answers.write.parquet(store, "append")
+            failures = failures.union(outcomes.dropna(subset="error").select(failures.columns))
+
+    status = F.when(url.isNull(), "invalid").when(F.isnull("error"), "stored").otherwise("failed")
+    stored_as = F.when(status == "stored", F.col("response_id")).alias("response_id")
+    listed = requests.join(failures, "response_id", "left")
+    return listed.select(*REQUEST, stored_as, status.alias("status"), "error")
+
+
+def _fetch(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
+    """Servers are asked in parallel, each ``endpoint`` by at most ``connections`` tasks."""
+    lane = F.pmod(F.hash("url"), F.lit(connections))
     dealt = requests.repartition(shuffle_tasks(requests.sparkSession), "endpoint", lane)
     schema = f"{requests.drop('url').schema.toDDL()}, body string, error string"
     return dealt.mapInArrow(partial(fetch_all, transport), schema)

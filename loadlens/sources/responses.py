@@ -11,12 +11,17 @@ from loadlens.functions.times import parse_utc
 ANSWER_SCHEMA = """struct<
     error: string,
     results: array<struct<
-        error: string,
+        error: variant,
         series: array<struct<name: string, columns: array<string>, values: array<array<variant>>>>
     >>
 >"""
 
-_END_MARK = "end of body"
+# Plain JSON, without Spark's lenient defaults and its limits on single values.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str((1 << 31) - 1),
+}
 
 
 def response_pairs(responses: DataFrame) -> DataFrame:
@@ -53,6 +58,26 @@ def response_curves(responses: DataFrame) -> DataFrame:
     return curves.drop("pairs", "points", "problem", "detail")
 
 
+def single_figures(answers: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its first ``value``, or by the ``problem`` that makes it a failure.
+
+    An answer succeeds if its first result is an object without an error, even if it has no value.
+    """
+    answer = F.col("answer")
+    result = F.get(answer["results"], 0)
+    pair = F.get(F.get(result["series"], 0)["values"], 0)
+    problem = (
+        F.when(F.isnull("body"), "no answer")
+        .when(answer.isNull(), "unreadable body")
+        .when(result.isNull(), F.concat_ws(": ", F.lit("no result"), answer["error"]))
+        .otherwise(F.concat(F.lit("error: "), F.to_json(result["error"])))
+    )
+    parsed = answers.withColumn("answer", _answer(F.col("body")))
+    read = parsed.withColumns({"problem": problem, "value": _reading(pair)})
+    value = F.when(F.isnull("problem"), finite_or_null(F.col("value")))
+    return read.withColumn("value", value).drop("answer", "body")
+
+
 def _series(responses: DataFrame) -> DataFrame:
     """One row per series with its ``pairs``. A body or result without any keeps one row too."""
     answer, result, series = F.col("answer"), F.col("result"), F.col("series")
@@ -66,7 +91,7 @@ def _series(responses: DataFrame) -> DataFrame:
         F.posexplode_outer(answer["results"]).alias("result_no", "result"),
     )
     each_series = F.posexplode_outer(result["series"]).alias("series_no", "series")
-    told = results.withColumn("detail", F.coalesce("detail", result["error"]))
+    told = results.withColumn("detail", F.coalesce("detail", result["error"].try_cast("string")))
     listed = told.select("*", each_series)
     detail, fn = F.col("detail"), F.get(series["columns"], 1)
     is_named = series["name"].isNotNull() & fn.isNotNull()
@@ -92,14 +117,20 @@ def _series(responses: DataFrame) -> DataFrame:
 def _answer(body: Column) -> Column:
     """The body as ``ANSWER_SCHEMA``, or null unless it is one complete JSON object.
 
-    Members of another type become null on their own. Spark's parser stops after the first
-    value, so a mark is put behind the body: it is only reached if nothing else follows.
+    Spark's parsers stop after the first value, so a mark is put behind the body: it is only
+    reached if nothing else follows, and as a hash of the body it cannot be forged. The variant
+    parser makes members of another type null on their own, but refuses repeated keys and very
+    large values. Well-formed bodies that it refuses are streamed into the schema instead.
     """
-    marked = F.concat(F.lit("["), body, F.lit(f',{{"error":"{_END_MARK}"}}]'))
-    items = F.try_variant_get(F.try_parse_json(marked), "$", f"array<{ANSWER_SCHEMA}>")
+    mark, schema = F.xxhash64(body).cast("string"), f"array<{ANSWER_SCHEMA}>"
+    marked = F.concat(F.lit("["), body, F.lit(',{"error":"'), mark, F.lit('"}]'))
+    items = F.coalesce(
+        F.try_variant_get(F.try_parse_json(marked), "$", schema),
+        F.when(F.json_array_length(marked) == 2, F.from_json(marked, schema, _STRICT_JSON)),
+    )
 
     def first_if_alone(parsed: Column) -> Column:
-        complete = (F.size(parsed) == 2) & (F.get(parsed, 1)["error"] == _END_MARK)
+        complete = (F.size(parsed) == 2) & (F.get(parsed, 1)["error"] == mark)
         return F.when(complete, F.get(parsed, 0))
 
     return once(items, first_if_alone)

@@ -2,36 +2,34 @@
 
 import socket
 import time
-from collections import Counter
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
 
 import pyarrow as pa
 
-# Takes a URL and returns the answer's body. ``OSError`` means that another try may succeed,
-# ``ValueError`` that the server refuses this request.
-Transport = Callable[[str], str]
+# Takes a URL and a timeout in seconds, and returns the answer's body. ``OSError`` means that
+# another try may succeed, ``ValueError`` that the server refuses this request.
+Transport = Callable[[str, float], str]
+
+# The pause before each try and its timeout: for a server that was up, and for one that was down.
+_PATIENT_TRIES = ((0, 60), (0.2, 60), (1, 60), (5, 60))
+_BRIEF_TRIES = ((0, 5),)
 
-_TIMEOUT_SECONDS = 60
-_PAUSES_BEFORE_TRIES = (0, 0.2, 1.0)
-_FAILURES_TO_GIVE_UP = 3
 _ANSWERS_AT_ONCE = 256
 
 
-def http_get(url: str) -> str:
-    host = urlsplit(url).hostname or ""
-    if host.rstrip(".").endswith(".invalid"):
-        raise socket.gaierror(f"{host} is a reserved name that never resolves")
+def http_get(url: str, timeout: float) -> str:
     try:
-        with urlopen(url, timeout=_TIMEOUT_SECONDS) as answer:
+        with urlopen(url, timeout=timeout) as answer:
             return answer.read().decode(errors="replace")
     except HTTPError as error:
         if error.code < 500 and error.code != 429:
             raise ValueError(f"refused with status {error.code}") from error
         raise
+    except URLError as error:
+        raise error.reason if isinstance(error.reason, OSError) else error from None
     except HTTPException as error:
         raise OSError(f"broken answer: {error!r}") from error
 
@@ -39,42 +37,40 @@ def http_get(url: str) -> str:
 def fetch_all(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``url`` by its ``body``, or the ``error`` that prevented it.
 
-    After a few failures in a row the task stops asking that ``endpoint``, so a server that is
-    down costs a few timeouts rather than one per request.
+    Every request is tried. While an ``endpoint`` is down, its requests get one brief try instead
+    of several patient ones. Once it answers again, those that just failed are repeated.
     """
-    failures: Counter[str] = Counter()
+    down: set[str] = set()
 
-    def fetch(endpoint: str, url: str | None) -> tuple[str | None, str | None]:
-        if url is None:
-            return None, None
-        if failures[endpoint] >= _FAILURES_TO_GIVE_UP:
-            return None, "not tried: the server keeps failing"
-        try:
-            body = _with_retries(transport, url)
-        except ValueError as error:
-            return None, str(error)
-        except OSError as error:
-            failures[endpoint] += 1
-            return None, str(error)
-        failures[endpoint] = 0
-        return body, None
+    def fetch(endpoint: str, url: str) -> str | Exception:
+        outcome = _attempt(transport, url, _BRIEF_TRIES if endpoint in down else _PATIENT_TRIES)
+        if isinstance(outcome, OSError):
+            down.add(endpoint)
+        else:
+            down.discard(endpoint)
+        return outcome
 
     for batch in batches:
         for start in range(0, batch.num_rows, _ANSWERS_AT_ONCE):
             some = batch.slice(start, _ANSWERS_AT_ONCE)
-            outcomes = map(fetch, some["endpoint"].to_pylist(), some["url"].to_pylist())
-            bodies, errors = (pa.array(side, pa.string()) for side in zip(*outcomes, strict=True))
-            answered = some.append_column("body", bodies).append_column("error", errors)
-            yield answered.drop_columns("url")
+            requests = some.select(["endpoint", "url"]).to_pylist()
+            outcomes = [fetch(**request) for request in requests]
+            for no, request in enumerate(requests):
+                if isinstance(outcomes[no], OSError) and request["endpoint"] not in down:
+                    outcomes[no] = fetch(**request)
+            bodies = pa.array([it if isinstance(it, str) else None for it in outcomes], pa.string())
+            errors = [None if isinstance(it, str) else str(it) for it in outcomes]
+            answered = some.drop_columns("url").append_column("body", bodies)
+            yield answered.append_column("error", pa.array(errors, pa.string()))
 
 
-def _with_retries(transport: Transport, url: str) -> str:
-    for pause in _PAUSES_BEFORE_TRIES:
+def _attempt(transport: Transport, url: str, tries: tuple) -> str | Exception:
+    for pause, timeout in tries:
         time.sleep(pause)
         try:
-            return transport(url)
-        except socket.gaierror:
-            raise
+            return transport(url, timeout)
+        except (ValueError, socket.gaierror) as error:
+            return error
         except OSError as error:
             problem = error
-    raise problem
+    return problem
