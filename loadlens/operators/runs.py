@@ -1,10 +1,19 @@
 """What the logs say about load tests: their measured periods and their result folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import to_utc
-from loadlens.operators.ordered import numbered
+from loadlens.operators.lookups import Lookup
+from loadlens.operators.ordered import along, numbered, running_sum
+from loadlens.storage import materialize_with
+
+_BASE = ["db", "base_name"]
+
+# A name that a repeat of a shorter name can get too.
+_NUMBERED = r"(?s)\A(.*)_([1-9]\d{0,17})_\z"
 
 
 def run_periods(
@@ -50,22 +59,62 @@ def base_name(workload: Column) -> Column:
     return F.replace(workload, F.lit(".xml"), F.lit(""))
 
 
-def result_folders(runs: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-    """Name each run's folder after its workload; repeats in a db get ``_1_``, ``_2_`` and so on.
+def result_folders(runs: DataFrame) -> DataFrame:
+    """Name each run's folder after its workload; repeats in a db get ``_1_``, ``_2_`` and so on."""
+    named = runs.withColumn("base_name", base_name(F.col("workload")))
+    placed = numbered(named, _BASE, ["submitted_at", "run_id"], "place")
+    return placed.withColumn("result_dir", _in_slot(F.col("place") - 1)).drop("place")
+
+
+def unique_folders(runs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each run in ``order`` the first free ``result_dir`` of ``BASE``, ``BASE_1_``, etc.
 
-    ``taken`` holds earlier results of this function. Numbering goes on after them.
+    The names of a ``base_name`` are its *slots*. The only rival for slot 2 of ``x`` is the first
+    run of a workload that is itself called ``x_2_``. So all runs are numbered in parallel, and only
+    those few rivals are gone through one by one, to see which slots their base has to skip.
     """
-    keys = ["db", "base_name"]
-    named = runs.withColumn("base_name", base_name(F.col("workload")))
-    placed = numbered(named, keys, ["submitted_at", "run_id"], "place")
-    repeat_no = F.col("place") - 1
-    if taken is not None:
-        used = taken.groupBy(*keys).agg((F.max("repeat_no") + 1).alias("used"))
-        placed = placed.join(used, keys, "left")
-        repeat_no = repeat_no + F.coalesce("used", F.lit(0))
-    suffix = F.when(repeat_no > 0, F.format_string("_%d_", repeat_no))
-    return placed.select(
-        *named.columns,
-        repeat_no.alias("repeat_no"),
-        F.concat_ws("", "base_name", suffix).alias("result_dir"),
+    base, turn = F.col("base_name"), F.min(F.struct(*order)).alias("turn")
+    firsts = runs.where(base.rlike(_NUMBERED)).groupBy(*_BASE).agg(turn)
+    parent, slot = (F.regexp_extract(base, _NUMBERED, group) for group in (1, 2))
+    rivals = firsts.select(
+        "db", parent.alias("base_name"), slot.cast("long").alias("slot"), "turn.*"
+    )
+    is_run = F.isnull("slot")
+    timeline = runs.unionByName(rivals, allowMissingColumns=True)
+    timeline, found = materialize_with(
+        along(timeline, _BASE, order, {"runs": running_sum(is_run.cast("long"))}),
+        depth=F.max(F.when(~is_run, F.regexp_count(base, F.lit(r"_\d+_")) + 1)),
     )
+    placed, place = timeline.where(is_run), F.col("runs") - 1
+    if found["depth"]:
+        skips = Lookup.of(_skipped_slots(timeline.where(~is_run), found["depth"]))
+        placed = skips.attach(placed, _BASE, "left")
+        moved = F.aggregate("skipped", place, lambda own, gone: own + (gone <= own).cast("long"))
+        place = F.coalesce(moved, place)
+    return placed.select(*runs.columns, _in_slot(place).alias("result_dir"))
+
+
+def _skipped_slots(rivals: DataFrame, depth: int) -> DataFrame:
+    """The slots of each base that others took. A rival that comes too late skips its own slot 0.
+
+    That in turn moves the rival's runs, so names with ``depth`` numbers settle in as many steps.
+    """
+
+    def claim(taken: Column, rival: Column) -> Column:
+        is_free = rival["runs"] + F.size(taken) <= rival["slot"]
+        return F.when(is_free, F.array_append(taken, rival["slot"])).otherwise(taken)
+
+    listed = F.sort_array(F.collect_list(F.struct("slot", "runs"))).alias("rivals")
+    claims, none = rivals.groupBy(*_BASE).agg(listed), F.array().cast("array<long>")
+    skips = claims.withColumn("skipped", F.aggregate("rivals", none, claim))
+    for _ in range(depth):
+        late = skips.withColumn("slot", F.explode(F.array_except("rivals.slot", "skipped")))
+        own_name = F.array(F.lit(0).cast("long")).alias("lost")
+        losers = late.select("db", _in_slot(F.col("slot")).alias("base_name"), own_name)
+        skipped = F.coalesce(F.aggregate("rivals", F.coalesce("lost", none), claim), "lost")
+        skips = claims.join(losers, _BASE, "full").withColumn("skipped", skipped)
+    return skips.select(*_BASE, "skipped")
+
+
+def _in_slot(slot: Column) -> Column:
+    return F.concat_ws("", "base_name", F.when(slot > 0, F.format_string("_%d_", slot)))

@@ -1,13 +1,17 @@
 """Result folders and exports of load tests, across reruns and stops. The logs are made up."""
 
+import itertools
+import random
+
 import pytest
 
+from loadlens.operators.runs import unique_folders
 from loadlens.plans.charts.images import workload_images
 from loadlens.plans.workloads.export import export_run_points, restore_run
 from loadlens.plans.workloads.periods import workload_result_dirs, workload_windows
 from loadlens.plans.workloads.report import workload_report
 from loadlens.settings import CPU_USER, REPORT_FILE
-from tests.building import at, on_clock, point, stage_line, target, write_tables
+from tests.building import at, frame_of, on_clock, point, stage_line, target, write_tables
 from tests.reading import lines_of, rows, stored
 
 FIRST_STAGE = stage_line("s1-main", on_clock(0), on_clock(300))
@@ -85,6 +89,41 @@ def test_a_rerun_neither_redoes_nor_renames(spark, data_dir, tmp_path, stop_at_c
     assert lines_of(rewritten) == [FIRST_STAGE]
 
 
+def test_a_workload_named_like_a_repeat_gets_a_folder_of_its_own(spark, tmp_path):
+    workloads = ["x", "x", "x_1_", "x_2_", "x", "x_1_"]
+    for first, last in ((0, 4), (4, 6)):
+        numbers = range(first, last)
+        data_dir = write_tables(
+            tmp_path / "data",
+            runs=[(no, "lab", f"{workloads[no]}.xml", at(no % 4)) for no in numbers],
+            submit_logs=list(map(accepted, numbers)),
+            stage_logs=[(no, 1, stage_line("main", on_clock(no), on_clock(600))) for no in numbers],
+        )
+        workload_report(spark, data_dir, str(tmp_path))
+    for no, name in enumerate(["x", "x_1_", "x_1__1_", "x_2_", "x_3_", "x_1__2_"]):
+        folder = tmp_path / "runs/lab" / name
+        assert lines_of(folder / "time.txt") == [f"{on_clock(no)},{on_clock(600)}"]
+        assert len(lines_of(folder / "stages.csv")) == len(lines_of(folder / REPORT_FILE)) == 1
+
+
+def test_folders_are_those_of_taking_the_first_free_name_run_by_run(either):
+    draw, runs, taken = random.Random(0), [], {}
+    for no in range(1500):
+        suffixes = (
+            f"_{draw.choice([1, 1, 2, 3, 0, '01'])}_" for _ in range(draw.choice([0, 1, 2, 3]))
+        )
+        db, base = str(draw.randrange(40)), "x" + "".join(suffixes)
+        names = (f"{base}_{number}_" if number else base for number in itertools.count())
+        taken[db, next(name for name in names if (db, name) not in taken)] = no
+        runs.append((no, db, base))
+    named = unique_folders(
+        frame_of(either, runs, "run_id int, db string, base_name string"), ["run_id"]
+    )
+    assert rows(named.select("run_id", "db", "result_dir")) == [
+        (no, *it) for it, no in taken.items()
+    ]
+
+
 def test_exports_resume_and_restore_run_by_run(spark, data_dir, tmp_path, stop_at_commit):
     out = str(tmp_path)
     export_run_points(spark, data_dir, out)
