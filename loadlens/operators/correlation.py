@@ -1,5 +1,7 @@
 """Groups of hosts whose curves move together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,42 +10,40 @@ from loadlens.operators.lookups import Lookup
 from loadlens.operators.skew import crowded, salted_join
 from loadlens.settings import GROUP_ROWS, shuffle_tasks
 from loadlens.storage import materialize
-from loadlens.tasks.correlation import link_tile
+from loadlens.tasks.correlation import TILE, link_tiles
 
 _HOSTS_PER_BLOCK = 500
+_BUCKETS_PER_SPAN = 4096
 
 
 def correlated_groups(levels: DataFrame, min_shared: int, min_correlation: float) -> DataFrame:
     """Link the hosts of a db whose ``level`` correlates over their shared ``bucket`` values.
 
-    A db's curves are cut into blocks of bounded size, and one task compares two blocks by
-    matrix products. It returns only a count and one connecting edge per host, so the pairs are
-    never shuffled. Most dbs are a single block; a large one spreads over many tasks.
+    A db's hosts are cut into blocks, and their curves into spans of time. One task compares two
+    blocks by matrix products, span after span, so no row and no task holds a whole history. It
+    returns only a count and one connecting edge per host, so the pairs are never shuffled.
     """
-    spark, tile = levels.sparkSession, ["db", "first_block", "second_block"]
-    pairs = F.sort_array(F.collect_list(F.struct("bucket", "level")))
-    curves = materialize(
-        levels.groupBy("db", "host")
-        .agg(pairs["bucket"].alias("buckets"), pairs["level"].alias("levels"))
-        .where(F.size("buckets") >= min_shared)
+    pairs = F.collect_list(F.struct("bucket", "level"))
+    span = F.floor(F.col("bucket") / _BUCKETS_PER_SPAN).alias("span")
+    pieces = materialize(
+        levels.groupBy("db", "host", span).agg(
+            pairs["bucket"].alias("buckets"), pairs["level"].alias("levels")
+        )
     )
-    by_rows = F.sum(F.size("buckets")) / GROUP_ROWS.of(spark)
-    needed = F.least(F.ceil(F.greatest(by_rows, F.count("*") / _HOSTS_PER_BLOCK)), F.count("*"))
-    sizes = Lookup.of(curves.groupBy("db").agg(needed.cast("int").alias("blocks")))
+    per_block = min(_HOSTS_PER_BLOCK, GROUP_ROWS.of(levels.sparkSession) // _BUCKETS_PER_SPAN + 2)
+    needed = F.ceil(F.countDistinct("host") / per_block).cast("int").alias("blocks")
     tiles = (
-        sizes.attach(curves, ["db"])
+        Lookup.of(pieces.groupBy("db").agg(needed))
+        .attach(pieces, ["db"])
         .withColumn("block", F.pmod(F.hash("host"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first_block", F.least("block", "other"))
         .withColumn("second_block", F.greatest("block", "other"))
-        .repartition(shuffle_tasks(spark), *tile)
-    )
-    found = materialize(
-        tiles.groupBy(*tile).applyInArrow(
-            lambda hosts: link_tile(min_shared, min_correlation, hosts),
-            "db string, host string, links bigint, first string",
-        )
+        .repartition(shuffle_tasks(levels.sparkSession), *TILE)
+        .sortWithinPartitions(*TILE, "span")
     )
+    link = partial(link_tiles, min_shared, min_correlation)
+    found = materialize(tiles.mapInArrow(link, "db string, host string, links long, first string"))
     edges = found.select("db", F.col("host").alias("node"), F.col("first").alias("low"))
     leaders = smallest_members(edges.where(F.col("node") != F.col("low")), "db")
     hosts = (

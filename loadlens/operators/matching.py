@@ -1,16 +1,19 @@
 """Resolve host and measurement patterns once per distinct name, never once per sample."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.functions.arrays import once
 from loadlens.functions.patterns import anywhere_regex, is_plain, literal_stem, whole_regex
 from loadlens.operators.lookups import Lookup, for_each
 from loadlens.operators.skew import Step
-from loadlens.settings import FAN_OUT
+from loadlens.settings import FAN_OUT, shuffle_tasks
 from loadlens.storage import materialize
 
-_STEM_LENGTHS = (16, 8, 4)
-_LANES = 16
+_STEM_LENGTHS = (16, 8, 4, 0)
+_LANES_PER_ROOT_OF_TASKS = 4
 
 
 def match_hosts(seen: DataFrame, targets: DataFrame) -> DataFrame:
@@ -21,15 +24,17 @@ def match_hosts(seen: DataFrame, targets: DataFrame) -> DataFrame:
 
     Patterns and hosts meet on a key instead of all being tried on each other. Plain names
     meet the equal host, and other patterns the hosts that begin with their literal stem. Only
-    a pattern without a stem sees every host of its db, spread over several lanes.
+    a pattern without a stem sees every host of its db. The hosts of a stem or a db are dealt to
+    lanes, more on a larger cluster, and such patterns are copied to each.
     """
     host, pattern = F.col("host"), F.col("host_pattern")
     hosts = seen.select("db", "host").where(host.isNotNull()).distinct()
-    keyed_hosts = hosts.withColumn("_key", F.explode(_host_keys(host)))
+    lanes = _LANES_PER_ROOT_OF_TASKS * math.isqrt(shuffle_tasks(seen.sparkSession))
+    keyed_hosts = hosts.withColumn("_key", F.explode(_host_keys(host, lanes)))
     keyed_targets = (
         targets.withColumn("_regex", whole_regex(pattern))
         .where(F.col("_regex").isNotNull())
-        .withColumn("_key", F.explode(_pattern_keys(pattern)))
+        .withColumn("_key", F.explode(_pattern_keys(pattern, lanes)))
     )
     candidates = keyed_hosts.join(keyed_targets, ["db", "_key"])
     return candidates.where(F.rlike(host, F.col("_regex"))).select(*targets.columns, "host")
@@ -82,28 +87,27 @@ def match_measurements(seen: DataFrame, lines: DataFrame) -> DataFrame:
     return tried.where(F.rlike(F.col("measurement"), F.col("_regex"))).drop("_regex")
 
 
-def _host_keys(host: Column) -> Column:
-    stems = [_stem_key(host, length) for length in _STEM_LENGTHS]
-    return F.array(_name_key(host), _lane_key(F.pmod(F.hash(host), F.lit(_LANES))), *stems)
+def _host_keys(host: Column, lanes: int) -> Column:
+    lane = F.pmod(F.hash(host), F.lit(lanes))
+    stems = (_stem_key(host, F.lit(length), lane) for length in _STEM_LENGTHS)
+    return F.array(_name_key(host), *stems)
 
 
-def _pattern_keys(pattern: Column) -> Column:
+def _pattern_keys(pattern: Column, lanes: int) -> Column:
     """Keys of which every matching host has exactly one."""
-    names = F.array_distinct(F.split(pattern, r"\|"))
-    keys = F.when(is_plain(pattern), F.transform(names, _name_key))
-    stem = literal_stem(pattern)
-    for length in _STEM_LENGTHS:
-        keys = keys.when(F.length(stem) >= length, F.array(_stem_key(stem, length)))
-    return keys.otherwise(F.transform(F.sequence(F.lit(0), F.lit(_LANES - 1)), _lane_key))
 
+    def in_every_lane(stem: Column) -> Column:
+        length = F.coalesce(*(F.when(F.length(stem) >= it, it) for it in _STEM_LENGTHS))
+        every = F.sequence(F.lit(0), F.lit(lanes - 1))
+        return F.transform(every, lambda lane: _stem_key(stem, length, lane))
 
-def _name_key(name: Column) -> Column:
-    return F.concat(F.lit("name "), name)
+    names = F.transform(F.array_distinct(F.split(pattern, r"\|")), _name_key)
+    return F.when(is_plain(pattern), names).otherwise(once(literal_stem(pattern), in_every_lane))
 
 
-def _stem_key(text: Column, length: int) -> Column:
-    return F.concat(F.lit(f"stem{length} "), F.left(text, F.lit(length)))
+def _name_key(name: Column) -> Column:
+    return F.concat(F.lit("name "), name)
 
 
-def _lane_key(lane: Column) -> Column:
-    return F.concat(F.lit("lane "), lane.cast("string"))
+def _stem_key(text: Column, length: Column, lane: Column) -> Column:
+    return F.concat_ws(" ", length, lane, F.left(text, length))

@@ -1,52 +1,70 @@
-"""Pearson correlations between two blocks of curves, as matrix products."""
+"""Pearson correlations between two blocks of curves, as matrix products summed over time."""
+
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
-# The matrices cover this many buckets at a time, which bounds a task's memory.
-_BUCKETS_AT_ONCE = 4096
+TILE = ("db", "first_block", "second_block")
 
 # A variance this small next to its sum of squares is rounding error: the curve is constant.
 _NOISE = 1e-12
 
 
-def link_tile(min_shared: int, min_correlation: float, tile: pa.Table) -> pa.Table:
-    """Each host's ``links`` inside the tile, and the ``first`` host that they connect it to.
+def link_tiles(
+    min_shared: int, min_correlation: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each host's ``links`` inside a tile, and the ``first`` host that they connect it to.
 
-    The tile holds the curves of one block, which are compared with each other, or of two
-    blocks, which are compared across. No pair leaves the task.
+    A tile holds the curves of one block, which are compared with each other, or of two blocks,
+    which are compared across. Its pieces come sorted by ``span``, and only one span is held at a
+    time. No pair leaves the task.
     """
-    tile = tile.sort_by("host")
-    shared, correlation = _correlations(*(tile[name].to_numpy() for name in ("buckets", "levels")))
-    block = tile["block"].to_numpy()
-    one_block = tile["first_block"][0] == tile["second_block"][0]
-    compared = ~np.eye(len(tile), dtype=bool) if one_block else block[:, None] != block[None, :]
-    linked = compared & (shared >= min_shared) & (correlation >= min_correlation)
-    first = tile["host"].take(_first_reachable(linked))
-    links = linked.sum(axis=1)
-    return pa.table({"db": tile["db"], "host": tile["host"], "links": links, "first": first})
-
-
-def _correlations(buckets: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all pairs of curves, how many buckets they share and their correlation over those."""
-    size = len(buckets)
-    row = np.repeat(np.arange(size), [len(curve) for curve in buckets])
-    axis, column = np.unique(np.concatenate(buckets), return_inverse=True)
-    value = np.concatenate([curve - np.median(curve) for curve in levels])
-    count, total, squares, products = np.zeros((4, size, size))
-    for start in range(0, len(axis), _BUCKETS_AT_ONCE):
-        here = (column >= start) & (column < start + _BUCKETS_AT_ONCE)
-        present, curves = np.zeros((2, size, min(_BUCKETS_AT_ONCE, len(axis) - start)))
-        present[row[here], column[here] - start] = 1
-        curves[row[here], column[here] - start] = value[here]
-        count += present @ present.T
-        total += curves @ present.T
-        squares += curves**2 @ present.T
-        products += curves @ curves.T
+    pieces = (
+        dict(zip(batch.column_names, row, strict=True))
+        for batch in batches
+        for row in zip(*(it.to_numpy(zero_copy_only=False) for it in batch.columns), strict=True)
+    )
+    for (db, first_block, second_block), tile in groupby(pieces, itemgetter(*TILE)):
+        names, block, sums = _pair_sums(tile)
+        shared, side = sums[0], np.arange(len(block)) if first_block == second_block else block
+        linked = (side[:, None] != side) & (shared >= min_shared)
+        linked &= _correlations(*sums) >= min_correlation
+        first, links = names.take(_first_reachable(linked)), linked.sum(axis=1)
+        found = {"db": pa.repeat(db, len(names)), "host": names, "links": links, "first": first}
+        yield pa.record_batch(found).filter(shared.diagonal() >= min_shared)
+
+
+def _pair_sums(tile: Iterable[dict]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sorted hosts, their blocks, and per pair four sums over the buckets that it shares."""
+    hosts, sums = {}, np.zeros((4, 0, 0))
+    for _, span in groupby(tile, itemgetter("span")):
+        rows, buckets, values = [], [], []
+        for piece in span:
+            new = (len(hosts), piece["block"], np.median(piece["levels"]))
+            row, _, centre = hosts.setdefault(piece["host"], new)
+            rows.append(np.full(len(piece["buckets"]), row))
+            buckets.append(piece["buckets"])
+            values.append(piece["levels"] - centre)
+        axis, column = np.unique(np.concatenate(buckets), return_inverse=True)
+        present, curves = np.zeros((2, len(hosts), len(axis)))
+        cells = (np.concatenate(rows), column)
+        present[cells], curves[cells] = 1, np.concatenate(values)
+        grown = np.pad(sums, [(0, 0), *[(0, len(hosts) - sums.shape[1])] * 2])
+        sums = grown + [*(np.stack([present, curves, curves**2]) @ present.T), curves @ curves.T]
+    order, blocks, _ = map(np.array, zip(*map(hosts.get, sorted(hosts)), strict=True))
+    return pa.array(sorted(hosts)), blocks, sums[:, order[:, None], order]
+
+
+def _correlations(
+    count: np.ndarray, total: np.ndarray, squares: np.ndarray, products: np.ndarray
+) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         variance = squares - total**2 / count
         deviation = np.sqrt(np.where(variance > _NOISE * squares, variance, np.nan))
-        return count, (products - total * total.T / count) / (deviation * deviation.T)
+        return (products - total * total.T / count) / (deviation * deviation.T)
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:

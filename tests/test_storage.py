@@ -9,8 +9,9 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from loadlens.operators.combining import Totals
 from loadlens.sinks.files import write_text_files
-from loadlens.sinks.incremental import IncrementalTable, read_current
+from loadlens.sinks.incremental import IncrementalTable, read_current, superseded_folders
 from loadlens.storage import materialize, output_folder, shared_root, staged
 from loadlens.tasks import correlation, drawing, fetching, filestore
 from tests.building import frame_of
@@ -24,19 +25,13 @@ def write_counts(spark, folder, sizes):
     write_text_files(str(folder), heads, lines, ["no"])
 
 
-def read_parts(folder):
-    parts = [lines_of(part) for part in sorted(folder.glob("part-*"))]
-    assert all(part[0] == "head" for part in parts)
-    return [int(line) for part in parts for line in part[1:]]
-
-
 def counter(spark, folder):
-    return IncrementalTable(spark, str(folder), "key int, n bigint", F.col("key") % 2)
+    totals = Totals(["key"], {"n": "sum"})
+    return IncrementalTable(spark, str(folder), "key int, n bigint", combine=totals)
 
 
 def add(table, spark, keys, batch):
-    changes = frame_of(spark, [(key, 1) for key in keys], "key int, n bigint")
-    table.merge(changes, lambda it: it.groupBy("key").agg(F.sum("n").alias("n")), ("test", batch))
+    table.append(frame_of(spark, [(key, 1) for key in keys], "key int, n bigint"), ("test", batch))
 
 
 def test_work_is_kept_in_the_folder_that_the_session_names(spark):
@@ -57,7 +52,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_executors_do_not_need_the_package():
-    tasks = [correlation.link_tile, drawing.draw_charts, fetching.fetch_all, filestore.put_lines]
+    tasks = [correlation.link_tiles, drawing.draw_charts, fetching.fetch_all, filestore.put_lines]
     load = "import pickle, sys; sys.modules['loadlens'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)
 
@@ -77,19 +72,25 @@ def test_names_from_the_data_cannot_leave_the_folder(spark, tmp_path):
     assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == len(paths)
 
 
-def test_a_long_file_becomes_parts_and_may_shrink_again(spark, cramped, tmp_path):
-    write_counts(spark, tmp_path, {"#a:1#/long.csv": 2})
-    cramped.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        write_counts(cramped, tmp_path, {"#a:1#/long.csv": 200, "also.csv": 100, "short.csv": 3})
-    finally:
-        cramped.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(list((tmp_path / "#a:1#/long.csv").glob("part-*"))) > 1
-    assert read_parts(tmp_path / "#a:1#/long.csv") == list(range(200))
-    assert read_parts(tmp_path / "also.csv") == list(range(100))
-    assert lines_of(tmp_path / "short.csv") == ["head", "0", "1", "2"]
-    write_counts(spark, tmp_path, {"also.csv": 2})
-    assert read_parts(tmp_path / "also.csv") == [0, 1]
+def test_a_long_name_keeps_as_much_of_both_ends_as_fits():
+    name = filestore.writable_path("a" * 200 + "b" * 200)
+    assert (len(name), name[:116], name[-116:]) == (255, "a" * 116, "b" * 116)
+
+
+def test_a_file_is_the_same_whether_one_task_sorts_it_or_many(spark, cramped, tmp_path):
+    sizes = {"#a:1#/long.csv": 200, "also.csv": 100, "short.csv": 3}
+    write_counts(spark, tmp_path / "one", sizes)
+    write_counts(cramped, tmp_path / "many", sizes)
+    for name, size in sizes.items():
+        assert lines_of(tmp_path / "many" / name) == ["head", *map(str, range(size))]
+        assert (tmp_path / "many" / name).read_bytes() == (tmp_path / "one" / name).read_bytes()
+    assert not list(Path(shared_root(spark)).glob("parts-*"))
+
+
+def test_a_folder_in_the_way_is_an_error(either, tmp_path):
+    (tmp_path / "report.csv").mkdir()
+    with pytest.raises(IsADirectoryError):
+        write_counts(either, tmp_path, {"report.csv": 50})
 
 
 def test_a_batch_counts_once_across_replays_and_stops(spark, tmp_path, stop_at_commit):
@@ -113,17 +114,34 @@ def test_a_reader_needs_only_the_path(spark, tmp_path):
 
 
 def test_updates_leave_other_parts_and_earlier_runs_alone(spark, tmp_path):
-    add(counter(spark, tmp_path), spark, [1], batch=0)
-    table = counter(spark, tmp_path)
-    add(table, spark, [2], batch=1)
+    def opened():
+        return IncrementalTable(spark, str(tmp_path), "key int, n bigint", F.col("key") % 2)
+
+    def put(table, key, n):
+        table.replace([key % 2], frame_of(spark, [(key, n)], "key int, n bigint"), ("test", n))
+
+    put(opened(), 1, 0)
+    table = opened()
+    put(table, 2, 1)
     even = table.read([0]).inputFiles()
-    for batch in range(2, 6):
-        add(table, spark, [1], batch)
+    for n in range(2, 6):
+        put(table, 1, n)
     assert table.read([0]).inputFiles() == even
     assert sorted(path.name[:2] for path in tmp_path.glob("v*")) == ["v1", "v2", "v5", "v6"]
+    assert [Path(it).name[:2] for it in superseded_folders(spark, str(tmp_path))] == ["v1", "v5"]
     assert rows(table.read()) == [(1, 5), (2, 1)]
 
 
+def test_small_layers_are_compacted_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = counter(spark, tmp_path)
+    add(table, spark, range(20_000), batch=0)
+    large = table.read().inputFiles()
+    for batch in range(1, 11):
+        add(table, spark, [7], batch)
+    assert len(table.parts) <= 4 and table.read(table.parts[:1]).inputFiles() == large
+    assert rows(read_current(spark, str(tmp_path)).where("n > 1")) == [(7, 11)]
+
+
 def test_a_second_writer_fails_instead_of_losing_rows(spark, tmp_path):
     first, second = counter(spark, tmp_path), counter(spark, tmp_path)
     add(first, spark, [1], batch=0)
