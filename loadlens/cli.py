@@ -1,4 +1,4 @@
-"""The command line: three commands on real files, and one for each job on tables."""
+"""The command line: four commands on real files, and one for each job on tables."""
 
 import argparse
 import inspect
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.jobs import JOBS, Job
 from loadlens.plans.desk import report_desk
+from loadlens.plans.loading.log_files import ingest_log_files
 from loadlens.plans.results.merge import merge_folder
 from loadlens.plans.results.transform import transform_files
 from loadlens.session import build_session, local_session
@@ -73,6 +74,10 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("root", type=_path, help="the folder that holds one folder per run")
     merge.add_argument("--out", type=_path, help="by default the root")
 
+    logs = add("logs", ingest_log_files, _logs)
+    logs.add_argument("root", type=_path, help="the folder below which the logs lie")
+    logs.add_argument("--out", type=_path, required=True, help="for the tables and time files")
+
     for name, job in JOBS.items():
         command = add(name, job, _run_job)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -100,6 +105,11 @@ def _merge(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
     _show_problems(job(spark, args.root, args.out, **_options(job, args)), "runs that do not fit")
 
 
+def _logs(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
+    job(spark, args.root, args.out, **_options(job, args)).show()
+    _show_problems(spark.read.parquet(f"{args.out}/bad_logs"), "logs without a period")
+
+
 def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
     writes = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data_dir, **writes, **_options(job, args))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from loadlens.plans.charts import images, records, rollups
 from loadlens.plans.discovery import expansion, inventory
+from loadlens.plans.discovery.desks import discover_and_report_desks
 from loadlens.plans.learning import cpu, profiles, trends
 from loadlens.plans.loading import logs, points, remote, responses, settings
-from loadlens.plans.reports import desks, hosts, refresh
+from loadlens.plans.reports import answers, desks, hosts, refresh
 from loadlens.plans.results import inspection, lineage, merge, transform
+from loadlens.plans.results.desks import transform_desk_reports
 from loadlens.plans.series import fleet, ranges
 from loadlens.plans.workloads import analysis, export, periods, report
 from loadlens.streaming import runs, samples
@@ -23,7 +25,10 @@ AREAS: dict[str, tuple[Job, ...]] = {
         hosts.host_report_wide,
         hosts.report_named_aggregates,
         hosts.report_then_transform,
+        answers.report_from_answers,
         desks.host_report_from_files,
+        discover_and_report_desks,
+        transform_desk_reports,
         refresh.refresh_report_late_points,
     ),
     "Rollups and charts": (

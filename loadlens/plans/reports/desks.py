@@ -1,8 +1,13 @@
-"""The host report for many operators at once, each from the files on their own desk."""
+"""Reports for many operators at once, each from the files on their own desk.
+
+One pass over the samples serves all desks, and what several desks ask for is computed once. The
+settings come from ``config_files``, or from ``desks_dir``, a real folder with a folder per desk.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.names import path_of
@@ -11,18 +16,71 @@ from loadlens.operators.lookups import Lookup
 from loadlens.operators.reports import Report
 from loadlens.operators.summaries import SUMMARY_AGGS
 from loadlens.operators.windows import WindowIndex
+from loadlens.session import side_by_side
 from loadlens.settings import DEFAULT_CLOCK, REPORT_FILE, Clock
 from loadlens.sinks.reports import LABELS, write_reports
 from loadlens.sinks.tables import write_table
 from loadlens.sources import config
+from loadlens.sources.files import read_tree
 from loadlens.sources.tables import read_samples, read_table
 from loadlens.storage import materialize, output_folder
 
-_ROW_ORDER = ("target_line", "range_path", "range_line")
+ROW_ORDER = ("target_line", "range_path", "range_line")
+WINDOW = "window_id"
+
 _COLUMN_ORDER = ("metric_path", "metric_line")
 _BOUNDS = ("start_utc", "end_utc")
 _PATTERN = ("db", "host_pattern")
-_WINDOW = "window_id"
+
+
+@dataclass(frozen=True)
+class Desks:
+    """Every desk's usable target ``lines`` and ``metrics``, and the ``rows`` of its report.
+
+    Targets and windows are identified by what they say, so that desks share equal ones.
+    """
+
+    lines: DataFrame
+    metrics: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def load(cls, files: DataFrame, out: str, clock: Clock, aggs: Sequence[str]) -> "Desks":
+        """Parse the settings ``files``, and write the table ``rejected_lines``."""
+        target_lines, range_lines, metric_lines = side_by_side(
+            files.sparkSession,
+            lambda: materialize(config.parse_targets(config.host_files(files))),
+            lambda: materialize(config.parse_time_ranges(config.time_files(files), clock)),
+            lambda: materialize(config.parse_metric_lists(config.metric_files(files))),
+        )
+        rejected = rejected_lines(target_lines, range_lines, metric_lines)
+        write_table(rejected, f"{out}/rejected_lines")
+
+        ok, target_id = F.col("status") == config.OK, F.concat_ws(",", *_PATTERN).alias("target_id")
+        lines = target_lines.where(ok).select(
+            "desk", F.col("line_no").alias("target_line"), target_id, *_PATTERN, "host_alias"
+        )
+        identified = range_lines.withColumn(WINDOW, F.concat_ws(",", *map(F.unix_seconds, _BOUNDS)))
+        ranges = _located(identified.where(ok), "range", WINDOW, *_BOUNDS, "start_time", "end_time")
+        wanted = metric_lines.where(~F.col("is_repeat") & F.col("agg").isin(*aggs))
+        metrics = _located(wanted, "metric", "agg", "measurement", "column_name")
+        return cls(lines, metrics, Lookup.of(ranges).attach(lines, ["desk"]))
+
+    def targets(self) -> DataFrame:
+        return self.lines.select("target_id", *_PATTERN).distinct()
+
+    def windows(self) -> WindowIndex:
+        return WindowIndex(self.rows.select("db", WINDOW, *_BOUNDS).distinct(), WINDOW)
+
+    def publish(self, out: str, figures: DataFrame, order: Sequence[str] = _COLUMN_ORDER) -> Report:
+        """Write each desk's report, with its metrics in ``order``."""
+        report = Report(self.rows, figures, self.metrics, order, by=["desk"])
+        write_reports(out, on_desk(REPORT_FILE), report, ROW_ORDER)
+        return report
+
+    def report_on(self, samples: DataFrame, out: str, aggs: Sequence[str]) -> Report:
+        figures = target_figures(samples, self.targets(), self.windows(), self.metrics, aggs)
+        return self.publish(out, figures)
 
 
 def host_report_from_files(
@@ -30,44 +88,32 @@ def host_report_from_files(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    desks_dir: str | None = None,
     clock: Clock = DEFAULT_CLOCK,
     aggs: Sequence[str] = SUMMARY_AGGS,
 ) -> DataFrame:
     """Run the report for every desk in ``config_files`` from its raw settings.
 
     Writes ``desks/DESK/query_results/all_hosts_output.csv`` and the table ``rejected_lines``.
-    One pass over the samples serves all desks, and what several desks ask for is computed once.
-    For settings in real files, see ``loadlens.plans.desk.report_desk``.
+    For one desk's files, named one by one, see ``loadlens.plans.desk.report_desk``.
     """
     out = output_folder(spark, out_dir, "host_report_from_files")
-    files = read_table(spark, data_dir, "config_files")
-    target_lines = config.parse_targets(config.host_files(files))
-    range_lines = config.parse_time_ranges(config.time_files(files), clock)
-    metric_lines = materialize(config.parse_metric_lists(config.metric_files(files)))
-    write_table(rejected_lines(target_lines, range_lines, metric_lines), f"{out}/rejected_lines")
-
-    # Targets and windows are identified by what they say, so that desks share equal ones.
-    ok, target_id = F.col("status") == config.OK, F.concat_ws(",", *_PATTERN).alias("target_id")
-    targets = target_lines.where(ok).select(
-        "desk", F.col("line_no").alias("target_line"), target_id, *_PATTERN, "host_alias"
-    )
-    identified = range_lines.withColumn(_WINDOW, F.concat_ws(",", *map(F.unix_seconds, _BOUNDS)))
-    ranges = _located(identified.where(ok), "range", _WINDOW, *_BOUNDS, "start_time", "end_time")
-    wanted = metric_lines.where(~F.col("is_repeat") & F.col("agg").isin(*aggs))
-    metrics = _located(wanted, "metric", "agg", "measurement", "column_name")
-
-    rows = Lookup.of(ranges).attach(targets, ["desk"])
-    figures = target_figures(
-        read_samples(spark, data_dir),
-        targets.select("target_id", *_PATTERN).distinct(),
-        WindowIndex(rows.select("db", _WINDOW, *_BOUNDS).distinct(), _WINDOW),
-        metrics,
-        aggs,
-    )
-    report = Report(rows, figures, metrics, _COLUMN_ORDER, by=["desk"])
-    write_reports(out, path_of("desks", F.col("desk"), REPORT_FILE), report, _ROW_ORDER)
-    place = ["desk", *_ROW_ORDER, *_COLUMN_ORDER]
-    return report.cells().select(*place, *LABELS, "column_name", "value")
+    desks = Desks.load(read_desk_files(spark, data_dir, desks_dir), out, clock, aggs)
+    cells = desks.report_on(read_samples(spark, data_dir), out, aggs).cells()
+    return cells.select("desk", *ROW_ORDER, *_COLUMN_ORDER, *LABELS, "column_name", "value")
+
+
+def read_desk_files(spark: SparkSession, data_dir: str, desks_dir: str | None) -> DataFrame:
+    """The ``content`` of every settings file, under a ``path`` that starts with its desk."""
+    if desks_dir is None:
+        return read_table(spark, data_dir, "config_files")
+    files = read_tree(spark, desks_dir, "*.{conf,txt}")
+    return files.select(F.split("path", "/", 2)[1].alias("path"), "content")
+
+
+def on_desk(name: Column | str) -> Column:
+    """The path of an output file of the row's ``desk``."""
+    return path_of("desks", F.col("desk"), name)
 
 
 def rejected_lines(targets: DataFrame, ranges: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -34,11 +34,16 @@ def workload_windows(
     out = output_folder(spark, out_dir, "workload_windows")
     found = read_periods(spark, data_dir, clock, first_stage_only)
     periods = write_table(found.drop("db", "workload", "submitted_at"), f"{out}/periods")
+    write_time_files(out, periods)
+    return periods
+
+
+def write_time_files(out: str, periods: DataFrame) -> None:
+    """Write ``runs/RUN_ID/time.txt`` for each of the stored ``periods`` that is ok."""
     path = path_of("runs", F.col("run_id"), TIME_FILE).alias("path")
     files = periods.where(F.col("status") == "ok").select(path, period_line().alias("line"))
-    tasks = tasks_for(spark, periods.count(), _FILES_PER_TASK)
+    tasks = tasks_for(periods.sparkSession, periods.count(), _FILES_PER_TASK)
     write_whole_files(out, files.repartition(tasks, "path"))
-    return periods
 
 
 def workload_result_dirs(

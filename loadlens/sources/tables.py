@@ -27,6 +27,12 @@ SCHEMAS = {
     "submit_logs": "run_id bigint, line_no int, line string",
     "stage_logs": "run_id bigint, line_no int, line string",
     "responses": "response_id bigint, server string, fetched_at timestamp, body string",
+    "rule_files": "path string, content string",
+    "recorded_answers": (
+        "answer_id bigint, endpoint string, db string, host_pattern string, agg string, "
+        "measurement string, start_utc timestamp, end_utc timestamp, step_seconds int, "
+        "fetched_at timestamp, body string"
+    ),
 }
 
 # By default this comes to 128 MB, the usual size of a Parquet row group.

@@ -36,6 +36,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "submit_logs": submit_logs,
         "stage_logs": stage_logs,
         "responses": _responses(),
+        "rule_files": list(_rule_files().items()),
+        "recorded_answers": _recorded_answers(),
     }
     for table in tables.values():
         rng.shuffle(table)
@@ -177,6 +179,7 @@ def _config_files() -> dict[str, str]:
         "one/time_metric_list.txt": CPU_USER,
         "one/mean_metric_list.txt": f"{CPU_USER}\n # c\n{CPU_USER}\na.\\\\w*\na.\\w*\n\\\\\\\n",
         "one/sum_metric_list.txt": "netdata.case temp, netdata.left\r\n" + f"{_ERRORS}\n" * 9,
+        "one/max_metric_list.txt": f"box.\\w*.cpu\n{CPU_WAIT}\ncpu.w\\\\w*\nbroken[\\w*",
         "one/_metric_list.txt": "x",
         "one/deep/status.conf": hosts,
         "two/status.conf": hosts,
@@ -196,6 +199,17 @@ def _config_files() -> dict[str, str]:
     return files | chain
 
 
+def _rule_files() -> dict[str, str]:
+    return {
+        "one/cpu/t1.txt": "sum:s\nmean_node.cpu.usr\nsum_proxy.errors\nsum_proxy.errors",
+        "one/cpu/t2.txt": "avg-m\nsum.s\nmean_a.\\w*",
+        "one/cpu/t3.txt": "avg-m\nsum_proxy.errors",
+        "one/case/t1.txt": "sum:s\nMean_node.cpu.usr",
+        "one/label/t1.txt": "sum:s\nHost_alias",
+        "two/chain/t00.txt": "sum:s\nmax_node.cpu.usr",
+    }
+
+
 def _result_files(rng: random.Random) -> dict[str, str]:
     cells = ["", "None", "null", "12", "-0.5", "+7", "1.20e+03", ".5", "5.", "1e999", "NaN", "inf"]
     cells += [" 3", "1d", "0x1F", "1_0", "٣", '"4"', '"a,b"', '"say ""hi"""', '""', "word"]
@@ -284,3 +298,18 @@ def _responses() -> list[tuple]:
         (no, "a[12]/x" if no % 5 == 1 else "a1", _START + timedelta(days=400 * (no % 3)), body)
         for no, body in enumerate(bodies)
     ]
+
+
+def _recorded_answers() -> list[tuple]:
+    """For the first range, a few attempts per target with all kinds of bodies."""
+    rng = random.Random(3)
+    bodies = [body and body.replace('{"statement_id": 0}, ', "") for *_, body in _responses()]
+    bodies += ['{"results":[{}]}', '{"results":[]}', '{"results":[7]}', '{"results":[{"error":0}]}']
+    bounds = (_START + timedelta(seconds=60), _START + timedelta(seconds=600))
+    attempts = [
+        (*target[1:4], agg, CPU_USER, *bounds, rng.choice([0, 0, 0, 10]), rng.choice(bounds), body)
+        for target in _targets()
+        for agg in ("max", "mean")
+        for body in rng.sample(bodies, rng.randrange(5))
+    ]
+    return [(no, *attempt) for no, attempt in enumerate(attempts)]

@@ -3,7 +3,7 @@
 import io
 import json
 import socket
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pyarrow as pa
@@ -11,27 +11,40 @@ import pytest
 
 from loadlens.plans.loading.remote import fetch_remote_series
 from loadlens.plans.loading.responses import load_responses
+from loadlens.plans.reports.answers import report_from_answers
+from loadlens.settings import REPORT_FILE
+from loadlens.sources import remote
 from loadlens.tasks import fetching
-from tests.building import on_clock, write_tables
-from tests.reading import rows
+from tests.building import at, on_clock, write_tables
+from tests.reading import lines_of, rows, stored
+
+RANGE = (1, on_clock(0), on_clock(600))
+BOUNDS = "AND time >= '2023-01-10T08:31:00Z' AND time <= '2023-01-10T08:39:00Z'"
+LABELS = f"{on_clock(60)},{on_clock(540)}"
 
 
 def echo_server(*reachable):
-    """A transport whose answer holds one series that is named after the request."""
+    """A transport whose answer is a series named after the request, with that text's length."""
 
-    def transport(url):
+    def transport(url, timeout):
         parts = urlsplit(url)
         if parts.netloc not in reachable:
             raise socket.gaierror("unknown name")
         asked = parse_qs(parts.query)
-        values = [["2023-01-10T08:31:00Z", 1]]
+        values = [["2023-01-10T08:31:00Z", len(asked["q"][0])]]
         series = {"name": asked["q"][0], "columns": ["time", asked["db"][0]], "values": values}
         return json.dumps({"results": [{"series": [series]}]})
 
     return transport
 
 
-def test_answers_are_stored_once_and_failures_fetched_later(spark, tmp_path):
+def fetched(transport, urls):
+    requests = pa.record_batch({"endpoint": ["e:1"] * len(urls), "url": urls})
+    [batch] = fetching.fetch_all(transport, iter([requests]))
+    return [row["body"] or row["error"] for row in batch.to_pylist()]
+
+
+def test_every_request_is_listed_answers_stored_once_and_failures_fetched_later(spark, tmp_path):
     targets = [
         *[(1, "up:1", "a&b", "h/1", None), (2, "up:1", "a&b", "h/1", "again")],
         *[(3, "down:1", "lab", "h2", None), (4, "up:1", "lab", "h[", None)],
@@ -40,60 +53,127 @@ def test_answers_are_stored_once_and_failures_fetched_later(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
         targets=targets,
-        time_ranges=[(1, on_clock(0), on_clock(600))],
-        metric_lists=[(1, "max", r"cpu.\w*"), (2, "drop", "cpu")],
+        time_ranges=[RANGE, (2, *RANGE[1:])],
+        metric_lists=[(1, "max", r"cpu.\w*"), (2, "drop", "cpu"), (3, "max", r"cpu.\w*")],
     )
 
     def fetch(*reachable):
         transport = echo_server(*reachable)
         requests = fetch_remote_series(spark, data_dir, str(tmp_path), transport=transport)
-        return rows(requests.select("target_id", "status", "error"))
-
-    never_sent = [(4, "invalid", None), (5, "invalid", None)]
-    assert fetch("up:1") == [(1, "stored", None), (3, "failed", "unknown name"), *never_sent]
-    assert fetch("down:1") == [(1, "stored", None), (3, "stored", None), *never_sent]
-    first, second = rows(load_responses(spark, str(tmp_path)).select("server", "fn", "measurement"))
-    assert second[:2] == ("h2", "lab")
-    assert first == (
+        assert requests.count() == 5 * 2 * 3
+        return rows(
+            requests.where("metric_id != 2").select("target_id", "status", "error").distinct()
+        )
+
+    first, never_sent = [(1, "stored", None), (2, "stored", None)], [(4, "invalid", None)]
+    never_sent.append((5, "invalid", None))
+    assert fetch("up:1") == [*first, (3, "failed", "unknown name"), *never_sent]
+    assert fetch("down:1") == [*first, (3, "stored", None), *never_sent]
+    one, other = rows(load_responses(spark, str(tmp_path)).select("server", "fn", "measurement"))
+    assert other[:2] == ("h2", "lab")
+    assert one == (
         "h/1",
         "a&b",
         r'SELECT max("value") FROM /cpu.\w*/ WHERE "host" =~ /^(?:h\x2f1)$/ '
-        "AND time >= '2023-01-10T08:31:00Z' AND time <= '2023-01-10T08:39:00Z' "
-        "GROUP BY time(10s) fill(none)",
+        f"{BOUNDS} GROUP BY time(10s) fill(none)",
     )
 
 
-def test_a_failing_server_is_retried_and_then_left_alone(monkeypatch):
+def test_a_stop_keeps_the_answers_of_earlier_waves(cramped, tmp_path, monkeypatch):
+    targets = [(no, "up:1", "lab", f"h{no}", None) for no in range(12)]
+    tables = {"targets": targets, "time_ranges": [RANGE], "metric_lists": [(1, "max", "cpu")]}
+    arguments = (cramped, write_tables(tmp_path / "data", **tables), str(tmp_path))
+    waves = iter([remote._fetch] * 2)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(remote, "_fetch", lambda *given: next(waves)(*given))
+        fetch_remote_series(*arguments, transport=echo_server("up:1"))
+    assert 0 < len(stored(tmp_path / "responses.parquet", "server")) < 12
+    fetch_remote_series(*arguments, transport=echo_server("up:1"))
+    assert len(stored(tmp_path / "responses.parquet", "server")) == 12
+
+
+@pytest.mark.parametrize("failures", [1, 3, 4, 7])
+def test_a_server_that_recovers_is_asked_for_everything(monkeypatch, failures):
     monkeypatch.setattr(fetching.time, "sleep", lambda seconds: None)
-    asked = []
+    outage = iter([True] * failures)
 
-    def transport(url):
-        asked.append(url)
-        if url == "down" or asked.count(url) == 1:
+    def transport(url, timeout):
+        if next(outage, False):
             raise TimeoutError("timed out")
-        return "answer"
+        return url
 
-    urls = ["flaky", *["down"] * 5]
-    requests = pa.record_batch({"endpoint": urls, "url": urls})
-    [batch] = fetching.fetch_all(transport, iter([requests]))
-    assert batch["body"].to_pylist() == ["answer", *[None] * 5]
-    given_up = "not tried: the server keeps failing"
-    assert batch["error"].to_pylist()[3:] == ["timed out", given_up, given_up]
-    assert asked.count("down") == 9
+    assert fetched(transport, list("abcdef")) == list("abcdef")
+
+
+def test_a_server_that_stays_down_gets_one_brief_try_per_request(monkeypatch):
+    monkeypatch.setattr(fetching.time, "sleep", lambda seconds: None)
+    asked = []
+
+    def transport(url, timeout):
+        asked.append((url, timeout))
+        raise TimeoutError("timed out")
 
+    assert fetched(transport, list("abc")) == ["timed out"] * 3
+    assert asked == [*[("a", 60)] * 4, ("b", 5), ("c", 5)]
 
-@pytest.mark.parametrize(("status", "error"), [(400, ValueError), (429, OSError), (503, OSError)])
-def test_only_passing_troubles_are_worth_another_try(monkeypatch, status, error):
+
+@pytest.mark.parametrize(
+    ("raised", "error"),
+    [
+        (HTTPError("", 400, "refused", None, io.BytesIO()), ValueError),
+        (HTTPError("", 429, "refused", None, io.BytesIO()), OSError),
+        (HTTPError("", 503, "refused", None, io.BytesIO()), OSError),
+        (URLError(socket.gaierror("unknown name")), socket.gaierror),
+    ],
+)
+def test_only_passing_troubles_are_worth_another_try(monkeypatch, raised, error):
     def refuse(url, timeout):
-        raise HTTPError(url, status, "refused", None, io.BytesIO())
+        raise raised
 
     monkeypatch.setattr(fetching, "urlopen", refuse)
     with pytest.raises(error):
-        fetching.http_get("http://tsdb.example:1/query")
+        fetching.http_get("http://tsdb.example:1/query", 1)
 
 
-def test_the_body_is_decoded_and_reserved_names_are_never_asked(monkeypatch):
+def test_the_body_is_decoded(monkeypatch):
     monkeypatch.setattr(fetching, "urlopen", lambda url, timeout: io.BytesIO("ü".encode()))
-    assert fetching.http_get("http://tsdb.example:1/query") == "ü"
-    with pytest.raises(socket.gaierror):
-        fetching.http_get("http://tsdb.invalid:1/query")
+    assert fetching.http_get("http://tsdb.invalid:1/query", 1) == "ü"
+
+
+def test_a_recorded_report_takes_each_requests_latest_success(spark, tmp_path):
+    def body(value):
+        return json.dumps({"results": [{"series": [{"values": [["any", value], ["more", 99]]}]}]})
+
+    attempts = [("a", 1, body(1)), ("a", 2, body(2)), ("a", 2, body(3.5)), ("a", 3, "{")]
+    attempts += [("b", 1, body(1)), ("b", 2, body("2")), ("c", 1, '{"results":[{"error":null}]}')]
+    recorded = [
+        (no, "e:1", "lab", host, "max", "m", at(60), at(540), 0, at(fetched_at), text)
+        for no, (host, fetched_at, text) in enumerate(attempts)
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        recorded_answers=recorded,
+        targets=[(no, "e:1", "lab", host, None) for no, host in enumerate("abc.")],
+        time_ranges=[RANGE],
+        metric_lists=[(1, "max", "m")],
+    )
+    cells = rows(report_from_answers(spark, data_dir, str(tmp_path)))
+    expected = [("ok", 2, 3.5), ("empty", 5, None), ("failed", None, None)]
+    assert [cell[-3:] for cell in cells] == [*expected, ("unanswered", None, None)]
+    assert lines_of(tmp_path / REPORT_FILE)[1:3] == [f"a,{LABELS},3.5", f"b,{LABELS},"]
+    missing = stored(tmp_path / "missing_answers", "target_id", "reason")
+    assert missing == [(2, "error: null"), (3, "never asked")]
+
+
+def test_a_report_can_ask_the_servers_themselves(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        targets=[(1, "up:1", "lab", "a", None), (2, "down:1", "lab", "b", None)],
+        time_ranges=[RANGE],
+        metric_lists=[(1, "sum", 'm"')],
+    )
+    options = {"ask_servers": True, "transport": echo_server("up:1")}
+    cells = report_from_answers(spark, data_dir, str(tmp_path), **options)
+    asked = rf'SELECT sum("value") FROM "m\"" WHERE "host" =~ /^(?:a)$/ {BOUNDS}'
+    assert rows(cells.select("status", "value")) == [("failed", None), ("ok", len(asked))]
+    assert stored(tmp_path / "missing_answers", "target_id", "reason") == [(2, "unknown name")]

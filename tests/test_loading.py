@@ -3,14 +3,16 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadlens.plans.loading import settings
+from loadlens.plans.loading.log_files import ingest_log_files
 from loadlens.plans.loading.logs import load_stage_logs
 from loadlens.plans.loading.points import ingest_points, upsert_points
 from loadlens.plans.loading.responses import load_responses, upsert_response_series
-from tests.building import NOON, at, on_clock, point, stage_line, write_tables
+from tests.building import NOON, at, on_clock, point, stage_line, write_files, write_tables
 from tests.comparing import assert_as_stated
-from tests.reading import rows, stored
+from tests.reading import lines_of, rows, stored
 
 DAY = 86_400
 
@@ -67,6 +69,53 @@ def test_unusable_answers_are_quarantined_with_the_reason(spark, tmp_path):
     ]
 
 
+def test_valid_bodies_are_read_whatever_their_size_and_others_never(spark, tmp_path):
+    # Odd answers, made up for the test.
+    def body(members, pairs=1):
+        values = ",".join(
+            ['["2023-01-10T08:30:00Z",1.5]'] * pairs + ['["2023-01-10T08:30:10Z","2"]']
+        )
+        series = f'{{"name":"m","columns":["time","max"],"values":[{values}]}}'
+        return f'{{{members}"results":[{{"series":[{series}]}}]}}'
+
+    twice = '"note":1,"note":2,'
+    good = [body(twice), body(f'"note":"{"x" * 21_000_000}",'), body(twice, 50_000)]
+    bad = [body("") + ',{"error":"end of body"}] trailing', body(twice) + "x", body(twice)[:-1]]
+    bad += [body(f"{twice}'a':1,"), body(f'{twice}"a":NaN,')]
+    responses = [(no, "h1", NOON, text) for no, text in enumerate([*good, *bad])]
+    samples = load_responses(
+        spark, write_tables(tmp_path / "data", responses=responses), str(tmp_path)
+    )
+    counts = rows(samples.groupBy("response_id").agg(F.count("*"), F.count("value")))
+    assert counts == [(0, 2, 1), (1, 2, 1), (2, 50_001, 50_000)]
+    assert stored(tmp_path / "samples/outcome=quarantined", "problem") == [("unreadable_body",)] * 5
+
+
+def test_log_files_are_taken_in_once_and_bad_ones_listed(either, tmp_path):
+    first, last = (stage_line("s-main", on_clock(it), on_clock(it + 60)) for it in (0, 100))
+    files = {
+        "w1-#a:b+c%20#/log.csv": f"title\r\n\r\n{first}\r\n{first}\r\n{last}\r\n\r\n",
+        "deep/2/log.csv": "no main stage\nnor an end of line",
+        "w2-again/log.csv": first,
+        "nameless/log.csv": first,
+        "3/log.csv": "",
+    }
+    write_files(tmp_path, files)
+    (tmp_path / "3/log.csv").write_bytes(b"\xff made up to be no text")
+    reasons = [("no_main",), ("no_run_id",), ("repeated_run_id",), ("unreadable: not UTF-8",)]
+    period = (str(on_clock(0)), str(on_clock(160)), at(0), at(160))
+    for _ in range(2):
+        found = ingest_log_files(either, str(tmp_path), str(tmp_path), name="*")
+        assert rows(found) == [
+            (1, 6, 3, 3, 5, "ok", *period), (2, 2, 0, None, None, "no_main", *[None] * 4)
+        ]
+        assert stored(tmp_path / "bad_logs", "reason") == reasons
+    lines = stored(tmp_path / "stage_logs.parquet", "run_id", "line_no", "line")
+    assert lines[:6] == [(1, *it) for it in enumerate(["title", "", first, first, last, ""], 1)]
+    assert lines_of(tmp_path / "runs/1/time.txt") == [",".join(period[:2])]
+    assert load_stage_logs(either, str(tmp_path)).count() == 3
+
+
 def test_ingest_repeats_cleanly_and_keeps_other_deliveries(spark, tmp_path):
     bad = [point(0, None, ""), point(0, None, measurement=""), point(0, float("inf"))]
     first = write_tables(tmp_path / "first", points=[point(0, 1), point(DAY, 2), *bad])
