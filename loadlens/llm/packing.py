@@ -25,7 +25,7 @@ from loadlens.llm.batches import (
     ranges,
     run_bounds,
 )
-from loadlens.llm.tokenizing import ID, Encoder, ship_tokenizer
+from loadlens.llm.tokenizing import ID, Encoder, ship_encoder
 
 _SEQUENCES = (
     "sequence_id long, n_tokens long, cost double, ids binary, "
@@ -71,11 +71,11 @@ def pack_sequences(
     null, and ties go to the earlier row and sequence. An empty table gives no sequences. Other
     columns are ignored.
     """
-    definition = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = ship_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def pack(batches: Batches) -> Batches:
         first_id = TaskContext.get().partitionId() << 32
-        for pool in _pools(batches, Encoder(definition.value, end_id), pool_tokens):
+        for pool in _pools(batches, encoder(), pool_tokens):
             sequences = _sequences(pool, layout, first_id)
             first_id += len(sequences)
             yield sequences

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.batches import Batches, as_strings, by_text, offsets_of, run_bounds
 from loadlens.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from loadlens.llm.tokenizing import ID, Encoder, ship_tokenizer
+from loadlens.llm.tokenizing import ID, Encoder, ship_encoder
 from loadlens.settings import shuffle_tasks
 from loadlens.storage import Location
 from loadlens.tasks.filestore import Folder
@@ -59,14 +59,13 @@ def write_token_files(
     manifest = Location(spark, f"{folder}/{MANIFEST}")
     if manifest.exists():
         raise FileExistsError(manifest.qualified)
-    root, definition = Location(spark, folder).qualified, ship_tokenizer(spark, tokenizer_path)
+    root, encoder = Location(spark, folder).qualified, ship_encoder(spark, tokenizer_path, end_id)
 
     def write_shard(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
         name, files = f"tokens-{TaskContext.get().partitionId():06d}.pfor", Folder(root)
-        encoder = Encoder(definition.value, end_id)
-        if not files.put(name, _shard_bytes(chain([first], batches), encoder, percentile)):
+        if not files.put(name, _shard_bytes(chain([first], batches), encoder(), percentile)):
             raise IsADirectoryError(f"{root}/{name}")
         with files.open(name) as file:
             shard = Shard(file)

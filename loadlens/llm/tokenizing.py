@@ -1,11 +1,12 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+from collections.abc import Callable
+from itertools import chain, pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,7 +19,10 @@ ID = np.dtype("<u4")
 # The bytes with which a control or white-space character can begin in UTF-8.
 _BLANK_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
-_PROBE = "It's the  END of\n\n the day ,\t 12 345 é ́x ?! ... of the 'll ΟΔΟΣ 漢 字 "
+_BLANKS, _PUNCTUATION = b" \t\n", b".,;:!?"
+_BEFORE, _BETWEEN = 1, 2
+
+_PROBE = "It's the  END. Or,no!?\n\nend:\tof;\n\n the day ,\t 12 345 é ́x ?! ... 'll ΟΔΟΣ 漢 字 "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -26,17 +30,28 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The definition in ``path`` for all executors. Its size does not depend on any data."""
-    return spark.sparkContext.broadcast(Tokenizer.from_file(path).to_str())
+def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], "Encoder"]:
+    """Gives tasks an encoder for the definition in ``path``, which only this process must read.
+
+    A Python worker keeps a broadcast value between its tasks, and so the words it has encoded.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": Tokenizer.from_file(path).to_str()})
+
+    def workers_encoder() -> Encoder:
+        held = shipped.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"], end_id)
+        return held["encoder"]
+
+    return workers_encoder
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then ``end_id``.
 
-    Most tokenizers start afresh at a space that precedes a word. If a probe shows that this one
-    does, texts are cut there and each distinct cut is encoded once, which is several times
-    quicker. Any other tokenizer is given whole texts.
+    Most tokenizers start afresh at the blank before a word and at the punctuation after it. If a
+    probe shows that this one does, texts are cut there and each distinct cut is encoded once,
+    which is several times quicker. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -47,17 +62,19 @@ class Encoder:
         self._end_id = end_id
         self._lexicon = Lexicon(self._encode_each)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._opens_word = np.full(256, not any(" " in token for token in added))
-        self._opens_word[[*_BLANK_LEADS, *(token.encode()[0] for token in added)]] = False
+        self._cuts = _cut_table(added)
         probe = pa.array([_PROBE])
         if self.encode(probe)[0][:-1].tolist() != self._encode_each(probe)[0].as_py():
-            self._opens_word[:] = False
+            self._cuts[:] = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and the offsets of each text's. Null counts as empty."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self._opens_word[data[1:]]
+        pairs = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[:-2] = pairs == _BEFORE
+        is_cut[offsets - 1] = False  # the word after a text's last byte belongs to the next text
+        is_cut[1:-1] |= pairs == _BETWEEN
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._lexicon.look_up(as_strings(data, cuts, pa.string()))
@@ -75,3 +92,16 @@ class Encoder:
             )
         ]
         return as_lists(np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids))))
+
+
+def _cut_table(added_tokens: list[str]) -> np.ndarray:
+    """For any two bytes in a row, whether a text may be cut ``_BEFORE`` or ``_BETWEEN`` them."""
+    table = np.zeros((256, 256), np.uint8)
+    table[list(_BLANKS)] = _BEFORE
+    table[:, _BLANK_LEADS] = 0
+    table[np.ix_(list(ascii_letters.encode()), list(_PUNCTUATION))] = _BETWEEN
+    for token in map(str.encode, added_tokens):
+        table[:, token[0]] = 0
+        for pair in pairwise(token):
+            table[pair] = 0
+    return table

@@ -18,7 +18,7 @@ _GOLDEN, _FIRST, _SECOND = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
 )
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 24 << 20
 
 
 def word_count(text: Column) -> Column:
