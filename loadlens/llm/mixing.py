@@ -19,17 +19,21 @@ class Recipe:
     ``weights`` maps sources to weights, and others get none. A sequence instead is dealt over and
     over to the sources in code point order, null last. No source gives more than ``max_repeats``
     times its size; what it cannot give is shared among the others by weight.
+
+    Chance can take a source of few documents far from its target. So each source tries ``draws``
+    seeds from ``seed`` on, and keeps the one that comes closest.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: float = 4.0
     seed: int = 0
+    draws: int = 1
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_repeats) < 0:
-            raise ValueError("a recipe needs weights, and none of its numbers may be negative")
+        if not weights or min(*weights, self.budget, self.max_repeats, self.draws - 1) < 0:
+            raise ValueError("a recipe needs weights and a draw, and no number may be negative")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
@@ -65,16 +69,32 @@ def _allotted(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame
     rows = docs.select(
         F.struct("*").alias("row"), "doc_id", "source", size.alias("size"), key.alias("key")
     )
-    sources = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
-    targets = Lookup.of(_with_targets(_weighed(sources, recipe.weights), recipe))
+    sized = materialize(rows.select("doc_id", "key", "size"))
+    sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
+    targets = _with_targets(_weighed(sources, recipe.weights), recipe)
+    seeded = Lookup.of(_with_seeds(targets, sized, recipe))
+    return seeded.attach(rows, ["key"]).withColumn("copies", _copies(F.col("seed")))
+
+
+def _copies(seed: Column) -> Column:
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id"), 11) / float(1 << 53)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return targets.attach(rows, ["key"]).withColumn("copies", copies)
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / float(1 << 53)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def _with_seeds(targets: DataFrame, sized: DataFrame, recipe: Recipe) -> DataFrame:
+    def outcome(seed: Column) -> Column:
+        return F.struct(F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target")), seed)
+
+    seeds = [F.lit(recipe.seed + no).cast("long").alias("seed") for no in range(recipe.draws)]
+    if len(seeds) == 1:
+        return targets.select("*", *seeds)
+    closest = F.least(*map(outcome, seeds))["seed"].alias("seed")
+    return Lookup.of(targets).attach(sized, ["key"]).groupBy(targets.columns).agg(closest)
 
 
 def _weighed(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
-    """The sources with their ``weight``, stored so that the corpus is summed only once."""
+    """The sources with their ``weight``, stored for the passes that follow."""
     if isinstance(weights, Mapping):
         keys = F.lit(["1" if source is None else f"0{source}" for source in weights])
         by_key = F.map_from_arrays(keys, F.lit(list(map(float, weights.values()))))

@@ -7,4 +7,4 @@ BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 LANGUAGE_PIECES = "piece_bpe_32k.model"
 
-RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_repeats=2)
+RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_repeats=2, draws=16)
