@@ -35,7 +35,7 @@ from loadlens.settings import shuffle_tasks
 
 # What tells rows apart even where ids are null or repeated.
 _ROW = ["id", "text_hash"]
-_WINDOWS = "id long, text_hash long, name long, first int, windows int"
+_WINDOWS = "id long, text_hash long, name long, checksum int, first int, windows int"
 
 # Recompression passes over its words many times, which is quickest if they stay in the cache.
 _CHUNK_BYTES = 1 << 20
@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
     """Cut out every word that lies in a window of words which also starts anywhere else.
 
     All occurrences go, those within one document too, and windows are judged on the input. Words
-    lie between ASCII white space and are compared as they are, by 64-bit names.
+    lie between ASCII white space and are compared as they are; windows by 96 bits of hash.
 
     Returns per row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans as ``start`` and
     exclusive ``end`` in words, and the remaining ``text``. A word takes the white space after it
@@ -75,8 +75,9 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
 
 def _unique(named: DataFrame, column: str) -> DataFrame:
     """Per row of the corpus, the runs of windows whose ``name`` occurs nowhere else."""
-    places = (F.min(it).alias(it) for it in (*_ROW, "first", "windows"))
-    once = named.groupBy("name").agg(F.count("*").alias("count"), *places).where("count = 1")
+    places = (F.min(it).alias(it) for it in ("first", "windows", *_ROW))
+    counted = named.groupBy("name", "checksum").agg(*places, F.count("*").alias("count"))
+    once = counted.where(F.col("count") == 1)
     by_row = once.repartition(shuffle_tasks(named.sparkSession), *_ROW).groupBy(*_ROW)
     return by_row.agg(F.collect_list(F.struct("first", "windows")).alias(column))
 
@@ -88,7 +89,7 @@ def _anchors(width: int, batches: Batches) -> Batches:
             names, anchor = window_anchors(word_names(words), width)
             bounds = run_bounds(anchor[starts])
             firsts = starts[bounds[:-1]]
-            yield _windows(batch, offsets, firsts, names[anchor[firsts]], np.diff(bounds))
+            yield _windows(batch, offsets, firsts, names[anchor[firsts]], 0, np.diff(bounds))
 
 
 def _suspects(width: int, batches: Batches) -> Batches:
@@ -96,9 +97,10 @@ def _suspects(width: int, batches: Batches) -> Batches:
         words, offsets = split_words(batch["text"])
         if len(starts := _window_starts(offsets, width, batch["cleared"])):
             is_needed = covered(starts, starts + width, len(words))
-            names = window_names(word_names(words.filter(is_needed)), width)
-            own = names[offsets_of(is_needed)[starts]]
-            yield _windows(batch, offsets, starts, own, np.ones(len(starts)))
+            names, at = word_names(words.filter(is_needed)), offsets_of(is_needed)[starts]
+            running = offsets_of(names.view(np.int64))
+            checksums = running[at + width] - running[at]
+            yield _windows(batch, offsets, starts, window_names(names, width)[at], checksums, 1)
 
 
 def _cut(width: int, batches: Batches) -> Batches:
@@ -135,12 +137,18 @@ def _window_starts(offsets: np.ndarray, width: int, *cleared: pa.ListArray) -> n
 
 
 def _windows(
-    batch: pa.RecordBatch, offsets: np.ndarray, at: np.ndarray, names: np.ndarray, sizes: np.ndarray
+    batch: pa.RecordBatch,
+    offsets: np.ndarray,
+    at: np.ndarray,
+    names: np.ndarray,
+    checksums: np.ndarray | int,
+    sizes: np.ndarray | int,
 ) -> pa.RecordBatch:
+    """Rows of ``_WINDOWS`` for runs of windows that begin ``at`` positions among all words."""
     row = np.searchsorted(offsets, at, "right") - 1
-    runs = (names.view(np.int64), (at - offsets[row]).astype(np.int32), sizes.astype(np.int32))
-    columns = [*batch.select(_ROW).take(row).columns, *runs]
-    return pa.record_batch(columns, [*_ROW, "name", "first", "windows"])
+    numbers = np.array(np.broadcast_arrays(checksums, at - offsets[row], sizes)).astype(np.int32)
+    columns = [*batch.select(_ROW).take(row).columns, names.view(np.int64), *numbers]
+    return pa.record_batch(columns, [*_ROW, "name", "checksum", "first", "windows"])
 
 
 def _passages(starts: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
