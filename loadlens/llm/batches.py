@@ -29,7 +29,7 @@ def by_text(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batc
 
 
 def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows sorted by ``keys``, in batches that cut no group, each with the offsets of its groups."""
+    """Rows sorted by ``keys``, in batches of whole groups, each with the offsets of these."""
     rest = []
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])

@@ -44,9 +44,13 @@ class Leaderboard:
         """The score that a candidate must reach for each of the numbered ``queries``."""
         return np.maximum(self._floors[queries], self.scores[queries, -1])
 
-    def offer(self, query: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+    def offer(
+        self, query: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray
+    ) -> None:
         """Score pairs of a ``query`` and a ``row`` of ``vectors`` exactly, and keep the best."""
-        parts = np.array_split(np.arange(len(row)), len(row) * vectors.shape[1] // _CELLS_AT_ONCE + 1)
+        parts = np.array_split(
+            np.arange(len(row)), len(row) * vectors.shape[1] // _CELLS_AT_ONCE + 1
+        )
         scores = np.concatenate(
             [(self.queries[query[part]] * vectors[row[part]]).sum(axis=1) for part in parts]
         )

@@ -98,7 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _spelled(words: pa.StringArray) -> pa.StringArray:
     """Words as the vocabulary spells them: each run of letters, in lower case, after a mark."""
     marked = pc.binary_join_element_wise(" ", pc.utf8_lower(words), "")
-    return pc.utf8_rtrim(pc.replace_substring_regex(marked, r"[^\pL\pM]+", _WORD_START), _WORD_START)
+    spelled = pc.replace_substring_regex(marked, r"[^\pL\pM]+", _WORD_START)
+    return pc.utf8_rtrim(spelled, _WORD_START)
 
 
 def _count_words(batches: Batches) -> Batches:

@@ -26,7 +26,9 @@ class Vocabulary:
         prefixes = sorted({piece[:end] for piece in pieces for end in range(1, len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)} | {"": -1}
         self.known, self.size = len(pieces), len(pieces) + UNKNOWN_PIECES
-        self._steps = pd.Index([nodes[it[:-1]] << _CODE_POINT_BITS | ord(it[-1]) for it in prefixes])
+        self._steps = pd.Index(
+            [nodes[it[:-1]] << _CODE_POINT_BITS | ord(it[-1]) for it in prefixes]
+        )
         self._pieces = np.full(len(prefixes) + 1, -1, np.int32)
         self._pieces[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
@@ -73,7 +75,7 @@ class Lattice:
         return np.column_stack([np.bincount(self._string, log, self.strings) for log in logs.T])
 
     def expected_counts(self, probabilities: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used if string ``n`` occurs ``repeats[n]`` times."""
+        """The expected uses of each piece if string ``n`` occurs ``repeats[n]`` times."""
         forward, backward = self._forward(probabilities), np.zeros(self._nodes)
         backward[self._lasts] = repeats[self._string] / forward[self._lasts]
         counts = np.zeros(len(probabilities))

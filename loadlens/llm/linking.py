@@ -20,7 +20,7 @@ TILE = ("leader", "first_block", "second_block")
 
 
 def originals(rows: DataFrame, *carried: str) -> DataFrame:
-    """One row per ``fingerprint``: its smallest ``id``, its ``count`` and the ``carried`` columns."""
+    """Per ``fingerprint``: its smallest ``id``, its ``count`` and the ``carried`` columns."""
     figures = (F.min("id").alias("id"), F.count("*").alias("count"))
     return rows.groupBy("fingerprint").agg(*figures, *(F.first(it).alias(it) for it in carried))
 
@@ -37,7 +37,7 @@ def edges_of(found: DataFrame) -> DataFrame:
 
 
 def neighbourhoods(entries: DataFrame, capacity: int) -> DataFrame:
-    """Per ``id`` and ``leader`` of one of its shared ``buckets``: ``weight``, ``block``, ``blocks``.
+    """Per ``id`` and ``leader`` of its shared ``buckets``: ``weight``, ``block``, ``blocks``.
 
     A block weighs about ``capacity`` at most. Different neighbourhoods are cut differently.
     """
@@ -54,7 +54,7 @@ def neighbourhoods(entries: DataFrame, capacity: int) -> DataFrame:
 
 
 def block_capacity(frame: DataFrame, total_weight: int | None, least: int, most: int) -> int:
-    """A task's share of the whole weight, so that a hot group occupies many tasks, within limits."""
+    """A task's share of the weight, within limits, so that a hot group occupies many tasks."""
     return min(max((total_weight or 0) // shuffle_tasks(frame.sparkSession), least), most)
 
 
@@ -69,7 +69,8 @@ def block_among(blocks: Column) -> Column:
 def deal_tiles(members: DataFrame, partners: Column) -> DataFrame:
     """Send every row to the tile of its ``block`` with each of the blocks ``partners``."""
     paired = members.withColumn("partner", F.explode(partners))
-    ends = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
+    both = ("block", "partner")
+    ends = {"first_block": F.least(*both), "second_block": F.greatest(*both)}
     dealt = paired.withColumns(ends).repartition(shuffle_tasks(members.sparkSession), *TILE)
     return dealt.drop("partner").sortWithinPartitions(*TILE, "id")
 

@@ -55,7 +55,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     is one shingle. A null or blank text has none and is linked with nothing.
 
     Rows with one id count as one document that is linked through any of its texts. A row with a
-    null id is linked with nothing and kept. An empty table gives no rows. Other columns are ignored.
+    null id is linked with nothing and kept. An empty table gives no rows. Other columns are
+    ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     sketched = materialize(
@@ -73,8 +74,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     capacity = linking.block_capacity(docs, measured["weight"], most // 10, most)
     members = linking.neighbourhoods(distinct, capacity).join(texts, "id").distinct()
     compared = _within_blocks(members, similarity)
-    stars = smallest_members(linking.edges_of(compared).union(linking.copy_edges(linkable, distinct)))
-    stars = _across_blocks(compared, stars, capacity, similarity)
+    edges = linking.edges_of(compared).union(linking.copy_edges(linkable, distinct))
+    stars = _across_blocks(compared, smallest_members(edges), capacity, similarity)
     groups = linking.with_components(sketched.select("id", "n_shingles"), stars)
     return groups.withColumnRenamed("id", "doc_id")
 
@@ -126,7 +127,8 @@ def _across_blocks(
     if not measured["open"]:
         return stars
     inner, outer, is_stray = F.col("inner"), F.col("outer"), F.col("component_id") != F.col("main")
-    block = F.when(is_stray, linking.block_among(outer)).otherwise(outer + linking.block_among(inner))
+    inner_block = outer + linking.block_among(inner)
+    block = F.when(is_stray, linking.block_among(outer)).otherwise(inner_block)
     partners = F.sequence(F.lit(0), F.when(is_stray, outer + inner).otherwise(outer) - 1)
     placed = salted_join(crowd, plans, ["leader"], "id", crowded(plans, ["leader"]))
     placed = placed.withColumn("block", block).withColumn("id", F.col("component_id"))
@@ -151,7 +153,9 @@ def _without_loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
             columns = [names.view(np.int64), count, batch["id"].take(row)]
             yield pa.record_batch(columns, ["shingle", "count", "id"])
 
-    listed = docs.select("id", "text").mapInArrow(list_shingles, "shingle long, count long, id long")
+    listed = docs.select("id", "text").mapInArrow(
+        list_shingles, "shingle long, count long, id long"
+    )
     uses = listed.groupBy("shingle").agg(F.sum("count").alias("count"), F.min("id").alias("id"))
     private = uses.where(F.col("count") == 1).groupBy("id").agg(F.count("*").alias("private"))
     shared, whole = _ratio(similarity)

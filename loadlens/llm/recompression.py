@@ -88,13 +88,15 @@ def _join_pairs(level: Symbols, bit: int) -> tuple[Symbols, np.ndarray]:
 def _dependence(
     level: Symbols, first: np.ndarray, last: np.ndarray, opens: np.ndarray, closes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A symbol depends on its parts, and on a neighbour unless it ``opens`` or ``closes`` anyway."""
+    """A symbol depends on its parts, and on a neighbour unless it ``opens`` or ``closes``."""
     low, high = level.low[first - ~opens], level.high.take(last + ~closes, mode="clip")
     low[0], high[-1] = -1, level.end[-1] + 1
     return low, high
 
 
-def _greatest_cover(starts: np.ndarray, ends: np.ndarray, ranks: np.ndarray, size: int) -> np.ndarray:
+def _greatest_cover(
+    starts: np.ndarray, ends: np.ndarray, ranks: np.ndarray, size: int
+) -> np.ndarray:
     """Per position, the greatest rank of the ranges that hold it, by halving their lengths."""
     best, scale = np.zeros(size, np.int64), np.frexp(ends - starts)[1] - 1
     for power in range(scale.max(initial=0), -1, -1):

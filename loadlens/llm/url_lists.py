@@ -15,7 +15,11 @@ from loadlens.operators.ordered import along, along_slices, running_max
 from loadlens.operators.skew import salted_join
 from loadlens.storage import materialize_with
 
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?"  # scheme and user
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*"  # host and port
+    r"([^?#\s]*)"  # path
+)
 _FOREVER = (1 << 63) - 1
 _LISTING = ["list_name", "rule"]
 _CAPTURE = ["url", "fetched_at"]
@@ -24,7 +28,7 @@ _CAPTURE = ["url", "fetched_at"]
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Turn dated changes of lists into ``list_name``, ``rule``, ``valid_from`` and ``valid_to``.
 
-    A change has a ``list_name``, an ``entry``, the ``action`` ``add`` or ``remove``, and the instant
+    A change has a ``list_name``, an ``entry``, the ``action`` ``add`` or ``remove``, and the time
     ``effective_at``. An entry is valid from its first addition up to, but not at, the next removal;
     ``valid_to`` is null if there is none. Of an addition and a removal at one instant the removal
     wins. Repeats change nothing, and a change with a null, no host or another action is ignored.
@@ -101,7 +105,7 @@ def _rule(labels: Column, segments: Column) -> Column:
 
 
 def _probes(captures: DataFrame, labels: int | None, segments: int | None) -> DataFrame:
-    """Every ``rule`` that would cover a capture and is no deeper than the deepest that is listed."""
+    """Every ``rule`` that would cover a capture and is no deeper than the deepest listed."""
     parsed = captures.withColumns(dict(zip(("host", "path"), _parts(F.col("url")), strict=True)))
     tails = F.sequence(F.lit(1), F.least(F.size("host"), F.lit(labels or 1)))
     heads = F.sequence(F.lit(0), F.least(F.size("path"), F.lit(segments or 0)))

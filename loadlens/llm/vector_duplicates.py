@@ -85,9 +85,9 @@ def _tiles(distinct: DataFrame, capacity: int) -> DataFrame:
     """Every two blocks of a neighbourhood, with each row's ``earlier`` neighbourhoods."""
     places = F.collect_list(F.struct("leader", "block", "blocks")).alias("places")
     by_vector = linking.neighbourhoods(distinct, capacity).groupBy("id").agg(places)
-    members = distinct.drop("buckets", "weight").join(by_vector, "id").select("*", F.inline("places"))
+    placed = distinct.drop("buckets", "weight").join(by_vector, "id")
     earlier = F.filter(F.col("places")["leader"], lambda other: other < F.col("leader"))
-    members = members.withColumn("earlier", earlier).drop("places")
+    members = placed.select("*", F.inline("places")).withColumn("earlier", earlier).drop("places")
     return linking.deal_tiles(members, F.sequence(F.lit(0), F.col("blocks") - 1))
 
 

@@ -91,7 +91,7 @@ def build_index(
 
 
 def open_list(stored: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A stored list's ascending ids, its vectors as rows, and their rotated directions as columns."""
+    """A stored list's sorted ids, its vectors as rows, and their rotated directions as columns."""
     ids = np.frombuffer(stored["ids"], np.int64)
     vectors = np.frombuffer(stored["vectors"], np.float64).reshape(len(ids), -1)
     return ids, vectors, np.frombuffer(stored["columns"], np.float32).reshape(-1, len(ids))
@@ -102,7 +102,8 @@ def _lay_out(members: pa.Table, rotation: np.ndarray) -> pa.Table:
     vectors = as_matrix(members["vector"])
     columns = (unit_rows(vectors) @ rotation).astype(np.float32).T
     stored = members.select(["segment", "list"])[:1]
-    for name, part in {"ids": members["id"].to_numpy(), "vectors": vectors, "columns": columns}.items():
+    parts = {"ids": members["id"].to_numpy(), "vectors": vectors, "columns": columns}
+    for name, part in parts.items():
         stored = stored.append_column(name, pa.array([part.tobytes()]))
     return stored
 

@@ -27,9 +27,9 @@ _QUERIES_PER_TASK = 1024
 class Effort:
     """How thorough a search is.
 
-    Unless ``probes`` fixes the lists per query, up to ``trial_queries`` are answered by brute force,
-    and as many lists are probed as hold the share ``recall`` of their true neighbours. A test
-    abandons a true neighbour with a chance of at most ``significance``.
+    Unless ``probes`` fixes the lists per query, up to ``trial_queries`` are answered by brute
+    force, and as many lists are probed as hold the share ``recall`` of their true neighbours. A
+    test abandons a true neighbour with a chance of at most ``significance``.
     """
 
     recall: float = 0.97
@@ -76,7 +76,7 @@ def _probe_order(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _probes_needed(index: VectorIndex, trial: pa.Table, k: int, recall: float) -> int:
-    """Compare the ``trial`` queries with all rows, and see how late their neighbours' lists come."""
+    """Compare the ``trial`` queries with all rows, to see how late their neighbours come."""
     query_ids, vectors = trial["id"].to_numpy(), as_matrix(trial["vector"])
 
     def compare_all(batches: Batches) -> Batches:
@@ -138,13 +138,16 @@ def _scan(index: VectorIndex, requests: DataFrame, k: int, effort: Effort) -> Da
         if not len(asking):
             return pa.table([asking["id"], asking["id"], asking["floor"]], _NAMES)
         floors, wanted = asking["floor"].fill_null(-np.inf), asking["lists"].combine_chunks()
-        board = Leaderboard(asking["id"].to_numpy(), as_matrix(asking["vector"]), floors.to_numpy(), k)
+        vectors = as_matrix(asking["vector"])
+        board = Leaderboard(asking["id"].to_numpy(), vectors, floors.to_numpy(), k)
         query = np.repeat(np.arange(len(asking)), np.diff(list_offsets(wanted)))
         for stored in lists.sort_by("list").to_pylist():
             if len(own := query[wanted.flatten().to_numpy() == stored["list"]]):
                 scan_list(board, own, open_list(stored), rotation, tests)
         filled = np.nonzero(board.scores > -np.inf)
-        return pa.table([board.query_ids[filled[0]], board.ids[filled], board.scores[filled]], _NAMES)
+        return pa.table(
+            [board.query_ids[filled[0]], board.ids[filled], board.scores[filled]], _NAMES
+        )
 
     requests, task = materialize(requests), ("segment", "lane")
     lanes = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("lanes")
