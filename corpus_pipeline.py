@@ -52,7 +52,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, copies included, into cost-balanced sequences of 2048 tokens."""
-    return pack_sequences(docs, vocabulary_file(presets.WORD_TOKENIZER), presets.WORD_END_ID)
+    sequences = pack_sequences(docs, vocabulary_file(presets.WORD_TOKENIZER), presets.WORD_END_ID)
+    return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
