@@ -46,9 +46,8 @@ def neighbourhoods(entries: DataFrame, capacity: int) -> DataFrame:
     shared = materialize(buckets.where(F.col("count") > 1))
     led = salted_join(listed, shared, ["bucket"], "id", crowded(shared, ["bucket"]))
     members = materialize(led.groupBy("leader", "id").agg(F.max("weight").alias("weight")))
-    sizes = members.groupBy("leader").agg(
-        F.count("*").alias("count"), blocks_for(F.sum("weight"), capacity).alias("blocks")
-    )
+    blocks = blocks_for(F.sum("weight"), F.count("*"), capacity).alias("blocks")
+    sizes = members.groupBy("leader").agg(F.count("*").alias("count"), blocks)
     sized = salted_join(members, sizes, ["leader"], "id", crowded(sizes, ["leader"]))
     return sized.drop("count").withColumn("block", block_among(F.col("blocks")))
 
@@ -58,8 +57,9 @@ def block_capacity(frame: DataFrame, total_weight: int | None, least: int, most:
     return min(max((total_weight or 0) // shuffle_tasks(frame.sparkSession), least), most)
 
 
-def blocks_for(weight: Column, capacity: int) -> Column:
-    return F.ceil(weight / capacity).cast("int")
+def blocks_for(weight: Column, rows: Column, capacity: int) -> Column:
+    """Enough blocks for the weight, but no empty ones because of a few very heavy rows."""
+    return F.ceil(F.least(weight / capacity, rows / 2)).cast("int")
 
 
 def block_among(blocks: Column) -> Column:

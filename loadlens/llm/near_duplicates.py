@@ -114,29 +114,39 @@ def _across_blocks(
     )
     docs = linking.with_components(_without_loners(materialize(docs), similarity), stars)
     crowd = materialize(docs).withColumn("leader", F.explode("leaders")).drop("leaders")
+    plans, measured = materialize_with(_block_plans(crowd, capacity), open=F.count("*"))
+    if not measured["open"]:
+        return stars
+    placed = salted_join(crowd, plans, ["leader"], "id", crowded(plans, ["leader"]))
+    merges = smallest_members(linking.edges_of(_compared(_stray_tiles(placed), similarity)))
+    onward = merges.select(F.col("node").alias("low"), F.col("low").alias("lowest"))
+    moved = salted_join(stars, onward, ["low"], "node", how="left")
+    return moved.select("node", F.coalesce("lowest", "low").alias("low")).union(merges)
+
+
+def _block_plans(crowd: DataFrame, capacity: int) -> DataFrame:
+    """Per leader with strays: its ``main`` component's ``inner`` blocks, and the ``outer`` rest."""
     parts = crowd.groupBy("leader", "component_id").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("count")
     )
+    main, sizes = F.max(F.struct("weight", "count", "component_id")), ("weight", "count")
     plans = parts.groupBy("leader").agg(
-        F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
-        linking.blocks_for(F.max("weight"), capacity).alias("inner"),
-        linking.blocks_for(F.sum("weight") - F.max("weight"), capacity).alias("outer"),
+        main["component_id"].alias("main"),
+        linking.blocks_for(*(main[it] for it in sizes), capacity).alias("inner"),
+        linking.blocks_for(*(F.sum(it) - main[it] for it in sizes), capacity).alias("outer"),
         F.sum("count").alias("count"),
     )
-    plans, measured = materialize_with(plans.where(F.col("outer") > 0), open=F.count("*"))
-    if not measured["open"]:
-        return stars
+    return plans.where(F.col("outer") > 0)
+
+
+def _stray_tiles(placed: DataFrame) -> DataFrame:
+    """Every outer block with every other block. A document now stands for its component."""
     inner, outer, is_stray = F.col("inner"), F.col("outer"), F.col("component_id") != F.col("main")
     inner_block = outer + linking.block_among(inner)
     block = F.when(is_stray, linking.block_among(outer)).otherwise(inner_block)
     partners = F.sequence(F.lit(0), F.when(is_stray, outer + inner).otherwise(outer) - 1)
-    placed = salted_join(crowd, plans, ["leader"], "id", crowded(plans, ["leader"]))
     placed = placed.withColumn("block", block).withColumn("id", F.col("component_id"))
-    tiles = linking.deal_tiles(placed, F.array_remove(partners, F.col("block")))
-    merges = smallest_members(linking.edges_of(_compared(tiles, similarity)))
-    onward = merges.select(F.col("node").alias("low"), F.col("low").alias("lowest"))
-    moved = salted_join(stars, onward, ["low"], "node", how="left")
-    return moved.select("node", F.coalesce("lowest", "low").alias("low")).union(merges)
+    return linking.deal_tiles(placed, F.array_remove(partners, F.col("block")))
 
 
 def _without_loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
