@@ -28,6 +28,9 @@ _WORD_START = "▁"
 # This share of every model is spread evenly, so that no piece rules a language out.
 _SMOOTHING = 0.01
 
+# The prior of a language that was not learned, which is taken to use all pieces equally.
+_UNKNOWN_PRIOR = 0.01
+
 # The model has a probability per piece and language, so this bounds what every task is sent.
 _MOST_LANGUAGES = 500
 
@@ -84,9 +87,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of every whole ``text`` as ``lang_pred``, with its ``score``.
 
-    The score is that language's posterior probability. Only letters and their marks count, in
-    lower case. A text that is null or has no letter is ``und`` with score 0, as is every text if
-    the model knows no language. A tie goes to the language that sorts first.
+    The score is that language's posterior probability against the others and an unknown one, so
+    it is low for gibberish and foreign scripts. Only letters and their marks count, in lower case.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. A tie goes to the language that sorts first.
 
     Rows are judged alone and without a shuffle, so repeated rows get equal results. Other columns
     are kept, except ones named like the two new ones.
@@ -137,26 +141,29 @@ def _reestimated(model: LanguageModel, words: DataFrame) -> LanguageModel:
 
 def _classifier(model: LanguageModel) -> Callable[[pa.Array], pa.StructArray]:
     """No piece spans two words, so a text's log-likelihood is the sum of those of its words."""
-    width, names = len(model.languages), pa.array([*model.languages, UNDETERMINED])
+    names, size = pa.array([*model.languages, UNDETERMINED]), model.vocabulary.size
+    probabilities = np.column_stack([model.probabilities, np.full(size, 1 / size)])
+    log_priors, width = np.log([*model.priors, _UNKNOWN_PRIOR]), len(names)
 
     def weigh(words: pa.StringArray) -> pa.Array:
         logs = np.zeros((len(words), width))
         for rows in text_chunks(words, _LATTICE_CELLS // width):
             lattice = Lattice(model.vocabulary, _spelled(words[rows]))
-            logs[rows] = lattice.log_likelihoods(model.probabilities)
+            logs[rows] = lattice.log_likelihoods(probabilities)
         return pa.FixedSizeListArray.from_arrays(logs.ravel(), width)
 
-    lexicon = Lexicon(weigh) if width else None
+    lexicon = Lexicon(weigh)
 
     def classify(texts: pa.Array) -> pa.StructArray:
-        best, score = np.full(len(texts), width), np.zeros(len(texts))
+        best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
         rows = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        if width and len(rows):
+        if model.languages and len(rows):
             words, offsets = split_words(texts.take(rows))
             by_word = lexicon.look_up(words).flatten().to_numpy().reshape(-1, width)
-            logs = np.add.reduceat(by_word, offsets[:-1]) + np.log(model.priors)
-            best[rows] = logs.argmax(axis=1)
-            score[rows] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+            logs = np.add.reduceat(by_word, offsets[:-1]) + log_priors
+            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+            best[rows] = logs[:, :-1].argmax(axis=1)
+            score[rows] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
     return classify

@@ -70,11 +70,20 @@ def test_odd_rows_get_a_language_or_none(spark):
 
 @pytest.mark.parametrize(
     ("labelled", "expected"),
-    [([], ("und", 0)), ([("same", "b"), ("same", "a")], ("a", 0.5)), ([("", "a")], ("a", 1))],
+    [([], ("und", 0)), ([("same", "b"), ("same", "a"), ("", "c")], ("a", 0.5))],
 )
 def test_ties_and_models_that_learned_nothing(spark, labelled, expected):
     found = identify_languages(documents(spark, [(1, "same")]), fitted(spark, labelled))
-    assert rows(found.select("lang_pred", "score")) == [expected]
+    assert rows(found.selectExpr("lang_pred", "round(score, 3)")) == [expected]
+
+
+def test_a_language_that_was_never_learned_scores_low(spark):
+    model = fitted(
+        spark, [(prose(no, 60, name), name) for name in ("de", "en") for no in range(20)]
+    )
+    docs = documents(spark, enumerate([prose(50, 40, "ru"), "qxjv zkqw vvxq " * 9, prose(50, 40)]))
+    scores = identify_languages(docs, model).selectExpr("doc_id", "round(score, 3)")
+    assert rows(scores) == [(0, 0), (1, 0), (2, 1)]
 
 
 def test_held_out_documents_of_the_corpus_are_identified(spark, fleet_dir):

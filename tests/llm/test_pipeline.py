@@ -17,6 +17,7 @@ from tests.reading import rows
 CLEAN = {no: prose(no, 150, "de" if no % 3 else "en") for no in range(30)}
 LEAKED = f"{prose(40, 80)} password = hunter2hunter2 end"
 TEXTS = CLEAN | {30: None, 31: "", 32: "1 2 3", 33: CLEAN[3], 34: f"{CLEAN[4]} end", 36: LEAKED}
+TEXTS[35] = prose(35, 99, "ru")
 
 
 def corpus(spark, texts):
@@ -44,6 +45,21 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert rows(pieces.select("doc_id")) == [row[:1] for row in kept["source_mix"]]
 
 
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_every_stage_takes_odd_rows_by_itself(spark, name, stage):
+    given = [(None, CLEAN[0], "en", "web", None), *[(1, CLEAN[3], None, "web", 7)] * 2]
+    given += [(2, None, None, None, None), (3, "", "en", "", 0)]
+    given += [(4, prose(4, 100_000), "en", "web", None)]
+    result = stage(spark, with_clashes(spark.createDataFrame(given, corpus(spark, {}).schema)), "")
+    if name == "packing":
+        firsts = result.selectExpr("inline(pieces)").where("start = 0").select("doc_id")
+        assert rows(firsts) == [row[:1] for row in given]
+    elif name == "source_mix":
+        assert set(rows(result)) == {row for row in given if row[1]}
+    else:
+        assert rows(result) == [row for row in given if row[1] or name != "language_id"]
+
+
 @pytest.mark.parametrize("texts", [TEXTS, {}])
 def test_a_whole_run_packs_only_what_all_stages_kept(spark, tmp_path, texts):
     pq.write_table(corpus(spark, texts).toArrow(), tmp_path / "documents.parquet")
