@@ -1,9 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the one before it kept, and the folder of tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, and no others. A null or empty text leaves in
+the first stage, and would pass the others as a text without words. A null in any other column
+stays. Texts of any length are worked on whole, repeated rows stay or go together, and an empty
+table gives an empty one.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +22,7 @@ from loadlens.llm.packing import pack_sequences
 from loadlens.llm.queries import read_corpus
 from loadlens.llm.secret_scan import scan_secrets
 from loadlens.llm.tokenizing import vocabulary_file
+from loadlens.session import build_session
 from loadlens.storage import OwnFolder, shared_root
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,7 +34,7 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in no clear language.
 
-    That includes null texts, texts without a letter, and every text if none is labelled.
+    That includes gibberish, unlearned scripts, texts without a letter, and all if none is labelled.
     """
     model = fit_languages(docs, read_pieces(vocabulary_file(presets.LANGUAGE_PIECES)))
     identified = identify_languages(docs.select(*COLUMNS), model)
@@ -78,3 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="a new folder for the packed sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
