@@ -76,7 +76,7 @@ def fit_languages(
         return model
     language = (F.array_position(F.lit(model.languages), F.col("lang")) - 1).cast("int")
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(list(texts.values()))[language]) < docs_per_language
-    sample = rows.where(is_drawn).select(language.alias("language"), "text")
+    sample = rows.where(is_drawn).select(language.alias("language"), "text").distinct()
     words = sample.mapInArrow(_count_words, "language int, word string, repeats long")
     words = materialize(words.groupBy("language", "word").agg(F.sum("repeats").alias("repeats")))
     for _ in range(iterations):
