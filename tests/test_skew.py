@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.lookups import Lookup, for_each, keep_listed
 from loadlens.operators.ordered import along, running_sum
-from loadlens.operators.skew import census, split_by_size
+from loadlens.operators.skew import census, salted_join, split_by_size
 from loadlens.settings import GROUP_ROWS, HOT_ROWS
 from tests.building import at, frame_of
 from tests.reading import plan_of, rows
@@ -64,6 +64,13 @@ def test_a_shuffled_join_parts_even_exact_copies(uncoalesced):
     assert largest_task(joined) < ROWS / 5
 
 
+def test_a_salted_join_spreads_a_hot_key_without_a_broadcast(uncoalesced):
+    table = uncoalesced.range(1000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = salted_join(skewed(uncoalesced), table, ["key"], "id", how="left")
+    assert rows(joined) == rows(skewed(uncoalesced).join(table, "key", "left"))
+    assert largest_task(joined) < ROWS / 5 and "Broadcast" not in plan_of(joined)
+
+
 def test_a_hot_group_is_ordered_by_many_tasks(uncoalesced):
     running = along(skewed(uncoalesced), ["key"], ["id"], {"n": running_sum(F.lit(1))})
     assert largest_task(running.where("n > 0")) < ROWS / 10

@@ -23,6 +23,19 @@ def test_hosts_are_linked_from_30_shared_buckets_on_and_in_chains(worked):
     ]
 
 
+def test_a_correlation_covers_the_whole_history(worked):
+    # The three weeks lie in different spans. Within each, all three hosts move alike.
+    levels = {"a": (0, 50, 100), "b": (7, 57, 107), "c": (100, 50, 0)}
+    points = [
+        point(604_800 * week + 10 * no, level + no, host)
+        for host, weeks in levels.items()
+        for week, level in enumerate(weeks)
+        for no in range(10)
+    ]
+    found = worked("correlated_host_groups", points=points)
+    assert [row[1:4] for row in found] == [("a", 1, "a"), ("b", 1, "a"), ("c", 0, "c")]
+
+
 def test_integrals_merge_ties_and_bridge_gaps(worked):
     points = [point(59, 99), point(60, 1), point(60, 3), point(70, 4), point(100.5, 0)]
     found = worked("range_integrals", points=[*points, point(70, 8, "h2")], time_ranges=RANGE)
