@@ -65,7 +65,7 @@ def test_each_run_gets_its_log_period_report_and_images(spark, data_dir, tmp_pat
     assert lines_of(tmp_path / "runs/bare/soak#op:read#" / REPORT_FILE) == [header]
     assert stored(tmp_path / "skipped_runs", "run_id", "reason") == [(2, "no_id"), (3, "no_main")]
 
-    [(image, *_)] = rows(workload_images(spark, data_dir, str(tmp_path)))
+    [(*_, image, _)] = rows(workload_images(spark, data_dir, str(tmp_path)))
     assert list((folder / "query_results/h1-images").iterdir()) == [tmp_path / image]
 
 
