@@ -28,12 +28,14 @@ from loadlens.storage import materialize
 _SAMPLE_PER_LIST = 32
 _LLOYD_STEPS = 10
 _ROWS_AT_ONCE = 1024
+_PART_ROWS = 256
 
 
 class VectorIndex(NamedTuple):
     """List ``n`` has ``sizes[n]`` vectors in ``spans[n]`` segments from ``firsts[n]`` on.
 
-    ``lists`` has a row per ``segment`` and ``list``, with its ``ids``, ``vectors`` and ``columns``.
+    A row of ``lists`` holds the ``ids``, ``vectors`` and ``columns`` of a few hundred members of
+    one ``list`` in one ``segment``.
     """
 
     lists: DataFrame
@@ -80,10 +82,12 @@ def build_index(
     counts = dict(listed.groupBy("list").count().collect())
     sizes = np.array([counts.get(no, 0) for no in range(len(centroids))])
     firsts, spans = _place(sizes, segment_rows)
-    first, span = (F.lit(column)[F.col("list")] for column in (firsts, spans))
-    dealt = listed.withColumn("segment", first + F.pmod(F.hash("id"), span))
-    segments = dealt.repartition(shuffle_tasks(rows.sparkSession), "segment", "list")
-    lists = segments.groupBy("segment", "list").applyInArrow(
+    parts = spans * -(-np.minimum(sizes, segment_rows) // _PART_ROWS)
+    first, span, among = (F.lit(column)[F.col("list")] for column in (firsts, spans, parts))
+    part, keys = F.pmod(F.hash("id"), among), ("segment", "list", "part")
+    dealt = listed.withColumns({"part": part, "segment": first + part % span})
+    grouped = dealt.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
+    lists = grouped.applyInArrow(
         lambda members: _lay_out(members, rotation),
         "segment long, list int, ids binary, vectors binary, columns binary",
     )
