@@ -20,7 +20,8 @@ _NAMES = ["query_id", "vec_id", "score"]
 
 # The nearest lists are scanned first, so that the others start with a score to beat.
 _FIRST_PROBES = 2
-_QUERIES_PER_TASK = 1024
+_QUERIES_PER_TASK = 4096
+_ROUTED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -122,8 +123,8 @@ def _requests(index: VectorIndex, asked: DataFrame, start: int, stop: int, k: in
 
     def route_all(batches: Batches) -> Batches:
         for batch in batches:
-            starts = range(0, len(batch), _QUERIES_PER_TASK)
-            yield from (route(batch.slice(at, _QUERIES_PER_TASK)) for at in starts)
+            starts = range(0, len(batch), _ROUTED_AT_ONCE)
+            yield from (route(batch.slice(at, _ROUTED_AT_ONCE)) for at in starts)
 
     return asked.mapInArrow(
         route_all, f"{asked.schema.toNullable().toDDL()}, segment long, lists array<long>"
