@@ -13,6 +13,7 @@ from loadlens.operators.runs import base_name, period_line
 from loadlens.operators.windows import labelled
 from loadlens.plans.inputs import read_measured_runs, read_periods, read_workload_ids, run_windows
 from loadlens.plans.workloads.folders import STAGE_LOG_FILE, TIME_FILE, in_run_folder, with_folders
+from loadlens.session import side_by_side
 from loadlens.settings import CPU_SYSTEM, CPU_USER, DEFAULT_CLOCK, PARAMETERS, REPORT_FILE, Clock
 from loadlens.sinks.files import write_text_files
 from loadlens.sinks.incremental import IncrementalTable
@@ -44,8 +45,9 @@ def workload_report(
 ) -> DataFrame:
     """Find each load test's id, folder and period, and report its db's maxima over that period.
 
-    Every run with an id gets ``runs/DB/RESULT_DIR`` with its stage log. If it has a period, the
-    folder also gets ``time.txt`` and the wide report. Other runs are listed in ``skipped_runs``.
+    Every run with an id gets a folder ``runs/DB/RESULT_DIR`` of its own, the first free one of
+    ``NAME``, ``NAME_1_`` and so on, with its stage log. If it has a period, the folder also gets
+    ``time.txt`` and the wide report. Other runs are listed in ``skipped_runs``.
 
     Folder names are recorded before any file is written, and a run's cells after all of its
     files. Run again on the same ``out_dir``, the job does what is missing and renames nothing.
@@ -60,9 +62,12 @@ def workload_report(
         .withColumn("status", status)
     )
     skipped = unfinished.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    write_table(skipped.select("run_id", "db", "workload", "reason"), f"{out}/skipped_runs")
-
-    named = materialize(with_folders(unfinished.dropna(subset="workload_id"), out))
+    listed = skipped.select("run_id", "db", "workload", "reason")
+    named, _ = side_by_side(
+        spark,
+        lambda: materialize(with_folders(unfinished.dropna(subset="workload_id"), out)),
+        lambda: write_table(listed, f"{out}/skipped_runs"),
+    )
     report = _run_report(spark, data_dir, named.where(F.col("status") == "ok"), aggs, clock)
     _write_run_folders(out, named, read_table(spark, data_dir, "stage_logs"), report)
     cells.append(report.cells())
@@ -116,7 +121,7 @@ def _write_run_folders(out: str, runs: DataFrame, stage_logs: DataFrame, report:
         in_run_folder(name).alias("path") for name in (REPORT_FILE, TIME_FILE, STAGE_LOG_FILE)
     )
     measured = runs.where(F.col("status") == "ok")
-    headed = report.with_columns(measured.select(report_file).distinct())
+    headed = report.with_columns(measured.select(report_file))
     filled = report.lines.dropna(subset="target_id")
     logs = Lookup.of(runs.select("run_id", log_file)).attach(stage_logs.distinct(), ["run_id"])
     periods = measured.select(time_file, "run_id", period_line().alias("line"))
