@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.times import bucket_no, local_text, shift, to_half_second, to_utc
+from loadlens.functions.times import bucket_no, local_text, shift, to_half_second, to_utc, utc_day
 from loadlens.operators.lookups import Lookup, row_bytes
 from loadlens.operators.summaries import merge_summaries, summarize
 from loadlens.settings import FAN_OUT, Clock, shuffle_tasks
@@ -55,6 +55,14 @@ def range_windows(ranges: DataFrame, clock: Clock) -> DataFrame:
     return trimmed(periods, clock).drop("start_local", "end_local")
 
 
+def sampled_between(samples: DataFrame, low: Column, high: Column) -> Column:
+    """Whether ``ts`` lies between two literals. For samples stored by ``day``, it skips folders."""
+    within = F.col("ts").between(low, high)
+    if "day" not in samples.columns:
+        return within
+    return within & F.col("day").between(utc_day(low), utc_day(high))
+
+
 class WindowIndex:
     """Windows from ``start_utc`` to ``end_utc``, ends included, ready to be joined to samples.
 
@@ -91,10 +99,8 @@ class WindowIndex:
 
     def near(self, samples: DataFrame) -> DataFrame:
         """A superset of the samples in any window, by literal bounds that reach the scan."""
-        within = (
-            F.col("ts").between(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high)))
-            for low, high in self._spans
-        )
+        spans = ([F.timestamp_seconds(F.lit(end)) for end in span] for span in self._spans)
+        within = (sampled_between(samples, *span) for span in spans)
         return samples.where(reduce(operator.or_, within, F.lit(False)))
 
     def inside(self, samples: DataFrame) -> DataFrame:

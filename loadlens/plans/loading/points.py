@@ -25,7 +25,8 @@ def ingest_points(
     ``points/outcome=quarantined``, the latter with the verdicts ``no_host``, ``no_measurement``
     and ``bad_value``. Inside each day, rows are filed under their ``delivery``, by default named
     after ``data_dir``. A rerun replaces its own files, and late rows that another delivery
-    brings for the same day are added to them.
+    brings for the same day are added to them. With the settings beside it, ``out_dir`` serves as
+    the ``data_dir`` of reports and charts, which then read only the days of their windows.
     """
     require_columns(spark, data_dir, "points")
     delivery = delivery or _delivery_name(spark, data_dir)

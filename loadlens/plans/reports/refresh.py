@@ -15,7 +15,7 @@ from loadlens.plans.inputs import ReportInputs
 from loadlens.settings import DEFAULT_CLOCK, Clock
 from loadlens.sinks.incremental import IncrementalTable
 from loadlens.sources.files import list_files
-from loadlens.sources.tables import table_path
+from loadlens.sources.tables import points_path, table_path
 from loadlens.storage import output_folder
 
 FIRST_REPORT_AT = datetime(2022, 9, 23, tzinfo=UTC)
@@ -103,7 +103,7 @@ def _cell_table(spark: SparkSession, out: str) -> IncrementalTable:
 
 def _digests(spark: SparkSession, data_dir: str, since: int, options: str) -> tuple[int, int, int]:
     """When the newest points were written, and digests of all inputs and those up to ``since``."""
-    points = list_files(spark, table_path(data_dir, "points"))
+    points = list_files(spark, points_path(spark, data_dir))
     settings = list_files(spark, *(table_path(data_dir, name) for name in _SETTINGS))
     timed = points.withColumn("at", F.unix_micros("modified_at"))
     files = timed.union(settings.withColumn("at", F.lit(0)))

@@ -47,9 +47,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def points_path(spark: SparkSession, data_dir: str) -> str:
+    """The table ``points``, or else what ``ingest_points`` has stored by ``day`` in the folder."""
+    table, ingested = table_path(data_dir, "points"), f"{data_dir}/points/outcome=accepted"
+    return next((path for path in (table, ingested) if Location(spark, path).exists()), table)
+
+
+def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = spark.read.schema(SCHEMAS["points"]).parquet(points_path(spark, data_dir))
+    return stored.drop("delivery")
+
+
 def read_samples(spark: SparkSession, data_dir: str, *measurements: str) -> DataFrame:
     """The points that carry a finite value, of the given measurements or of all."""
-    samples = read_table(spark, data_dir, "points").where(is_finite(F.col("value")))
+    samples = read_points(spark, data_dir).where(is_finite(F.col("value")))
     return samples.where(F.col("measurement").isin(*measurements)) if measurements else samples
 
 

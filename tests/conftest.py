@@ -95,9 +95,9 @@ def worked(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
 @pytest.fixture
 def points_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
     """Counts the rows that jobs read from ``points``, before any filter."""
-    counter, read_table = spark.sparkContext.accumulator(0), tables.read_table
+    counter, read = spark.sparkContext.accumulator(0), tables.read_points
     counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
-    monkeypatch.setattr(tables, "read_table", lambda *given: read_table(*given).where(counted()))
+    monkeypatch.setattr(tables, "read_points", lambda *given: read(*given).where(counted()))
     return counter
 
 

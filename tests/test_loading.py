@@ -1,18 +1,24 @@
 """What the loading jobs store and set aside, also when they run twice."""
 
+import re
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loadlens.plans.discovery.expansion import discover_and_report
+from loadlens.plans.inputs import ReportInputs
 from loadlens.plans.loading import settings
 from loadlens.plans.loading.log_files import ingest_log_files
 from loadlens.plans.loading.logs import load_stage_logs
 from loadlens.plans.loading.points import ingest_points, upsert_points
 from loadlens.plans.loading.responses import load_responses, upsert_response_series
-from tests.building import NOON, at, on_clock, point, stage_line, write_files, write_tables
+from loadlens.settings import DEFAULT_CLOCK
+from tests.building import NOON, at, on_clock, point, stage_line, target, write_files, write_tables
 from tests.comparing import assert_as_stated
-from tests.reading import lines_of, rows, stored
+from tests.reading import lines_of, plan_of, rows, stored
 
 DAY = 86_400
 
@@ -127,6 +133,19 @@ def test_ingest_repeats_cleanly_and_keeps_other_deliveries(spark, tmp_path):
     assert verdicts == [("bad_value",), ("no_host",), ("no_measurement",)]
 
 
+def test_a_report_on_ingested_points_reads_only_their_day(spark, tmp_path):
+    tables = {"points": [point(100, 4), point(DAY, 9)], "targets": [target(1, "h1")]}
+    tables |= {"time_ranges": [(1, on_clock(0), on_clock(600))]}
+    data_dir = write_tables(tmp_path / "data", **tables, metric_lists=[(1, "max", r"cpu\w*")])
+    store = shutil.copytree(data_dir, tmp_path / "store", ignore=shutil.ignore_patterns("points.*"))
+    ingest_points(spark, data_dir, str(store))
+    assert rows(discover_and_report(spark, str(store), as_of=at(DAY)).select("value")) == [(4,)]
+    inputs = ReportInputs.read(spark, str(store), DEFAULT_CLOCK)
+    assert re.search(
+        r"PartitionFilters: .*day.*2023-01-10", plan_of(inputs.ranges.near(inputs.samples))
+    )
+
+
 def test_ingest_refuses_a_table_with_missing_columns(spark, tmp_path):
     pq.write_table(pa.table({"host": ["h1"], "db": ["lab"]}), tmp_path / "points.parquet")
     with pytest.raises(ValueError, match="measurement, ts, value, received_at"):
