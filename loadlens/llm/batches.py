@@ -20,7 +20,10 @@ CHUNK_BYTES = 4 << 20
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of about ``limit`` bytes that together hold all ``texts``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (slice(*bounds) for bounds in pairwise(run_bounds(offsets_of(sizes)[1:] // limit)))
+    for bounds in pairwise(run_bounds(offsets_of(sizes)[1:] // limit)):
+        yield slice(*bounds)
+        # Arrow would keep what the last chunk needed, and a worker lives as long as its executor.
+        pa.default_memory_pool().release_unused()
 
 
 def by_text(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batches:

@@ -135,7 +135,8 @@ def _sequences(pool: pa.RecordBatch, layout: Layout, first_id: int) -> pa.Record
     slots = offsets_of(np.where(filled & (filled - 1), layout.max_tokens, filled))
     ids = np.full(slots[-1], layout.pad_id, ID)
     source = pool["ids"].flatten().to_numpy()
-    ids[ranges(slots[sequence] + offset, length)] = source[ranges(doc_offsets[doc] + start, length)]
+    for to, at, n in zip(slots[sequence] + offset, doc_offsets[doc] + start, length, strict=True):
+        ids[to : to + n] = source[at : at + n]
     pieces = pa.StructArray.from_arrays(
         [pool["doc_id"].take(doc), start, length, sizes[doc], offset],
         ["doc_id", "start", "length", "doc_tokens", "offset"],

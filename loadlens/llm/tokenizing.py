@@ -71,7 +71,7 @@ class Encoder:
         """The ids of all ``texts`` and the offsets of each text's. Null counts as empty."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        pairs = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        pairs = self._cuts[data[:-1], data[1:]]
         is_cut[:-2] = pairs == _BEFORE
         is_cut[offsets - 1] = False  # the word after a text's last byte belongs to the next text
         is_cut[1:-1] |= pairs == _BETWEEN

@@ -93,6 +93,7 @@ class Lexicon:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
         distinct = numbered.dictionary
+        pa.default_memory_pool().release_unused()  # the hash table, several times the words
         results = pa.concat_arrays([self._results, self._compute(distinct[known:])])
         room = len(distinct) * _REMEMBERED_BYTES // max(distinct.nbytes + results.nbytes, 1)
         self._words, self._results = distinct[:room], results[:room]
