@@ -36,20 +36,14 @@ def edges_of(found: DataFrame) -> DataFrame:
     return found.where(F.col("id") != F.col("low")).select(F.col("id").alias("node"), "low")
 
 
-def neighbourhoods(entries: DataFrame, capacity: int) -> DataFrame:
-    """Per ``id`` and ``leader`` of its shared ``buckets``: ``weight``, ``block``, ``blocks``.
-
-    A block weighs about ``capacity`` at most. Different neighbourhoods are cut differently.
-    """
+def neighbourhoods(entries: DataFrame) -> DataFrame:
+    """Each ``id`` and its ``weight``, once per ``leader`` of the ``buckets`` that it shares."""
     listed = entries.select("id", "weight", F.explode("buckets").alias("bucket"))
     buckets = listed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("count"))
     shared = materialize(buckets.where(F.col("count") > 1))
-    led = salted_join(listed, shared, ["bucket"], "id", crowded(shared, ["bucket"]))
-    members = materialize(led.groupBy("leader", "id").agg(F.max("weight").alias("weight")))
-    blocks = blocks_for(F.sum("weight"), F.count("*"), capacity).alias("blocks")
-    sizes = members.groupBy("leader").agg(F.count("*").alias("count"), blocks)
-    sized = salted_join(members, sizes, ["leader"], "id", crowded(sizes, ["leader"]))
-    return sized.drop("count").withColumn("block", block_among(F.col("blocks")))
+    # Spark's size estimates overlook the unnesting, and could lead it to broadcast either side.
+    led = salted_join(listed, shared.hint("merge"), ["bucket"], "id", crowded(shared, ["bucket"]))
+    return materialize(led.groupBy("leader", "id").agg(F.max("weight").alias("weight")))
 
 
 def block_capacity(frame: DataFrame, total_weight: int | None, least: int, most: int) -> int:
@@ -57,22 +51,46 @@ def block_capacity(frame: DataFrame, total_weight: int | None, least: int, most:
     return min(max((total_weight or 0) // shuffle_tasks(frame.sparkSession), least), most)
 
 
-def blocks_for(weight: Column, rows: Column, capacity: int) -> Column:
-    """Enough blocks for the weight, but no empty ones because of a few very heavy rows."""
-    return F.ceil(F.least(weight / capacity, rows / 2)).cast("int")
+def in_blocks(members: DataFrame, capacity: int) -> DataFrame:
+    """Add the ``blocks`` of about ``capacity`` in a neighbourhood, and each row's ``block``."""
+    blocks = _blocks_for(F.sum("weight"), F.count("*"), capacity).alias("blocks")
+    sizes = members.groupBy("leader").agg(F.count("*").alias("count"), blocks)
+    sized = salted_join(members, sizes, ["leader"], "id", crowded(sizes, ["leader"]))
+    return sized.drop("count").withColumn("block", _block_among(F.col("blocks")))
 
 
-def block_among(blocks: Column) -> Column:
-    return F.pmod(F.hash("leader", "id"), blocks)
+def around_main_part(members: DataFrame, part: str, capacity: int) -> DataFrame:
+    """Add a ``block`` and its ``partners``, given that rows equal in ``part`` need not meet.
+
+    A neighbourhood's heaviest part fills the *inner* blocks, and its strays the *outer* ones. Only
+    outer blocks meet all blocks, so a huge part costs no more than its strays make it cost, and a
+    neighbourhood without strays gives no rows.
+    """
+    parts = members.groupBy("leader", part).agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("rows")
+    )
+    main, sizes = F.max(F.struct("weight", "rows", part)), ("weight", "rows")
+    plans = parts.groupBy("leader").agg(
+        main[part].alias("main"),
+        _blocks_for(*(main[it] for it in sizes), capacity).alias("inner"),
+        _blocks_for(*(F.sum(it) - main[it] for it in sizes), capacity).alias("outer"),
+        F.sum("rows").alias("rows"),
+    )
+    inner, outer, is_stray = F.col("inner"), F.col("outer"), F.col(part) != F.col("main")
+    hot = crowded(plans := materialize(plans), ["leader"], "rows")
+    placed = salted_join(members, plans.where(outer > 0), ["leader"], "id", hot)
+    block = F.when(is_stray, _block_among(outer)).otherwise(outer + _block_among(inner))
+    partners = F.sequence(F.lit(0), F.when(is_stray, outer + inner).otherwise(outer) - 1)
+    return placed.select(*members.columns, block.alias("block"), partners.alias("partners"))
 
 
 def deal_tiles(members: DataFrame, partners: Column) -> DataFrame:
     """Send every row to the tile of its ``block`` with each of the blocks ``partners``."""
-    paired = members.withColumn("partner", F.explode(partners))
-    both = ("block", "partner")
+    paired, both = members.withColumn("partners", F.explode(partners)), ("block", "partners")
     ends = {"first_block": F.least(*both), "second_block": F.greatest(*both)}
-    dealt = paired.withColumns(ends).repartition(shuffle_tasks(members.sparkSession), *TILE)
-    return dealt.drop("partner").sortWithinPartitions(*TILE, "id")
+    tiles = paired.withColumns(ends).drop("partners")
+    dealt = tiles.repartition(shuffle_tasks(members.sparkSession), *TILE)
+    return dealt.sortWithinPartitions(*TILE, "id")
 
 
 def first_reachable(size: int, links: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -98,3 +116,13 @@ def with_components(rows: DataFrame, stars: DataFrame) -> DataFrame:
     joined = rows.join(stars.withColumnRenamed("node", "id"), "id", "left")
     figures = {"component_id": F.coalesce("low", "id"), "kept": F.col("low").isNull()}
     return joined.withColumns(figures).drop("low")
+
+
+def _blocks_for(weight: Column, rows: Column, capacity: int) -> Column:
+    """Enough blocks for the weight, but no empty ones because of a few very heavy rows."""
+    return F.ceil(F.least(weight / capacity, rows / 2)).cast("int")
+
+
+def _block_among(blocks: Column) -> Column:
+    """Different neighbourhoods are cut differently, so their blocks connect each other."""
+    return F.pmod(F.hash("leader", "id"), blocks)

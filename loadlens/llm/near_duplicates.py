@@ -20,7 +20,7 @@ from loadlens.llm.linking import TILE, first_reachable
 from loadlens.llm.sketches import band_names, fast_sketches, rows_per_band, shingle_sets
 from loadlens.llm.words import scramble
 from loadlens.operators.components import smallest_members
-from loadlens.operators.skew import crowded, salted_join
+from loadlens.operators.skew import salted_join
 from loadlens.storage import materialize, materialize_with
 
 # In a block, a document weighs as much as its shingles and this many more.
@@ -72,8 +72,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
     most = similarity.block_weight
     capacity = linking.block_capacity(docs, measured["weight"], most // 10, most)
-    members = linking.neighbourhoods(distinct, capacity).join(texts, "id").distinct()
-    compared = _within_blocks(members, similarity)
+    members = linking.in_blocks(linking.neighbourhoods(distinct), capacity)
+    compared = _within_blocks(members.join(texts, "id").distinct(), similarity)
     edges = linking.edges_of(compared).union(linking.copy_edges(linkable, distinct))
     stars = _across_blocks(compared, smallest_members(edges), capacity, similarity)
     groups = linking.with_components(sketched.select("id", "n_shingles"), stars)
@@ -114,41 +114,16 @@ def _across_blocks(
     )
     docs = linking.with_components(_without_loners(materialize(docs), similarity), stars)
     crowd = materialize(docs).withColumn("leader", F.explode("leaders")).drop("leaders")
-    plans, measured = materialize_with(_block_plans(crowd, capacity), open=F.count("*"))
-    if not measured["open"]:
-        return stars
-    placed = salted_join(crowd, plans, ["leader"], "id", crowded(plans, ["leader"]))
-    merges = smallest_members(linking.edges_of(_compared(_stray_tiles(placed), similarity)))
+    placed = linking.around_main_part(crowd, "component_id", capacity)
+    # From here on a document stands for its component. Two blocks are also compared within.
+    others = F.array_remove("partners", F.col("block"))
+    tiles = linking.deal_tiles(placed.withColumn("id", F.col("component_id")), others)
+    merges = smallest_members(linking.edges_of(_compared(tiles, similarity)))
     onward = merges.select(F.col("node").alias("low"), F.col("low").alias("lowest"))
     moved = salted_join(stars, onward, ["low"], "node", how="left")
     return moved.select("node", F.coalesce("lowest", "low").alias("low")).union(merges)
 
 
-def _block_plans(crowd: DataFrame, capacity: int) -> DataFrame:
-    """Per leader with strays: its ``main`` component's ``inner`` blocks, and the ``outer`` rest."""
-    parts = crowd.groupBy("leader", "component_id").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("count")
-    )
-    main, sizes = F.max(F.struct("weight", "count", "component_id")), ("weight", "count")
-    plans = parts.groupBy("leader").agg(
-        main["component_id"].alias("main"),
-        linking.blocks_for(*(main[it] for it in sizes), capacity).alias("inner"),
-        linking.blocks_for(*(F.sum(it) - main[it] for it in sizes), capacity).alias("outer"),
-        F.sum("count").alias("count"),
-    )
-    return plans.where(F.col("outer") > 0)
-
-
-def _stray_tiles(placed: DataFrame) -> DataFrame:
-    """Every outer block with every other block. A document now stands for its component."""
-    inner, outer, is_stray = F.col("inner"), F.col("outer"), F.col("component_id") != F.col("main")
-    inner_block = outer + linking.block_among(inner)
-    block = F.when(is_stray, linking.block_among(outer)).otherwise(inner_block)
-    partners = F.sequence(F.lit(0), F.when(is_stray, outer + inner).otherwise(outer) - 1)
-    placed = placed.withColumn("block", block).withColumn("id", F.col("component_id"))
-    return linking.deal_tiles(placed, F.array_remove(partners, F.col("block")))
-
-
 def _without_loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out those with so many shingles that no other has that they can have no link.
 

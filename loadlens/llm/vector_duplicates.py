@@ -1,9 +1,11 @@
 """Groups of embeddings that point almost the same way.
 
 Equal vectors are folded first. Spherical-cap filters then bring candidates together, and every link
-is confirmed by its cosine. See ``linking`` for how large groups are split.
+is confirmed by cosines. The vectors within half the linking angle of one leader form a *core*: they
+are all linked with each other, so they are only counted. See ``linking`` for how the rest meet.
 """
 
+import math
 from functools import partial
 from itertools import pairwise
 
@@ -22,6 +24,9 @@ from loadlens.operators.skew import crowded, salted_join
 from loadlens.settings import shuffle_tasks
 from loadlens.storage import materialize
 
+# Far more than a cosine can err by, so that a core never holds a pair below the threshold.
+_ROUNDING = 1e-9
+
 
 def find_vector_duplicates(
     embeddings: DataFrame,
@@ -59,8 +64,9 @@ def find_vector_duplicates(
     filters = design_filters(dimension, count, threshold, miss_chance, seed)
     distinct = linking.originals(linkable, "group", "vector").repartition(tasks, "id")
     distinct = materialize(_with_buckets(distinct, filters).withColumn("weight", F.lit(1)))
+    cored = materialize(_with_cores(distinct, threshold))
     capacity = linking.block_capacity(rows, count, block_vectors // 16 + 1, block_vectors)
-    found = materialize(_compared(_tiles(distinct, capacity), threshold))
+    found = materialize(_within_cores(cored).union(_across_cores(cored, threshold, capacity)))
 
     stars = smallest_members(linking.edges_of(found).union(linking.copy_edges(linkable, distinct)))
     among_copies = distinct.select("fingerprint", (F.col("count") - 1).alias("links"))
@@ -81,18 +87,41 @@ def _with_buckets(distinct: DataFrame, filters: CapFilters) -> DataFrame:
     return distinct.withColumn("buckets", F.arrow_udf(decode, "array<long>")("vector", "group"))
 
 
-def _tiles(distinct: DataFrame, capacity: int) -> DataFrame:
-    """Every two blocks of a neighbourhood, with each row's ``earlier`` neighbourhoods."""
-    places = F.collect_list(F.struct("leader", "block", "blocks")).alias("places")
-    by_vector = linking.neighbourhoods(distinct, capacity).groupBy("id").agg(places)
-    placed = distinct.drop("buckets", "weight").join(by_vector, "id")
-    earlier = F.filter(F.col("places")["leader"], lambda other: other < F.col("leader"))
-    members = placed.select("*", F.inline("places")).withColumn("earlier", earlier).drop("places")
-    return linking.deal_tiles(members, F.sequence(F.lit(0), F.col("blocks") - 1))
+def _with_cores(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that share a filter, with their ``leaders`` and the centre of their ``core``."""
+    half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
+
+    def is_close(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines = (unit_rows(as_matrix(vectors)) * unit_rows(as_matrix(centres))).sum(axis=1)
+        return pa.array(cosines >= half_angle)
+
+    led = linking.neighbourhoods(distinct).groupBy("id")
+    leaders, own = F.collect_list("leader").alias("leaders"), F.struct("id", "fingerprint")
+    candidates = materialize(distinct.drop("buckets").join(led.agg(leaders), "id"))
+    centres = candidates.where(F.array_contains("leaders", F.col("id"))).select(
+        F.col("id").alias("leader"), "group", own.alias("core"), F.col("vector").alias("centre")
+    )
+    asking = candidates.withColumn("leader", F.explode("leaders"))
+    paired = salted_join(asking, centres, ["leader", "group"], "id")
+    close = paired.where(F.arrow_udf(is_close, "boolean")("vector", "centre"))
+    cores = close.groupBy("fingerprint").agg(F.min("core").alias("core"))
+    return candidates.join(cores, "fingerprint", "left").withColumn("core", F.coalesce("core", own))
 
 
-def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
-    return tiles.mapInArrow(
+def _within_cores(cored: DataFrame) -> DataFrame:
+    sizes = cored.groupBy("core").agg(F.sum("count").alias("size"))
+    sized = salted_join(cored, sizes, ["core"], "id", crowded(sizes, ["core"], "size"))
+    links = (F.col("size") - F.col("count")).alias("links")
+    return sized.select("id", "fingerprint", F.col("core.id").alias("low"), links)
+
+
+def _across_cores(cored: DataFrame, threshold: float, capacity: int) -> DataFrame:
+    earlier = F.filter("leaders", lambda other: other < F.col("leader"))
+    members = cored.withColumn("leader", F.explode("leaders")).withColumns(
+        {"earlier": earlier, "core": F.xxhash64("core")}
+    )
+    placed = linking.around_main_part(members.drop("leaders"), "core", capacity)
+    return linking.deal_tiles(placed, F.col("partners")).mapInArrow(
         partial(_compare, threshold), "id long, fingerprint array<long>, low long, links long"
     )
 
@@ -104,14 +133,15 @@ def _compare(threshold: float, batches: Batches) -> Batches:
     """
     for batch, bounds in whole_groups(batches, *TILE):
         units = unit_rows(as_matrix(batch["vector"]))
-        group, block, copies = (batch[name].to_numpy() for name in ("group", "block", "count"))
+        names = ("group", "core", "block", "count")
+        group, core, block, copies = (batch[name].to_numpy() for name in names)
         is_one_block = batch["first_block"].to_numpy() == batch["second_block"].to_numpy()
         first, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
         for start, end in pairwise(bounds):
             tile = slice(start, end)
             side = np.arange(end - start) if is_one_block[start] else block[tile]
             linked = (units[tile] @ units[tile].T >= threshold) & (side[:, None] < side)
-            linked &= group[tile, None] == group[tile]
+            linked &= (group[tile, None] == group[tile]) & (core[tile, None] != core[tile])
             if linked.any():
                 linked |= linked.T
                 first[tile] = start + first_reachable(end - start, lambda *at, it=linked: it[at])

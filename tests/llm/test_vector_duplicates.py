@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from loadlens.llm import linking
 from loadlens.llm.cap_filters import design_filters
 from loadlens.llm.queries import embedding_groups
 from loadlens.llm.vector_duplicates import find_vector_duplicates
@@ -75,6 +76,15 @@ def test_planted_groups_agree_with_brute_force(spark, dimension, block_vectors):
     assert rows(found) == [(no, linked[no].sum() - 1, low[no], low[no] == no) for no in low]
 
 
+def test_a_tight_hot_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, dealt, deal_tiles = np.random.default_rng(3), [], linking.deal_tiles
+    group = turned(unit_rows(np.ones((2000, 64))), 0.999, random)
+    monkeypatch.setattr(linking, "deal_tiles", lambda *it: dealt.append(it[0]) or deal_tiles(*it))
+    frame = embeddings(spark, [(no, vector, 0) for no, vector in enumerate(group.tolist())])
+    assert rows(find_vector_duplicates(frame)) == [(no, 1999, 0, no == 0) for no in range(2000)]
+    assert [members.count() for members in dealt] == [0]
+
+
 def test_odd_rows_link_with_nothing(spark):
     odd = [None, [], [0, 0], [1, None], [1, NAN], [INF, 1], [1, 2, 3]] * 2
     given = [(10 + no, vector, 1) for no, vector in enumerate(odd)]
