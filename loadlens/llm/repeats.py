@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.batches import (
@@ -33,9 +33,7 @@ from loadlens.llm.recompression import window_anchors
 from loadlens.llm.words import split_words, window_names, word_names, word_starts
 from loadlens.settings import shuffle_tasks
 
-# What tells rows apart even where ids are null or repeated.
-_ROW = ["id", "text_hash"]
-_WINDOWS = "id long, text_hash long, name long, checksum int, first int, windows int"
+_WINDOWS = "key {}, name long, checksum int, first int, windows int"
 
 # Recompression passes over its words many times, which is quickest if they stay in the cache.
 _CHUNK_BYTES = 1 << 20
@@ -57,28 +55,35 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
     """
     if window_words < 1:
         raise ValueError("a window needs a word")
-    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
-    rows = docs.select(
-        doc_id, text, F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(text).alias("text_hash")
-    )
-    anchors = rows.drop("doc_id").mapInArrow(partial(_anchors, window_words), _WINDOWS)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = rows.withColumn("key", _row_key(rows))
+    schema = _WINDOWS.format(dict(rows.dtypes)["key"])
+    anchors = rows.mapInArrow(partial(_anchors, window_words), schema)
     # Both joins with the texts read this one shuffle of them.
-    placed = rows.repartition(shuffle_tasks(docs.sparkSession), *_ROW)
-    screened = placed.join(_unique(anchors, "cleared"), _ROW, "left")
-    suspects = screened.mapInArrow(partial(_suspects, window_words), _WINDOWS)
-    return screened.join(_unique(suspects, "verified"), _ROW, "left").mapInArrow(
+    placed = rows.repartition(shuffle_tasks(docs.sparkSession), "key")
+    screened = placed.join(_unique(anchors, "cleared"), "key", "left")
+    suspects = screened.mapInArrow(partial(_suspects, window_words), schema)
+    return screened.join(_unique(suspects, "verified"), "key", "left").mapInArrow(
         partial(_cut, window_words),
         "doc_id long, n_words long, n_removed long, "
         "removed array<struct<start: long, end: long>>, text string",
     )
 
 
+def _row_key(rows: DataFrame) -> Column:
+    """What tells rows apart. It travels with every anchor, so the id alone is used if it can."""
+    own_id = F.coalesce("doc_id", F.lit(0))
+    if rows.groupBy(own_id).count().where(F.col("count") > 1).isEmpty():
+        return own_id
+    return F.concat_ws("/", own_id, F.xxhash64("text"))
+
+
 def _unique(named: DataFrame, column: str) -> DataFrame:
     """Per row of the corpus, the runs of windows whose ``name`` occurs nowhere else."""
-    places = (F.min(it).alias(it) for it in ("first", "windows", *_ROW))
+    places = (F.min(it).alias(it) for it in ("first", "windows", "key"))
     counted = named.groupBy("name", "checksum").agg(*places, F.count("*").alias("count"))
     once = counted.where(F.col("count") == 1)
-    by_row = once.repartition(shuffle_tasks(named.sparkSession), *_ROW).groupBy(*_ROW)
+    by_row = once.repartition(shuffle_tasks(named.sparkSession), "key").groupBy("key")
     return by_row.agg(F.collect_list(F.struct("first", "windows")).alias(column))
 
 
@@ -147,8 +152,8 @@ def _windows(
     """Rows of ``_WINDOWS`` for runs of windows that begin ``at`` positions among all words."""
     row = np.searchsorted(offsets, at, "right") - 1
     numbers = np.array(np.broadcast_arrays(checksums, at - offsets[row], sizes)).astype(np.int32)
-    columns = [*batch.select(_ROW).take(row).columns, names.view(np.int64), *numbers]
-    return pa.record_batch(columns, [*_ROW, "name", "checksum", "first", "windows"])
+    columns = [batch["key"].take(row), names.view(np.int64), *numbers]
+    return pa.record_batch(columns, ["key", "name", "checksum", "first", "windows"])
 
 
 def _passages(starts: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

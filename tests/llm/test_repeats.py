@@ -90,8 +90,9 @@ def test_the_layout_stays_and_spans_are_reported(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
 
 
-def test_the_corpus_agrees_with_its_statement_and_its_texts_are_shuffled_once(spark, fleet_dir):
-    result = repeated_passages(spark, fleet_dir)
+def test_the_corpus_agrees_with_its_statement_and_its_texts_are_shuffled_once(cramped, fleet_dir):
+    result = repeated_passages(cramped, fleet_dir)
     assert_same_table(result.toArrow(), stated("repeated_passages", fleet_dir))
     final = plan_of(result).partition("== Initial Plan ==")[0]
-    assert final.count("Scan parquet") == 2
+    # One exchange is of the texts. Anchors and suspects each go by name, and then by document.
+    assert (final.count("Scan parquet"), final.count("- Exchange")) == (2, 5)
