@@ -2,80 +2,116 @@
 
 A block holds 128 values, as their differences from its minimum::
 
-    minimum u32 | width u8 | exceptions u8 | patch bytes u8
+    minimum u32 | width u8 | exceptions u8 | patch u8
     the low ``width`` bits of all differences, as ``width`` planes of 16 bytes
-    per exception: its position u8 | its remaining high bits, in ``patch bytes`` bytes
+    the positions of the exceptions: a byte each, or a bitmap of 16 bytes if that is shorter
+    their remaining high bits, as ``patch`` planes of a bit per exception
 
 ``width`` just fits a chosen percentile of the differences. The larger ones are the exceptions.
 """
 
-import numpy as np
+from collections.abc import Sequence
 
-from loadlens.llm.batches import ranges
+import numpy as np
 
 BLOCK = 128
 
 _PLANE_BYTES = BLOCK // 8
 _HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("patch", "u1")])
-_EXCEPTION = np.dtype([("position", "u1"), ("high", "<u4")])
 
 
-def encode_blocks(values: np.ndarray, percentile: float) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of one or more whole blocks of ``values``, and the size of each block."""
+def encode_blocks(
+    values: np.ndarray, percentiles: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of one or more whole blocks of ``values``, and the size of each block.
+
+    Each block takes its width from that of the ``percentiles`` which makes it smallest.
+    """
     values = values.reshape(-1, BLOCK)
-    header = np.zeros(len(values), _HEADER)
-    header["minimum"] = values.min(axis=1)
-    differences = values - header["minimum"][:, None]
-    rank = max(int(np.ceil(BLOCK * percentile / 100)) - 1, 0)
-    header["width"] = _bit_length(np.partition(differences, rank, axis=1)[:, rank])
-    high = differences >> header["width"][:, None]
-    header["exceptions"] = np.count_nonzero(high, axis=1)
-    header["patch"] = (_bit_length(high.max(axis=1)) + 7) // 8
-
-    planes, exceptions = _blank_parts(header)
-    for bit in range(planes.shape[1]):
-        planes[:, bit] = np.packbits(differences & np.uint32(1 << bit) != 0, axis=1)
-    block, position = np.nonzero(high)
-    slot = ranges(0, header["exceptions"])
-    exceptions["position"][block, slot] = position
-    exceptions["high"][block, slot] = high[block, position]
-
-    parts = (header[:, None], planes.reshape(len(values), -1), exceptions)
-    used = _used_bytes(header)
-    return np.hstack([part.view(np.uint8) for part in parts])[used], used.sum(axis=1)
+    header = _best_headers(values, percentiles)
+    differences = values - header["minimum"]
+    high = differences >> header["width"]
+    is_exception, is_listed = high != 0, np.arange(BLOCK) < header["exceptions"]
+    patches = np.zeros_like(high)
+    patches[is_listed] = high[is_exception]
+
+    positions, are_few = np.packbits(is_exception, axis=1), header["exceptions"] <= _PLANE_BYTES
+    positions[is_listed[:, :_PLANE_BYTES] & are_few] = np.nonzero(is_exception & are_few)[1]
+
+    low_planes = _to_planes(differences, header["width"].max())
+    high_planes = _to_planes(patches, header["patch"].max())
+    rows = np.hstack([header.view(np.uint8), low_planes, positions, high_planes])
+    return rows[_used_bytes(header)], _block_sizes(header).ravel()
 
 
 def decode_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The values of the blocks that begin at ``starts`` and together fill ``data``."""
-    header = data[starts[:, None] + np.arange(_HEADER.itemsize)].view(_HEADER)[:, 0]
+    header = data[starts[:, None] + np.arange(_HEADER.itemsize)].view(_HEADER)
     used = _used_bytes(header)
     rows = np.zeros(used.shape, np.uint8)
     rows[used] = data
-
-    values, at = np.zeros((len(header), BLOCK), np.uint32), _HEADER.itemsize
-    for bit in range(header["width"].max()):
-        values |= np.unpackbits(rows[:, at : at + _PLANE_BYTES], axis=1) << np.uint32(bit)
-        at += _PLANE_BYTES
-    block = np.repeat(np.arange(len(header)), header["exceptions"])
-    patches = rows[:, at:].copy().view(_EXCEPTION)[block, ranges(0, header["exceptions"])]
-    values[block, patches["position"]] |= patches["high"] << header["width"][block]
-    return (values + header["minimum"][:, None]).ravel()
+    sections = [_HEADER.itemsize, _PLANE_BYTES * int(header["width"].max()), _PLANE_BYTES]
+    _, low_planes, positions, high_planes = np.hsplit(rows, np.cumsum(sections))
+
+    is_listed = np.arange(BLOCK) < header["exceptions"]
+    are_few = header["exceptions"] <= _PLANE_BYTES
+    is_exception = np.unpackbits(positions, axis=1).view(bool) & ~are_few
+    block, slot = np.nonzero(is_listed[:, :_PLANE_BYTES] & are_few)
+    is_exception[block, positions[block, slot]] = True
+
+    high = np.zeros((len(header), BLOCK), np.uint32)
+    high[is_exception] = _from_planes(high_planes)[is_listed]
+    return ((_from_planes(low_planes) | high << header["width"]) + header["minimum"]).ravel()
+
+
+def _best_headers(values: np.ndarray, percentiles: Sequence[float]) -> np.ndarray:
+    """A column with the header of each row of ``values``."""
+    ordered = np.sort(values, axis=1)
+    differences = ordered - ordered[:, :1]
+    ranks = np.maximum(np.ceil(np.multiply(percentiles, BLOCK) / 100).astype(int) - 1, 0)
+    options = np.zeros((len(values), len(ranks)), _HEADER)
+    options["minimum"] = ordered[:, :1]
+    options["width"] = _bit_length(differences[:, ranks])
+    options["patch"] = _bit_length(differences[:, -1:]) - options["width"]
+    for option in options.T:
+        option["exceptions"] = np.count_nonzero(differences >> option["width"][:, None], axis=1)
+    return np.take_along_axis(options, _block_sizes(options).argmin(axis=1, keepdims=True), axis=1)
 
 
 def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1]
 
 
-def _blank_parts(header: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Room for the planes and exceptions of every block, as if each had the most of both."""
-    planes = np.zeros((len(header), header["width"].max(), _PLANE_BYTES), np.uint8)
-    return planes, np.zeros((len(header), header["exceptions"].max()), _EXCEPTION)
+def _to_planes(values: np.ndarray, bits: int) -> np.ndarray:
+    planes = np.zeros((len(values), bits, _PLANE_BYTES), np.uint8)
+    for bit in range(bits):
+        if bit % 8 == 0:
+            byte = (values >> bit).astype(np.uint8)
+        planes[:, bit] = np.packbits(byte & (1 << bit % 8)).reshape(-1, _PLANE_BYTES)
+    return planes.reshape(len(values), -1)
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    in_bytes = np.zeros((4, len(planes) * BLOCK), np.uint8)
+    for bit, start in enumerate(range(0, planes.shape[1], _PLANE_BYTES)):
+        in_bytes[bit // 8] |= np.unpackbits(planes[:, start : start + _PLANE_BYTES]) << bit % 8
+    return np.column_stack(in_bytes).view("<u4").reshape(-1, BLOCK)
+
+
+def _counts(header: np.ndarray) -> list[np.ndarray]:
+    return [header[name].astype(np.int64) for name in ("width", "exceptions", "patch")]
+
+
+def _block_sizes(header: np.ndarray) -> np.ndarray:
+    width, exceptions, patch = _counts(header)
+    listed = np.minimum(exceptions, _PLANE_BYTES) + patch * ((exceptions + 7) // 8)
+    return _HEADER.itemsize + width * _PLANE_BYTES + listed
 
 
 def _used_bytes(header: np.ndarray) -> np.ndarray:
-    """Which bytes of a header and its ``_blank_parts`` each block stores."""
-    width, exceptions, patch = (header[name][:, None] for name in ("width", "exceptions", "patch"))
-    planes = np.repeat(np.arange(width.max()) < width, _PLANE_BYTES, axis=1)
-    slot, byte = divmod(np.arange(int(exceptions.max()) * _EXCEPTION.itemsize), _EXCEPTION.itemsize)
+    """Which bytes each block stores of a row that has room for the most planes of any."""
+    (width, exceptions, patch), byte = _counts(header), np.arange(_PLANE_BYTES)
+    low = np.repeat(np.arange(width.max()) < width, _PLANE_BYTES, axis=1)
+    high = (np.arange(patch.max()) < patch)[:, :, None] & (8 * byte < exceptions)[:, None]
     fixed = np.ones((len(header), _HEADER.itemsize), bool)
-    return np.hstack([fixed, planes, (slot < exceptions) & (byte <= patch)])
+    return np.hstack([fixed, low, byte < exceptions, high.reshape(len(header), -1)])

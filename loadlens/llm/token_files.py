@@ -5,14 +5,14 @@ Each task writes one shard. Its numbers are little-endian::
     blocks of ids, see ``pfor``; the last is filled up with its last id
     block index: the byte at which each block starts, then where the last ends, i64
     document index: doc_id i64 | tokens i64 | whether doc_id is null u8
-    trailer: blocks i64 | documents i64 | "PFORIDS1"
+    trailer: blocks i64 | documents i64 | "PFORIDS2"
 
 ``manifest.json`` lists the shards in order. It is written last, so a corpus that has one is whole.
 """
 
 import json
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
@@ -30,7 +30,7 @@ from loadlens.tasks.filestore import Folder
 
 MANIFEST = "manifest.json"
 
-_MAGIC = b"PFORIDS1"
+_MAGIC = b"PFORIDS2"
 _TRAILER = "<qq8s"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("tokens", "<i8"), ("is_null", "?")])
 _TOKENS_AT_ONCE = 1 << 20
@@ -41,20 +41,21 @@ def write_token_files(
     folder: str,
     tokenizer_path: str,
     end_id: int,
-    percentile: float = 90,
+    percentiles: Sequence[float] = (50, 75, 90, 100),
     shards: int | None = None,
 ) -> list[dict]:
     """Write the ids of every whole ``text``, each followed by ``end_id``, in ``doc_id`` order.
 
-    ``percentile`` of a block's ids fit its bit width. The texts are shuffled once, into at most
-    ``shards`` ranges, and each task streams its range into a file. Returns the manifest.
+    A block's bit width fits whichever of the ``percentiles`` of its ids makes it smallest. The
+    texts are shuffled once, into at most ``shards`` ranges, and each task streams its range into a
+    file. Returns the manifest.
 
     A null or empty text is just ``end_id``. Null ids come first. Rows with one id are all kept,
     ordered by a hash of their texts. An empty table gives a manifest without shards. Other columns
     are ignored. A folder that already holds a corpus is refused.
     """
-    if not 0 <= percentile <= 100:
-        raise ValueError("percentile must lie between 0 and 100")
+    if not percentiles or not 0 <= min(percentiles) <= max(percentiles) <= 100:
+        raise ValueError("give one or more percentiles between 0 and 100")
     spark = docs.sparkSession
     manifest = Location(spark, f"{folder}/{MANIFEST}")
     if manifest.exists():
@@ -65,7 +66,7 @@ def write_token_files(
         if (first := next(batches, None)) is None:
             return
         name, files = f"tokens-{TaskContext.get().partitionId():06d}.pfor", Folder(root)
-        if not files.put(name, _shard_bytes(chain([first], batches), encoder(), percentile)):
+        if not files.put(name, _shard_bytes(chain([first], batches), encoder(), percentiles)):
             raise IsADirectoryError(f"{root}/{name}")
         with files.open(name) as file:
             shard = Shard(file)
@@ -128,7 +129,9 @@ class Shard:
         return np.frombuffer(self._file.read_at(stop - start, start), np.uint8)
 
 
-def _shard_bytes(batches: Batches, encoder: Encoder, percentile: float) -> Iterator[bytes]:
+def _shard_bytes(
+    batches: Batches, encoder: Encoder, percentiles: Sequence[float]
+) -> Iterator[bytes]:
     documents, sizes = [], []
 
     def whole_blocks() -> Iterator[np.ndarray]:
@@ -143,7 +146,7 @@ def _shard_bytes(batches: Batches, encoder: Encoder, percentile: float) -> Itera
         yield np.append(rest, rest[-1:].repeat(-len(rest) % BLOCK))
 
     for ids in filter(len, whole_blocks()):
-        data, block_sizes = encode_blocks(ids, percentile)
+        data, block_sizes = encode_blocks(ids, percentiles)
         sizes.append(block_sizes)
         yield data.tobytes()
     starts, index = offsets_of(np.concatenate(sizes)), np.concatenate(documents)

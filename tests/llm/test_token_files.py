@@ -60,13 +60,13 @@ def test_a_tokenizer_that_minds_where_a_text_starts_gets_whole_texts():
     ]
 
 
-@pytest.mark.parametrize("percentile", [0, 50, 90, 100])
-def test_blocks_of_every_width_round_trip(percentile):
-    random = np.random.default_rng(percentile)
+@pytest.mark.parametrize("percentiles", [[0], [50], [90], [100], [0, 50, 90, 100]])
+def test_blocks_of_every_width_round_trip(percentiles):
+    random = np.random.default_rng(percentiles)
     bits = np.minimum(np.arange(33)[:, None], random.integers(0, 60, (33, BLOCK)))
     values = np.vstack([random.integers(0, 1 << bits), np.full(BLOCK, 2**32 - 1)]).astype(np.uint32)
     values[::3, 5] = 2**32 - 1
-    data, sizes = encode_blocks(values, percentile)
+    data, sizes = encode_blocks(values, percentiles)
     starts = offsets_of(sizes)
     assert decode_blocks(data, starts[:-1]).tolist() == values.ravel().tolist()
     for block, (start, end) in zip(values, pairwise(starts), strict=True):
@@ -76,9 +76,28 @@ def test_blocks_of_every_width_round_trip(percentile):
 def test_an_outlier_becomes_an_exception_instead_of_widening_its_block():
     values = (1000 + np.arange(BLOCK) % 8).astype(np.uint32)
     values[9] = 1001 + (5 << 3)
-    data, _ = encode_blocks(values, 90)
-    assert bytes(data[:7]) == (1000).to_bytes(4, "little") + bytes([3, 1, 1])
-    assert data[7 + 3 * 16 :].tolist() == [9, 5]
+    data, _ = encode_blocks(values, [90])
+    assert bytes(data[:7]) == (1000).to_bytes(4, "little") + bytes([3, 1, 3])
+    assert data[7 + 3 * 16 :].tolist() == [9, 0x80, 0, 0x80]
+
+
+def test_any_number_of_exceptions_round_trips_in_its_shorter_form():
+    random, counts = np.random.default_rng(0), np.arange(BLOCK)
+    values = random.permuted(np.arange(BLOCK) < counts[:, None], axis=1).astype(np.uint32)
+    data, sizes = encode_blocks(values, [0])
+    assert sizes.tolist() == [7 + min(count, 16) + -(-count // 8) for count in counts]
+    assert decode_blocks(data, offsets_of(sizes)[:-1]).tolist() == values.ravel().tolist()
+
+
+def test_each_block_takes_its_best_percentile_and_beats_sixteen_bits(fleet_dir):
+    ids, _ = encoder(BYTE_TOKENIZER).encode(
+        pa.array(doc["text"] for doc in table_of(fleet_dir, "documents"))
+    )
+    ids, percentiles = ids[: len(ids) // BLOCK * BLOCK], [50, 75, 90, 100]
+    data, sizes = encode_blocks(ids, percentiles)
+    each = [encode_blocks(ids, [percentile])[1] for percentile in percentiles]
+    assert sizes.tolist() == np.min(each, axis=0).tolist()
+    assert len(data) == sizes.sum() < 1.8 * len(ids)
 
 
 def test_odd_rows_come_back_in_order_with_their_places(spark, tmp_path):
