@@ -1,6 +1,6 @@
 """A corpus as one stream of token ids, in compressed binary files with random access.
 
-Each task writes one shard. Its numbers are little-endian::
+Each task writes its range of documents as shards of bounded size. Numbers are little-endian::
 
     blocks of ids, see ``pfor``; the last is filled up with its last id
     block index: the byte at which each block starts, then where the last ends, i64
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.batches import Batches, as_strings, by_text, offsets_of, run_bounds
+from loadlens.llm.batches import CHUNK_BYTES, Batches, as_strings, by_text, offsets_of, run_bounds
 from loadlens.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from loadlens.llm.tokenizing import ID, Encoder, ship_encoder
 from loadlens.settings import shuffle_tasks
@@ -42,13 +42,15 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     percentiles: Sequence[float] = (50, 75, 90, 100),
-    shards: int | None = None,
+    tasks: int | None = None,
+    shard_text_bytes: int = 1 << 30,
 ) -> list[dict]:
     """Write the ids of every whole ``text``, each followed by ``end_id``, in ``doc_id`` order.
 
     A block's bit width fits whichever of the ``percentiles`` of its ids makes it smallest. The
-    texts are shuffled once, into at most ``shards`` ranges, and each task streams its range into a
-    file. Returns the manifest.
+    texts are shuffled once, into ranges for at most ``tasks``. A task streams its range into files
+    and begins a new one after about ``shard_text_bytes``, so the indexes that writers and readers
+    hold do not grow with the corpus. No document is cut. Returns the manifest.
 
     A null or empty text is just ``end_id``. Null ids come first. Rows with one id are all kept,
     ordered by a hash of their texts. An empty table gives a manifest without shards. Other columns
@@ -62,22 +64,22 @@ def write_token_files(
         raise FileExistsError(manifest.qualified)
     root, encoder = Location(spark, folder).qualified, ship_encoder(spark, tokenizer_path, end_id)
 
-    def write_shard(batches: Batches) -> Batches:
-        if (first := next(batches, None)) is None:
-            return
-        name, files = f"tokens-{TaskContext.get().partitionId():06d}.pfor", Folder(root)
-        if not files.put(name, _shard_bytes(chain([first], batches), encoder(), percentiles)):
-            raise IsADirectoryError(f"{root}/{name}")
-        with files.open(name) as file:
-            shard = Shard(file)
-            figures = {"documents": len(shard.documents), "tokens": shard.offsets[-1]}
-            yield pa.RecordBatch.from_pylist([{"file": name, **figures, "bytes": file.size()}])
+    def write_shards(batches: Batches) -> Batches:
+        files, task = Folder(root), TaskContext.get().partitionId()
+        for no, part in enumerate(_in_parts(batches, shard_text_bytes)):
+            name = f"tokens-{task:06d}-{no:06d}.pfor"
+            if not files.put(name, _shard_bytes(part, encoder(), percentiles)):
+                raise IsADirectoryError(f"{root}/{name}")
+            with files.open(name) as file:
+                shard = Shard(file)
+                figures = {"documents": len(shard.documents), "tokens": shard.offsets[-1]}
+                yield pa.RecordBatch.from_pylist([{"file": name, **figures, "bytes": file.size()}])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     order = ["doc_id", F.xxhash64("text")]
-    ranged = texts.repartitionByRange(shards or shuffle_tasks(spark), *order)
+    ranged = texts.repartitionByRange(tasks or shuffle_tasks(spark), *order)
     written = ranged.sortWithinPartitions(*order).mapInArrow(
-        write_shard, "file string, documents long, tokens long, bytes long"
+        write_shards, "file string, documents long, tokens long, bytes long"
     )
     entries, start = [], 0
     for shard in sorted(written.collect()):
@@ -129,6 +131,20 @@ class Shard:
         return np.frombuffer(self._file.read_at(stop - start, start), np.uint8)
 
 
+def _in_parts(batches: Batches, limit: int) -> Iterator[Batches]:
+    """Consecutive runs of rows of about ``limit`` bytes. Each must be used up before the next."""
+    chunks = by_text(batches, min(limit, CHUNK_BYTES))
+
+    def part(first: pa.RecordBatch) -> Batches:
+        size = 0
+        for chunk in chain([first], chunks):
+            yield chunk
+            if (size := size + chunk.nbytes) >= limit:
+                return
+
+    return map(part, chunks)
+
+
 def _shard_bytes(
     batches: Batches, encoder: Encoder, percentiles: Sequence[float]
 ) -> Iterator[bytes]:

@@ -118,6 +118,18 @@ def test_odd_rows_come_back_in_order_with_their_places(spark, tmp_path):
         assert Shard(file).tokens(70_001, 70_300).tolist() == wanted.tolist()
 
 
+def test_a_task_with_much_text_writes_several_bounded_shards(spark, tmp_path):
+    texts = [prose(no, 5000 if no == 30 else 100) for no in range(60)]
+    docs, path = documents(spark, enumerate(texts)), vocabulary_file(BYTE_TOKENIZER)
+    manifest = write_token_files(docs, str(tmp_path), path, 0, tasks=1, shard_text_bytes=1500)
+    assert len(manifest) > 10 and max(entry["documents"] for entry in manifest) < 6
+    expected = [np.array(plain_ids(text), ID) for text in texts]
+    starts = accumulate(map(len, expected), initial=0)
+    assert rows(read_token_files(spark, str(tmp_path)).select("start", "ids")) == [
+        (start, ids.tobytes()) for start, ids in zip(starts, expected, strict=False)
+    ]
+
+
 def test_an_empty_corpus_is_written_and_never_overwritten(spark, tmp_path):
     arguments = (documents(spark, []), str(tmp_path), vocabulary_file(BYTE_TOKENIZER), 0)
     assert write_token_files(*arguments) == []
