@@ -54,10 +54,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and tell how many words the mix takes of each document."""
     size = word_count(F.col("text")).alias("size")
     sized = materialize(read_corpus(spark, data_dir).select("doc_id", "source", size))
-    allotted = allot_copies(sized, presets.RECIPE, F.col("size"))
-    mixed = repeat_copies(allotted).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    taken = F.coalesce("taken", F.lit(0)).alias("taken")
-    listed = allotted.join(mixed, "doc_id", "left")
+    # Rows with one id and source are repeated equally often. In a struct, nulls are equal too.
+    draw = F.struct("doc_id", "source")
+    allotted = allot_copies(sized, presets.RECIPE, F.col("size")).withColumn("draw", draw)
+    mixed = repeat_copies(allotted).groupBy("draw").agg((F.max("copy") + 1).alias("emitted"))
+    taken = (F.col("size") * F.coalesce("emitted", F.lit(0))).alias("taken")
+    listed = allotted.join(mixed, "draw", "left")
     return listed.select("doc_id", "size", "source_size", "target", taken)
 
 

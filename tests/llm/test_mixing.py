@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,16 @@ def test_odd_rows_keep_all_their_columns(either):
     assert rows(mix_sources(corpus(either, []), RECIPE)) == []
 
 
+def test_rows_with_a_repeated_or_null_id_list_only_their_own_words(spark, tmp_path):
+    given = [(None, None, "a"), *[(1, "web", "a b")] * 2, (1, "web", "a b c"), (2, "web", None)]
+    given += [(1, "books", "w " * 900)]
+    pq.write_table(corpus(spark, given).toArrow(), tmp_path / "documents.parquet")
+    listed = rows(source_mix(spark, str(tmp_path)).select("doc_id", "size", "taken"))
+    allotted = rows(allot_copies(corpus(spark, given), RECIPE).select("doc_id", "size", "copies"))
+    assert listed == [(doc_id, size, size * copies) for doc_id, size, copies in allotted]
+    assert listed[:4] == [(None, 1, 2), (1, 2, 4), (1, 2, 4), (1, 3, 6)]
+
+
 def test_the_mix_of_the_corpus_comes_near_its_targets_without_python(spark, fleet_dir):
     mix = source_mix(spark, fleet_dir)
     by_source = rows(mix.groupBy("source_size", "target").agg(F.sum("size"), F.sum("taken")))
