@@ -34,6 +34,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     "Rollups and charts": (
         rollups.range_rollup,
         rollups.rollup_tiers,
+        rollups.long_period_rollup,
         rollups.rollup_cpu_total,
         records.range_charts,
         records.workload_charts,
