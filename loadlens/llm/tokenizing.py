@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from itertools import chain, pairwise
+from itertools import pairwise
 from string import ascii_letters
 
 import numpy as np
@@ -22,6 +22,9 @@ _BLANK_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _BLANKS, _PUNCTUATION = b" \t\n", b".,;:!?"
 _BEFORE, _BETWEEN = 1, 2
 
+# Few enough that their encodings stay in the processor's cache.
+_TEXTS_AT_ONCE = 64
+
 _PROBE = "It's the  END. Or,no!?\n\nend:\tof;\n\n the day ,\t 12 345 é ́x ?! ... 'll ΟΔΟΣ 漢 字 "
 
 
@@ -83,15 +86,13 @@ class Encoder:
         return ended, bounds + np.arange(len(bounds))
 
     def _encode_each(self, strings: pa.StringArray) -> pa.ListArray:
-        encode, at_once = self._tokenizer.encode_batch_fast, 2048
-        ids = [
-            encoding.ids
-            for start in range(0, len(strings), at_once)
-            for encoding in encode(
-                strings.slice(start, at_once).to_pylist(), add_special_tokens=False
-            )
-        ]
-        return as_lists(np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids))))
+        texts, ids, offsets = strings.to_numpy(zero_copy_only=False).tolist(), [], [0]
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[start : start + _TEXTS_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                offsets.append(len(ids))
+        return as_lists(np.array(ids, ID), np.array(offsets))
 
 
 def _cut_table(added_tokens: list[str]) -> np.ndarray:

@@ -82,19 +82,39 @@ class Lexicon:
     """Applies a costly function of words once per distinct word, in bounded memory.
 
     The words that came first, which are mostly the frequent ones, are remembered between calls.
+    They are found by their sorted names and then compared, so a clash of names does no harm, and a
+    call costs what its own words do, however many are remembered.
     """
 
     def __init__(self, compute: Callable[[pa.StringArray], pa.Array]):
         self._compute = compute
-        self._words = pa.array([], pa.string())
+        # An empty word under the greatest name ends every search.
+        self._words = pa.array([""])
         self._results = compute(self._words)
+        self._names, self._places = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def look_up(self, words: pa.StringArray) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        distinct = numbered.dictionary
-        pa.default_memory_pool().release_unused()  # the hash table, several times the words
-        results = pa.concat_arrays([self._results, self._compute(distinct[known:])])
-        room = len(distinct) * _REMEMBERED_BYTES // max(distinct.nbytes + results.nbytes, 1)
-        self._words, self._results = distinct[:room], results[:room]
-        return results.take(numbered.indices[known:])
+        """The result for each of the non-empty ``words``."""
+        numbered = words.cast(pa.string()).dictionary_encode()
+        distinct, names = numbered.dictionary, word_names(numbered.dictionary)
+        by_name = np.argsort(names)
+        places = self._places[np.searchsorted(self._names, names[by_name])]
+        is_known = np.array(pc.equal(self._words.take(places), distinct.take(by_name)), bool)
+        known, new = by_name[is_known], by_name[~is_known]
+        computed = self._compute(unseen := distinct.take(new))
+        results = pa.concat_arrays([self._results.take(places[is_known]), computed])
+        self._remember(names[new], unseen, computed)
+        row = np.empty(len(distinct), np.int32)
+        row[np.concatenate([known, new])] = np.arange(len(distinct))
+        return results.take(row[numbered.indices.to_numpy()])
+
+    def _remember(self, names: np.ndarray, words: pa.StringArray, results: pa.Array) -> None:
+        """Keep as many as there is room for. The ``names`` must be in order."""
+        free = _REMEMBERED_BYTES - self._words.nbytes - self._results.nbytes
+        room = min(len(words), len(words) * free // max(words.nbytes + results.nbytes, 1))
+        if room > 0:
+            slots = np.searchsorted(self._names, names[:room])
+            self._names = np.insert(self._names, slots, names[:room])
+            self._places = np.insert(self._places, slots, len(self._words) + np.arange(room))
+            self._words = pa.concat_arrays([self._words, words[:room]])
+            self._results = pa.concat_arrays([self._results, results[:room]])
