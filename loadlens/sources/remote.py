@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from loadlens.functions.patterns import anywhere_regex, whole_regex
 from loadlens.functions.times import utc_text
 from loadlens.operators.aggregates import KNOWN_AGGS
-from loadlens.operators.lookups import for_each
+from loadlens.operators.lookups import for_each, one_row
 from loadlens.settings import BUCKET_SECONDS, WAVE_REQUESTS, shuffle_tasks
 from loadlens.sources.tables import read_table, table_path
-from loadlens.storage import Location, materialize, materialize_with, staged
+from loadlens.storage import Location, materialize_with, staged
 from loadlens.tasks.fetching import Transport, fetch_all
 
 REQUEST = ("target_id", "range_id", "metric_id")
@@ -24,6 +24,9 @@ _WHERE = 'WHERE "host" =~ /^(?:%s)$/ '
 _WHEN = "AND time >= '%s' AND time <= '%s'"
 _PER_BUCKET = f" GROUP BY time({BUCKET_SECONDS}s) fill(none)"
 
+# How many times its usual size a wave may grow while no server answers.
+_MOST_WAVE_GROWTH = 32
+
 _ADDRESS = r"\A(?:[\w.-]+|\[[0-9A-Fa-f:]+\])(?::\d+)?\z"
 
 
@@ -59,8 +62,8 @@ def fetch_into(out: str, requests: DataFrame, transport: Transport, connections:
     """Add the missing answers to ``responses`` in ``out``, and tell how each request fared.
 
     Equal requests are sent once. Answers are stored wave by wave, so a stop loses one wave at most.
-    A request's ``status`` is ``stored`` with its ``response_id``, ``failed`` with its ``error``, or
-    ``invalid`` and never sent.
+    While waves bring nothing to store, they grow. A request's ``status`` is ``stored`` with its
+    ``response_id``, ``failed`` with its ``error``, or ``invalid`` and never sent.
     """
     spark, url, store = requests.sparkSession, F.col("url"), table_path(out, "responses")
     # Invalid requests get distinct ids too, so that they do not meet in one task of the join.
@@ -72,19 +75,25 @@ def fetch_into(out: str, requests: DataFrame, transport: Transport, connections:
     missing, counted = materialize_with(missing, requests=F.count("*"))
     waves = max(math.ceil(counted["requests"] / WAVE_REQUESTS.of(spark) / shuffle_tasks(spark)), 1)
 
-    failures = spark.createDataFrame([], "response_id bigint, error string")
+    failures = one_row(spark).selectExpr("0L AS response_id", "'' AS error").limit(0)
     now = F.current_timestamp().alias("fetched_at")
     with staged(missing.withColumn("wave", F.pmod("response_id", F.lit(waves))), "wave") as split:
-        for wave in range(waves):
-            due = split.where(F.col("wave") == wave)
-            outcomes = materialize(_fetch(due, transport, connections))
+        wave, growth = 0, 1
+        while wave < waves:
+            due = split.where(F.col("wave").between(wave, wave + growth - 1))
+            fetched = _fetch(due, transport, connections)
+            outcomes, seen = materialize_with(fetched, answers=F.count("body"))
             answers = outcomes.dropna(subset="body").select("response_id", "server", now, "body")
             answers.write.parquet(store, "append")
             failures = failures.union(outcomes.dropna(subset="error").select(failures.columns))
+            wave += growth
+            growth = 1 if seen["answers"] else min(2 * growth, _MOST_WAVE_GROWTH)
 
-    status = F.when(url.isNull(), "invalid").when(F.isnull("error"), "stored").otherwise("failed")
+    invalid = F.col("invalid")
+    status = F.when(invalid, "invalid").when(F.isnull("error"), "stored").otherwise("failed")
     stored_as = F.when(status == "stored", F.col("response_id")).alias("response_id")
-    listed = requests.join(failures, "response_id", "left")
+    numbered = requests.select(*REQUEST, "response_id", url.isNull().alias("invalid"))
+    listed = numbered.join(failures.hint("merge"), "response_id", "left")
     return listed.select(*REQUEST, stored_as, status.alias("status"), "error")
 
 
@@ -93,7 +102,7 @@ def _fetch(requests: DataFrame, transport: Transport, connections: int) -> DataF
     lane = F.pmod(F.hash("url"), F.lit(connections))
     dealt = requests.repartition(shuffle_tasks(requests.sparkSession), "endpoint", lane)
     schema = f"{requests.drop('url').schema.toDDL()}, body string, error string"
-    return dealt.mapInArrow(partial(fetch_all, transport), schema)
+    return dealt.sortWithinPartitions("endpoint").mapInArrow(partial(fetch_all, transport), schema)
 
 
 def _part(is_valid: Column, form: str, *values: Column) -> Column:

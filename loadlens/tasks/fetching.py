@@ -37,8 +37,9 @@ def http_get(url: str, timeout: float) -> str:
 def fetch_all(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``url`` by its ``body``, or the ``error`` that prevented it.
 
-    Every request is tried. While an ``endpoint`` is down, its requests get one brief try instead
-    of several patient ones. Once it answers again, those that just failed are repeated.
+    While an ``endpoint`` is down, its requests get one brief try instead of several patient ones.
+    If its name cannot be resolved, the requests at hand share that lookup, except the last, which
+    looks again. Once it answers again, those that just failed are repeated.
     """
     down: set[str] = set()
 
@@ -50,14 +51,23 @@ def fetch_all(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterat
             down.discard(endpoint)
         return outcome
 
+    def fetch_some(requests: list[tuple[str, str]]) -> list[str | Exception]:
+        last_url, unresolved, outcomes = dict(requests), {}, []
+        for endpoint, url in requests:
+            is_known = endpoint in unresolved and url != last_url[endpoint]
+            outcomes.append(unresolved[endpoint] if is_known else fetch(endpoint, url))
+            if isinstance(outcomes[-1], socket.gaierror):
+                unresolved[endpoint] = outcomes[-1]
+        for no, (endpoint, url) in enumerate(requests):
+            if isinstance(outcomes[no], OSError) and endpoint not in down:
+                outcomes[no] = fetch(endpoint, url)
+        return outcomes
+
     for batch in batches:
         for start in range(0, batch.num_rows, _ANSWERS_AT_ONCE):
             some = batch.slice(start, _ANSWERS_AT_ONCE)
-            requests = some.select(["endpoint", "url"]).to_pylist()
-            outcomes = [fetch(**request) for request in requests]
-            for no, request in enumerate(requests):
-                if isinstance(outcomes[no], OSError) and request["endpoint"] not in down:
-                    outcomes[no] = fetch(**request)
+            columns = (some[it].to_numpy(zero_copy_only=False) for it in ("endpoint", "url"))
+            outcomes = fetch_some(list(zip(*columns, strict=True)))
             bodies = pa.array([it if isinstance(it, str) else None for it in outcomes], pa.string())
             errors = [None if isinstance(it, str) else str(it) for it in outcomes]
             answered = some.drop_columns("url").append_column("body", bodies)

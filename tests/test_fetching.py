@@ -117,6 +117,38 @@ def test_a_server_that_stays_down_gets_one_brief_try_per_request(monkeypatch):
     assert asked == [*[("a", 60)] * 4, ("b", 5), ("c", 5)]
 
 
+def test_requests_share_the_lookup_of_an_unknown_name():
+    asked, urls = [], list(map(str, range(200)))
+
+    def transport(url, timeout):
+        asked.append(url)
+        raise socket.gaierror("unknown name")
+
+    assert fetched(transport, urls) == ["unknown name"] * 200
+    assert asked == ["0", "199"]
+
+
+def test_a_name_that_resolves_again_is_asked_for_everything():
+    outage = iter([True])
+
+    def transport(url, timeout):
+        if next(outage, False):
+            raise socket.gaierror("unknown name")
+        return url
+
+    assert fetched(transport, list("abcdef")) == list("abcdef")
+
+
+def test_waves_grow_while_there_is_nothing_to_store(cramped, tmp_path, monkeypatch):
+    targets = [(no, "down:1", "lab", f"h{no}", None) for no in range(60)]
+    tables = {"targets": targets, "time_ranges": [RANGE], "metric_lists": [(1, "max", "cpu")]}
+    data_dir, waves, fetch = write_tables(tmp_path, **tables), [], remote._fetch
+    monkeypatch.setattr(remote, "_fetch", lambda *given: waves.append(given) or fetch(*given))
+    requests = fetch_remote_series(cramped, data_dir, transport=echo_server())
+    assert rows(requests.select("status", "error")) == [("failed", "unknown name")] * 60
+    assert len(waves) == 4
+
+
 @pytest.mark.parametrize(
     ("raised", "error"),
     [
