@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import is_finite
 from loadlens.functions.times import utc_day
-from loadlens.operators.combining import Greatest
+from loadlens.operators.combining import GreatestSample
 from loadlens.operators.upserts import upsert_in_batches
 from loadlens.settings import SERIES
 from loadlens.sinks.incremental import IncrementalTable
@@ -68,7 +68,7 @@ def upsert_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
     points = read_table(spark, data_dir, "points")
     usable = F.col("host").isNotNull() & F.coalesce(is_finite(F.col("value")), F.lit(False))
     batch = F.when(usable, utc_day(F.col("received_at")).cast("string")).otherwise(QUARANTINED)
-    winners = Greatest([*SERIES, "ts"], ["received_at", "value"])
+    winners = GreatestSample(["received_at", "value"])
     table = IncrementalTable(spark, f"{out}/points", SCHEMAS["points"], combine=winners)
     delivery, is_rejected = F.lit(_delivery_name(spark, data_dir)), F.col("batch") == QUARANTINED
     with staged(points.withColumn("batch", batch), "batch") as split:
