@@ -43,3 +43,9 @@ def shuffled(spark):
 def test_an_upsert_shuffles_only_late_samples_again(spark, data_dir, shuffled):
     assert_as_stated(JOBS["upsert_points"](spark, data_dir), "upsert_points", data_dir)
     assert 0 < shuffled("Bytes") < 25
+
+
+def test_a_report_and_its_charts_shuffle_whole_pieces(spark, data_dir, shuffled):
+    report = discover_and_report_at_snapshot(spark, data_dir)
+    assert_as_stated(report, "discover_and_report", data_dir)
+    assert 0 < shuffled("Bytes") < 40
