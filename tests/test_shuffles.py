@@ -49,3 +49,8 @@ def test_a_report_and_its_charts_shuffle_whole_pieces(spark, data_dir, shuffled)
     report = discover_and_report_at_snapshot(spark, data_dir)
     assert_as_stated(report, "discover_and_report", data_dir)
     assert 0 < shuffled("Bytes") < 40
+
+
+def test_charts_are_grouped_before_their_times_become_text(spark, data_dir, shuffled):
+    assert_as_stated(JOBS["range_charts"](spark, data_dir), "range_charts", data_dir)
+    assert 0 < shuffled("Bytes") < 45
