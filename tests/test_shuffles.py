@@ -54,3 +54,8 @@ def test_a_report_and_its_charts_shuffle_whole_pieces(spark, data_dir, shuffled)
 def test_charts_are_grouped_before_their_times_become_text(spark, data_dir, shuffled):
     assert_as_stated(JOBS["range_charts"](spark, data_dir), "range_charts", data_dir)
     assert 0 < shuffled("Bytes") < 45
+
+
+def test_all_tiers_share_one_shuffle(spark, data_dir, shuffled):
+    assert_as_stated(JOBS["rollup_tiers"](spark, data_dir), "rollup_tiers", data_dir)
+    assert 0 < shuffled("Bytes") < 15
