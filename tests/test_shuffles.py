@@ -59,3 +59,9 @@ def test_charts_are_grouped_before_their_times_become_text(spark, data_dir, shuf
 def test_all_tiers_share_one_shuffle(spark, data_dir, shuffled):
     assert_as_stated(JOBS["rollup_tiers"](spark, data_dir), "rollup_tiers", data_dir)
     assert 0 < shuffled("Bytes") < 15
+
+
+def test_a_long_period_makes_its_tiers_in_one_shuffle(spark, data_dir, shuffled):
+    hours = JOBS["long_period_rollup"](spark, data_dir, most_buckets=10)
+    assert sum(count for (count,) in rows(hours.select("point_count"))) == 2 * (SAMPLES + 2)
+    assert 0 < shuffled("Bytes") < 15
