@@ -65,3 +65,8 @@ def test_a_long_period_makes_its_tiers_in_one_shuffle(spark, data_dir, shuffled)
     hours = JOBS["long_period_rollup"](spark, data_dir, most_buckets=10)
     assert sum(count for (count,) in rows(hours.select("point_count"))) == 2 * (SAMPLES + 2)
     assert 0 < shuffled("Bytes") < 15
+
+
+def test_a_rollup_merges_the_hosts_of_a_target_piece_by_piece(spark, data_dir, shuffled):
+    assert_as_stated(JOBS["range_rollup"](spark, data_dir), "range_rollup", data_dir)
+    assert 0 < shuffled("Records") < 0.1
