@@ -1,10 +1,11 @@
 """Jobs on all samples shuffle few bytes for each, and still give the stated rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadlens.jobs import JOBS
 from loadlens.plans.discovery.expansion import discover_and_report_at_snapshot
-from tests.building import on_clock, point, target, write_tables
+from tests.building import at, on_clock, point, target, write_tables
 from tests.comparing import assert_as_stated
 from tests.reading import rows
 
@@ -40,6 +41,11 @@ def shuffled(spark):
     return lambda unit: (counters[unit].getCount() - before[unit]) / SAMPLES
 
 
+def codecs_in(folder):
+    files = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def test_an_upsert_shuffles_only_late_samples_again(spark, data_dir, shuffled):
     assert_as_stated(JOBS["upsert_points"](spark, data_dir), "upsert_points", data_dir)
     assert 0 < shuffled("Bytes") < 25
@@ -70,3 +76,29 @@ def test_a_long_period_makes_its_tiers_in_one_shuffle(spark, data_dir, shuffled)
 def test_a_rollup_merges_the_hosts_of_a_target_piece_by_piece(spark, data_dir, shuffled):
     assert_as_stated(JOBS["range_rollup"](spark, data_dir), "range_rollup", data_dir)
     assert 0 < shuffled("Records") < 0.1
+
+
+def test_a_long_period_shuffles_and_stores_compact_tiers(spark, data_dir, shuffled, tmp_path):
+    found = JOBS["long_period_rollup"](spark, data_dir, str(tmp_path))
+    assert_as_stated(found, "long_period_rollup", data_dir)
+    assert 0 < shuffled("Bytes") < 8
+    assert codecs_in(tmp_path / "tiers") == {"ZSTD"}
+
+
+def test_a_long_period_of_single_hosts_shuffles_no_buckets(spark, data_dir, shuffled, tmp_path):
+    JOBS["rollup_tiers"](spark, data_dir, str(tmp_path))
+    singles = write_tables(tmp_path / "in", targets=[target(no, f"h{no}") for no in range(HOSTS)])
+    finest = {"tiers_dir": f"{tmp_path}/tiers", "most_buckets": 2 * BUCKETS}
+    assert len(rows(JOBS["long_period_rollup"](spark, singles, **finest))) == SAMPLES
+    assert 0 < shuffled("Records") < 0.1
+
+
+@pytest.mark.parametrize("steps", [[1, 60], [1, 86_400]])
+def test_buckets_keep_their_names_and_times_in_spans_of_any_length(spark, tmp_path, steps):
+    epoch, seconds = -at(0).timestamp(), (-86_401, -1, 0, 40_000, 86_399)
+    named = list(enumerate([None, "", "cpu", "température"]))
+    points = [point(epoch + it, it + no, "h1", name) for it in seconds for no, name in named]
+    tiers = JOBS["rollup_tiers"](spark, write_tables(tmp_path, points=points * 2), steps=steps)
+    finest = tiers.where("step_seconds = 1").select("measurement", "bucket_start", "sum_value")
+    expected = [(name, at(epoch + it), 2 * (it + no)) for no, name in named for it in seconds]
+    assert rows(finest) == expected
