@@ -102,3 +102,27 @@ def test_buckets_keep_their_names_and_times_in_spans_of_any_length(spark, tmp_pa
     finest = tiers.where("step_seconds = 1").select("measurement", "bucket_start", "sum_value")
     expected = [(name, at(epoch + it), 2 * (it + no)) for no, name in named for it in seconds]
     assert rows(finest) == expected
+
+
+def test_a_rollup_shuffles_and_stores_compact_buckets(spark, data_dir, shuffled, tmp_path):
+    assert_as_stated(JOBS["range_rollup"](spark, data_dir, str(tmp_path)), "range_rollup", data_dir)
+    assert 0 < shuffled("Bytes") < 11
+    assert codecs_in(tmp_path / "rollup") == {"ZSTD"}
+
+
+def test_merged_hosts_keep_what_each_aggregate_needs(either, tmp_path):
+    readings = [(1, 1, "h1"), (2, 2, "h1"), (3, 9, "h2")]
+    data_dir = write_tables(
+        tmp_path,
+        points=[point(*reading, name) for reading in readings for name in ("a", "b", "c", "bc")],
+        targets=[target(1, "h.")],
+        time_ranges=[(1, on_clock(-60), on_clock(600))],
+        metric_lists=[(1, "mean", "a"), (2, "sum", "b"), (3, "max", "c")],
+    )
+    assert rows(JOBS["range_rollup"](either, data_dir).select("measurement", "agg", "value")) == [
+        ("a", "mean", 4),
+        ("b", "sum", 12),
+        ("bc", "max", 9),
+        ("bc", "sum", 12),
+        ("c", "max", 9),
+    ]
