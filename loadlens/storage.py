Split the input of upsert_points without sorting it

Symptom: upsert_points spilled to disk while it split large input files into daily batches.
Evidence: Spark sorted each task's whole input by day before writing it, holding 134 MB a task on 0.09 GB of small files and 336 MB with full 16 MB splits of the same rows.
Fix: Staged copies pass rows straight to one open file per batch, 16 at most with 8 MB row groups, and sort only what is left beyond that; upsert_response_series and fetch_remote_series share the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2352 -> 2104 s, shuffle 2.93 -> 2.91 GB, spill 2.79 -> 0.00 GB, read 6.63 -> 6.30 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 1074 -> 235 MB; at 6 GB of input CPU 12580 -> 10856 s, shuffle 23.00 -> 22.91 GB, spill 18.32 -> 5.16 GB, read 38.64 -> 36.68 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 1040 -> 1007 MB.

@@ -10,6 +10,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# A task's open files together buffer 128 MB at most, the usual size of one Parquet row group.
+_OPEN_FILES = 16
+_ROW_GROUP_BYTES = (128 << 20) // _OPEN_FILES
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -48,13 +52,28 @@ def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, di
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def write_split(frame: DataFrame, path: str, column: str) -> None:
+    """Write a new table with a folder per value of ``column``, passing rows straight to files.
+
+    By default, Spark first sorts all rows of a task by ``column``. Here it sorts only the rows
+    that are left when a task can open no more files.
+    """
+    spark = frame.sparkSession
+    # Only a session can hold this setting. A copy keeps it from the writes of other threads.
+    own = spark._jsparkSession.cloneSession()
+    own.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(own, frame._jdf.logicalPlan())
+    writer = DataFrame(moved, spark).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy(column).parquet(path)
+
+
 @contextmanager
 def staged(frame: DataFrame, column: str) -> Iterator[DataFrame]:
     """A passing copy of ``frame`` in which a filter on ``column`` reads only its own rows."""
     spark = frame.sparkSession
     scratch = OwnFolder(spark, shared_root(spark), "staged")
     try:
-        frame.write.partitionBy(column).parquet(scratch.path)
+        write_split(frame, scratch.path, column)
         yield spark.read.schema(frame.schema).parquet(scratch.path)
     finally:
         scratch.discard()

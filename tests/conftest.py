@@ -101,6 +101,15 @@ def points_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumul
     return counter
 
 
+@pytest.fixture
+def task_total(spark: SparkSession) -> Callable[[str], int]:
+    """What tasks have added to the named executor counter since the test began."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    counters = metrics.getSourcesByName("executor").head().metricRegistry().getCounters()
+    before = {name: counter.getCount() for name, counter in counters.items()}
+    return lambda name: counters[name].getCount() - before[name]
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
