@@ -15,7 +15,7 @@ from loadlens.sinks.incremental import IncrementalTable, read_current, supersede
 from loadlens.storage import materialize, output_folder, shared_root, staged
 from loadlens.tasks import correlation, drawing, fetching, filestore
 from tests.building import frame_of
-from tests.reading import lines_of, rows
+from tests.reading import lines_of, plan_of, rows
 
 
 def write_counts(spark, folder, sizes):
@@ -147,3 +147,16 @@ def test_a_second_writer_fails_instead_of_losing_rows(spark, tmp_path):
     add(first, spark, [1], batch=0)
     with pytest.raises(FileExistsError):
         add(second, spark, [2], batch=1)
+
+
+def test_totals_group_rows_again_only_if_a_key_can_repeat(spark):
+    totals = Totals(["key"], {"n": "sum"})
+    given = frame_of(spark, [(None, 1), (None, 2), (1, 3), (1, 3), (2, None)], "key int, n bigint")
+    by_key = given.groupBy(F.abs("key").alias("key")).agg(F.sum("n").alias("n"))
+    finer = given.groupBy("key", F.col("n") % 2).agg(F.sum("n").alias("n"))
+    for frame in (given, by_key, finer):
+        assert rows(totals(frame)) == [(None, 3), (1, 6), (2, None)]
+    for twice in (by_key.union(by_key), by_key.crossJoin(spark.range(2))):
+        assert rows(totals(twice)) == [(None, 6), (1, 12), (2, None)]
+    assert rows(totals(by_key.limit(0))) == []
+    assert plan_of(totals(by_key)).count(") HashAggregate") == 2
